@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from toteflow.functions.dates import week_start
 
 _QUANTILES = {"p50_kg": 0.5, "p90_kg": 0.9, "p99_kg": 0.99}
+_PRECISION_BITS = 13
 
 
 def tote_weight_quantiles(totes: DataFrame, accuracy: int = 2_000) -> DataFrame:
@@ -23,20 +24,24 @@ def tote_weight_quantiles(totes: DataFrame, accuracy: int = 2_000) -> DataFrame:
     return summaries.selectExpr("channel", "tote_class", "totes", *quantiles, "max_kg")
 
 
-def weekly_reach_sketches(picks: DataFrame, precision_bits: int = 13) -> DataFrame:
-    """Per product and week: its picks, and HyperLogLog sketches of its stores and totes (about 1% error)."""
+def weekly_reach_sketches(picks: DataFrame, precision_bits: int = _PRECISION_BITS) -> DataFrame:
+    """Per product and week: its picks, and theta sketches of its stores and totes.
+
+    A sketch keeps the ``2 ** precision_bits`` smallest hashes. It is exact up to that many values and
+    about 1% off beyond, and unlike Spark's HyperLogLog estimate it doesn't depend on row order.
+    """
     # Sketches ignore empty text, but an empty store id is a store, so they are fed hashes.
     return picks.groupBy("product_code", week_start("work_date").alias("week_start")).agg(
         F.count("*").alias("picks"),
-        F.hll_sketch_agg(F.xxhash64("store_id"), precision_bits).alias("stores"),
-        F.hll_sketch_agg(F.xxhash64("work_date", "tote_id"), precision_bits).alias("totes"),
+        F.theta_sketch_agg(F.xxhash64("store_id"), precision_bits).alias("stores"),
+        F.theta_sketch_agg(F.xxhash64("work_date", "tote_id"), precision_bits).alias("totes"),
     )
 
 
-def estimate_reach(sketches: DataFrame) -> DataFrame:
+def estimate_reach(sketches: DataFrame, precision_bits: int = _PRECISION_BITS) -> DataFrame:
     """The weekly estimates, and each product's overall ones (a null week) from the union of its sketches."""
     overall = sketches.groupBy("product_code").agg(
-        F.sum("picks").alias("picks"), *[F.hll_union_agg(name).alias(name) for name in ("stores", "totes")]
+        F.sum("picks").alias("picks"), *[F.theta_union_agg(name, precision_bits).alias(name) for name in ("stores", "totes")]
     )
     both = sketches.unionByName(overall, allowMissingColumns=True)
-    return both.withColumns({name: F.hll_sketch_estimate(name) for name in ("stores", "totes")})
+    return both.withColumns({name: F.theta_sketch_estimate(name) for name in ("stores", "totes")})

@@ -18,7 +18,7 @@ _TRIP = ["work_date", "route_no"]
 def zone_pick_list(allocations: DataFrame) -> DataFrame:
     """One walking list per day and shift: each product's total, and how many lines, stores and totes want it."""
     stop = ["pick_loc", "pick_zone", "product_code"]
-    # Grouping by tote first reuses the packer's partitioning and leaves a single distinct count.
+    # Grouping by tote first leaves one distinct count; three at once would make Spark copy every row.
     per_tote = allocations.groupBy(*_SHIFT, *stop, "store_id", "category", "box").agg(
         F.sum("qty").alias("units"), F.expr("count_if(box = first_box) AS lines_begun")
     )

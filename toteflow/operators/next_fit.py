@@ -36,6 +36,7 @@ _FIT = pa.schema(
     [(name, pa.int64()) for name in ("first_box", "first_qty", "per_box")]
     + [(f"last_{name}", kind) for name, kind in _OPEN_BOX]
 )
+FIT_COLUMNS = _FIT.names
 _STARTS = pa.schema([*_SLICE_ID, ("inherited", pa.struct(_OPEN_BOX))])
 _OUTCOMES = pa.schema(
     [
@@ -127,8 +128,8 @@ def next_fit(
     def walk(batches: Iterator[Tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         return _walk(capacity, batches)
 
-    # Unlike mapInArrow, an iterator UDF leaves the other columns in the JVM and keeps the partitioning,
-    # so later windows need no shuffle. Calling it non-deterministic stops filters from moving below it.
+    # Unlike mapInArrow, an iterator UDF leaves all other columns in the JVM. Its result depends on
+    # earlier rows, so it is marked non-deterministic, which stops filters from moving below it.
     return (
         rows.withColumn("_start", F.when(F.row_number().over(groups.window) == 1, start))
         .sortWithinPartitions(*groups.slice_keys, *groups.order)

@@ -14,13 +14,15 @@ from toteflow.functions import ColumnOrName
 from toteflow.functions.numbers import ceil_quotient, unsigned_number, whole_quotient
 from toteflow.functions.text import first_reason
 from toteflow.operators.masters import attach_pick_locations, product_master
-from toteflow.operators.next_fit import Capacity, FloatCapacity, next_fit, open_box
+from toteflow.operators.next_fit import FIT_COLUMNS, Capacity, FloatCapacity, next_fit, open_box
 from toteflow.operators.orders import accepted
 from toteflow.operators.skew import OrderedGroups, explode_range, lookup, position, whole_group
 from toteflow.schemas import VOLUME
 
 GROUP = ["work_date", "store_id", "category"]
 ALLOCATION_COLUMNS = ["line_id", "box", *GROUP, "product_code", "qty"]
+# What only serves to sort and pack the lines.
+WORKING_COLUMNS = ["pick_loc", "pick_zone", "master_weight_g", "pick_qty", "grams", "ticks", *FIT_COLUMNS]
 
 
 def judge_pack_lines(
@@ -31,9 +33,13 @@ def judge_pack_lines(
     The master decides on weight, even if it has none. A unit's volume is its share of a full tote.
     ``qty`` is the quantity in whole units and ``store_id`` becomes a number; its text stays in
     ``store_text``. A reason from an earlier stage is kept.
+
+    ``grams`` and ``ticks`` are the unit's size in the whole numbers that packing counts in. An
+    unknown weight counts as just too heavy, so that the unit ships alone.
     """
     units = F.coalesce(spec.capacity_column, F.lit(1)).cast("long")
     ticks = F.when(units > 0, whole_quotient(units + 2 * spec.max_ticks, units * 2))
+    grams = F.least((F.col("unit_weight_kg") * GRAMS_PER_KG).cast("long"), F.lit(spec.max_grams + 1))
     profiles = attach_pick_locations(product_master(products), pick_locations).select(
         "product_code",
         "category",
@@ -42,6 +48,8 @@ def judge_pack_lines(
         "unit_weight_kg",
         F.col("weight_g").alias("master_weight_g"),
         (ticks * F.lit(Decimal(1) / TICKS_PER_M3)).cast(VOLUME).alias("unit_volume_m3"),
+        grams.alias("grams"),
+        ticks.alias("ticks"),
     )
     numbers = {
         "store_text": F.col("store_id"),
@@ -53,7 +61,7 @@ def judge_pack_lines(
         bad_store=F.isnull("store_id"),
         unknown_product=F.isnull("pick_loc"),
         no_category=F.isnull("category"),
-        bad_volume=F.expr("unit_volume_m3 IS NULL OR unit_volume_m3 = 0"),
+        bad_volume=F.expr("ticks IS NULL OR ticks = 0"),
         negative_weight=F.expr("master_weight_g < 0"),
     )
     if "reason" in order_lines.columns:
@@ -80,20 +88,9 @@ def sequence_pack_order(lines: DataFrame) -> DataFrame:
     return numbered.withColumn("pack_order", F.col("pack_order").cast("int"))
 
 
-def unit_grams(spec: ToteSpec) -> Column:
-    """A unit's weight for packing. An unknown weight counts as just too heavy, so the unit ships alone."""
-    return F.least((F.col("unit_weight_kg") * GRAMS_PER_KG).cast("long"), F.lit(spec.max_grams + 1))
-
-
-def unit_ticks() -> Column:
-    """A unit's volume for packing."""
-    return (F.col("unit_volume_m3") * TICKS_PER_M3).cast("long")
-
-
 def expected_rows(spec: ToteSpec) -> Column:
     """About how many allocations a line gives; one huge quantity makes a group as hot as many lines do."""
-    share = F.greatest(unit_grams(spec) / spec.max_grams, unit_ticks() / spec.max_ticks)
-    return F.ceil(share * F.col("qty"))
+    return F.expr(f"ceil(qty * greatest(grams / {spec.max_grams}, ticks / {spec.max_ticks}))")
 
 
 def pack_totes(
@@ -124,7 +121,7 @@ def pack_totes(
         capacity = FloatCapacity(spec.max_grams, spec.max_ticks, GRAMS_PER_KG, TICKS_PER_M3)
 
     groups = OrderedGroups(lines, GROUP, order or walking_order(), weight=expected_rows(spec))
-    fitted = next_fit(groups, capacity, unit_grams(spec), unit_ticks(), F.col("qty"), start)
+    fitted = next_fit(groups, capacity, F.col("grams"), F.col("ticks"), F.col("qty"), start)
     counted = groups.with_rows(fitted).annotate(max_box=whole_group(F.max, F.col("last_box").cast("int")))
     boxes = explode_range(counted, "box", "first_box", "last_box", spread=groups.is_sliced)
     left = "qty - first_qty - (box - first_box - 1) * per_box"
@@ -149,12 +146,12 @@ def oversize_lines(lines: DataFrame, spec: ToteSpec = SMALL_TOTE) -> DataFrame:
 
 def packing_efficiency(allocations: DataFrame, spec: ToteSpec = SMALL_TOTE) -> DataFrame:
     """Per group: how full its totes are, and how many more it uses than its weight and volume demand."""
-    shared_qty = F.when(unit_grams(spec) <= spec.max_grams, F.col("qty")).otherwise(0)
+    shared_qty = F.when(F.col("grams") <= spec.max_grams, F.col("qty")).otherwise(0)
     totals = allocations.groupBy(GROUP).agg(
         _box_count().alias("totes"),
         F.sum(F.col("qty") - shared_qty).alias("lone_totes"),
-        F.sum(unit_grams(spec) * shared_qty).alias("grams"),
-        F.sum(unit_ticks() * shared_qty).alias("ticks"),
+        F.sum(F.col("grams") * shared_qty).alias("grams"),
+        F.sum(F.col("ticks") * shared_qty).alias("ticks"),
     )
     grams, ticks, shared_totes = F.col("grams"), F.col("ticks"), F.expr("totes - lone_totes")
     needed = F.greatest(ceil_quotient(grams, spec.max_grams), ceil_quotient(ticks, spec.max_ticks))

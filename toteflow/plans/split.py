@@ -1,11 +1,23 @@
 """The main job, from staged store orders to the pick manifest, and its follow-ups."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from toteflow.config import SMALL_TOTE, ToteSpec, tote_spec
-from toteflow.operators import manifest, masters, orders, packing
+from toteflow.operators import masters, orders, packing
+from toteflow.operators.manifest import (
+    TOTE_LINE_COLUMNS,
+    bill_of_materials,
+    build_manifest,
+    label_tote_lines,
+    quantity_ledger,
+)
 from toteflow.operators.skew import lookup
+from toteflow.schemas import ORDER_FIELDS
 from toteflow.session import cached, in_parallel, materialize
 from toteflow.sources.store import Publication, Store, days_of
 from toteflow.sources.tables import Warehouse
@@ -17,6 +29,43 @@ def judge_staged_rows(tables: Warehouse, spec: ToteSpec = SMALL_TOTE) -> DataFra
     return packing.judge_pack_lines(judged, tables["products"], tables["pick_locations"], spec)
 
 
+@dataclass(frozen=True)
+class Stages:
+    """The rows at each stage of the main job."""
+
+    order_lines: DataFrame
+    pack_lines: DataFrame
+    allocations: DataFrame
+    tote_lines: DataFrame
+    manifest: DataFrame
+
+    def ledger(self) -> DataFrame:
+        """The control totals of the five stages. From the second on, all must have the same units."""
+        return quantity_ledger(
+            {
+                "loaded": (self.order_lines, "pick_qty"),
+                "packable": (self.pack_lines, "qty"),
+                "packed": (self.allocations, "qty"),
+                "labelled": (self.tote_lines, "qty"),
+                "manifest": (self.manifest, "pick_qty"),
+            }
+        )
+
+
+@contextmanager
+def packing_stages(tables: Warehouse, spec: ToteSpec = SMALL_TOTE) -> Iterator[Stages]:
+    """The stages of the main job. Within the block, orders are parsed once and packed once."""
+    judged = materialize(judge_staged_rows(tables, spec).drop("file_name", "loaded_at", *ORDER_FIELDS))
+    order_lines = judged.where(F.isnull("reason") | ~F.col("reason").isin(orders.CLEANING_REASONS))
+    pack_lines = orders.accepted(judged)
+    with cached(packing.pack_totes(pack_lines, spec).drop(*packing.WORKING_COLUMNS)) as allocations:
+        labelled = label_tote_lines(allocations)
+        # Written down, the names have a known size, so a small directory is broadcast without a shuffle.
+        names = materialize(orders.store_names(order_lines))
+        manifest = build_manifest(labelled, tables["products"], names)
+        yield Stages(order_lines, pack_lines, allocations, labelled.select(TOTE_LINE_COLUMNS), manifest)
+
+
 def split_totes(tables: Warehouse, store: Store, size: str = "1") -> None:
     """Clean the staged orders, update the masters, pack and label totes of ``size``, and publish the run.
 
@@ -27,49 +76,37 @@ def split_totes(tables: Warehouse, store: Store, size: str = "1") -> None:
     - ``products`` and ``shelf_zones``: the masters with new codes and with the staged products
     - ``oversize_lines`` and ``quantity_ledger``: warnings, and the control totals of every stage
 
-    Lines are judged against the master as given, so running again gives the same tables.
+    Nothing is published if the ledger shows that packing lost or gained a unit. Lines are judged
+    against the master as given, so running again gives the same tables.
     """
     spec, spark = tote_spec(size), tables.spark
-    staging, products = tables["order_staging"], tables["products"]
-    typed = orders.judge_order_rows(staging, tables["store_routes"])
-    order_lines = orders.accepted(typed)
-    judged = packing.judge_pack_lines(typed, products, tables["pick_locations"], spec)
-    lines = orders.accepted(judged).drop(*staging.columns[1:])
 
     def pack_and_label(out: Publication) -> None:
-        with cached(packing.pack_totes(lines, spec)) as allocations:
-            labelled = manifest.label_tote_lines(allocations)
-            instructions = manifest.build_manifest(labelled, products, orders.store_names(order_lines))
-            stored_lines, stored_manifest = in_parallel(
+        products = tables["products"]
+        with packing_stages(tables, spec) as stages:
+            tote_lines, manifest, *_ = in_parallel(
                 spark,
-                lambda: out.replace("tote_lines", labelled.select(manifest.TOTE_LINE_COLUMNS)),
-                lambda: out.replace("manifest", instructions),
+                lambda: out.replace("tote_lines", stages.tote_lines),
+                lambda: out.replace("manifest", stages.manifest),
+                lambda: out.replace("oversize_lines", packing.oversize_lines(stages.pack_lines, spec)),
+                lambda: write_product_master(out, products, masters.new_products(products, stages.order_lines)),
             )
-            out.replace("quantity_ledger", stage_ledger(order_lines, lines, allocations, stored_lines, stored_manifest))
+            as_written = replace(stages, tote_lines=tote_lines, manifest=manifest)
+            _check_balance(out.replace("quantity_ledger", as_written.ledger()))
 
     with store.publish() as out:
         in_parallel(
             spark,
             lambda: pack_and_label(out),
-            lambda: out.replace("order_rejects", orders.rejected_order_rows(judged)),
-            lambda: out.replace("oversize_lines", packing.oversize_lines(lines, spec)),
-            lambda: write_product_master(out, products, masters.new_products(products, order_lines)),
-            lambda: write_shelf_zones(out, masters.assign_zone_skus(tables["shelf_zones"], staging)),
+            lambda: out.replace("order_rejects", orders.rejected_order_rows(judge_staged_rows(tables, spec))),
+            lambda: write_shelf_zones(out, masters.assign_zone_skus(tables["shelf_zones"], tables["order_staging"])),
         )
 
 
-def stage_ledger(
-    order_lines: DataFrame, pack_lines: DataFrame, allocations: DataFrame, tote_lines: DataFrame, instructions: DataFrame
-) -> DataFrame:
-    """The control totals of the main job's five stages. From the second on, all must have the same units."""
-    stages = {
-        "loaded": (order_lines, "pick_qty"),
-        "packable": (pack_lines, "qty"),
-        "packed": (allocations, "qty"),
-        "labelled": (tote_lines, "qty"),
-        "manifest": (instructions, "pick_qty"),
-    }
-    return manifest.quantity_ledger(stages)
+def _check_balance(ledger: DataFrame) -> None:
+    units = {stage.stage: stage.total_qty for stage in ledger.where("stage_no > 1").collect()}
+    if len(set(units.values())) > 1:
+        raise ValueError(f"The stages of the run disagree on the units: {units}")
 
 
 def write_product_master(out: Publication, products: DataFrame, added: DataFrame) -> None:
@@ -82,21 +119,21 @@ def write_shelf_zones(out: Publication, assigned: DataFrame) -> None:
     out.replace("shelf_zones", assigned.select("shelf_location", "sku"))
 
 
-def hand_off_bill_of_materials(instructions: DataFrame, store: Store, size: str = "1") -> None:
+def hand_off_bill_of_materials(manifest: DataFrame, store: Store, size: str = "1") -> None:
     """Publish a pick manifest as ``bill_of_materials``, with the totals that the receiving load checks.
 
     Fails, and publishes nothing, if the components don't add up to the manifest's units.
     """
     crate_code = "TOTE-SMALL" if tote_spec(size) == SMALL_TOTE else "TOTE-LARGE"
     with store.publish() as out:
-        components = out.replace("bill_of_materials", manifest.bill_of_materials(instructions, crate_code))
+        components = out.replace("bill_of_materials", bill_of_materials(manifest, crate_code))
         per_day = components.groupBy("work_date").agg(
             F.expr("count_if(component_no = 1) AS totes"),
             F.expr("count_if(component_kind = 'packaging') AS crates"),
             F.expr("sum(if(component_kind = 'product', qty, 0)) AS units"),
         )
         handed_off = out.replace("bill_of_materials_totals", per_day).agg(F.sum("units")).first()[0]
-        picked = instructions.agg(F.sum("pick_qty")).first()[0]
+        picked = manifest.agg(F.sum("pick_qty")).first()[0]
         if handed_off != picked:
             raise ValueError(f"The bill of materials has {handed_off} units, but the manifest has {picked}.")
 

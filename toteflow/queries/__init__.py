@@ -7,7 +7,23 @@ Beside each module, ``*_sql.py`` states the same results in plain DuckDB SQL, wr
 of the Spark code. The tests compare the two.
 """
 
+from collections.abc import Callable
 from datetime import date
+from importlib import import_module
+from inspect import getmembers, isfunction
 
 # The business day that the dated queries report on, unless they are given another.
 RUN_DATE = date(2025, 12, 20)
+
+_MODULES = ["archive", "catalog", "orders", "packing", "planning", "reports", "stock"]
+
+
+def ready_made_queries() -> dict[str, Callable]:
+    """Every query of this package, by name."""
+    modules = [import_module(f"{__name__}.{name}") for name in _MODULES]
+    return {
+        name: function
+        for module in modules
+        for name, function in getmembers(module, isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -68,15 +68,15 @@ def oversize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quantity_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and units at each stage of the main job, which show that packing loses nothing."""
-    store = Store.temporary(spark)
-    split.split_totes(Warehouse(spark, data_dir), store)
-    return store.read("quantity_ledger")
+    with split.packing_stages(Warehouse(spark, data_dir)) as stages:
+        return materialize(stages.ledger())
 
 
 def hand_off_bill_of_materials(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest as a bill of materials: the crate and the products that each tote is made of."""
     store = Store.temporary(spark)
-    split.hand_off_bill_of_materials(split_totes(spark, data_dir), store)
+    with split.packing_stages(Warehouse(spark, data_dir)) as stages:
+        split.hand_off_bill_of_materials(stages.manifest, store)
     return store.read("bill_of_materials")
 
 
@@ -98,7 +98,7 @@ def zone_pick_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resplit_late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """What pickers must change when the late order lines are brought into the plan packed without them."""
-    needed = ["line_id", *packing.GROUP, "is_late", "pick_loc", "pick_zone", "master_weight_g", "pick_qty", "qty", *_UNIT]
+    needed = ["line_id", *packing.GROUP, "is_late", "pick_loc", "pick_zone", "master_weight_g", "pick_qty", "qty", "grams", "ticks"]
     lines = materialize(split.with_lateness(_pack_lines(spark, data_dir)).select(needed))
     store = Store.temporary(spark)
     split.pack_timely_orders(lines, store)

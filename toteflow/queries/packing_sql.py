@@ -179,3 +179,21 @@ FROM (
 JOIN ({_LATENESS}) USING (line_id)
 WHERE qty_before != qty_after
 """
+
+BILL_OF_MATERIALS_SQL = f"""
+WITH goods AS MATERIALIZED (
+    SELECT work_date, store_id::INT AS store_id, category, box, tote_id, 'product' AS component_kind,
+           product_code AS component_code, barcode, sum(pick_qty)::BIGINT AS qty, count(*) AS order_lines,
+           sum(unit_weight_kg * pick_qty) AS weight_kg
+    FROM ({MANIFEST_SQL})
+    GROUP BY ALL
+), crates AS (
+    SELECT DISTINCT work_date, store_id, category, box, tote_id, 'packaging', 'TOTE-SMALL', NULL, 1, 0, 3.1
+    FROM goods WHERE tote_id NOT LIKE '%1'
+)
+SELECT work_date, store_id, category, box, tote_id,
+       row_number() OVER (PARTITION BY work_date, store_id, category, box ORDER BY component_kind, component_code)::INT
+           AS component_no,
+       component_kind, component_code, barcode, qty, order_lines, weight_kg
+FROM (FROM goods UNION ALL FROM crates)
+"""

@@ -14,8 +14,8 @@ class Folder:
         self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self._files.makeQualified(root).toString()
 
-    def names(self, subfolder: str) -> list[str]:
-        """The sorted names in a subfolder; none if it doesn't exist."""
+    def names(self, subfolder: str = "") -> list[str]:
+        """The sorted names in the folder or a subfolder; none if it doesn't exist."""
         if not self._files.exists(self._child(subfolder)):
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._child(subfolder)))

@@ -12,6 +12,8 @@ from toteflow.session import materialize
 
 # With a null marker that no file contains, only an unquoted empty field is null and "" stays empty text.
 _NULL_MARKER = "\N{SYMBOL FOR NULL}no value\N{SYMBOL FOR NULL}"
+# The parser's own stand-in for "no second escape character" is NUL, which it then drops before a quote.
+_NO_CHARACTER = chr(0xFFFF)
 
 
 def base_name(path: Column) -> Column:
@@ -58,6 +60,7 @@ def read_order_files(
         lineSep=layout.line_separator,
         multiLine=layout.line_breaks_in_fields,
         escape='"',
+        charToEscapeQuoteEscaping=_NO_CHARACTER,
         nullValue=_NULL_MARKER,
         columnNameOfCorruptRecord="raw_record",
         recursiveFileLookup=True,

@@ -75,11 +75,11 @@ class Store:
 
     def unused_folders(self) -> list[str]:
         """Loads that were replaced or never finished. They can go once no job reads or writes the store."""
-        unused = []
-        for name, table in sorted(self._latest()["tables"].items()):
-            used = {folder.partition("/")[0] for folder in table["folders"]}
-            unused += [f"{self.folder.path}/{name}/{load}" for load in self.folder.names(name) if load not in used]
-        return unused
+        tables = self._latest()["tables"]
+        used = {(name, folder.partition("/")[0]) for name, table in tables.items() for folder in table["folders"]}
+        found = [(name, load) for name in self.folder.names() for load in self.folder.names(name)]
+        unused = [(name, load) for name, load in found if load.startswith("load=") and (name, load) not in used]
+        return [f"{self.folder.path}/{name}/{load}" for name, load in unused]
 
     def scan(self, name: str, table: dict) -> DataFrame:
         """Read the folders that an entry of a version file lists."""

@@ -57,7 +57,7 @@ def start_packing(
 
     def apply(out: Publication, batch: DataFrame) -> None:
         lines = orders.accepted(judge_staged_rows(masters.with_tables(order_staging=batch), spec))
-        needed = ["line_id", *packing.GROUP, "product_code", "qty", "unit_weight_kg", "unit_volume_m3"]
+        needed = ["line_id", *packing.GROUP, "product_code", "qty", "grams", "ticks"]
         with cached(lines.select(needed)) as lines:
             days = days_of(lines, "work_date")
             earlier = store.read("open_totes", days) if "open_totes" in store.tables() else None
