@@ -55,8 +55,10 @@ def store(spark, tmp_path):
 
 @pytest.fixture
 def sliced(monkeypatch):
-    """Treat every table as if it had a hot group."""
-    monkeypatch.setattr(skew, "_slices_needed", lambda rows, keys, weight: 13)
+    """Treat the largest groups as hot, and cut them into slices of two rows with a deep search tree."""
+    monkeypatch.setattr(skew, "_fair_share", lambda spark, total: 1)
+    monkeypatch.setattr(skew, "_SAMPLES_PER_SLICE", 2)
+    monkeypatch.setattr(skew, "_BRANCHES", 8)
 
 
 @pytest.fixture(params=["whole groups", "sliced groups"])

@@ -16,7 +16,7 @@ from tests.compare import sql_rows
 from toteflow.config import LARGE_TOTE
 from toteflow.operators import orders, packing
 from toteflow.operators.first_fit import pack_first_fit
-from toteflow.operators.next_fit import Capacity, FloatCapacity, slice_outcomes
+from toteflow.operators.next_fit import Capacity, FloatCapacity, cross_slice, slice_outcomes
 from toteflow.operators.skew import HOT_ROWS_SETTING
 from toteflow.plans.split import judge_staged_rows
 from toteflow.queries import packing as queries
@@ -98,6 +98,8 @@ def test_first_fit_over_many_boxes_and_batches(spark, configure):
 )
 def test_a_hot_group_is_packed_by_many_tasks_with_the_same_result(spark, configure, lines):
     configure({HOT_ROWS_SETTING: "10", "spark.sql.execution.arrow.maxRecordsPerBatch": "17"})
+    # Spark would otherwise merge these tiny slices into one task again.
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     packed = packing.pack_totes(pack_lines(spark, {"2": lines}), order=["line_id"])
     expected = brute_force.next_fit([(n, *line) for n, line in enumerate(lines)], 22_000, 350_000)
     assert units_of(packed) == expected
@@ -147,16 +149,8 @@ def test_one_step_per_line_opens_the_boxes_that_single_units_would(lines):
 @settings(max_examples=1000, deadline=None, database=None)
 def test_a_slices_outcomes_hold_for_every_inherited_box(capacity, earlier, lines):
     _, inherited = walk(capacity, (0, 0), earlier)
-    head, endings = slice_outcomes(capacity, lines)
-    taken, load, predicted = 0, inherited, None
-    for weight, volume, qty in head:
-        joined, load = capacity.fill(load, (weight, volume), qty)
-        taken += joined
-        if joined < qty:
-            predicted = endings[taken]
-            break
     boxes, last_load = walk(capacity, inherited, lines)
-    assert (predicted or (0, *load)) == (boxes, *last_load)
+    assert cross_slice(capacity, inherited, *slice_outcomes(capacity, lines)) == (boxes, *last_load)
 
 
 def test_walking_order(spark):

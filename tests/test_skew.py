@@ -39,13 +39,13 @@ def test_measures_equal_plain_windows(spark, values, either_slicing):
 
 
 def test_only_a_table_with_a_hot_group_is_sliced(spark):
-    even = spark.range(300_000).selectExpr("id", "id % 1000 AS key")
+    even = spark.range(600_000).selectExpr("id", "id % 1000 AS key")
     assert not OrderedGroups(even, ["key"], ["id"]).is_sliced
 
     groups = OrderedGroups(even.withColumn("key", F.expr("if(id % 3 = 0, -1, key)")), ["key"], ["id"])
     assert groups.is_sliced
-    assert max(rows_of(groups.rows.groupBy(groups.slice_keys).count(), "count")) < 25_000
-    assert groups.summarize_slices(F.count("*")).count() <= 2 * groups.slice_count
+    assert max(rows_of(groups.rows.groupBy(groups.slice_keys).count(), "count")) < 50_000
+    assert rows_of(groups.hot_rows.select("key").distinct(), "key") == [-1]
 
 
 @pytest.mark.parametrize("count", [0, 1, 70_000])

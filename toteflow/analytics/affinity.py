@@ -16,6 +16,7 @@ from toteflow.session import materialize, shuffle_partitions
 _TOTE = ["work_date", "tote_id"]
 _PAIR = ["product_code", "partner_code"]
 _TILE = ["row_block", "column_block", "shard"]
+_CELL = "row long, column long, shared_totes long"
 
 
 class ToteContents:
@@ -102,10 +103,10 @@ class ToteContents:
             counted.unionByName(rectangles.drop(*_TOTE))
             .repartition(shuffle_partitions(pairs.sparkSession), *_TILE)
             .sortWithinPartitions(_TILE)
-            .mapInArrow(lambda batches: _sum_tiles(batches, size, *selection), "row long, column long, count long")
-            .groupBy("row", "column")
-            .agg(F.sum("count").alias("shared_totes"))
+            .mapInArrow(lambda batches: _sum_tiles(batches, size, *selection), _CELL)
         )
+        if shards > 1:
+            cells = cells.groupBy("row", "column").agg(F.sum("shared_totes").alias("shared_totes"))
         named = lookup(lookup(cells, rows, ["row"]), columns, ["column"])
         return named.unionByName(placed.where("row IS NULL OR column IS NULL")).select(*_PAIR, "shared_totes")
 
@@ -125,8 +126,8 @@ def _sum_tiles(batches: Iterable[pa.RecordBatch], size: int, at_least: int, best
             # Columns are in code order, so a stable sort breaks ties as the final ranking does.
             np.put_along_axis(tile, np.argsort(-tile, axis=1, kind="stable")[:, best:], 0, axis=1)
         rows, columns = np.nonzero(tile >= at_least)
-        cells = {"row": rows + row_block * size, "column": columns + column_block * size, "count": tile[rows, columns]}
-        yield pa.RecordBatch.from_pydict(cells)
+        cells = [rows + row_block * size, columns + column_block * size, tile[rows, columns]]
+        yield pa.record_batch(cells, names=["row", "column", "shared_totes"])
 
 
 def packed_together(contents: ToteContents, partners: int = 5, min_totes: int = 3) -> DataFrame:

@@ -11,7 +11,7 @@ point at which the inherited box could close. Following these small tables from
 each slice its true starting box, and then all slices are packed at once.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from toteflow.operators.skew import SLICE, OrderedGroups
+from toteflow.operators.skew import HOT_GROUP, SLICE, SLICE_ID, OrderedGroups
+from toteflow.session import materialize, shuffle_partitions
 
 Load = tuple[float, float]
 """A weight and a volume."""
@@ -31,13 +32,13 @@ Load = tuple[float, float]
 _EMPTY = (0, 0)
 
 _OPEN_BOX = [("box", pa.int64()), ("weight", pa.float64()), ("volume", pa.float64())]
-_SLICE_ID = [("chain", pa.int32()), (SLICE, pa.int32())]
+_SLICE_ID = [(name, pa.int64()) for name in SLICE_ID]
 _FIT = pa.schema(
     [(name, pa.int64()) for name in ("first_box", "first_qty", "per_box")]
     + [(f"last_{name}", kind) for name, kind in _OPEN_BOX]
 )
 FIT_COLUMNS = _FIT.names
-_STARTS = pa.schema([*_SLICE_ID, ("inherited", pa.struct(_OPEN_BOX))])
+_STARTS = pa.schema([*_SLICE_ID, ("inherited", pa.struct(_OPEN_BOX)), ("final_box", pa.int64())])
 _OUTCOMES = pa.schema(
     [
         *_SLICE_ID,
@@ -116,13 +117,14 @@ def next_fit(
     ``weight`` (0 or more) and ``volume`` (1 or more) are one unit's size in whole numbers, and
     ``start`` is the group's open box. Box ``first_box`` takes ``first_qty`` units and each later one
     up to ``last_box`` takes ``per_box``, or what is left. ``last_weight`` and ``last_volume`` are that
-    box's load afterwards. A unit that exceeds a limit gets a new box, which takes nothing else.
+    box's load afterwards, and ``max_box`` is the group's highest box. A unit that exceeds a limit
+    gets a new box, which takes nothing else.
     """
     line = [size.cast("long").alias(name) for name, size in dict(weight=weight, volume=volume, qty=qty).items()]
-    rows = groups.rows
+    rows, max_box = groups.rows, F.max("last_box").over(Window.partitionBy(groups.slice_keys))
     if groups.is_sliced:
         rows = groups.attach(_inherited_boxes(groups, capacity, line, start))
-        start = F.coalesce("inherited", start)
+        start, max_box = F.coalesce("inherited", start), F.coalesce("final_box", max_box)
 
     @F.arrow_udf(from_arrow_schema(_FIT))
     def walk(batches: Iterator[Tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
@@ -135,7 +137,8 @@ def next_fit(
         .sortWithinPartitions(*groups.slice_keys, *groups.order)
         .withColumn("fit", walk.asNondeterministic()(*line, "_start"))
         .select("*", "fit.*")
-        .drop("_start", "inherited", "fit")
+        .withColumn("max_box", max_box)
+        .drop("_start", "inherited", "final_box", "fit", *groups.helper_columns)
     )
 
 
@@ -155,31 +158,26 @@ def _walk(capacity: Capacity, batches: Iterable[tuple[pa.Array, ...]]) -> Iterat
 
 
 def _inherited_boxes(groups: OrderedGroups, capacity: Capacity, line: list[Column], start: Column) -> DataFrame:
-    """The open box at the start of each slice, for the groups that have several."""
-    # Only one group crosses each range bound, so its first slice identifies it.
-    slices = groups.summarize_slices(F.first(start).alias("_first")).withColumn(
-        "chain", F.min(SLICE).over(Window.partitionBy(*groups.keys))
-    )
-    first_box = [F.col("_first")[name].alias(f"first_{name}") for name, _ in _OPEN_BOX]
-    starts = (
-        groups.attach(slices, "inner")
-        .select("chain", SLICE, *first_box, *line, F.struct(*groups.order).alias("sort_key"))
-        .repartition(groups.slice_count, "chain", SLICE)
-        .sortWithinPartitions("chain", SLICE, "sort_key")
+    """Per slice of a hot group: the open box at its start, and the group's last box number."""
+    first_box = [start[name].alias(f"first_{name}") for name, _ in _OPEN_BOX]
+    return materialize(
+        groups.hot_rows.select(*SLICE_ID, *first_box, *line, F.struct(*groups.order).alias("sort_key"))
+        .repartition(shuffle_partitions(groups.rows.sparkSession), *SLICE_ID)
+        .sortWithinPartitions(*SLICE_ID, "sort_key")
         .drop("sort_key")
         .mapInArrow(lambda batches: _tabulate_slices(capacity, batches), from_arrow_schema(_OUTCOMES))
-        .repartition("chain")
-        .sortWithinPartitions("chain", SLICE)
-        .mapInArrow(lambda batches: _follow_chains(capacity, batches), from_arrow_schema(_STARTS))
+        .repartition(HOT_GROUP)
+        .sortWithinPartitions(SLICE_ID)
+        .mapInArrow(lambda batches: _follow_slices(capacity, batches), from_arrow_schema(_STARTS))
+        .withColumn("final_box", F.max("final_box").over(Window.partitionBy(HOT_GROUP)))
     )
-    return slices.join(starts, ["chain", SLICE]).select(*groups.slice_keys, "inherited")
 
 
 def _tabulate_slices(capacity: Capacity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in batches for row in zip(*map(_values, batch.columns)))
-    for (chain, number, *start), lines in groupby(rows, key=lambda row: row[:5]):
+    for (group, number, *start), lines in groupby(rows, key=lambda row: row[:5]):
         runs = ((unit, sum(row[7] for row in run)) for unit, run in groupby(lines, key=itemgetter(5, 6)))
-        outcome = (chain, number, tuple(start), *slice_outcomes(capacity, runs))
+        outcome = (group, number, tuple(start), *slice_outcomes(capacity, runs))
         yield pa.RecordBatch.from_pylist([dict(zip(_OUTCOMES.names, outcome))], _OUTCOMES)
 
 
@@ -212,23 +210,27 @@ def slice_outcomes(capacity: Capacity, lines: Iterable[tuple[Load, int]]) -> tup
     return head, [endings[point] for point in range(closing_points)]
 
 
-def _follow_chains(capacity: Capacity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    chain, box, load = None, 0, _EMPTY
-    for batch in batches:
-        starts = []
-        for index in range(batch.num_rows):
-            (outcome,) = batch.slice(index, 1).to_pylist()
-            if outcome["chain"] != chain:
-                chain, (box, *load) = outcome["chain"], outcome["start"].values()
-            starts.append({"chain": chain, SLICE: outcome[SLICE], "inherited": (box, *load)})
-            taken = 0
-            for line in outcome["head"]:
-                joined, load = capacity.fill(load, (line["weight"], line["volume"]), line["qty"])
-                taken += int(joined)
-                if joined < line["qty"]:
-                    opened, *load = outcome["endings"][taken].values()
-                    box += opened
-                    break
+def cross_slice(capacity: Capacity, load: Load, head: Iterable[tuple], endings: Sequence[tuple]) -> tuple:
+    """The ending, out of a slice's ``slice_outcomes``, that applies if it inherits a box with ``load``."""
+    taken = 0
+    for weight, volume, qty in head:
+        joined, load = capacity.fill(load, (weight, volume), qty)
+        taken += int(joined)
+        if joined < qty:
+            return endings[taken]
+    return 0, *load
+
+
+def _follow_slices(capacity: Capacity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    outcomes = (batch.slice(index, 1).to_pylist()[0] for batch in batches for index in range(batch.num_rows))
+    for group, slices in groupby(outcomes, key=itemgetter(HOT_GROUP)):
+        starts, state = [], None
+        for outcome in slices:
+            box, *load = state or outcome["start"].values()
+            head, endings = ([tuple(entry.values()) for entry in outcome[name]] for name in ("head", "endings"))
+            opened, *last_load = cross_slice(capacity, load, head, endings)
+            starts.append(dict(zip(_STARTS.names, (group, outcome[SLICE], (box, *load), box + opened))))
+            state = box + opened, *last_load
         yield pa.RecordBatch.from_pylist(starts, _STARTS)
 
 

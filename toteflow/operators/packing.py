@@ -16,7 +16,7 @@ from toteflow.functions.text import first_reason
 from toteflow.operators.masters import attach_pick_locations, product_master
 from toteflow.operators.next_fit import FIT_COLUMNS, Capacity, FloatCapacity, next_fit, open_box
 from toteflow.operators.orders import accepted
-from toteflow.operators.skew import OrderedGroups, explode_range, lookup, position, whole_group
+from toteflow.operators.skew import OrderedGroups, explode_range, lookup, position
 from toteflow.schemas import VOLUME
 
 GROUP = ["work_date", "store_id", "category"]
@@ -122,11 +122,11 @@ def pack_totes(
 
     groups = OrderedGroups(lines, GROUP, order or walking_order(), weight=expected_rows(spec))
     fitted = next_fit(groups, capacity, F.col("grams"), F.col("ticks"), F.col("qty"), start)
-    counted = groups.with_rows(fitted).annotate(max_box=whole_group(F.max, F.col("last_box").cast("int")))
-    boxes = explode_range(counted, "box", "first_box", "last_box", spread=groups.is_sliced)
+    boxes = explode_range(fitted, "box", "first_box", "last_box", spread=groups.has_heavy_rows)
     left = "qty - first_qty - (box - first_box - 1) * per_box"
     in_box = F.expr(f"if(box = first_box, first_qty, least(per_box, {left}))")
-    return boxes.withColumns({"qty": in_box.cast("int"), "box": F.col("box").cast("int")}).drop("open_tote")
+    numbers = {"qty": in_box, "box": F.col("box"), "max_box": F.col("max_box")}
+    return boxes.withColumns({name: number.cast("int") for name, number in numbers.items()}).drop("open_tote")
 
 
 def last_open_totes(allocations: DataFrame) -> DataFrame:

@@ -1,22 +1,29 @@
 """Joins, windows and row expansion that stay parallel when one key holds much of a table."""
 
 import copy
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from toteflow.functions import ColumnOrName
+from toteflow.functions import ColumnOrName, computed_once
 from toteflow.session import materialize, shuffle_partitions
 
 # Session setting: a group of at most this many rows is never worth splitting.
 HOT_ROWS_SETTING = "spark.toteflow.hotGroup.minRows"
-DEFAULT_HOT_ROWS = 50_000
+DEFAULT_HOT_ROWS = 100_000
 
+# The number of a row's hot group and of its slice there; both are null in the other groups.
+HOT_GROUP = "_hot_group"
 SLICE = "_slice"
+SLICE_ID = [HOT_GROUP, SLICE]
+
 _SLICES_PER_TASK = 4
+_SAMPLES_PER_SLICE = 16
+_BRANCHES = 16
 _RANGE_BLOCK = 10_000
 
 
@@ -111,10 +118,13 @@ def _plus(own: Column, earlier: Column) -> Column:
 class OrderedGroups:
     """Rows grouped by ``keys`` and sorted ascending by ``order``, which must tell a group's rows apart.
 
-    A plain window sorts each group in one task. Creating this object counts the groups first. If
-    one outweighs a task's fair share, the table is range-partitioned on keys and order, which cuts
-    hot groups into consecutive *slices*. Work then runs per slice, and slices exchange one summary
-    row each. Without keys the whole table is one group and is always sliced.
+    A plain window sorts each group in one task. Creating this object weighs the groups first, and
+    one that exceeds a task's fair share is *hot*. Hot groups are cut into consecutive *slices* at
+    sampled sort keys. Work then runs per slice, and slices exchange one summary row each. Without
+    keys the whole table is one hot group.
+
+    There are fewer hot groups than shuffle partitions, and about four slices per partition at most,
+    however large the table is. That bounds everything that is broadcast here.
 
     ``weight`` is the work that a row causes, where that isn't the same for all.
     """
@@ -122,19 +132,20 @@ class OrderedGroups:
     def __init__(
         self, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], weight: Column | None = None
     ):
-        self.slice_count = _slices_needed(rows, keys, weight)
-        self.is_sliced = self.slice_count > 1
-        self.keys = list(keys) or ["_everything"]
+        self.keys = list(keys)
         self.order = [key if isinstance(key, str) else f"_order_{place}" for place, key in enumerate(order)]
-        helpers = {name: key for name, key in zip(self.order, order) if not isinstance(key, str)}
-        if not keys:
-            helpers["_everything"] = F.lit(True)
-        self.helper_columns = [*helpers, SLICE]
-        self.rows = rows.withColumns(helpers) if helpers else rows
+        sort_columns = {name: key for name, key in zip(self.order, order) if not isinstance(key, str)}
+        self.helper_columns = [*sort_columns, *SLICE_ID]
+        self.rows = rows.withColumns(sort_columns)
+
+        weight = F.lit(1) if weight is None else weight
+        hot, share = _hot_groups(rows, self.keys, weight)
+        per_slice = share / _SLICES_PER_TASK
+        self.is_sliced = not keys or len(hot) > 0
+        self.has_heavy_rows = max(hot["_heaviest"].to_pylist(), default=0) > per_slice / _SAMPLES_PER_SLICE
         if self.is_sliced:
-            # Range bounds come from sampling, so the slice numbers are written down once.
-            ranges = self.rows.repartitionByRange(self.slice_count, *self.keys, *self.order)
-            self.rows = materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
+            self._mark_hot_groups(hot)
+            self._cut_hot_groups(weight / per_slice)
 
     @property
     def slice_keys(self) -> list[str]:
@@ -143,47 +154,81 @@ class OrderedGroups:
 
     @property
     def window(self) -> WindowSpec:
-        """The ordered rows of one slice; of a whole group if nothing had to be sliced."""
+        """The ordered rows of one slice. A group that isn't hot is a single slice."""
         return Window.partitionBy(*self.slice_keys).orderBy(*self.order)
 
+    @property
+    def hot_rows(self) -> DataFrame:
+        """The rows of the hot groups, each with the ``SLICE_ID`` columns."""
+        return self.rows.where(F.isnotnull(HOT_GROUP))
+
+    def attach(self, per_slice: DataFrame) -> DataFrame:
+        """The rows with the columns of a table that has at most one row per ``SLICE_ID``."""
+        return lookup(self.rows, F.broadcast(per_slice), SLICE_ID)
+
     def annotate(self, **measures: Measure) -> DataFrame:
         """The rows with one more column per measure, each computed over the whole group."""
-        return self.measure(**measures).drop(*self.helper_columns)
+        return self.with_measures(**measures).rows.drop(*self.helper_columns)
 
-    def measure(self, **measures: Measure) -> DataFrame:
-        """Like ``annotate``, but keeps the helper columns that ``with_rows`` needs."""
+    def with_measures(self, **measures: Measure) -> "OrderedGroups":
+        """Like ``annotate``, but the result keeps its groups and slices for a further step."""
         window = self.window
         values = {name: measure.within(window) for name, measure in measures.items()}
         if not self.is_sliced:
-            return self.rows.withColumns(values)
+            return self._over(self.rows.withColumns(values))
 
-        slices_in_order = Window.partitionBy(*self.keys).orderBy(SLICE)
+        sort_key, slices_in_order = F.struct(*self.order), Window.partitionBy(HOT_GROUP).orderBy(SLICE)
         carried = {f"_carried_{name}": measure for name, measure in measures.items()}
-        summaries = self.summarize_slices(*[m.summary(F.struct(*self.order)).alias(c) for c, m in carried.items()])
+        summaries = self.hot_rows.groupBy(SLICE_ID).agg(*[m.summary(sort_key).alias(c) for c, m in carried.items()])
         taken = summaries.withColumns({c: m.across(F.col(c), slices_in_order) for c, m in carried.items()})
         final = {name: measures[name].combine(values[name], F.col(c)) for name, c in zip(measures, carried)}
-        return self.attach(taken).withColumns(final).drop(*carried)
+        return self._over(self.attach(taken).withColumns(final).drop(*carried))
 
-    def summarize_slices(self, *aggregates: Column) -> DataFrame:
-        """One row per slice of the groups that have several.
+    def where(self, condition: Column | str) -> "OrderedGroups":
+        """The same groups and slices with fewer rows."""
+        return self._over(self.rows.where(condition))
 
-        Only the first and the last group of a range can reach into another, so there are at most
-        two such rows per range.
-        """
-        summaries = self.rows.groupBy(*self.slice_keys).agg(*aggregates)
-        siblings = F.count("*").over(Window.partitionBy(*self.keys))
-        return summaries.withColumn("_siblings", siblings).where("_siblings > 1").drop("_siblings")
-
-    def attach(self, per_slice: DataFrame, how: str = "left") -> DataFrame:
-        """Join rows derived from ``summarize_slices``; its bound is what makes the broadcast safe."""
-        return lookup(self.rows, F.broadcast(per_slice), self.slice_keys, how, nulls_match=True)
-
-    def with_rows(self, rows: DataFrame) -> "OrderedGroups":
-        """The same groups and slices over rows derived from ``self.rows``: more columns, or fewer rows."""
+    def _over(self, rows: DataFrame) -> "OrderedGroups":
         groups = copy.copy(self)
-        groups.rows = materialize(rows) if self.is_sliced else rows
+        groups.rows = rows
         return groups
 
+    def _mark_hot_groups(self, hot: pa.Table) -> None:
+        if self.keys:
+            numbers = pa.array(range(len(hot)), pa.int64())
+            numbered = self.rows.sparkSession.createDataFrame(hot.select(self.keys).append_column(HOT_GROUP, numbers))
+            self.rows = lookup(self.rows, F.broadcast(numbered), self.keys, nulls_match=True)
+        else:
+            # A bare constant would be folded away, leaving the joins on it without a key.
+            self.rows = self.rows.withColumn(HOT_GROUP, computed_once(F.lit(0).cast("long")))
+
+    def _cut_hot_groups(self, share_of_slice: Column) -> None:
+        """Number the slices. Only the sampled bounds are written down, never the table itself."""
+        sort_key = F.struct(*self.order)
+        sample = self.hot_rows.select(HOT_GROUP, sort_key.alias("bound"), share_of_slice.alias("share"))
+        place = F.row_number().over(Window.partitionBy(HOT_GROUP).orderBy("bound"))
+        bounds = materialize(
+            sample.where(F.rand(0) < F.col("share") * _SAMPLES_PER_SLICE)
+            .withColumn("place", place)
+            .where(f"place % {_SAMPLES_PER_SLICE} = 0")
+            .selectExpr(HOT_GROUP, f"place div {_SAMPLES_PER_SLICE} AS starts", "bound")
+        )
+        bound_count, strides = bounds.count(), [1]
+        while strides[0] * _BRANCHES <= bound_count:
+            strides.insert(0, strides[0] * _BRANCHES)
+
+        # A row finds its slice as in a search tree, so it meets only a few bounds at each of a few joins.
+        self.rows = self.rows.withColumn(SLICE, F.col(HOT_GROUP) * 0)
+        for stride in strides:
+            span = stride * _BRANCHES
+            nodes = (
+                bounds.where(f"starts % {stride} = 0 AND starts % {span} > 0")
+                .groupBy(HOT_GROUP, F.expr(f"starts - starts % {span} AS {SLICE}"))
+                .agg(F.collect_list("bound").alias("_bounds"))
+            )
+            passed = F.zeroifnull(F.array_size(F.filter("_bounds", lambda bound: bound <= sort_key)))
+            self.rows = self.attach(nodes).withColumn(SLICE, F.col(SLICE) + passed * stride).drop("_bounds")
+
 
 def lower_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per key: the exact ``median`` of a non-null value (the lower of two middle ones) and the row ``count``."""
@@ -195,11 +240,17 @@ def lower_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return middle.select(*keys, F.col(value).alias("median"), F.col("total").alias("count"))
 
 
-def _slices_needed(rows: DataFrame, keys: Sequence[str], weight: Column | None) -> int:
+def _hot_groups(rows: DataFrame, keys: list[str], weight: Column) -> tuple[pa.Table, float]:
+    """The groups that exceed a task's fair share of the weight, and that share, from one pass over the rows."""
     spark = rows.sparkSession
-    sizes = rows.groupBy(*keys).agg((F.count("*") if weight is None else F.sum(weight)).alias("size"))
-    largest, total = sizes.selectExpr("coalesce(max(size), 0)", "coalesce(sum(size), 0)").first()
-    fair_share = max(int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS))), total / shuffle_partitions(spark))
-    if keys and largest <= fair_share:
-        return 1
-    return max(2, math.ceil(_SLICES_PER_TASK * total / fair_share))
+    sizes = rows.groupBy(keys).agg(F.sum(weight).alias("_size"), F.max(weight).alias("_heaviest"))
+    everything = sizes.selectExpr("sum(_size) AS _total", "max(_heaviest) AS _heaviest")
+    sizeable = sizes.where(F.col("_size") > _fair_share(spark, total=0))
+    largest = sizeable.orderBy(F.desc("_size")).limit(shuffle_partitions(spark))
+    found = largest.unionByName(everything, allowMissingColumns=True).toArrow()
+    share = _fair_share(spark, pc.max(found["_total"]).as_py() or 0)
+    return found.filter(pc.field("_size") > int(share)), share
+
+
+def _fair_share(spark: SparkSession, total: float) -> float:
+    return max(int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS))), total / shuffle_partitions(spark))

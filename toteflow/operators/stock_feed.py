@@ -128,8 +128,8 @@ def feed_changes(feed: DataFrame) -> DataFrame:
     """A change log: each key's first received quantity and every later different one, with its period."""
     elements = materialize(usable_elements(feed).select(*RECEIPT_KEY, *_FEED_ORDER, "received_qty"))
     history = OrderedGroups(elements, RECEIPT_KEY, _FEED_ORDER)
-    changed = history.measure(previous_qty=previous("received_qty")).where("NOT previous_qty <=> received_qty")
-    numbered = history.with_rows(changed).annotate(change_no=position(), valid_to=following("fetched_at"))
+    changed = history.with_measures(previous_qty=previous("received_qty")).where("NOT previous_qty <=> received_qty")
+    numbered = changed.annotate(change_no=position(), valid_to=following("fetched_at"))
     return numbered.selectExpr(
         *RECEIPT_KEY,
         "CAST(change_no AS int) AS change_no",

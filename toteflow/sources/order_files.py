@@ -83,7 +83,7 @@ def read_order_files(
     sizes = records.groupBy(block).agg(F.count("*").alias("size"), F.max("read_order").alias("last_read"))
     ends = OrderedGroups(materialize(sizes), [], block).annotate(last_line=running_sum("size"))
     ends = ends.withColumn("last_row", F.sum("size").over(Window.partitionBy("file_name").orderBy(block)))
-    return lookup(records, ends, block).selectExpr(
+    return lookup(records, materialize(ends), block).selectExpr(
         "file_name",
         "last_row - (last_read - read_order) AS row_no",
         "last_line - (last_read - read_order) AS line_id",
