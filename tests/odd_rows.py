@@ -9,7 +9,8 @@ from tests.builders import archived, element, entry, payload, planned, product,
 
 CODES = ["0200001", "0200002", "0200003", "0300004", "1800005", "1800006", "0400007", "0400008"]
 ODD_CODES = [None, "", " ", "0200001  ", " 0200001", "200001", "9999999", "ก18", "18"]
-NAMES = [None, "", " ", "ร้านค้า  ", 'a "b", c\\', "two\nlines", "dos\r\nline\r", "\ttab", "😀", "ｚ", "Tea ", '"', "null"]
+NAMES = [None, "", " ", "ร้านค้า  ", 'a "b", c\\', "two\nlines", "dos\r\nline\r", "\ttab"]
+NAMES += ["😀", "ｚ", "Tea ", '"', "null"]
 STORES = ["42", "7", "315"]
 ODD_STORES = [None, "", "42  ", " 42", "0000042", "123456", "T1", "-7", "+7", "4.0", "2147483648", "๔๒", "42\n"]
 
@@ -91,14 +92,18 @@ def _staging(mix: _Mixer) -> list[dict]:
         )
         for number in range(700)
     ]
-    return rows + [staged(2**40, file_name="headers.txt", day="DELIVERY_DATE"), staged(2**41, code="0400008", qty="130")]
+    only_a_header = staged(2**40, file_name="headers.txt", day="DELIVERY_DATE")
+    over_a_hundred_boxes = staged(2**41, code="0400008", qty="130")
+    return [*rows, only_a_header, over_a_hundred_boxes]
 
 
 def _products(mix: _Mixer) -> list[dict]:
-    usual = zip(CODES, ["100", "100", "5000", "1100", "0", "99.5", "7333.5", "22000"], [20, 3, 50, 32, 10, 7, 100, None])
+    weights = ["100", "100", "5000", "1100", "0", "99.5", "7333.5", "22000"]
+    usual = zip(CODES, weights, [20, 3, 50, 32, 10, 7, 100, None])
     rows = [(code, grams, units, "2" if index < 6 else "M1") for index, (code, grams, units) in enumerate(usual)]
-    odd = [(None, 5, "2"), ("22000.5", 5, "2"), ("22000.499", 5, "2 "), ("-0.001", 5, "2"), ("1", 0, "2"), ("1", -1, "2")]
-    odd += [("1", 700_000, "2"), ("1", 700_001, "2"), ("1", 5, None), ("1", 5, ""), ("90000", 1, "2"), (None, 2, "3")]
+    odd = [(None, 5, "2"), ("22000.5", 5, "2"), ("22000.499", 5, "2 "), ("-0.001", 5, "2")]
+    odd += [("1", 0, "2"), ("1", -1, "2"), ("1", 700_000, "2"), ("1", 700_001, "2")]
+    odd += [("1", 5, None), ("1", 5, ""), ("90000", 1, "2"), (None, 2, "3")]
     rows += [(f"05000{number:02}", *values) for number, values in enumerate(odd)]
     rows += [("0200001 ", "9", 9, "9"), (None, "1", 1, "2"), ("", "1", 4, "2")]
     return [
@@ -118,8 +123,10 @@ def _products(mix: _Mixer) -> list[dict]:
 
 def _history(mix: _Mixer, count: int, days: list[str] | None = None) -> list[dict]:
     days = days or ["30/09/2025", "01/11/2025", "30/11/2025", "13/12/2025", "14/12/2025", "19/12/2025", "20/12/2025"]
-    odd_days = [None, "", "20/12/2025 ", "31/11/2025", "1/12/2025", "20-12-2025", "20/12/2025\n", "01/01/0000", "23/12/2025"]
-    labels = [None, "", "0/1", "3/2", "1/1 ", " 1/1", "1/2/3", "4/9", "01/002", "100/100", "2/999999999", "1/1234567890"]
+    odd_days = [None, "", "20/12/2025 ", "31/11/2025", "1/12/2025", "20-12-2025", "20/12/2025\n"]
+    odd_days += ["01/01/0000", "23/12/2025"]
+    labels = [None, "", "0/1", "3/2", "1/1 ", " 1/1", "1/2/3", "4/9", "01/002"]
+    labels += ["100/100", "2/999999999", "1/1234567890"]
     rows = []
     for _ in range(count):
         day, store, box, category = mix.choice(days), mix.choice(STORES), mix.choice([1, 2]), mix.choice("2221")
@@ -162,9 +169,11 @@ def _plan(mix: _Mixer) -> list[dict]:
 
 
 def _payloads(mix: _Mixer) -> list[dict]:
+    odd_quantities = [None, "", " 7 ", "+7", "-2", "2.5", 2.5, 3.0, 2**31, True, [1], {"a": 1}]
+
     def odd_element():
         usual = element(
-            mix.mostly([0, 3, "3", 12, "40"], [None, "", " 7 ", "+7", "-2", "2.5", 2.5, 3.0, 2**31, True, [1], {"a": 1}]),
+            mix.mostly([0, 3, "3", 12, "40"], odd_quantities),
             BatchNo=mix.mostly([4, "4", 123], [None, "", "4 ", "ก"]),
             ProductCode=mix.mostly(CODES[:7], ODD_CODES, 0.1),
             StoreID=mix.mostly(["42", 7], [None, "42 ", "042"]),
@@ -184,8 +193,9 @@ def _payloads(mix: _Mixer) -> list[dict]:
     mix.shuffle(contents)
     moments = [datetime(2025, 12, 19, 12) + timedelta(minutes=15 * step) for step in range(90)]
     offsets = [timedelta(), timedelta(microseconds=1), timedelta(seconds=-1)]
+    elsewhere = ["FC06", "fc01", "FC01 "]
     return [
-        payload(number, content, mix.choice(moments) + mix.choice(offsets), mix.mostly(["FC01"], ["FC06", "fc01", "FC01 "]))
+        payload(number, content, mix.choice(moments) + mix.choice(offsets), mix.mostly(["FC01"], elsewhere))
         for number, content in enumerate(contents)
     ]
 
@@ -199,5 +209,6 @@ def _requests() -> list[dict]:
     changes += [{"imageUrl": url} for url in ["", " ", None, 7, "u" * 255, "u" * 256]] + [{}, {}]
     rows = [submission(2 * number, **change) for number, change in enumerate(changes)]
     whole = rows[-1]["request_body"]
-    damaged = [None, "", "null", "[]", '"text"', f"[{whole}]", whole[:-1], whole + " x", whole.replace("name", "Name"), "{}"]
+    damaged = [None, "", "null", "[]", '"text"', f"[{whole}]", whole[:-1], whole + " x"]
+    damaged += [whole.replace("name", "Name"), "{}"]
     return rows + [{**submission(2 * number + 1), "request_body": body} for number, body in enumerate(damaged)]

@@ -66,7 +66,7 @@ def test_crowds_of_identical_and_large_assortments(spark, tmp_path, monkeypatch)
     monkeypatch.setattr(assortments, "_PRODUCTS_PER_PART", 8)
     monkeypatch.setattr(assortments, "_MEMBERS_PER_BLOCK", 4)
     ranges = [range(30)] * 12 + [range(2, 33)] * 7 + [range(start, 30) for start in range(3, 12)] + [range(50, 51)] * 2
-    history = [archived(store_id=str(store), product_code=str(code)) for store, codes in enumerate(ranges) for code in codes]
+    history = [archived(store_id=str(n), product_code=str(code)) for n, codes in enumerate(ranges) for code in codes]
     folder = write_warehouse(tmp_path, tote_history=history)
     assert_matches_sql(planning.similar_store_assortments(spark, folder), folder, planning_sql.SIMILAR_ASSORTMENTS_SQL)
 
@@ -111,7 +111,8 @@ def test_reach_estimates(spark, folder):
 
 def test_repeated_and_reordered_rows_change_no_reach_estimate(spark, tmp_path):
     history = [archived(store_id=str(n), tote_id=f"T{n}", work_date=f"{n % 2 + 1}0/12/2025") for n in range(20_000)]
-    folders = [write_warehouse(tmp_path / "once", tote_history=history), write_warehouse(tmp_path / "again", tote_history=history[::-1] * 2)]
+    archives = {"once": history, "again": history[::-1] * 2}
+    folders = [write_warehouse(tmp_path / name, tote_history=rows) for name, rows in archives.items()]
     once, again = (rows_of(planning.approx_weekly_reach(spark, folder).drop("picks")) for folder in folders)
     assert once == again
     assert once[0][2:] == pytest.approx((20_000, 20_000), rel=0.05)
@@ -120,9 +121,11 @@ def test_repeated_and_reordered_rows_change_no_reach_estimate(spark, tmp_path):
 def test_new_shelves_shorten_the_walk_on_totes_they_were_not_planned_from(spark, medium_dir):
     tables, picks = Warehouse(spark, medium_dir), picks_in(spark, medium_dir)
     is_past = F.expr("work_date < DATE '2025-12-07'")
-    plan = slotting.optimize_slotting(picks.where(is_past), tables["shelf_zones"], tables["products"], tables["pick_locations"])
+    masters = [tables[name] for name in ("shelf_zones", "products", "pick_locations")]
+    plan = slotting.optimize_slotting(picks.where(is_past), *masters)
     placed = picks.where(~is_past).join(plan.where("old_slot IS NOT NULL"), "product_code")
-    before, after = slotting.tote_walks(placed, ["old_slot", "new_slot"]).agg(F.avg("old_slot"), F.avg("new_slot")).first()
+    walks = slotting.tote_walks(placed, ["old_slot", "new_slot"])
+    before, after = walks.agg(F.avg("old_slot"), F.avg("new_slot")).first()
     assert after < before / 3
 
 

@@ -30,9 +30,9 @@ def test_order_dates(spark):
 
 
 def test_archive_dates(spark):
-    unreadable = ["4/10/2025", "04/10/2025 ", "04/10/2025\n", "04-10-2025", "31/11/2025", "01/01/0000", "04/10/25", None]
+    unreadable = ["4/10/2025", "04/10/2025 ", "04/10/2025\n", "04-10-2025", "31/11/2025", "01/01/0000", "04/10/25"]
     readable = {"04/10/2025": date(2025, 10, 4), "04/10/2568": date(2568, 10, 4)}
-    check(spark, dates.archive_date, readable | dict.fromkeys(unreadable))
+    check(spark, dates.archive_date, readable | dict.fromkeys([*unreadable, None]))
 
 
 def test_plain_decimals(spark):

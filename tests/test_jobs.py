@@ -7,8 +7,8 @@ import pytest
 
 from tests.builders import archived, entry, product, rows_of, staged, submission, table, warehouse
 from tests.stops import stop_at_publication
-from toteflow.operators import orders, packing
-from toteflow.plans import archive, catalog, daily, split
+from toteflow.operators import packing
+from toteflow.plans import archive, catalog, daily, late_orders, split
 from toteflow.schemas import TOTE_HISTORY
 from toteflow.sources.store import Store
 from toteflow.sources.tables import Warehouse
@@ -18,6 +18,7 @@ RUN_DATE = date(2025, 12, 20)
 
 @pytest.fixture
 def tables(spark):
+    dimensions = dict(width_cm=Decimal(7), height_cm=Decimal(8))
     return warehouse(
         spark,
         order_staging=[
@@ -27,7 +28,7 @@ def tables(spark):
             staged(4, code="new", shelf="C01-01"),
         ],
         products=[
-            product(1, product_name="Master tea", width_cm=Decimal(7), height_cm=Decimal(8), barcode="885", bin_seq="77"),
+            product(1, product_name="Master tea", barcode="885", bin_seq="77", **dimensions),
             product(2, "heavy", "30000", product_name="Anvil"),
         ],
         shelf_zones=[dict(shelf_location="A01-01", sku="old")],
@@ -50,13 +51,32 @@ def test_the_main_job_publishes_all_its_tables(tables, store):
         (3, "DC2300042022", "0042022", "2/4", 1),
     ]
     filled = manifest.select("product_name", "store_name", "bin_loc", "unit_width", "unit_height", "barcode", "status")
-    assert rows_of(filled.distinct()) == [("", "Corner Shop", "1", 1, 3, None, 0), ("Master tea", "Corner Shop", "77", 7, 3, "885", None)]
+    assert rows_of(filled.distinct()) == [
+        ("", "Corner Shop", "1", 1, 3, None, 0),
+        ("Master tea", "Corner Shop", "77", 7, 3, "885", None),
+    ]
     assert store.read("tote_lines").count() == 3
-    assert rows_of(store.read("order_rejects"), "line_id", "col10", "reason") == [(1, "Tea", "header"), (4, "Tea", "unknown_product")]
+    assert rows_of(store.read("order_rejects"), "line_id", "col10", "reason") == [
+        (1, "Tea", "header"),
+        (4, "Tea", "unknown_product"),
+    ]
     assert rows_of(store.read("products"), "product_code") == ["0200001", "heavy", "new"]
     assert rows_of(store.read("shelf_zones")) == [("A01-01", "0200001")]
     assert rows_of(store.read("oversize_lines"), "line_id", "reason") == [(3, "too_heavy")]
-    assert [row[2:] for row in rows_of(store.read("quantity_ledger"))] == [(3, 14.5), (2, 13), (3, 13), (3, 13), (3, 13)]
+    ledger = [row[2:] for row in rows_of(store.read("quantity_ledger"))]
+    assert ledger == [(3, 14.5), (2, 13), (3, 13), (3, 13), (3, 13)]
+
+
+def test_spellings_of_a_store_id_share_totes_but_not_names(spark):
+    named = [staged(1, store="42", store_name="Plain"), staged(2, store="042", store_name="Zero")]
+    unnamed = [staged(3, store="042", store_name=None), staged(4, store=" 42", store_name=None)]
+    with split.packing_stages(warehouse(spark, order_staging=named + unnamed, products=[product(1)])) as stages:
+        assert rows_of(stages.manifest, "no_per_tote", "store_id", "store_name") == [
+            (1, "42", "Plain"),
+            (2, "042", "Zero"),
+            (3, "042", "Zero"),
+            (4, " 42", None),
+        ]
 
 
 def test_a_run_that_loses_units_is_not_published(tables, store, monkeypatch):
@@ -87,13 +107,13 @@ def test_a_daily_run_that_keeps_stopping_ends_like_one_that_never_did(spark, tab
 
 
 def test_late_orders_end_in_a_full_repack(spark, odd_dir, store):
-    lines = split.with_lateness(orders.accepted(split.judge_staged_rows(Warehouse(spark, odd_dir))))
-    split.pack_timely_orders(lines, store)
+    lines = late_orders.lines_with_lateness(Warehouse(spark, odd_dir))
+    late_orders.pack_timely_orders(lines, store)
     timely_day = [path for path in store.paths("allocations") if path.endswith("2026-01-09")]
 
-    changes = split.resplit_late_orders(lines, store).count()
+    changes = late_orders.resplit_late_orders(lines, store).count()
     assert changes > 0 and timely_day[0] in store.paths("allocations")
-    assert split.resplit_late_orders(lines, store).isEmpty()
+    assert late_orders.resplit_late_orders(lines, store).isEmpty()
     assert store.read("allocation_changes").count() == changes
     columns = ["line_id", "box", "qty"]
     assert rows_of(store.read("allocations"), *columns) == rows_of(packing.pack_totes(lines), *columns)
@@ -101,9 +121,10 @@ def test_late_orders_end_in_a_full_repack(spark, odd_dir, store):
 
 def test_archiving_appends_new_keys_once(spark, store):
     history = table(spark, "tote_history", [archived(), archived(work_date=None, product_code=None)])
-    known = [archived(work_date="20/12/2025 ", pick_qty=9), archived(work_date=None, product_code=None), archived(tote_id=None)]
+    known = [archived(work_date="20/12/2025 ", pick_qty=9), archived(work_date=None, product_code=None)]
+    unlabelled = [archived(tote_id=None)]
     new = [archived(tote_id="new")] * 2 + [archived(work_date="unreadable")]
-    pending, stamp = table(spark, "pending_manifest", known + new), datetime(2025, 9, 28, 3)
+    pending, stamp = table(spark, "pending_manifest", known + unlabelled + new), datetime(2025, 9, 28, 3)
 
     archive.seed_history(history, store)
     seeded_files = store.paths(archive.HISTORY)
@@ -130,8 +151,10 @@ def test_replacing_manifest_days(spark, store):
 
     for _ in range(2):
         archive.replace_manifest_days(pending, store, run_days)
-        assert [(day.day, note) for day, note in rows_of(store.read("manifests"), "work_date", "shift_no")] == [(18, "old"), (20, "new")]
-    assert rows_of(store.read("manifest_rejects"), "work_date", "reason") == [("18/12/2025", "outside_run"), ("20/12/25", "bad_date")]
+        stored = rows_of(store.read("manifests"), "work_date", "shift_no")
+        assert [(day.day, note) for day, note in stored] == [(18, "old"), (20, "new")]
+    rejects = rows_of(store.read("manifest_rejects"), "work_date", "reason")
+    assert rejects == [("18/12/2025", "outside_run"), ("20/12/25", "bad_date")]
 
 
 def test_loading_the_history_accounts_for_every_row(spark, odd_dir, store):
@@ -159,7 +182,8 @@ def test_the_catalog_takes_each_request_once(spark, store):
         catalog.append_catalog(entries, table(spark, "catalog_requests", batch), store)
 
     default = "https://img.example/default.jpg"
-    assert rows_of(store.read(catalog.CATALOG).where("entry_id > 3"), "entry_id", "request_id", "price", "image_url") == [
+    added = store.read(catalog.CATALOG).where("entry_id > 3")
+    assert rows_of(added, "entry_id", "request_id", "price", "image_url") == [
         (4, 5, -1, default),
         (5, 7, 0, "mine"),
         (6, 8, Decimal("2.68"), default),

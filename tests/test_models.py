@@ -34,7 +34,8 @@ def test_the_demand_forecast_beats_repeating_last_week(spark, medium_dir):
 
 
 def test_the_demand_forecast_is_the_median_of_past_weeks_only(spark):
-    steady = [picked(day, pick_qty=qty) for day, qty in [(-14, 4), (-13, 900), (-6, 2), (0, 4), (1, 70), (7, 7), (8, 5)]]
+    units_by_day = {-14: 4, -13: 900, -6: 2, 0: 4, 1: 70, 7: 7, 8: 5}
+    steady = [picked(day, pick_qty=qty) for day, qty in units_by_day.items()]
     others = [picked(-7, product_code="rare"), picked(1, product_code="new"), picked(0, product_code=None)]
     picks = archive.picks(table(spark, "tote_history", steady + others))
     assert rows_of(forecasts.forecast_product_demand(picks, CUTOFF)) == [("0200001", 6, 77, 6.0), ("rare", 0, 0, 0.0)]
@@ -51,7 +52,8 @@ def test_the_route_forecast_beats_a_flat_mean(spark, medium_dir):
 def test_the_route_forecast_follows_the_weekday(spark):
     mondays = [picked(2 - 7 * week, tote_id=f"T{tote}") for week in range(1, 5) for tote in (1, 2, 2)]
     others = [picked(3), picked(-60, route_no="old "), picked(1, route_no="new"), picked(0, route_no=None)]
-    rows = rows_of(forecasts.forecast_route_totes(archive.picks(table(spark, "tote_history", mondays + others)), CUTOFF))
+    picks = archive.picks(table(spark, "tote_history", mondays + others))
+    rows = rows_of(forecasts.forecast_route_totes(picks, CUTOFF))
     days = [CUTOFF + timedelta(day) for day in range(1, 8)]
     assert rows[:7] == [("101", day, int(day.day == 16), 8 / 28, 2.0 * (day.day == 15)) for day in days]
     assert rows[7:] == [("old", day, 0, 0.0, 0.0) for day in days]
@@ -110,7 +112,8 @@ def test_a_receipts_own_outcome_does_not_affect_its_score(spark, tmp_path):
         return element(received, StoreID=store, OrderQty=5, SupplierCode=supplier)
 
     past = payload(1, [order(0, "1"), order(0, "2"), order(5, "3", "V2")], datetime(2025, 12, 17, 23, 59))
-    coming = payload(2, [order(0, "1"), order(5, "2"), order(5, "3", None), order(5, "4", "V2")], datetime(2025, 12, 18))
+    new_orders = [order(0, "1"), order(5, "2"), order(5, "3", None), order(5, "4", "V2")]
+    coming = payload(2, new_orders, datetime(2025, 12, 18))
     scored = planning.predict_short_receipts(spark, write_warehouse(tmp_path, stock_payloads=[past, coming]))
     short, filled, unknown, reliable = (score for _, score in rows_of(scored, "store_id", "short_probability"))
     assert 1 > short == filled > unknown > reliable > 0
@@ -134,6 +137,10 @@ def test_store_clusters_explain_half_of_the_variance(spark, request, folder):
 
 def test_equal_profiles_share_a_cluster(spark, tmp_path):
     mixes = {"a": (1, 2), "b": (10, 20), "c": (7, 0)}
-    history = [archived(store_id=s, category=str(c), pick_qty=qty) for s, mix in mixes.items() for c, qty in enumerate(mix)]
-    a, b, c = planning.cluster_stores(spark, write_warehouse(tmp_path, tote_history=history)).orderBy("store_id").collect()
+    history = [
+        archived(store_id=store, category=str(category), pick_qty=qty)
+        for store, mix in mixes.items()
+        for category, qty in enumerate(mix)
+    ]
+    a, b, c = sorted(planning.cluster_stores(spark, write_warehouse(tmp_path, tote_history=history)).collect())
     assert a.cluster_no == b.cluster_no != c.cluster_no and a.distance == c.distance == 0

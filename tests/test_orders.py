@@ -40,7 +40,7 @@ def test_each_dropped_row_gets_the_first_reason_that_applies(spark):
             product(6, "negative ", "1"),
         ],
     )
-    assert rows_of(judge_staged_rows(tables), "line_id", "reason") == [(n, reason) for n, (_, reason) in enumerate(cases)]
+    assert rows_of(judge_staged_rows(tables), "line_id", "reason") == list(enumerate(reason for _, reason in cases))
     early = orders.judge_order_rows(tables["order_staging"], tables["store_routes"])
     assert set(rows_of(early, "reason")) == {*orders.CLEANING_REASONS, None}
 
@@ -63,10 +63,10 @@ def test_new_master_rows_get_unique_later_numbers(spark):
 
 
 def test_the_latest_staged_row_decides_a_shelf(spark):
-    rows = [staged(1, code="early"), staged(2, code="late ", qty="x"), staged(3, day="DELIVERY_DATE"), staged(4, day=None)]
-    rows += [staged(5, shelf="B01-01"), staged(6, shelf="B01-01 ", code=None)]
-    shelves = table(spark, "shelf_zones", [dict(shelf_location=name, sku="old") for name in ("A01-01 ", "B01-01", None)])
-    assigned = masters.assign_zone_skus(shelves, table(spark, "order_staging", rows))
+    rows = [staged(1, code="early"), staged(2, code="late ", qty="x"), staged(3, day="DELIVERY_DATE")]
+    rows += [staged(4, day=None), staged(5, shelf="B01-01"), staged(6, shelf="B01-01 ", code=None)]
+    shelves = [dict(shelf_location=name, sku="old") for name in ("A01-01 ", "B01-01", None)]
+    assigned = masters.assign_zone_skus(table(spark, "shelf_zones", shelves), table(spark, "order_staging", rows))
     assert rows_of(assigned) == [(None, "old", "old", None), ("A01-01 ", "old", "late", 2), ("B01-01", "old", None, 6)]
 
 

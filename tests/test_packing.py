@@ -121,7 +121,8 @@ def test_a_filter_on_the_result_does_not_change_the_packing(spark):
 def test_packing_goes_on_from_open_totes(spark, either_slicing):
     lines = pack_lines(spark, {"2": random_lines(3, 60)})
     first = packing.pack_totes(lines.where("line_id < 25"), order=["line_id"])
-    rest = packing.pack_totes(lines.where("line_id >= 25"), order=["line_id"], open_totes=packing.last_open_totes(first))
+    open_totes = packing.last_open_totes(first)
+    rest = packing.pack_totes(lines.where("line_id >= 25"), order=["line_id"], open_totes=open_totes)
     assert units_of(first) + units_of(rest) == units_of(packing.pack_totes(lines, order=["line_id"]))
 
 
@@ -156,13 +157,14 @@ def test_a_slices_outcomes_hold_for_every_inherited_box(capacity, earlier, lines
 def test_walking_order(spark):
     codes = {"far": "100", "heavy": "900", "light": "100", "unweighed": None, "unplaced": "5000", "second": "100"}
     places = [("far", "2", 1), ("second", "10", 1), ("second", "3", 1), ("heavy", None, 5), ("light", "1 ", 5)]
+    places += [("unweighed", "1", 5)]
     ordered = [("heavy", "1"), ("light", "2.5"), ("light", "2"), ("light", "2"), ("unweighed", "9"), ("unplaced", "1")]
     ordered += [("second", "1"), ("far", "1")]
     tables = warehouse(
         spark,
         order_staging=[staged(n, code=code, qty=qty) for n, (code, qty) in zip([8, 7, 5, 6, 4, 3, 2, 1], ordered)],
         products=[product(n, code, grams) for n, (code, grams) in enumerate(codes.items())],
-        pick_locations=[dict(product_code=c, pick_loc=loc, pick_zone=z) for c, loc, z in [*places, ("unweighed", "1", 5)]],
+        pick_locations=[dict(product_code=c, pick_loc=loc, pick_zone=z) for c, loc, z in places],
     )
     lines = packing.sequence_pack_order(orders.accepted(judge_staged_rows(tables)))
     assert [line for _, line in rows_of(lines, "pack_order", "line_id")] == [8, 7, 5, 6, 4, 3, 2, 1]

@@ -53,8 +53,8 @@ def test_the_sync_trims_each_key_before_the_shuffle(spark, small_dir, plan_of):
 
 def test_json_is_parsed_once_per_row(spark, small_dir, plan_of):
     assert plan_of(catalog.catalog_rejects(spark, small_dir)).count("from_json(") == 1
-    parsing_steps = [line for line in plan_of(stock.latest_receipts(spark, small_dir)).splitlines() if "from_json(" in line]
-    assert len(parsing_steps) == 1
+    steps = plan_of(stock.latest_receipts(spark, small_dir)).splitlines()
+    assert sum("from_json(" in step for step in steps) == 1
 
 
 def test_the_feeds_warehouse_and_dates_reach_the_scan(spark, small_dir, plan_of):

@@ -41,7 +41,8 @@ def test_class_and_gross_weight(spark):
         archived("10", m3, tote_id=f"T{number}-{category}", store_id=store, route_no=route)
         for number, (category, store, route, m3, _, _) in enumerate(cases)
     ]
-    routes = [dict(store_id=s, channel=c) for s, c in [("KK", "cdc kk "), ("KK", "DIRECT"), ("CM", "CDC CM"), (None, "CDC NR")]]
+    channels = [("KK", "cdc kk "), ("KK", "DIRECT"), ("CM", "CDC CM"), (None, "CDC NR")]
+    routes = [dict(store_id=store, channel=channel) for store, channel in channels]
     totes = classified_totes(warehouse(spark, tote_history=history, store_routes=routes))
     found = [row[1:] for row in rows_of(totes, "tote_id", "tote_class", "gross_kg")]
     assert found == [(tote_class, Decimal(gross)) for *_, tote_class, gross in cases]
@@ -81,8 +82,8 @@ def test_dashboard_totals(spark):
 
 
 def test_cases_are_counted_within_a_tote_and_fill_the_dashboard(spark):
-    history = [archived(pick_qty=4), archived(pick_qty=9), archived(pick_qty=5, tote_id="T2"), archived(product_code="x")]
-    tables = warehouse(spark, tote_history=history)
+    history = [archived(pick_qty=4), archived(pick_qty=9), archived(pick_qty=5, tote_id="T2")]
+    tables = warehouse(spark, tote_history=[*history, archived(product_code="sold singly")])
     sizes = frame(spark, "product_code string, units_per_case int", [("0200001", 6)])
     cases = reports.count_full_cases(archive.picks(tables["tote_history"]), tables["store_routes"], sizes)
     assert rows_of(cases) == [(None, 2, 12, 7)]
@@ -90,7 +91,8 @@ def test_cases_are_counted_within_a_tote_and_fill_the_dashboard(spark):
 
 
 def test_label_audit(spark):
-    labels = {"whole": ["2/3", "3/3"], "gaps": ["1/6", "2/6", "4/6"], "two totals": ["1/1", "2/2"], "bad": [None, "3/2"]}
+    labels = {"whole": ["2/3", "3/3"], "gaps": ["1/6", "2/6", "4/6"], "two totals": ["1/1", "2/2"]}
+    labels["bad"] = [None, "3/2"]
     history = [archived(category=name, box_label=label) for name, own in labels.items() for label in own]
     found = audits.audit_tote_labels(archive.typed_history(table(spark, "tote_history", history)))
     assert rows_of(found.drop("work_date", "store_id")) == [
@@ -112,7 +114,8 @@ def test_trucks_close_on_weight_and_on_slots(spark, either_slicing):
 def test_pickers_differ_by_at_most_the_largest_tote(spark, request, folder, either_slicing):
     folder = request.getfixturevalue(folder)
     assigned = rows_of(queries.balance_picker_work(spark, folder))
-    rows = sql_rows(folder, f"FROM ({typed_history_sql('pending_manifest')}) WHERE tote_id IS NOT NULL AND pick_qty > 0")
+    pending = typed_history_sql("pending_manifest")
+    rows = sql_rows(folder, f"FROM ({pending}) WHERE tote_id IS NOT NULL AND pick_qty > 0")
     assert {row[:3]: row[3] for row in assigned} == Counter((r["work_date"], r["shift_no"], r["tote_id"]) for r in rows)
 
     loads, largest = defaultdict(lambda: dict.fromkeys(range(1, 13), 0)), Counter()
@@ -130,7 +133,8 @@ def test_the_sample_takes_two_percent_of_every_route(spark, request, folder, eit
     folder = request.getfixturevalue(folder)
     weights = {}
     for pick in sql_rows(folder, PICKS_SQL):
-        tote, tare = (pick["work_date"], pick["route_no"], pick["tote_id"]), 0 if pick["tote_id"].endswith("1") else "3.1"
+        tote = pick["work_date"], pick["route_no"], pick["tote_id"]
+        tare = 0 if pick["tote_id"].endswith("1") else "3.1"
         weights[tote] = weights.get(tote, Decimal(tare)) + (pick["unit_weight_kg"] or 0) * pick["pick_qty"]
     sizes = Counter(tote[:2] for tote in weights)
 
@@ -143,7 +147,8 @@ def test_the_sample_is_repeatable_and_even_handed(spark):
     history = [archived(route_no=str(route), tote_id=f"T{tote}") for route in range(2000) for tote in range(4)]
     picks = archive.picks(table(spark, "tote_history", history))
     sample = rows_of(dispatch.sample_totes(picks))
-    assert sample == rows_of(dispatch.sample_totes(picks.orderBy(F.rand(1)))) != rows_of(dispatch.sample_totes(picks, seed=2))
+    assert sample == rows_of(dispatch.sample_totes(picks.orderBy(F.rand(1))))
+    assert sample != rows_of(dispatch.sample_totes(picks, seed=2))
     assert all(420 < times < 580 for times in Counter(row[2] for row in sample).values())
 
 

@@ -45,7 +45,8 @@ def test_only_a_blank_note_records_the_earlier_quantity(spark):
     notes = [(10, ""), (4, "  "), (None, ""), (10, None), (10, "big")]
     plan = table(spark, "pick_plan", [planned(n, qty, product_size_od=note) for n, (qty, note) in enumerate(notes)])
     synced = stock_sync.sync_plan(plan, receipts_of(table(spark, "stock_payloads", [payload(1, [element(7)])])))
-    assert [note for _, note in rows_of(synced, "plan_row_id", "product_size_od")] == ["QtyOld 10", "QtyOld 4", None, None, "big"]
+    stamped = [note for _, note in rows_of(synced, "plan_row_id", "product_size_od")]
+    assert stamped == ["QtyOld 10", "QtyOld 4", None, None, "big"]
 
 
 def test_syncing_again_changes_nothing(spark, odd_dir, store):
@@ -69,7 +70,8 @@ def test_the_last_usable_element_by_fetch_time_wins(spark):
 
 def test_rejects_keep_their_raw_text(spark):
     cut_off = json.dumps({"detail": [element(1), element(2)]})[:-20]
-    polls = [payload(1, cut_off), payload(2, '{"Detail":[]}'), payload(3, [element(1), element(3.0), 7]), payload(4, [])]
+    contents = [cut_off, '{"Detail":[]}', [element(1), element(3.0), 7], []]
+    polls = [payload(number, content) for number, content in enumerate(contents, start=1)]
     rejects = rows_of(stock_feed.feed_rejects(table(spark, "stock_payloads", polls)).drop("fetched_at"))
     assert rejects == [
         (1, 0, "bad_json", cut_off),
@@ -80,7 +82,8 @@ def test_rejects_keep_their_raw_text(spark):
 
 
 def test_reloading_a_date_replaces_it_even_with_nothing(spark, store):
-    polls = [payload(1, [element(1)], FRIDAY), payload(2, [element(2)], SATURDAY), payload(3, [element(3)], FRIDAY, "FC06")]
+    polls = [payload(1, [element(1)], FRIDAY), payload(2, [element(2)], SATURDAY)]
+    polls += [payload(3, [element(3)], FRIDAY, "FC06")]
     stock.load_stock_feed(warehouse(spark, stock_payloads=polls), store)
     assert rows_of(store.read("stock_feed"), "payload_id") == [1, 2]
 
@@ -92,8 +95,8 @@ def test_reloading_a_date_replaces_it_even_with_nothing(spark, store):
 
 def test_landed_files_read_as_payloads(spark, tmp_path):
     text = '{"detail":\n[{"ProductName": "ชา"}]}'
-    for name in ["FC01/fetch_date=2025-12-19/054540-7", "FC01/fetch_date=2025-12-20/235959-8", "FC06/fetch_date=2025-12-20/000000-9"]:
-        file = tmp_path / f"warehouse_code={name}.json"
+    for code, day, name in [("FC01", 19, "054540-7"), ("FC01", 20, "235959-8"), ("FC06", 20, "000000-9")]:
+        file = tmp_path / f"warehouse_code={code}/fetch_date=2025-12-{day}/{name}.json"
         file.parent.mkdir(parents=True)
         file.write_text(text)
     payloads = stock_feed.select_payloads(read_feed_files(spark, str(tmp_path), [date(2025, 12, 20)]))

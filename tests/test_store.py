@@ -84,8 +84,9 @@ def test_the_slower_of_two_writers_fails(spark, store):
 
 def test_json_records_keep_nulls_and_microseconds(spark, store):
     rows = [(None, 'ก "x"\n', datetime(2025, 9, 28, 3, 0, 0, 1))]
+    notes = frame(spark, "count long, note string, at timestamp_ntz", rows)
     with store.publish() as out:
-        assert rows_of(out.export_json("notes", frame(spark, "count long, note string, at timestamp_ntz", rows))) == rows
+        assert rows_of(out.export_json("notes", notes)) == rows
     (folder,) = store.paths("notes")
     records = [json.loads(line) for part in local(folder).glob("*.json") for line in part.read_text().splitlines()]
     assert records == [{"count": None, "note": 'ก "x"\n', "at": "2025-09-28T03:00:00.000001"}]

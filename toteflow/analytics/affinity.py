@@ -111,7 +111,11 @@ class ToteContents:
         return named.unionByName(placed.where("row IS NULL OR column IS NULL")).select(*_PAIR, "shared_totes")
 
 
-def _sum_tiles(batches: Iterable[pa.RecordBatch], size: int, at_least: int, best: int | None) -> Iterator[pa.RecordBatch]:
+def _sum_tiles(
+    batches: Iterable[pa.RecordBatch], size: int, at_least: int, best: int | None
+) -> Iterator[pa.RecordBatch]:
+    """Add up rectangles that arrive sorted by tile, holding one tile at a time."""
+
     def rectangles() -> Iterator[tuple]:
         for batch in batches:
             yield from zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns))

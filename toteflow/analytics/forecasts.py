@@ -16,7 +16,8 @@ _BASELINE_WEEKS = 4
 
 def forecast_product_demand(picks: DataFrame, cutoff: date, weeks: int = 12) -> DataFrame:
     """Next week's units of every product picked so far: its median over the last ``weeks`` weeks."""
-    weekly = materialize(_by_week(picks, cutoff, weeks).groupBy("product_code", "week").agg(F.sum("pick_qty").alias("amount")))
+    dated = _by_week(picks, cutoff, weeks)
+    weekly = materialize(dated.groupBy("product_code", "week").agg(F.sum("pick_qty").alias("amount")))
     products = weekly.groupBy("product_code").agg(
         F.max("week").alias("oldest_week"),
         F.expr("sum(if(week = 1, amount, 0)) AS previous_units"),

@@ -8,9 +8,12 @@ from toteflow.operators.skew import lookup
 from toteflow.session import materialize, shuffle_partitions
 
 _DELIVERY = ["work_date", "store_id"]
+_ITEMS_PER_TASK = 2_000_000
 
 
-def frequent_order_sets(picks: DataFrame, max_size: int = 4, min_deliveries: int = 5, min_percent: int = 1) -> DataFrame:
+def frequent_order_sets(
+    picks: DataFrame, max_size: int = 4, min_deliveries: int = 5, min_percent: int = 1
+) -> DataFrame:
     """Every set of two to ``max_size`` products that is whole in enough deliveries (one store, one day)."""
     members = materialize(picks.select(*_DELIVERY, "product_code").distinct())
     total = members.select(_DELIVERY).distinct().count()
@@ -33,7 +36,10 @@ def frequent_order_sets(picks: DataFrame, max_size: int = 4, min_deliveries: int
     else:
         # A basket is a sequence of one step. Unlike FP-growth, PrefixSpan stops at a length and keeps growing
         # the prefixes of very common products across the cluster. It rounds support up to a whole count.
-        miner = PrefixSpan(minSupport=(needed - 0.5) / basket_count, maxPatternLength=max_size)
+        support = (needed - 0.5) / basket_count
+        miner = PrefixSpan(minSupport=support, maxPatternLength=max_size, maxLocalProjDBSize=_ITEMS_PER_TASK)
         found = miner.findFrequentSequentialPatterns(baskets)
-    sets = found.selectExpr("sort_array(sequence[0]) AS product_codes", "size(sequence[0]) AS set_size", "freq AS deliveries")
+    sets = found.selectExpr(
+        "sort_array(sequence[0]) AS product_codes", "size(sequence[0]) AS set_size", "freq AS deliveries"
+    )
     return sets.where("set_size > 1").withColumn("support", F.try_divide("deliveries", F.lit(total)))

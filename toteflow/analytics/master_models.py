@@ -55,7 +55,8 @@ def predict_category(products: DataFrame) -> DataFrame:
     model = NaiveBayes(smoothing=0.5).fit(labelled)
     names = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=encoder.stages[0].labels)
     predicted = names.transform(model.transform(encoder.transform(examples)))
-    return predicted.select(*columns, "predicted_category", F.array_max(vector_to_array("probability")).alias("confidence"))
+    confidence = F.array_max(vector_to_array("probability"))
+    return predicted.select(*columns, "predicted_category", confidence.alias("confidence"))
 
 
 def predict_units_per_tote(products: DataFrame) -> DataFrame:

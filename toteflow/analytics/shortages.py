@@ -30,6 +30,8 @@ def predict_short_receipts(receipts: DataFrame, first_day: date) -> DataFrame:
     for key, prior_weight in _PRIOR_WEIGHTS.items():
         keys = [*keys, key]
         record = training.groupBy(keys).agg(F.count_if("is_short").alias("shorts"), F.count("*").alias("seen"))
-        shrunk = (F.zeroifnull("shorts") + F.col("short_probability") * prior_weight) / (F.zeroifnull("seen") + prior_weight)
-        scored = lookup(scored, record, keys, nulls_match=True).withColumn("short_probability", shrunk).drop("shorts", "seen")
+        shorts = F.zeroifnull("shorts") + F.col("short_probability") * prior_weight
+        seen = F.zeroifnull("seen") + prior_weight
+        with_record = lookup(scored, record, keys, nulls_match=True)
+        scored = with_record.withColumn("short_probability", shorts / seen).drop("shorts", "seen")
     return scored

@@ -40,8 +40,7 @@ def weekly_reach_sketches(picks: DataFrame, precision_bits: int = _PRECISION_BIT
 
 def estimate_reach(sketches: DataFrame, precision_bits: int = _PRECISION_BITS) -> DataFrame:
     """The weekly estimates, and each product's overall ones (a null week) from the union of its sketches."""
-    overall = sketches.groupBy("product_code").agg(
-        F.sum("picks").alias("picks"), *[F.theta_union_agg(name, precision_bits).alias(name) for name in ("stores", "totes")]
-    )
+    unions = [F.theta_union_agg(name, precision_bits).alias(name) for name in ("stores", "totes")]
+    overall = sketches.groupBy("product_code").agg(F.sum("picks").alias("picks"), *unions)
     both = sketches.unionByName(overall, allowMissingColumns=True)
     return both.withColumns({name: F.theta_sketch_estimate(name) for name in ("stores", "totes")})

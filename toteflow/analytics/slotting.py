@@ -15,7 +15,9 @@ from toteflow.session import materialize
 _TOTE = ["work_date", "tote_id"]
 
 
-def velocity_classes(picks: DataFrame, pick_locations: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
+def velocity_classes(
+    picks: DataFrame, pick_locations: DataFrame, a_percent: int = 80, b_percent: int = 95
+) -> DataFrame:
     """Rank products by picks. Class A makes up the first ``a_percent`` of all picks, B reaches ``b_percent``."""
     products = picks.groupBy("product_code").agg(F.count("*").alias("picks"), F.sum("pick_qty").alias("units"))
     ranked = OrderedGroups(materialize(products), [], [F.negative("picks"), "product_code"]).annotate(
@@ -40,7 +42,9 @@ def shelf_slots(shelves: DataFrame) -> DataFrame:
     return OrderedGroups(materialize(distinct), [], ["location"]).annotate(slot=position())
 
 
-def optimize_slotting(picks: DataFrame, shelves: DataFrame, products: DataFrame, pick_locations: DataFrame) -> DataFrame:
+def optimize_slotting(
+    picks: DataFrame, shelves: DataFrame, products: DataFrame, pick_locations: DataFrame
+) -> DataFrame:
     """Propose a shelf for every product in the master that shortens the walk per tote.
 
     A tote holds one category, so each category gets one stretch of the path. Two layouts of that
@@ -72,7 +76,9 @@ def optimize_slotting(picks: DataFrame, shelves: DataFrame, products: DataFrame,
     planned = OrderedGroups(everything, [], path_order).annotate(new_slot=position())
 
     slots = shelf_slots(shelves)
-    present = slots.groupBy("product_code").agg(F.min("location").alias("old_location"), F.min("slot").alias("old_slot"))
+    present = slots.groupBy("product_code").agg(
+        F.min("location").alias("old_location"), F.min("slot").alias("old_slot")
+    )
     return (
         planned.join(slots.selectExpr("slot AS new_slot", "location AS new_location"), "new_slot", "left")
         .join(present, "product_code", "left")

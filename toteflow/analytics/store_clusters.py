@@ -19,7 +19,7 @@ def cluster_stores(picks: DataFrame, clusters: int = 5, restarts: int = 4, seed:
     """
     mix = picks.where("category IS NOT NULL").groupBy("store_id", "category").agg(F.sum("pick_qty").alias("part"))
     totals = mix.groupBy("store_id").agg(F.sum("part").alias("units"))
-    shares = materialize(lookup(mix, totals, ["store_id"]).selectExpr("store_id", "units", "category", "part / units AS share"))
+    shares = materialize(lookup(mix, totals, ["store_id"]).withColumn("share", F.expr("part / units")).drop("part"))
     stores = _assign_clusters(shares, clusters, range(seed, seed + restarts))
 
     # The distance has a part from the store's own categories and one from those that only its cluster has.

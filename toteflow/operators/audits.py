@@ -121,7 +121,5 @@ def overloaded_totes(picks: DataFrame, spec: ToteSpec = LARGE_TOTE) -> DataFrame
 def _with_label_numbers(rows: DataFrame) -> DataFrame:
     """Add ``box`` and ``total`` from a label ``k/n``; both are null for any other label."""
     readable = F.col("box_label").rlike(rf"\A{_LABEL_NUMBER}/{_LABEL_NUMBER}\z")
-    sides = {"box": 1, "total": -1}
-    return rows.withColumns(
-        {name: F.when(readable, F.substring_index("box_label", "/", side).try_cast("int")) for name, side in sides.items()}
-    )
+    sides = {"box": F.substring_index("box_label", "/", 1), "total": F.substring_index("box_label", "/", -1)}
+    return rows.withColumns({name: F.when(readable, digits.try_cast("int")) for name, digits in sides.items()})

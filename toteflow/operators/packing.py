@@ -21,8 +21,9 @@ from toteflow.schemas import VOLUME
 
 GROUP = ["work_date", "store_id", "category"]
 ALLOCATION_COLUMNS = ["line_id", "box", *GROUP, "product_code", "qty"]
-# What only serves to sort and pack the lines.
-WORKING_COLUMNS = ["pick_loc", "pick_zone", "master_weight_g", "pick_qty", "grams", "ticks", *FIT_COLUMNS]
+# What packing needs to know about a line, beside its id, group and quantity.
+SIZE_AND_ORDER = ["grams", "ticks", "pick_loc", "pick_zone", "master_weight_g", "pick_qty"]
+WORKING_COLUMNS = [*SIZE_AND_ORDER, *FIT_COLUMNS]
 
 
 def judge_pack_lines(

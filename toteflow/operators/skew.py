@@ -195,9 +195,10 @@ class OrderedGroups:
 
     def _mark_hot_groups(self, hot: pa.Table) -> None:
         if self.keys:
-            numbers = pa.array(range(len(hot)), pa.int64())
-            numbered = self.rows.sparkSession.createDataFrame(hot.select(self.keys).append_column(HOT_GROUP, numbers))
-            self.rows = lookup(self.rows, F.broadcast(numbered), self.keys, nulls_match=True)
+            numbered = hot.select(self.keys).append_column(HOT_GROUP, pa.array(range(len(hot)), pa.int64()))
+            schema = self.rows.select(self.keys).schema.add(HOT_GROUP, "long")
+            hot_keys = F.broadcast(self.rows.sparkSession.createDataFrame(numbered, schema))
+            self.rows = lookup(self.rows, hot_keys, self.keys, nulls_match=True)
         else:
             # A bare constant would be folded away, leaving the joins on it without a key.
             self.rows = self.rows.withColumn(HOT_GROUP, computed_once(F.lit(0).cast("long")))

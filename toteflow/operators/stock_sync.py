@@ -57,9 +57,13 @@ def spread_receipts(plan: DataFrame, receipts: DataFrame) -> DataFrame:
         room_so_far=running_sum("room"), next_row=following("plan_row_id")
     )
     matched = lookup(ranked, _received(receipts), _MATCH)
-    left = "greatest(received_qty - (room_so_far - room), 0)"
-    share = f"CASE WHEN received_qty IS NULL THEN pick_qty WHEN next_row IS NULL THEN {left} ELSE least(room, {left}) END"
-    return _corrected(matched, F.expr(share).cast("int"))
+    left = F.expr("greatest(received_qty - (room_so_far - room), 0)")
+    share = (
+        F.when(F.isnull("received_qty"), F.col("pick_qty"))
+        .when(F.isnull("next_row"), left)
+        .otherwise(F.least("room", left))
+    )
+    return _corrected(matched, share.cast("int"))
 
 
 def reconcile_plan(synced: DataFrame, receipts: DataFrame) -> DataFrame:

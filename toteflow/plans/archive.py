@@ -39,7 +39,9 @@ def with_history_day(rows: DataFrame) -> DataFrame:
     return rows.withColumn(HISTORY_DAY, archive_date(F.rtrim("work_date")))
 
 
-def append_history(out: Publication, rows: DataFrame, archived_by: str, archived_at: datetime | None = None) -> DataFrame:
+def append_history(
+    out: Publication, rows: DataFrame, archived_by: str, archived_at: datetime | None = None
+) -> DataFrame:
     """Add manifest rows to the stored history, stamped with the job and the time (now by default)."""
     stamp = F.lit((archived_at or datetime.now()).isoformat()).cast("timestamp_ntz")
     stamped = rows.withColumns({"archived_at": stamp, "archived_by": F.lit(archived_by)})

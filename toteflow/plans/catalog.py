@@ -10,12 +10,15 @@ from toteflow.sources.store import Publication, Store
 CATALOG = "catalog_entries"
 REJECTS = "catalog_rejects"
 
+_LAST_ID = "catalog/last_entry_id"
+
 
 def seed_catalog(entries: DataFrame, store: Store) -> None:
     """Start the stored catalog from the existing entries, unless the store has one."""
     if CATALOG not in store.tables():
         with store.publish() as out:
-            out.replace(CATALOG, entries.withColumn("request_id", F.lit(None).cast("long")))
+            seeded = out.replace(CATALOG, entries.withColumn("request_id", F.lit(None).cast("long")))
+            _note_last_id(out, seeded, otherwise=0)
 
 
 def append_requests(out: Publication, requests: DataFrame) -> None:
@@ -24,13 +27,15 @@ def append_requests(out: Publication, requests: DataFrame) -> None:
     Both tables keep the request's id, so a request that was judged before is skipped.
     """
     store = out.store
-    for name in {CATALOG, REJECTS}.intersection(store.tables()):
-        requests = requests.join(store.read(name).select("request_id").dropna(), "request_id", "left_anti")
-    last_id = store.read(CATALOG).agg(F.zeroifnull(F.max("entry_id"))).first()[0]
+    # Request ids rise, so this filter lets the scan skip nearly all of the stored files.
+    could_repeat = F.col("request_id") >= requests.agg(F.min("request_id")).first()[0]
+    for name in sorted({CATALOG, REJECTS}.intersection(store.tables())):
+        requests = requests.join(store.read(name).where(could_repeat), "request_id", "left_anti")
+    last_id = store.mark(_LAST_ID)
     with cached(catalog.judge_requests(requests)) as judged:
         in_parallel(
             requests.sparkSession,
-            lambda: out.append(CATALOG, catalog.new_entries(judged, last_id)),
+            lambda: _note_last_id(out, out.append(CATALOG, catalog.new_entries(judged, last_id)), last_id),
             lambda: out.append(REJECTS, catalog.rejected_requests(judged)),
         )
 
@@ -40,3 +45,8 @@ def append_catalog(entries: DataFrame, requests: DataFrame, store: Store) -> Non
     seed_catalog(entries, store)
     with store.publish() as out:
         append_requests(out, requests)
+
+
+def _note_last_id(out: Publication, added: DataFrame, otherwise: int) -> None:
+    """Publish the highest id along with the entries, so that the next load needn't scan the catalog for it."""
+    out.mark(_LAST_ID, added.agg(F.coalesce(F.max("entry_id"), F.lit(otherwise))).first()[0])

@@ -37,7 +37,8 @@ def daily_run(tables: Warehouse, store: Store, run_date: date, size: str = "1")
 
 def _publish_reports(tables: Warehouse, store: Store, run_date: date) -> None:
     report_week = reports.recent(store.read(HISTORY), run_date, column=HISTORY_DAY)
-    with cached(classified_totes(tables.with_tables(tote_history=report_week), run_date)) as totes, store.publish() as out:
+    totes = classified_totes(tables.with_tables(tote_history=report_week), run_date)
+    with cached(totes), store.publish() as out:
         in_parallel(
             tables.spark,
             lambda: out.replace("tote_weight_report", reports.tote_weight_report(totes)),

@@ -1,4 +1,4 @@
-"""The main job, from staged store orders to the pick manifest, and its follow-ups."""
+"""The main job, from staged store orders to the pick manifest, and its hand-off."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,10 +16,9 @@ from toteflow.operators.manifest import (
     label_tote_lines,
     quantity_ledger,
 )
-from toteflow.operators.skew import lookup
 from toteflow.schemas import ORDER_FIELDS
 from toteflow.session import cached, in_parallel, materialize
-from toteflow.sources.store import Publication, Store, days_of
+from toteflow.sources.store import Publication, Store
 from toteflow.sources.tables import Warehouse
 
 
@@ -56,7 +55,8 @@ class Stages:
 def packing_stages(tables: Warehouse, spec: ToteSpec = SMALL_TOTE) -> Iterator[Stages]:
     """The stages of the main job. Within the block, orders are parsed once and packed once."""
     judged = materialize(judge_staged_rows(tables, spec).drop("file_name", "loaded_at", *ORDER_FIELDS))
-    order_lines = judged.where(F.isnull("reason") | ~F.col("reason").isin(orders.CLEANING_REASONS))
+    is_clean = F.isnull("reason") | ~F.col("reason").isin(orders.CLEANING_REASONS)
+    order_lines = judged.where(is_clean).withColumn("store_id", F.col("store_text")).select(orders.ORDER_LINE_COLUMNS)
     pack_lines = orders.accepted(judged)
     with cached(packing.pack_totes(pack_lines, spec).drop(*packing.WORKING_COLUMNS)) as allocations:
         labelled = label_tote_lines(allocations)
@@ -136,34 +136,3 @@ def hand_off_bill_of_materials(manifest: DataFrame, store: Store, size: str = "1
         picked = manifest.agg(F.sum("pick_qty")).first()[0]
         if handed_off != picked:
             raise ValueError(f"The bill of materials has {handed_off} units, but the manifest has {picked}.")
-
-
-_PLAN_COLUMNS = ["line_id", "box", *packing.GROUP, "is_late", "qty"]
-
-
-def with_lateness(lines: DataFrame) -> DataFrame:
-    """Add ``is_late``: the line was loaded on or after its work date, when its plan had been packed."""
-    return lines.withColumn("is_late", F.expr("CAST(loaded_at AS date) >= work_date"))
-
-
-def pack_timely_orders(lines: DataFrame, store: Store, spec: ToteSpec = SMALL_TOTE) -> None:
-    """Publish ``allocations``: the plan for the packable lines that are not ``is_late``."""
-    with store.publish() as out:
-        out.replace("allocations", packing.pack_totes(lines.where("NOT is_late"), spec).select(_PLAN_COLUMNS), "work_date")
-
-
-def resplit_late_orders(lines: DataFrame, store: Store, spec: ToteSpec = SMALL_TOTE) -> DataFrame:
-    """Repack the groups that have late lines, so that the stored plan equals a full repack of ``lines``.
-
-    Days without late lines are not touched. Returns what pickers must change, which is also appended
-    to ``allocation_changes``; it is empty if the late lines were in the plan already.
-    """
-    affected = materialize(lines.where("is_late").select(packing.GROUP).distinct())
-    days = days_of(affected, "work_date")
-    stored = store.read("allocations", days)
-    repacked = packing.pack_totes(lookup(lines, affected, packing.GROUP, "left_semi"), spec).select(_PLAN_COLUMNS)
-    with cached(repacked), store.publish() as out:
-        untouched = lookup(stored, affected, packing.GROUP, "left_anti")
-        out.replace_days("allocations", untouched.unionByName(repacked), "work_date", days)
-        earlier = lookup(stored, affected, packing.GROUP, "left_semi")
-        return out.append("allocation_changes", packing.allocation_changes(earlier, repacked))

@@ -26,7 +26,9 @@ def load_stock_feed(
     """
     payloads = stock_feed.select_payloads(tables["stock_payloads"], warehouse, dates)
     with store.publish() as out:
-        in_parallel(tables.spark, lambda: _write_feed(out, payloads, dates), lambda: write_rejects(out, payloads, dates))
+        in_parallel(
+            tables.spark, lambda: _write_feed(out, payloads, dates), lambda: write_rejects(out, payloads, dates)
+        )
 
 
 def sync_stock(

@@ -3,8 +3,8 @@
 A query that stands for a job runs the whole job, publishes to scratch space and returns what was
 published. To keep the output, or to choose dates and sizes, call the job in ``toteflow.plans``.
 
-Beside each module, ``*_sql.py`` states the same results in plain DuckDB SQL, written independently
-of the Spark code. The tests compare the two.
+Beside each module, ``*_sql.py`` states the same results in plain DuckDB SQL, with no regard for
+scale. The tests compare the two.
 """
 
 from collections.abc import Callable

@@ -42,7 +42,8 @@ def replace_manifest_days(spark: SparkSession, data_dir: str, run_date: date = R
     archive_jobs.replace_manifest_days(tables["tote_history"].drop("archived_at"), store)
     archive_jobs.replace_manifest_days(tables["pending_manifest"], store, run_days)
     summary = archive.day_summary(store.read("manifests"))
-    return summary.select("work_date", F.col("work_date").isin(run_days).alias("replaced"), "line_count", "totes", "qty")
+    replaced = F.col("work_date").isin(run_days).alias("replaced")
+    return summary.select("work_date", replaced, "line_count", "totes", "qty")
 
 
 def merge_allocations(spark: SparkSession, data_dir: str) -> DataFrame:

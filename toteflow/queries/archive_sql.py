@@ -58,7 +58,8 @@ MERGED_ALLOCATIONS_SQL = """
 WITH units AS (
     SELECT rtrim(work_date, ' ') AS work_date, rtrim(tote_id, ' ') AS tote_id, rtrim(store_id, ' ') AS store_id,
            rtrim(category, ' ') AS category, rtrim(product_code, ' ') AS product_code, pick_qty, is_added
-    FROM (SELECT *, false AS is_added FROM tote_history UNION ALL BY NAME SELECT *, true AS is_added FROM pending_manifest)
+    FROM (SELECT *, false AS is_added FROM tote_history
+          UNION ALL BY NAME SELECT *, true AS is_added FROM pending_manifest)
 )
 SELECT work_date, tote_id, store_id, category, product_code,
        sum(if(is_added, 0, pick_qty))::BIGINT AS old_qty, sum(if(is_added, pick_qty, 0))::BIGINT AS added_qty,
@@ -111,7 +112,8 @@ WITH labels AS (
 )
 SELECT work_date, store_id, category, max_box, len(boxes) AS boxes_seen, totals_seen,
        greatest(max_box - 1, 0) - len([k FOR k IN boxes IF k > 1]) AS missing_boxes,
-       [k FOR k IN range(2, least(max_box, len(boxes) + 2) + 1) IF NOT list_contains(boxes, k)][1]::INT AS first_missing,
+       [k FOR k IN range(2, least(max_box, len(boxes) + 2) + 1) IF NOT list_contains(boxes, k)][1]::INT
+           AS first_missing,
        bad_labels
 FROM deliveries
 WHERE missing_boxes > 0 OR bad_labels > 0 OR totals_seen > 1

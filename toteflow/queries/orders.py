@@ -20,8 +20,9 @@ def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged row that never reaches a small tote, with the reason."""
+    judged = split.judge_staged_rows(Warehouse(spark, data_dir))
     with Store.temporary(spark).publish() as out:
-        rejects = out.replace("order_rejects", orders.rejected_order_rows(split.judge_staged_rows(Warehouse(spark, data_dir))))
+        rejects = out.replace("order_rejects", orders.rejected_order_rows(judged))
     return rejects.select("line_id", "reason", "file_name", "col4", "col6", "col9", "col17")
 
 
@@ -66,7 +67,8 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
         "order_staging": ["col6", "col4", "col9", "col7", "col17"],
     }
     findings = [
-        audits.key_violations(tables[name], key).select(F.lit(name).alias("table_name"), "*") for name, key in keys.items()
+        audits.key_violations(tables[name], key).select(F.lit(name).alias("table_name"), "*")
+        for name, key in keys.items()
     ]
     return reduce(DataFrame.unionByName, findings)
 

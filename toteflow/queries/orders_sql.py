@@ -162,7 +162,8 @@ WHERE reason IS NOT NULL
 UNUSUAL_QUANTITIES_SQL = f"""
 WITH usual AS (
     SELECT product_code, list(units ORDER BY units)[(count(*) + 1) // 2] AS usual_qty, count(*) AS deliveries
-    FROM (SELECT product_code, sum(pick_qty)::BIGINT AS units FROM ({PICKS_SQL}) GROUP BY product_code, work_date, store_id)
+    FROM (SELECT product_code, sum(pick_qty)::BIGINT AS units FROM ({PICKS_SQL})
+          GROUP BY product_code, work_date, store_id)
     GROUP BY product_code
 )
 SELECT line_id, work_date, store_id, product_code, pick_qty, usual_qty, deliveries

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from toteflow.config import LARGE_TOTE, SMALL_TOTE, ToteSpec
 from toteflow.operators import dispatch, first_fit, manifest, orders, packing
-from toteflow.plans import daily, split
+from toteflow.plans import daily, late_orders, split
 from toteflow.queries import RUN_DATE
 from toteflow.session import materialize
 from toteflow.sources.store import Store
@@ -98,11 +98,9 @@ def zone_pick_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resplit_late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """What pickers must change when the late order lines are brought into the plan packed without them."""
-    needed = ["line_id", *packing.GROUP, "is_late", "pick_loc", "pick_zone", "master_weight_g", "pick_qty", "qty", "grams", "ticks"]
-    lines = materialize(split.with_lateness(_pack_lines(spark, data_dir)).select(needed))
-    store = Store.temporary(spark)
-    split.pack_timely_orders(lines, store)
-    return split.resplit_late_orders(lines, store)
+    lines, store = late_orders.lines_with_lateness(Warehouse(spark, data_dir)), Store.temporary(spark)
+    late_orders.pack_timely_orders(lines, store)
+    return late_orders.resplit_late_orders(lines, store)
 
 
 def _pack_lines(spark: SparkSession, data_dir: str, spec: ToteSpec = SMALL_TOTE) -> DataFrame:

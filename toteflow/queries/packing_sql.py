@@ -166,7 +166,8 @@ GROUP BY work_date, shift_no, product_code, pick_loc, pick_zone
 """
 
 _LATENESS = f"""
-SELECT lines.*, loaded_at::DATE >= work_date AS is_late FROM ({PACK_LINES_SQL}) AS lines JOIN order_staging USING (line_id)
+SELECT lines.*, loaded_at::DATE >= work_date AS is_late
+FROM ({PACK_LINES_SQL}) AS lines JOIN order_staging USING (line_id)
 """
 
 LATE_ORDER_CHANGES_SQL = f"""

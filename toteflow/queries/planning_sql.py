@@ -42,7 +42,8 @@ QUALIFY partner_rank <= 5
 
 SLOTTING_GROUPS_SQL = f"""
 WITH RECURSIVE links AS MATERIALIZED (
-    SELECT product_code, partner_code FROM ({_TOTE_PAIRS}) WHERE 20 * shared_totes >= totes + partner_totes - shared_totes
+    SELECT product_code, partner_code FROM ({_TOTE_PAIRS})
+    WHERE 20 * shared_totes >= totes + partner_totes - shared_totes
 ), reached (product_code, start_code) AS (
     SELECT DISTINCT product_code, product_code FROM ({PICKS_SQL})
     UNION

@@ -78,7 +78,8 @@ WITH sizes AS (
     GROUP BY product_code, per_case
     QUALIFY row_number() OVER (PARTITION BY product_code ORDER BY count(*) DESC, per_case DESC) = 1
 ), in_totes AS (
-    SELECT store_id, sum(pick_qty) AS units, coalesce(units // per_case, 0) AS cases, coalesce(cases * per_case, 0) AS cased
+    SELECT store_id, sum(pick_qty) AS units, coalesce(units // per_case, 0) AS cases,
+           coalesce(cases * per_case, 0) AS cased
     FROM ({PICKS_SQL}) LEFT JOIN sizes USING (product_code)
     WHERE work_date > DATE '2025-12-13'
     GROUP BY work_date, tote_id, store_id, product_code, per_case

@@ -75,7 +75,8 @@ SELECT *, (ordered_qty - filled_qty - sup_not_ship - not_pick - not_receive - wh
 FROM (
     SELECT delivery_date, supplier_code, count(*) AS receipts,
            count(*) FILTER (received_qty < order_qty) AS short_receipts, sum(order_qty)::BIGINT AS ordered_qty,
-           sum(least(greatest(received_qty, 0), order_qty))::BIGINT AS filled_qty, filled_qty / ordered_qty AS fill_rate,
+           sum(least(greatest(received_qty, 0), order_qty))::BIGINT AS filled_qty,
+           filled_qty / ordered_qty AS fill_rate,
            sum(coalesce(sup_not_ship, 0))::BIGINT AS sup_not_ship, sum(coalesce(not_pick, 0))::BIGINT AS not_pick,
            sum(coalesce(not_receive, 0))::BIGINT AS not_receive, sum(coalesce(wh_not_ship, 0))::BIGINT AS wh_not_ship
     FROM ({LATEST_RECEIPTS_SQL})

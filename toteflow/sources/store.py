@@ -55,7 +55,7 @@ class Store:
         """A table as last published; for a table stored by day, optionally only some days."""
         table = self._latest()["tables"][name]
         folders = table["folders"] if days is None else _of_days(table["folders"], days)
-        return self.scan(name, {**table, "folders": folders})
+        return _scan(self, name, {**table, "folders": folders})
 
     def paths(self, name: str) -> list[str]:
         """The folders that hold a table's files, for readers other than Spark."""
@@ -81,16 +81,6 @@ class Store:
         unused = [(name, load) for name, load in found if load.startswith("load=") and (name, load) not in used]
         return [f"{self.folder.path}/{name}/{load}" for name, load in unused]
 
-    def scan(self, name: str, table: dict) -> DataFrame:
-        """Read the folders that an entry of a version file lists."""
-        schema = StructType.fromJson(table["schema"])
-        if not table["folders"]:
-            return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
-        base = f"{self.folder.path}/{name}"
-        reader = self.spark.read.schema(schema).options(basePath=base, **_FORMAT_OPTIONS[table["format"]])
-        rows = reader.load([f"{base}/{folder}" for folder in table["folders"]], format=table["format"])
-        return rows.to(schema)
-
     def _latest(self) -> dict:
         name = self._versions.last_name("[0-9]*.json")
         return json.loads(self._versions.read_text(name)) if name else {"number": 0, "tables": {}, "marks": {}}
@@ -151,7 +141,7 @@ class Publication:
             names = self.store.folder.names(f"{name}/{load}")
             written = [f"{load}/{day}" for day in names if day.startswith(f"{by_day}=")]
         self._version["tables"][name] = {**layout, "folders": kept + written}
-        return self.store.scan(name, {**layout, "folders": written})
+        return _scan(self.store, name, {**layout, "folders": written})
 
 
 def days_of(rows: DataFrame, column: str) -> list[str | None]:
@@ -159,6 +149,16 @@ def days_of(rows: DataFrame, column: str) -> list[str | None]:
     return [day for (day,) in rows.select(column).distinct().select(F.col(column).cast("string")).collect()]
 
 
+def _scan(store: Store, name: str, table: dict) -> DataFrame:
+    """Read the folders that an entry of a version file lists."""
+    schema = StructType.fromJson(table["schema"])
+    if not table["folders"]:
+        return store.spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
+    base = f"{store.folder.path}/{name}"
+    reader = store.spark.read.schema(schema).options(basePath=base, **_FORMAT_OPTIONS[table["format"]])
+    return reader.load([f"{base}/{folder}" for folder in table["folders"]], format=table["format"]).to(schema)
+
+
 def _of_days(folders: list[str], days: Days) -> list[str]:
     wanted = {_NULL_PARTITION if day is None else str(day) for day in days}
     return [folder for folder in folders if folder.rpartition("=")[2] in wanted]

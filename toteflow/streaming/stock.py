@@ -117,7 +117,9 @@ def feed_outages(pulse: DataFrame, tolerance: timedelta) -> DataFrame:
         .withColumn("good_after", F.min("first_good").over(backwards.rowsBetween(Window.unboundedPreceding, -1)))
     )
     gaps = slots.selectExpr("warehouse_code", "good_before AS last_good_at", "first_good AS next_good_at")
-    ends_at = "CASE WHEN fetched_at < first_good THEN first_good WHEN fetched_at <= last_good THEN NULL ELSE good_after END"
+    ends_at = """CASE WHEN fetched_at < first_good THEN first_good
+                      WHEN fetched_at <= last_good THEN NULL
+                      ELSE good_after END"""
     failures = (
         lookup(slotted.where("NOT readable"), slots, ["warehouse_code", "slot"])
         .groupBy("warehouse_code", F.expr(f"{ends_at} AS next_good_at"))
