@@ -42,7 +42,7 @@ def test_each_dropped_row_gets_the_first_reason_that_applies(spark):
     )
     assert rows_of(judge_staged_rows(tables), "line_id", "reason") == list(enumerate(reason for _, reason in cases))
     early = orders.judge_order_rows(tables["order_staging"], tables["store_routes"])
-    assert set(rows_of(early, "reason")) == {*orders.CLEANING_REASONS, None}
+    assert set(rows_of(early, "reason")) == {"header", "bad_date", "bad_quantity", "on_shelf", None}
 
 
 def test_new_products_are_registered_once(spark):

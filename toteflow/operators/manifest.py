@@ -14,16 +14,9 @@ from toteflow.operators.masters import product_master
 from toteflow.operators.packing import ALLOCATION_COLUMNS, GROUP
 from toteflow.operators.skew import lookup
 
-TOTE_LINE_COLUMNS = [
-    *ALLOCATION_COLUMNS,
-    "unit_weight_kg",
-    "unit_volume_m3",
-    "volume_m3",
-    "running_volume_m3",
-    "max_box",
-    "box_label",
-    "raw_tote_id",
-]
+_UNIT = ["unit_weight_kg", "unit_volume_m3"]
+# What labelling needs of an allocation.
+PACKED_COLUMNS = [*ALLOCATION_COLUMNS, *_UNIT, "max_box"]
 
 # A packed tote holds a bounded number of units, so a window over one is never hot.
 _TOTE = [*GROUP, "box"]
@@ -33,17 +26,20 @@ def label_tote_lines(allocations: DataFrame) -> DataFrame:
     """Add the raw tote id, the "box k of n" label, and the volume so far in the tote, in order line order."""
     so_far = Window.partitionBy(_TOTE).orderBy("line_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     volume = F.expr("CAST(unit_volume_m3 * qty AS decimal(18,7))")
-    return allocations.withColumns(
-        {
-            "volume_m3": volume,
-            "running_volume_m3": F.sum(volume).over(so_far).cast("decimal(18,7)"),
-            "box_label": F.concat_ws("/", "box", "max_box"),
-            "raw_tote_id": raw_tote_id("work_date", "store_id", "box", "category"),
-        }
+    return allocations.select(
+        *ALLOCATION_COLUMNS,
+        *_UNIT,
+        volume.alias("volume_m3"),
+        F.sum(volume).over(so_far).cast("decimal(18,7)").alias("running_volume_m3"),
+        "max_box",
+        F.concat_ws("/", "box", "max_box").alias("box_label"),
+        raw_tote_id("work_date", "store_id", "box", "category").alias("raw_tote_id"),
     )
 
 
-def build_manifest(tote_lines: DataFrame, products: DataFrame, store_names: DataFrame) -> DataFrame:
+def build_manifest(
+    tote_lines: DataFrame, order_lines: DataFrame, products: DataFrame, store_names: DataFrame
+) -> DataFrame:
     """The pick manifest: one instruction per labelled tote line, numbered within its tote.
 
     The order file's names, dimensions and bin stand. Only where it gave none are they filled from
@@ -52,10 +48,12 @@ def build_manifest(tote_lines: DataFrame, products: DataFrame, store_names: Data
     master = product_master(products).selectExpr(
         "product_code", "product_name AS master_name", "barcode", "bin_seq", "width_cm", "length_cm", "height_cm"
     )
-    names = store_names.selectExpr("store_id AS store_text", "store_name AS known_name")
+    names = store_names.selectExpr("store_id", "store_name AS known_name")
     in_tote = Window.partitionBy(_TOTE).orderBy("product_code", "qty", "line_id")
     numbered = tote_lines.withColumn("no_per_tote", F.row_number().over(in_tote))
-    filled = lookup(lookup(numbered, master, ["product_code"]), names, ["store_text"])
+    # Both sides grow with the orders, so neither is broadcast, however well its files compress.
+    lines = numbered.drop("work_date", "store_id", "product_code").join(order_lines.hint("merge"), "line_id")
+    filled = lookup(lookup(lines, master, ["product_code"]), names, ["store_id"])
     return filled.withColumn("tote_id", printed_tote_id("raw_tote_id")).selectExpr(
         "line_id",
         "box",
@@ -63,7 +61,7 @@ def build_manifest(tote_lines: DataFrame, products: DataFrame, store_names: Data
         "shift_no",
         "shift_name",
         "route_no",
-        "store_text AS store_id",
+        "store_id",
         "coalesce(store_name, known_name) AS store_name",
         "delivery_date",
         "category",

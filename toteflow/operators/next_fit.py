@@ -37,7 +37,6 @@ _FIT = pa.schema(
     [(name, pa.int64()) for name in ("first_box", "first_qty", "per_box")]
     + [(f"last_{name}", kind) for name, kind in _OPEN_BOX]
 )
-FIT_COLUMNS = _FIT.names
 _STARTS = pa.schema([*_SLICE_ID, ("inherited", pa.struct(_OPEN_BOX)), ("final_box", pa.int64())])
 _OUTCOMES = pa.schema(
     [

@@ -33,7 +33,6 @@ ORDER_LINE_COLUMNS = [
     "unit_height",
     "pick_qty",
 ]
-CLEANING_REASONS = ["header", "bad_date", "bad_quantity", "on_shelf"]
 NATURAL_KEY = ["work_date", "store_id", "product_code", "line_no", "pick_qty"]
 
 

@@ -14,7 +14,7 @@ from toteflow.functions import ColumnOrName
 from toteflow.functions.numbers import ceil_quotient, unsigned_number, whole_quotient
 from toteflow.functions.text import first_reason
 from toteflow.operators.masters import attach_pick_locations, product_master
-from toteflow.operators.next_fit import FIT_COLUMNS, Capacity, FloatCapacity, next_fit, open_box
+from toteflow.operators.next_fit import Capacity, FloatCapacity, next_fit, open_box
 from toteflow.operators.orders import accepted
 from toteflow.operators.skew import OrderedGroups, explode_range, lookup, position
 from toteflow.schemas import VOLUME
@@ -23,7 +23,6 @@ GROUP = ["work_date", "store_id", "category"]
 ALLOCATION_COLUMNS = ["line_id", "box", *GROUP, "product_code", "qty"]
 # What packing needs to know about a line, beside its id, group and quantity.
 SIZE_AND_ORDER = ["grams", "ticks", "pick_loc", "pick_zone", "master_weight_g", "pick_qty"]
-WORKING_COLUMNS = [*SIZE_AND_ORDER, *FIT_COLUMNS]
 
 
 def judge_pack_lines(
@@ -32,8 +31,8 @@ def judge_pack_lines(
     """Add what packing needs from the masters, and the ``reason`` why a line cannot be packed, if any.
 
     The master decides on weight, even if it has none. A unit's volume is its share of a full tote.
-    ``qty`` is the quantity in whole units and ``store_id`` becomes a number; its text stays in
-    ``store_text``. A reason from an earlier stage is kept.
+    ``qty`` is the quantity in whole units and ``store_id`` becomes a number. A reason from an
+    earlier stage is kept.
 
     ``grams`` and ``ticks`` are the unit's size in the whole numbers that packing counts in. An
     unknown weight counts as just too heavy, so that the unit ships alone.
@@ -52,11 +51,7 @@ def judge_pack_lines(
         grams.alias("grams"),
         ticks.alias("ticks"),
     )
-    numbers = {
-        "store_text": F.col("store_id"),
-        "store_id": unsigned_number("store_id"),
-        "qty": F.col("pick_qty").try_cast("int"),
-    }
+    numbers = {"store_id": unsigned_number("store_id"), "qty": F.col("pick_qty").try_cast("int")}
     reason = first_reason(
         bad_units=F.expr("qty IS NULL OR qty < 1"),
         bad_store=F.isnull("store_id"),

@@ -10,17 +10,27 @@ from pyspark.sql import functions as F
 from toteflow.config import SMALL_TOTE, ToteSpec, tote_spec
 from toteflow.operators import masters, orders, packing
 from toteflow.operators.manifest import (
-    TOTE_LINE_COLUMNS,
+    PACKED_COLUMNS,
     bill_of_materials,
     build_manifest,
     label_tote_lines,
     quantity_ledger,
 )
-from toteflow.schemas import ORDER_FIELDS
 from toteflow.session import cached, in_parallel, materialize
 from toteflow.sources.store import Publication, Store
 from toteflow.sources.tables import Warehouse
 
+_SHARED_COLUMNS = [
+    "line_id",
+    "work_date",
+    "store_id",
+    "store_name",
+    "product_code",
+    "product_name",
+    "unit_weight_g",
+    "pick_qty",
+]
+
 
 def judge_staged_rows(tables: Warehouse, spec: ToteSpec = SMALL_TOTE) -> DataFrame:
     """Every staged row with what packing needs, or with the first ``reason`` why it never reaches a tote."""
@@ -53,17 +63,21 @@ class Stages:
 
 @contextmanager
 def packing_stages(tables: Warehouse, spec: ToteSpec = SMALL_TOTE) -> Iterator[Stages]:
-    """The stages of the main job. Within the block, orders are parsed once and packed once."""
-    judged = materialize(judge_staged_rows(tables, spec).drop("file_name", "loaded_at", *ORDER_FIELDS))
-    is_clean = F.isnull("reason") | ~F.col("reason").isin(orders.CLEANING_REASONS)
-    order_lines = judged.where(is_clean).withColumn("store_id", F.col("store_text")).select(orders.ORDER_LINE_COLUMNS)
-    pack_lines = orders.accepted(judged)
-    with cached(packing.pack_totes(pack_lines, spec).drop(*packing.WORKING_COLUMNS)) as allocations:
-        labelled = label_tote_lines(allocations)
-        # Written down, the names have a known size, so a small directory is broadcast without a shuffle.
-        names = materialize(orders.store_names(order_lines))
-        manifest = build_manifest(labelled, tables["products"], names)
-        yield Stages(order_lines, pack_lines, allocations, labelled.select(TOTE_LINE_COLUMNS), manifest)
+    """The stages of the main job. Within the block, the orders are packed only once.
+
+    Only the manifest needs every column of an order line. All other steps share a narrow copy.
+    """
+    whole_lines = orders.clean_order_lines(tables["order_staging"], tables["store_routes"])
+    order_lines = materialize(whole_lines.select(_SHARED_COLUMNS))
+    pack_lines = packing.packable_lines(order_lines, tables["products"], tables["pick_locations"], spec)
+    # Written down, the names have a known size, so a small directory is broadcast without a shuffle.
+    packed, names = in_parallel(
+        tables.spark, lambda: packing.pack_totes(pack_lines, spec), lambda: materialize(orders.store_names(order_lines))
+    )
+    with cached(packed.select(PACKED_COLUMNS)) as allocations:
+        tote_lines = label_tote_lines(allocations)
+        manifest = build_manifest(tote_lines, whole_lines, tables["products"], names)
+        yield Stages(order_lines, pack_lines, allocations, tote_lines, manifest)
 
 
 def split_totes(tables: Warehouse, store: Store, size: str = "1") -> None:

@@ -57,8 +57,7 @@ def pack_totes_first_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_tote_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The packed lines with tote id, "box k of n" label and running volume."""
-    labelled = manifest.label_tote_lines(packing.pack_totes(_pack_lines(spark, data_dir)))
-    return labelled.select(manifest.TOTE_LINE_COLUMNS)
+    return manifest.label_tote_lines(packing.pack_totes(_pack_lines(spark, data_dir)))
 
 
 def oversize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
