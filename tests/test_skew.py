@@ -48,7 +48,7 @@ def test_only_a_table_with_a_hot_group_is_sliced(spark):
     assert rows_of(groups.hot_rows.select("key").distinct(), "key") == [-1]
 
 
-@pytest.mark.parametrize("count", [0, 1, 70_000])
+@pytest.mark.parametrize("count", [0, 1, 70_000, 250_000])
 def test_a_whole_table_is_numbered_without_gaps(spark, count):
     numbered = OrderedGroups(spark.range(count), [], ["id"]).annotate(place=skew.position())
     assert numbered.columns == ["id", "place"]

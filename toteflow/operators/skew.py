@@ -121,7 +121,7 @@ class OrderedGroups:
     A plain window sorts each group in one task. Creating this object weighs the groups first, and
     one that exceeds a task's fair share is *hot*. Hot groups are cut into consecutive *slices* at
     sampled sort keys. Work then runs per slice, and slices exchange one summary row each. Without
-    keys the whole table is one hot group.
+    keys the whole table is one group, which is hot unless it is small.
 
     There are fewer hot groups than shuffle partitions, and about four slices per partition at most,
     however large the table is. That bounds everything that is broadcast here.
@@ -132,16 +132,19 @@ class OrderedGroups:
     def __init__(
         self, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], weight: Column | None = None
     ):
-        self.keys = list(keys)
+        self.keys = list(keys) or ["_everything"]
         self.order = [key if isinstance(key, str) else f"_order_{place}" for place, key in enumerate(order)]
-        sort_columns = {name: key for name, key in zip(self.order, order) if not isinstance(key, str)}
-        self.helper_columns = [*sort_columns, *SLICE_ID]
-        self.rows = rows.withColumns(sort_columns)
+        helpers = {name: key for name, key in zip(self.order, order) if not isinstance(key, str)}
+        if not keys:
+            # A bare constant would be folded away, leaving the joins on it without a key.
+            helpers["_everything"] = computed_once(F.lit(0))
+        self.helper_columns = [*helpers, *SLICE_ID]
+        self.rows = rows.withColumns(helpers)
 
         weight = F.lit(1) if weight is None else weight
-        hot, share = _hot_groups(rows, self.keys, weight)
+        hot, share = _hot_groups(self.rows, self.keys, weight)
         per_slice = share / _SLICES_PER_TASK
-        self.is_sliced = not keys or len(hot) > 0
+        self.is_sliced = len(hot) > 0
         self.has_heavy_rows = max(hot["_heaviest"].to_pylist(), default=0) > per_slice / _SAMPLES_PER_SLICE
         if self.is_sliced:
             self._mark_hot_groups(hot)
@@ -194,14 +197,10 @@ class OrderedGroups:
         return groups
 
     def _mark_hot_groups(self, hot: pa.Table) -> None:
-        if self.keys:
-            numbered = hot.select(self.keys).append_column(HOT_GROUP, pa.array(range(len(hot)), pa.int64()))
-            schema = self.rows.select(self.keys).schema.add(HOT_GROUP, "long")
-            hot_keys = F.broadcast(self.rows.sparkSession.createDataFrame(numbered, schema))
-            self.rows = lookup(self.rows, hot_keys, self.keys, nulls_match=True)
-        else:
-            # A bare constant would be folded away, leaving the joins on it without a key.
-            self.rows = self.rows.withColumn(HOT_GROUP, computed_once(F.lit(0).cast("long")))
+        numbered = hot.select(self.keys).append_column(HOT_GROUP, pa.array(range(len(hot)), pa.int64()))
+        schema = self.rows.select(self.keys).schema.add(HOT_GROUP, "long")
+        hot_keys = F.broadcast(self.rows.sparkSession.createDataFrame(numbered, schema))
+        self.rows = lookup(self.rows, hot_keys, self.keys, nulls_match=True)
 
     def _cut_hot_groups(self, share_of_slice: Column) -> None:
         """Number the slices. Only the sampled bounds are written down, never the table itself."""

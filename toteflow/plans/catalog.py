@@ -1,4 +1,4 @@
-"""Extending the product catalog."""
+"""Extending and listing the product catalog."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +47,12 @@ def append_catalog(entries: DataFrame, requests: DataFrame, store: Store) -> Non
         append_requests(out, requests)
 
 
+def publish_listing(entries: DataFrame, store: Store) -> DataFrame:
+    """Publish and return ``catalog_listing``: the catalog as JSON records for display, newest entry first."""
+    with store.publish() as out:
+        return out.export_json("catalog_listing", catalog.list_catalog(entries))
+
+
 def _note_last_id(out: Publication, added: DataFrame, otherwise: int) -> None:
     """Publish the highest id along with the entries, so that the next load needn't scan the catalog for it."""
     out.mark(_LAST_ID, added.agg(F.coalesce(F.max("entry_id"), F.lit(otherwise))).first()[0])

@@ -6,7 +6,8 @@ from string import Formatter
 
 from pyspark.sql import DataFrame
 
-from toteflow.operators import archive, orders, reports
+from toteflow.analytics import sketches
+from toteflow.operators import archive, manifest, orders, reports
 from toteflow.sources.store import Store
 from toteflow.sources.tables import Warehouse
 
@@ -30,6 +31,18 @@ def publish_delivery_stats(tables: Warehouse, store: Store, run_date: date) -> D
     return export_json(store, "delivery_stats", reports.delivery_stats(classified_totes(tables, run_date)))
 
 
+def publish_packing_slips(tables: Warehouse, store: Store) -> DataFrame:
+    """Publish and return ``packing_slips``: one nested JSON record per tote of the pending manifest."""
+    return export_json(store, "packing_slips", manifest.packing_slips(tables["pending_manifest"]))
+
+
+def publish_weekly_reach(tables: Warehouse, store: Store) -> DataFrame:
+    """Publish ``weekly_reach``, a sketch per product and week, and return the estimates drawn from it."""
+    with store.publish() as out:
+        stored = out.replace("weekly_reach", sketches.weekly_reach_sketches(archive.picks(tables["tote_history"])))
+    return sketches.estimate_reach(stored)
+
+
 def export_json(store: Store, name: str, rows: DataFrame) -> DataFrame:
     """Publish ``rows`` as JSON records that keep null fields, and return them as read back."""
     with store.publish() as out:

@@ -5,9 +5,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from toteflow.operators import archive, audits, manifest
+from toteflow.operators import archive, audits
 from toteflow.plans import archive as archive_jobs
-from toteflow.plans.reports import export_json, run_query
+from toteflow.plans.reports import export_json, publish_packing_slips, run_query
 from toteflow.queries import RUN_DATE
 from toteflow.sources.store import Store
 from toteflow.sources.tables import Warehouse
@@ -55,8 +55,7 @@ def merge_allocations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_packing_slips(spark: SparkSession, data_dir: str) -> DataFrame:
     """One nested JSON packing slip per tote of the pending manifest."""
-    slips = manifest.packing_slips(Warehouse(spark, data_dir)["pending_manifest"])
-    return export_json(Store.temporary(spark), "packing_slips", slips)
+    return publish_packing_slips(Warehouse(spark, data_dir), Store.temporary(spark))
 
 
 def trace_product_recall(

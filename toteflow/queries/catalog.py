@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from toteflow.operators import catalog
-from toteflow.plans.catalog import CATALOG, append_catalog
-from toteflow.plans.reports import export_json
+from toteflow.plans.catalog import CATALOG, append_catalog, publish_listing
 from toteflow.sources.store import Store
 from toteflow.sources.tables import Warehouse
 
@@ -24,5 +23,4 @@ def catalog_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole catalog as JSON records for display, newest entry first."""
-    listing = catalog.list_catalog(Warehouse(spark, data_dir)["catalog_entries"])
-    return export_json(Store.temporary(spark), "catalog_listing", listing)
+    return publish_listing(Warehouse(spark, data_dir)["catalog_entries"], Store.temporary(spark))
