@@ -1,6 +1,7 @@
 """Loading order files and database tables. The awkward field values are made up for these tests."""
 
 import uuid
+from dataclasses import replace
 from random import Random
 
 import pytest
@@ -25,7 +26,16 @@ def inbox(tmp_path):
     return tmp_path / "inbox"
 
 
-def test_every_field_survives_loading(inbox, store):
+@pytest.fixture(params=["whole files", "split files"])
+def layout(request, configure):
+    if request.param == "whole files":
+        return FileFormat()
+    request.getfixturevalue("sliced")
+    configure({"spark.sql.files.maxPartitionBytes": "5000"})
+    return FileFormat(split_above_bytes=40)
+
+
+def test_every_field_survives_loading(inbox, store, layout):
     mix = Random(5)
     pieces = ['"', '""', ",", "\\", "\n", "\r", "\r\n", "\t", " ", "#", "ก", "😀", "007", "\0", "\\N", "'"]
     values = NAMES + ["x" * 5000] + ["".join(mix.choices(pieces, k=mix.randint(1, 4))) for _ in range(400)]
@@ -34,28 +44,27 @@ def test_every_field_survives_loading(inbox, store):
     for name, records in files.items():
         (inbox / name).write_bytes("".join(record(fields) + "\n" for fields in records).encode())
 
-    loaded = rows_of(intake.load_order_files(str(inbox), store), "line_id", "file_name", "row_no", *ORDER_FIELDS)
+    loaded = rows_of(intake.load_order_files(str(inbox), store, layout), "line_id", "file_name", "row_no", *ORDER_FIELDS)
     expected = [(name, place, *fields) for name, records in files.items() for place, fields in enumerate(records, 1)]
     assert loaded == [(line, *row) for line, row in enumerate(expected, start=1)]
 
 
-def test_files_are_loaded_once_and_short_records_quarantined(inbox, store):
+def test_files_are_loaded_once_and_short_records_quarantined(inbox, store, layout):
     whole = ",".join("x" * 17)
-    (inbox / "b.txt").write_text(f"{whole}\nshort,record\n{whole},extra\n{whole}")
+    (inbox / "b.txt").write_text(f"{whole}\nshort,record\n\n{whole},extra\n{whole}")
     for _ in range(2):
-        intake.load_order_files(str(inbox), store)
+        intake.load_order_files(str(inbox), store, layout)
     (inbox / "a b.txt").write_text(whole)
-    staging = intake.load_order_files(str(inbox), store)
+    staging = intake.load_order_files(str(inbox), store, layout)
 
     assert rows_of(staging, "line_id", "file_name", "row_no") == [(1, "b.txt", 1), (4, "b.txt", 4), (5, "a b.txt", 1)]
     rejects = rows_of(store.read("order_file_rejects"), "row_no", "raw_record")
     assert [(row, text.strip()) for row, text in rejects] == [(2, "short,record"), (3, f"{whole},extra")]
 
 
-def test_a_large_file_without_broken_lines_is_read_in_blocks(inbox, store, configure):
-    configure({"spark.sql.files.maxPartitionBytes": "20000"})
+def test_other_delimiters_and_line_ends(inbox, store, layout):
     (inbox / "big.txt").write_bytes("".join(record([str(n)] * 17, "|") + "\r\n" for n in range(1, 2001)).encode())
-    layout = FileFormat(delimiter="|", line_separator="\r\n", line_breaks_in_fields=False)
+    layout = replace(layout, delimiter="|", line_separator="\r\n")
     staging = intake.load_order_files(str(inbox), store, layout)
     assert rows_of(staging, "line_id", "row_no", "col17") == [(n, n, str(n)) for n in range(1, 2001)]
 

@@ -1,6 +1,6 @@
 """The product catalog: judging submissions, numbering the accepted ones, and listing it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from toteflow.config import CATALOG_RULES, CatalogRules
@@ -17,26 +17,34 @@ _BODY = "struct<name: variant, origin: variant, price: variant, imageUrl: varian
 
 def judge_requests(requests: DataFrame, rules: CatalogRules = CATALOG_RULES) -> DataFrame:
     """Every request with the entry that it submits, and the ``reason`` for refusing it; null if accepted."""
-    price_kind, price_text = F.schema_of_variant("body.price"), _text("price")
-    is_number = price_kind.rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    price = F.when(is_number, F.col("body.price").try_cast(PRICE)).otherwise(plain_decimal(price_text, PRICE))
+    parsed = requests.withColumn("body", computed_once(strict_json("request_body", _BODY)))
+    fields = parsed.selectExpr(
+        *requests.columns,
+        "body IS NOT NULL AS is_object",
+        f"{_text('name')} AS entry_name",
+        f"{_text('origin')} AS origin",
+        f"{_text('imageUrl')} AS image_url",
+        "body.price AS price",
+        "coalesce(schema_of_variant(body.price), 'VOID') AS price_kind",
+    )
+    kind, value = F.col("price_kind"), F.col("price")
+    is_number, is_string = kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), kind == "STRING"
+    price = F.when(is_number, value.try_cast(PRICE)).when(is_string, plain_decimal(value.cast("string"), PRICE))
     no_price = (
-        F.when(is_number | (price_kind == "BOOLEAN"), F.col("body.price").try_cast("double") == 0)
-        .when(price_kind == "STRING", price_text.isNull())
-        .otherwise(F.coalesce(price_kind == "VOID", F.lit(True)))
+        F.when(is_number | (kind == "BOOLEAN"), value.try_cast("double") == 0)
+        .when(is_string, value.cast("string") == "")
+        .otherwise(kind == "VOID")
     )
+    long_text = F.greatest(F.length("entry_name"), F.length("origin")) > rules.max_text_length
     reason = first_reason(
-        bad_json=F.isnull("body"),
+        bad_json=~F.col("is_object"),
         missing_name=F.isnull("entry_name"),
         missing_origin=F.isnull("origin"),
         missing_price=no_price,
-        bad_price=F.isnull("price"),
-        too_long=(F.greatest(F.length("entry_name"), F.length("origin")) > rules.max_text_length)
-        | (F.length("image_url") > rules.max_url_length),
+        bad_price=price.isNull(),
+        too_long=long_text | (F.length("image_url") > rules.max_url_length),
     )
-    entry = {"entry_name": _text("name"), "origin": _text("origin"), "price": price, "image_url": _text("imageUrl")}
-    parsed = requests.withColumn("body", computed_once(strict_json("request_body", _BODY)))
-    return parsed.withColumns(entry).withColumn("reason", reason).drop("body")
+    return fields.withColumns({"price": price, "reason": reason}).drop("is_object", "price_kind")
 
 
 def rejected_requests(judged: DataFrame) -> DataFrame:
@@ -72,6 +80,6 @@ def list_catalog(entries: DataFrame, rules: CatalogRules = CATALOG_RULES) -> Dat
     )
 
 
-def _text(key: str) -> Column:
-    """The body's value for ``key`` if that is a string and not empty, else null."""
-    return F.expr(f"if(schema_of_variant(body.{key}) = 'STRING', nullif(CAST(body.{key} AS string), ''), NULL)")
+def _text(key: str) -> str:
+    """SQL for the body's value of ``key`` if that is a string and not empty, else null."""
+    return f"if(schema_of_variant(body.{key}) = 'STRING', nullif(CAST(body.{key} AS string), ''), NULL)"

@@ -1,4 +1,4 @@
-"""Delimited store order files: 17 text fields per record, quoted as in RFC 4180."""
+"""Delimited store order files: UTF-8, with 17 text fields per record, quoted as in RFC 4180."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -10,10 +10,16 @@ from toteflow.operators.skew import OrderedGroups, lookup, running_sum
 from toteflow.schemas import ORDER_FIELDS
 from toteflow.session import materialize
 
-# With a null marker that no file contains, only an unquoted empty field is null and "" stays empty text.
-_NULL_MARKER = "\N{SYMBOL FOR NULL}no value\N{SYMBOL FOR NULL}"
-# The parser's own stand-in for "no second escape character" is NUL, which it then drops before a quote.
-_NO_CHARACTER = chr(0xFFFF)
+_RECORD = ", ".join(f"{name} string" for name in [*ORDER_FIELDS, "raw_record"])
+_FILE = ["file_name", "file_path"]
+_EXACT_FIELDS = {
+    "escape": '"',
+    # With a null marker that no file contains, only an unquoted empty field is null and "" stays empty text.
+    "nullValue": "\N{SYMBOL FOR NULL}no value\N{SYMBOL FOR NULL}",
+    # The parser's own stand-in for "no such character" is NUL, which it then drops before a quote.
+    "charToEscapeQuoteEscaping": chr(0xFFFE),
+    "columnNameOfCorruptRecord": "raw_record",
+}
 
 
 def base_name(path: Column) -> Column:
@@ -25,22 +31,21 @@ def base_name(path: Column) -> Column:
 class FileFormat:
     """How a sender writes its files.
 
-    ``line_breaks_in_fields`` makes one task read a file from start to end. Turn it off for senders
-    of very large files that never break a line inside a field; their files are then read in
-    parallel blocks. ``name_of`` turns a file's URL into its name in the staging table.
+    A file of more than ``split_above_bytes`` is read by many tasks. That relies on strict quoting:
+    in such a file, a field that contains a quote must itself be quoted. ``name_of`` turns a file's
+    URL into its name in the staging table.
     """
 
     delimiter: str = ","
-    encoding: str = "UTF-8"
     line_separator: str = "\n"
-    line_breaks_in_fields: bool = True
+    split_above_bytes: int = 128 << 20
     name_of: Callable[[Column], Column] = base_name
 
 
 def list_order_files(spark: SparkSession, folder: str, layout: FileFormat) -> DataFrame:
     """The ``file_path`` and ``file_name`` of every file under ``folder``, without reading any."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    return files.select("_metadata.file_path", layout.name_of(F.col("_metadata.file_path")).alias("file_name"))
+    return files.select(_file_columns(layout))
 
 
 def read_order_files(
@@ -51,39 +56,51 @@ def read_order_files(
     ``row_no`` is the record's place in its file, and ``line_id`` numbers all records from 1, file by
     file. ``raw_record`` is null unless the record has another number of fields.
     """
-    fields = ", ".join(f"{name} string" for name in [*ORDER_FIELDS, "raw_record"])
-    files = spark.read.csv(
-        folder,
-        schema=fields,
-        sep=layout.delimiter,
-        encoding=layout.encoding,
-        lineSep=layout.line_separator,
-        multiLine=layout.line_breaks_in_fields,
-        escape='"',
-        charToEscapeQuoteEscaping=_NO_CHARACTER,
-        nullValue=_NULL_MARKER,
-        columnNameOfCorruptRecord="raw_record",
-        recursiveFileLookup=True,
-    )
+    options = {"sep": layout.delimiter, **_EXACT_FIELDS}
+    reading = {"lineSep": layout.line_separator, "recursiveFileLookup": True}
+    wanted = F.lit(True) if only_paths is None else F.col("_metadata.file_path").isin(only_paths)
+    is_large = F.col("_metadata.file_size") > layout.split_above_bytes
+    # A task reads its part of a file in order, so within that part these numbers rise in steps of one.
+    read_order = F.monotonically_increasing_id().alias("read_order")
+
+    files = spark.read.csv(folder, schema=_RECORD, multiLine=True, **reading, **options).where(wanted)
+    records = files.where(~is_large).select(*_file_columns(layout), read_order, "*")
+    if not files.where(is_large).isEmpty():
+        text = spark.read.text(folder, **reading).where(wanted & is_large)
+        lines = materialize(text.select(*_file_columns(layout), "_metadata.file_block_start", read_order, "value"))
+        parsed = _join_lines(lines, layout).withColumn("fields", F.from_csv("record", _RECORD, options))
+        records = records.unionByName(parsed.select(*_FILE, "read_order", F.inline(F.array("fields"))))
+    return _number_records(materialize(records))
+
+
+def _file_columns(layout: FileFormat) -> list[Column]:
     path = F.col("_metadata.file_path")
-    if only_paths is not None:
-        files = files.where(path.isin(only_paths))
-    # A task reads a block of a file in order, so within a block these ids rise in steps of one.
-    records = materialize(
-        files.select(
-            layout.name_of(path).alias("file_name"),
-            path,
-            "_metadata.file_block_start",
-            F.monotonically_increasing_id().alias("read_order"),
-            "*",
-        )
-    )
+    return [layout.name_of(path).alias("file_name"), path]
+
 
-    block = ["file_name", "file_path", "file_block_start"]
-    sizes = records.groupBy(block).agg(F.count("*").alias("size"), F.max("read_order").alias("last_read"))
-    ends = OrderedGroups(materialize(sizes), [], block).annotate(last_line=running_sum("size"))
-    ends = ends.withColumn("last_row", F.sum("size").over(Window.partitionBy("file_name").orderBy(block)))
-    return lookup(records, materialize(ends), block).selectExpr(
+def _join_lines(lines: DataFrame, layout: FileFormat) -> DataFrame:
+    """Put the lines of large files together into records.
+
+    Spark gives a file with line breaks inside fields to a single task, because a block of it cannot
+    tell where a record starts. It starts wherever an even number of quotes has gone before.
+    """
+    in_file = ["file_block_start", "read_order"]
+    counted = lines.withColumn("quotes", F.expr("""length(value) - length(replace(value, '"', ''))"""))
+    files = OrderedGroups(counted, _FILE, in_file).with_measures(quotes_so_far=running_sum("quotes"))
+    starts_record = F.expr("(quotes_so_far - quotes) % 2 = 0")
+    not_blank = ~starts_record | (F.col("value") != "")
+    numbered = files.where(not_blank).annotate(record_no=running_sum(starts_record.cast("int")))
+    in_order = F.sort_array(F.collect_list(F.struct(*in_file, "value")))["value"]
+    records = numbered.groupBy(*_FILE, F.col("record_no").alias("read_order"))
+    return records.agg(F.concat_ws(layout.line_separator, in_order).alias("record"))
+
+
+def _number_records(records: DataFrame) -> DataFrame:
+    sizes = records.groupBy(_FILE).agg(F.count("*").alias("size"), F.max("read_order").alias("last_read"))
+    ends = OrderedGroups(sizes, [], _FILE).annotate(last_line=running_sum("size"))
+    # Files of one name in several subfolders count as one file, in the order of their paths.
+    ends = ends.withColumn("last_row", F.sum("size").over(Window.partitionBy("file_name").orderBy("file_path")))
+    return lookup(records, materialize(ends), _FILE).selectExpr(
         "file_name",
         "last_row - (last_read - read_order) AS row_no",
         "last_line - (last_read - read_order) AS line_id",
