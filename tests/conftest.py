@@ -14,7 +14,7 @@ from toteflow.sources.store import Store
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "3g",
         "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "8",

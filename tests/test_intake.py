@@ -44,7 +44,8 @@ def test_every_field_survives_loading(inbox, store, layout):
     for name, records in files.items():
         (inbox / name).write_bytes("".join(record(fields) + "\n" for fields in records).encode())
 
-    loaded = rows_of(intake.load_order_files(str(inbox), store, layout), "line_id", "file_name", "row_no", *ORDER_FIELDS)
+    staging = intake.load_order_files(str(inbox), store, layout)
+    loaded = rows_of(staging, "line_id", "file_name", "row_no", *ORDER_FIELDS)
     expected = [(name, place, *fields) for name, records in files.items() for place, fields in enumerate(records, 1)]
     assert loaded == [(line, *row) for line, row in enumerate(expected, start=1)]
 

@@ -11,10 +11,12 @@ from toteflow.operators import stock_feed
 from toteflow.operators.skew import lookup
 from toteflow.operators.stock_sync import sync_plan
 from toteflow.schemas import PICK_PLAN
-from toteflow.session import cached, in_parallel
+from toteflow.session import cached, in_parallel, with_setting
 from toteflow.sources.store import Publication, Store, days_of
 from toteflow.streaming.sink import publish_batches
 
+_STATE_PARTITIONS = 4
+
 
 def start_stock_sync(
     payloads: DataFrame, plan: DataFrame, store: Store, warehouse: str = DEFAULT_WAREHOUSE, every: str | None = None
@@ -75,7 +77,9 @@ def start_feed_health(
                 slots = store.read("feed_health").join(changed, key, "left_anti").unionByName(changed)
             out.replace("feed_health", slots)
 
-    return publish_batches(counts, store, "feed_health", upsert, every, output_mode="update")
+    # A query keeps the partition count that it starts with, and writes every state partition in each batch.
+    with with_setting(payloads.sparkSession, "spark.sql.shuffle.partitions", _STATE_PARTITIONS):
+        return publish_batches(counts, store, "feed_health", upsert, every, output_mode="update")
 
 
 def start_feed_outages(
