@@ -14,7 +14,7 @@ from tests import brute_force
 from tests.builders import frame, product, rows_of, staged, warehouse
 from tests.compare import sql_rows
 from toteflow.config import LARGE_TOTE
-from toteflow.operators import orders, packing
+from toteflow.operators import audits, orders, packing
 from toteflow.operators.first_fit import pack_first_fit
 from toteflow.operators.next_fit import Capacity, FloatCapacity, cross_slice, slice_outcomes
 from toteflow.operators.skew import HOT_ROWS_SETTING
@@ -77,8 +77,24 @@ def test_floating_point_packing_matches_packing_by_hand(spark, request, folder,
     assert units_of(queries.pack_totes_float_parity(spark, folder)) == expected
 
 
+def test_the_differences_between_the_two_arithmetics(spark, odd_dir):
+    lines = sql_rows(odd_dir, PACK_LINES_SQL)
+    before = brute_force.pack_groups(lines, brute_force.next_fit, float)
+    after = brute_force.pack_groups(lines, brute_force.next_fit)
+    expected = sorted((*key, before[key], after[key]) for key in before | after if before[key] != after[key])
+    found = rows_of(queries.float_parity_differences(spark, odd_dir), "line_id", "box", "qty_before", "qty_after")
+    assert found == expected != []
+
+
+def test_ids_clash_across_years_and_through_long_numbers(spark):
+    totes = [(2025, 42, 1), (2026, 42, 1), (2025, 12345, 601), (2025, 123456, 1), (2025, 42, 2), (2025, 42, 2)]
+    rows = [(date(year, 1, 9), store, "2", box) for year, store, box in totes]
+    clashes = audits.tote_id_clashes(frame(spark, "work_date date, store_id int, category string, box int", rows))
+    assert rows_of(clashes, "tote_id", "totes") == [("D010900042012", 2)] * 2 + [("D0109123456012", 2)] * 2
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
-def test_first_fit_matches_packing_by_hand(spark, request, folder, either_slicing):
+def test_first_fit_matches_packing_by_hand(spark, request, folder):
     folder = request.getfixturevalue(folder)
     expected = brute_force.pack_groups(sql_rows(folder, PACK_LINES_SQL), brute_force.first_fit_decreasing)
     assert units_of(queries.pack_totes_first_fit(spark, folder)) == expected

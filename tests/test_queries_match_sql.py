@@ -39,6 +39,7 @@ STATED = {
     **ORDERED,
     orders.clean_order_lines: orders_sql.CLEAN_ORDER_LINES_SQL,
     orders.order_line_rejects: orders_sql.ORDER_LINE_REJECTS_SQL,
+    orders.unpackable_products: orders_sql.UNPACKABLE_PRODUCTS_SQL,
     orders.assign_zone_skus: orders_sql.ZONE_SKUS_SQL,
     orders.store_name_directory: orders_sql.STORE_NAMES_SQL,
     orders.select_run_dates: orders_sql.RUN_DATES_SQL,
@@ -46,6 +47,7 @@ STATED = {
     packing.pack_totes: packing_sql.ALLOCATIONS_SQL,
     packing.split_totes_large: packing_sql.LARGE_MANIFEST_SQL,
     packing.daily_warehouse_run: packing_sql.DAY_TOTALS_SQL,
+    packing.tote_id_clashes: packing_sql.TOTE_ID_CLASHES_SQL,
     packing.oversize_lines: packing_sql.OVERSIZE_LINES_SQL,
     packing.quantity_ledger: packing_sql.QUANTITY_LEDGER_SQL,
     packing.hand_off_bill_of_materials: packing_sql.BILL_OF_MATERIALS_SQL,

@@ -11,9 +11,11 @@ from toteflow.functions import computed_once
 from toteflow.functions.text import first_reason
 from toteflow.functions.totes import printed_tote_id, raw_tote_id
 from toteflow.operators.masters import product_master
-from toteflow.operators.packing import GROUP
+from toteflow.operators.packing import GROUP, MASTER_REASONS
 from toteflow.operators.skew import lookup, lower_median
+from toteflow.session import materialize
 
+_ID_PARTS = ["work_date", "store_id", "box", "category"]
 _LABEL_NUMBER = "[0-9]{1,9}"
 
 
@@ -23,6 +25,28 @@ def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.dropna(subset=list(key)).groupBy(key_value).agg(F.count("*").alias("copies")).where("copies > 1")
 
 
+def unpackable_products(judged: DataFrame) -> DataFrame:
+    """The products whose master row keeps their order lines from being packed, with what that holds up."""
+    blocked = judged.where(F.col("reason").isin(MASTER_REASONS))
+    return blocked.groupBy("product_code", "reason").agg(
+        F.count("*").alias("order_lines"),
+        F.sum("qty").alias("units"),
+        F.countDistinct("store_id").alias("stores"),
+        F.min("work_date").alias("first_date"),
+    )
+
+
+def tote_id_clashes(allocations: DataFrame) -> DataFrame:
+    """The packed totes whose printed id is also another tote's, with the number of ``totes`` that have it.
+
+    An id has no year, and long store and box numbers run into each other, so it need not be unique.
+    """
+    totes = allocations.select(*GROUP, "box").distinct()
+    labelled = materialize(totes.withColumn("tote_id", printed_tote_id(raw_tote_id(*_ID_PARTS))))
+    shared = labelled.groupBy("tote_id").agg(F.count("*").alias("totes")).where("totes > 1")
+    return lookup(labelled, shared, ["tote_id"], "inner")
+
+
 def master_weight_mismatches(
     order_lines: DataFrame, products: DataFrame, tolerance: Decimal = Decimal("0.1")
 ) -> DataFrame:

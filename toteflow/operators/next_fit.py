@@ -15,7 +15,6 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
-from typing import Tuple
 
 import numpy as np
 import pyarrow as pa
@@ -126,7 +125,7 @@ def next_fit(
         start, max_box = F.coalesce("inherited", start), F.coalesce("final_box", max_box)
 
     @F.arrow_udf(from_arrow_schema(_FIT))
-    def walk(batches: Iterator[Tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+    def walk(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         return _walk(capacity, batches)
 
     # Unlike mapInArrow, an iterator UDF leaves all other columns in the JVM. Its result depends on

@@ -23,6 +23,8 @@ GROUP = ["work_date", "store_id", "category"]
 ALLOCATION_COLUMNS = ["line_id", "box", *GROUP, "product_code", "qty"]
 # What packing needs to know about a line, beside its id, group and quantity.
 SIZE_AND_ORDER = ["grams", "ticks", "pick_loc", "pick_zone", "master_weight_g", "pick_qty"]
+# The reasons for dropping a line that are fixed in the product master, not in the order.
+MASTER_REASONS = ["unknown_product", "no_category", "bad_volume", "negative_weight"]
 
 
 def judge_pack_lines(

@@ -22,7 +22,7 @@ def load_stock_feed(
     """Flatten one warehouse's responses into ``stock_feed``, and quarantine the rest in ``feed_rejects``.
 
     The given delivery ``dates``, all by default, are replaced even if they now have no rows. Other
-    dates keep theirs.
+    dates keep theirs. Each warehouse needs a store of its own.
     """
     payloads = stock_feed.select_payloads(tables["stock_payloads"], warehouse, dates)
     with store.publish() as out:

@@ -26,6 +26,11 @@ def order_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects.select("line_id", "reason", "file_name", "col4", "col6", "col9", "col17")
 
 
+def unpackable_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product master's to-do list: each code that blocks order lines, why, and how much it holds up."""
+    return audits.unpackable_products(split.judge_staged_rows(Warehouse(spark, data_dir)))
+
+
 def register_new_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows added to the product master for codes that stores ordered but it lacks."""
     products = Warehouse(spark, data_dir)["products"]

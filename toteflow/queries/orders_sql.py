@@ -92,6 +92,14 @@ FROM ({judged_pack_lines_sql()}) JOIN order_staging USING (line_id)
 WHERE reason IS NOT NULL
 """
 
+UNPACKABLE_PRODUCTS_SQL = f"""
+SELECT product_code, reason, count(*) AS order_lines, sum(qty)::BIGINT AS units, count(DISTINCT store_id) AS stores,
+       min(work_date) AS first_date
+FROM ({judged_pack_lines_sql()})
+WHERE earlier_reason IS NULL AND reason NOT IN ('bad_units', 'bad_store')
+GROUP BY product_code, reason
+"""
+
 NEW_PRODUCTS_SQL = f"""
 SELECT DISTINCT product_code, rtrim(product_name, ' ') AS product_name, unit_weight_g AS weight_g,
        NULL::VARCHAR AS barcode, NULL::VARCHAR AS category, 0 AS po

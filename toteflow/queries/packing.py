@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from toteflow.config import LARGE_TOTE, SMALL_TOTE, ToteSpec
-from toteflow.operators import dispatch, first_fit, manifest, orders, packing
+from toteflow.operators import audits, dispatch, first_fit, manifest, orders, packing
 from toteflow.plans import daily, late_orders, split
 from toteflow.queries import RUN_DATE
 from toteflow.session import materialize
@@ -50,6 +50,19 @@ def pack_totes_float_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_totes(_pack_lines(spark, data_dir), floating_point=True).select(packing.ALLOCATION_COLUMNS)
 
 
+def float_parity_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines and boxes whose quantity changes when floating-point packing gives way to exact packing."""
+    lines = _pack_lines(spark, data_dir)
+    lines = materialize(lines.select("line_id", *packing.GROUP, "product_code", "qty", *packing.SIZE_AND_ORDER))
+    before = packing.pack_totes(lines, floating_point=True).select(packing.ALLOCATION_COLUMNS)
+    return packing.allocation_changes(before, packing.pack_totes(lines))
+
+
+def tote_id_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The totes of a run that would be printed with the same id as another."""
+    return audits.tote_id_clashes(packing.pack_totes(_pack_lines(spark, data_dir)))
+
+
 def pack_totes_first_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A packing with fewer totes that takes large units first, instead of following the walking order."""
     return first_fit.pack_first_fit(_pack_lines(spark, data_dir)).select(packing.ALLOCATION_COLUMNS)

@@ -101,6 +101,12 @@ TOTE_LINES_SQL = _tote_lines(ALLOCATIONS_SQL)
 MANIFEST_SQL = _manifest(ALLOCATIONS_SQL)
 LARGE_MANIFEST_SQL = _manifest(_LARGE_ALLOCATIONS)
 
+TOTE_ID_CLASHES_SQL = f"""
+SELECT *, count(*) OVER (PARTITION BY tote_id) AS totes
+FROM (SELECT DISTINCT work_date, store_id::INT AS store_id, category, box, tote_id FROM ({MANIFEST_SQL}))
+QUALIFY totes > 1
+"""
+
 OVERSIZE_LINES_SQL = f"""
 SELECT line_id, work_date, store_id, category, product_code, unit_weight_kg, unit_volume_m3, qty,
        if(unit_weight_kg IS NULL, 'no_weight', 'too_heavy') AS reason

@@ -25,7 +25,10 @@ def publish_batches(
     mark = f"stream/{name}"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= store.mark(mark, -1):
+        published = store.mark(mark, -1)
+        if batch_id < published:
+            raise RuntimeError(f"The checkpoint of {name!r} is behind its tables; skipping on would lose input.")
+        if batch_id == published:
             # A stateful query saves its state only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
             return
