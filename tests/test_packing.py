@@ -170,6 +170,13 @@ def test_a_slices_outcomes_hold_for_every_inherited_box(capacity, earlier, lines
     assert cross_slice(capacity, inherited, *slice_outcomes(capacity, lines)) == (boxes, *last_load)
 
 
+def test_a_slice_whose_cases_never_meet_costs_one_step_per_unit(monkeypatch):
+    steps, place = [], Capacity.place
+    monkeypatch.setattr(Capacity, "place", lambda *arguments: steps.append(1) or place(*arguments))
+    _, endings = slice_outcomes(Capacity(10**9, 500), [((weight, 1), 1) for weight in range(5000)])
+    assert len(set(endings)) >= 500 and len(steps) <= 5000 + 1
+
+
 def test_walking_order(spark):
     codes = {"far": "100", "heavy": "900", "light": "100", "unweighed": None, "unplaced": "5000", "second": "100"}
     places = [("far", "2", 1), ("second", "10", 1), ("second", "3", 1), ("heavy", None, 5), ("light", "1 ", 5)]

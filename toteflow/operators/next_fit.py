@@ -11,10 +11,12 @@ point at which the inherited box could close. Following these small tables from
 each slice its true starting box, and then all slices are packed at once.
 """
 
+from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +61,10 @@ class Capacity:
         """A load that nothing can be added to."""
         return self.weight + 1, self.volume + 1
 
+    def may_overflow(self, load: Load) -> bool:
+        """False if units that sum to ``load`` surely fit one box, and give it just that load."""
+        return load[0] > self.weight or load[1] > self.volume
+
     def fill(self, load: Load, unit: Load, qty: int) -> tuple[int, Load]:
         """Add up to ``qty`` units to a box; return how many went in and its new load."""
         taken = min(qty, (self.volume - load[1]) // unit[1])
@@ -92,6 +98,10 @@ class FloatCapacity(Capacity):
     weight_scale: int
     volume_scale: int
 
+    def may_overflow(self, load: Load) -> bool:
+        """Rounded totals cannot be told from a sum, so every line has to be packed to find out."""
+        return True
+
     def fill(self, load: Load, unit: Load, qty: int) -> tuple[int, Load]:
         max_weight, unit_weight = self.weight / self.weight_scale, unit[0] / self.weight_scale
         max_volume, unit_volume = self.volume / self.volume_scale, unit[1] / self.volume_scale
@@ -179,33 +189,56 @@ def _tabulate_slices(capacity: Capacity, batches: Iterable[pa.RecordBatch]) -> I
         yield pa.RecordBatch.from_pylist([dict(zip(_OUTCOMES.names, outcome))], _OUTCOMES)
 
 
+class _Case(NamedTuple):
+    """How packing goes on if the inherited box closes after ``point`` units of a slice."""
+
+    point: int
+    boxes: int
+    load: Load
+    noted_at: Load
+    """The slice's running totals when ``load`` was noted."""
+
+    def load_at(self, totals: Load) -> Load:
+        return self.load[0] + (totals[0] - self.noted_at[0]), self.load[1] + (totals[1] - self.noted_at[1])
+
+
 def slice_outcomes(capacity: Capacity, lines: Iterable[tuple[Load, int]]) -> tuple[list[tuple], list[tuple]]:
     """How a slice of ``(unit, qty)`` lines ends, whatever box it inherits.
 
     Returns the head, the first lines as far as an inherited box could reach, as ``(weight, volume,
     qty)``; and the endings, whose entry ``n`` is ``(boxes opened, last weight, last volume)`` if
-    that box closes after taking ``n`` units. Cases that reach the same load are followed as one.
+    that box closes after taking ``n`` units.
+
+    The cases wait in a queue, fullest box first, so a line only touches those whose box it closes.
+    Cases that reach the same load are followed as one.
     """
-    head, closing_points, most_room, reachable = [], 0, _EMPTY, True
-    # Each case is the open box's load, the boxes opened, and its closing points with their extra boxes.
-    cases: list[tuple[Load, int, list[tuple[int, int]]]] = []
+    head, point_count, most_room, reachable = [], 0, _EMPTY, True
+    cases, merges, totals = deque(), [], _EMPTY
     for unit, qty in lines:
-        pending = [(load, qty, boxes, points) for load, boxes, points in cases]
+        before, totals = totals, (totals[0] + qty * unit[0], totals[1] + qty * unit[1])
+        closing = []
+        while cases and capacity.may_overflow(cases[0].load_at(totals)):
+            closing.append((cases.popleft(), qty))
         if reachable:
             room, most_room = capacity.fill(most_room, unit, qty)
             reachable, choices = room == qty, min(room + 1, qty)
             head.append((*unit, choices))
-            pending += [(capacity.closed, qty - n, 0, [(closing_points + n, 0)]) for n in range(choices)]
-            closing_points += choices
+            closing += [(_Case(point_count + n, 0, capacity.closed, before), qty - n) for n in range(choices)]
+            point_count += choices
+
         by_load = {}
-        for load, left, boxes, points in pending:
-            _, _, opened, load = capacity.place(load, unit, left)
-            _, shared_boxes, shared_points = by_load.setdefault(load, (load, boxes + opened, points))
-            if shared_points is not points:
-                shared_points += [(point, extra + boxes + opened - shared_boxes) for point, extra in points]
-        cases = list(by_load.values())
-    endings = {point: (boxes + extra, *load) for load, boxes, points in cases for point, extra in points}
-    return head, [endings[point] for point in range(closing_points)]
+        for case, left in closing:
+            _, _, opened, load = capacity.place(case.load_at(before), unit, left)
+            kept = by_load.setdefault(load, _Case(case.point, case.boxes + opened, load, totals))
+            if kept.point != case.point:
+                merges.append((case.point, kept.point, case.boxes + opened - kept.boxes))
+        cases.extend(by_load[load] for load in sorted(by_load, reverse=True))
+
+    endings = {case.point: (case.boxes, *case.load_at(totals)) for case in cases}
+    for point, followed_as, extra_boxes in reversed(merges):
+        boxes, *load = endings[followed_as]
+        endings[point] = (boxes + extra_boxes, *load)
+    return head, [endings[point] for point in range(point_count)]
 
 
 def cross_slice(capacity: Capacity, load: Load, head: Iterable[tuple], endings: Sequence[tuple]) -> tuple:
