@@ -40,10 +40,13 @@ def judge_pack_lines(
     unknown weight counts as just too heavy, so that the unit ships alone.
     """
     units = F.coalesce(spec.capacity_column, F.lit(1)).cast("long")
+    # The tote's volume divided by the units that fill it, rounded half up without leaving whole numbers.
     ticks = F.when(units > 0, whole_quotient(units + 2 * spec.max_ticks, units * 2))
-    grams = F.least((F.col("unit_weight_kg") * GRAMS_PER_KG).cast("long"), F.lit(spec.max_grams + 1))
+    too_heavy = F.lit(spec.max_grams + 1)
+    grams = F.least(F.coalesce((F.col("unit_weight_kg") * GRAMS_PER_KG).cast("long"), too_heavy), too_heavy)
     profiles = attach_pick_locations(product_master(products), pick_locations).select(
         "product_code",
+        "product_row",
         "category",
         "pick_loc",
         "pick_zone",
@@ -57,7 +60,7 @@ def judge_pack_lines(
     reason = first_reason(
         bad_units=F.expr("qty IS NULL OR qty < 1"),
         bad_store=F.isnull("store_id"),
-        unknown_product=F.isnull("pick_loc"),
+        unknown_product=F.isnull("product_row"),
         no_category=F.isnull("category"),
         bad_volume=F.expr("ticks IS NULL OR ticks = 0"),
         negative_weight=F.expr("master_weight_g < 0"),
@@ -106,6 +109,7 @@ def pack_totes(
     no box 1. Rows keep their line's columns; ``qty`` becomes the units in that ``box``, and
     ``max_box`` is the group's highest box. The columns of ``next_fit`` describe the whole line.
 
+    :param lines: ``packable_lines`` for the same ``spec``.
     :param order: ascending sort keys of a group's lines; the walking order by default.
     :param floating_point: add up weights and volumes in binary floating point, as systems that hold
         them in ``FLOAT`` columns do. That can miss an exact fit; the default arithmetic is exact.

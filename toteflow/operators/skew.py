@@ -213,6 +213,7 @@ class OrderedGroups:
             .where(f"place % {_SAMPLES_PER_SLICE} = 0")
             .selectExpr(HOT_GROUP, f"place div {_SAMPLES_PER_SLICE} AS starts", "bound")
         )
+        # Bound n is the first sort key of slice n. Each level of the search narrows that down by one stride.
         bound_count, strides = bounds.count(), [1]
         while strides[0] * _BRANCHES <= bound_count:
             strides.insert(0, strides[0] * _BRANCHES)
@@ -244,6 +245,7 @@ def _hot_groups(rows: DataFrame, keys: list[str], weight: Column) -> tuple[pa.Ta
     """The groups that exceed a task's fair share of the weight, and that share, from one pass over the rows."""
     spark = rows.sparkSession
     sizes = rows.groupBy(keys).agg(F.sum(weight).alias("_size"), F.max(weight).alias("_heaviest"))
+    # Both branches use both figures, so that Spark sees one shuffle and runs it once.
     everything = sizes.selectExpr("sum(_size) AS _total", "max(_heaviest) AS _heaviest")
     sizeable = sizes.where(F.col("_size") > _fair_share(spark, total=0))
     largest = sizeable.orderBy(F.desc("_size")).limit(shuffle_partitions(spark))
