@@ -52,7 +52,7 @@ def build_manifest(
     in_tote = Window.partitionBy(_TOTE).orderBy("product_code", "qty", "line_id")
     numbered = tote_lines.withColumn("no_per_tote", F.row_number().over(in_tote))
     # Both sides grow with the orders, so neither is broadcast, however well its files compress.
-    lines = numbered.drop("work_date", "store_id", "product_code").join(order_lines.hint("merge"), "line_id")
+    lines = order_lines.hint("merge").join(numbered.drop("work_date", "store_id", "product_code"), "line_id")
     filled = lookup(lookup(lines, master, ["product_code"]), names, ["store_id"])
     return filled.withColumn("tote_id", printed_tote_id("raw_tote_id")).selectExpr(
         "line_id",

@@ -65,10 +65,12 @@ class Stages:
 def packing_stages(tables: Warehouse, spec: ToteSpec = SMALL_TOTE) -> Iterator[Stages]:
     """The stages of the main job. Within the block, the orders are packed only once.
 
-    Only the manifest needs every column of an order line. All other steps share a narrow copy.
+    Most steps share a narrow copy of the clean lines. Only the manifest needs every column, and as
+    it fetches them by line id, those rows need typing but no judging.
     """
-    whole_lines = orders.clean_order_lines(tables["order_staging"], tables["store_routes"])
-    order_lines = materialize(whole_lines.select(_SHARED_COLUMNS))
+    staging = tables["order_staging"]
+    order_lines = materialize(orders.clean_order_lines(staging, tables["store_routes"]).select(_SHARED_COLUMNS))
+    whole_lines = orders.type_order_lines(staging).select(orders.ORDER_LINE_COLUMNS)
     pack_lines = packing.packable_lines(order_lines, tables["products"], tables["pick_locations"], spec)
     # Written down, the names have a known size, so a small directory is broadcast without a shuffle.
     packed, names = in_parallel(
