@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, planned, product, rows_of, table
 from tests.odd_rows import NAMES
+from toteflow.cli import main
 from toteflow.plans import intake
 from toteflow.schemas import ORDER_FIELDS, PICK_PLAN, PRODUCTS
 from toteflow.sources.database import Database, read_database_table
@@ -70,6 +71,11 @@ def test_other_delimiters_and_line_ends(inbox, store, layout):
     assert rows_of(staging, "line_id", "row_no", "col17") == [(n, n, str(n)) for n in range(1, 2001)]
 
 
+def test_a_byte_order_mark_is_not_part_of_the_first_field(inbox, store, layout):
+    (inbox / "marked.txt").write_text(record(["ชา"] * 17) + "\n", encoding="utf-8-sig")
+    assert rows_of(intake.load_order_files(str(inbox), store, layout), "col1") == ["ชา"]
+
+
 @pytest.fixture
 def database(spark):
     """A database in the memory of the test's own process."""
@@ -86,6 +92,13 @@ def test_an_imported_table_is_identical(spark, database, store):
     assert imported.schema == PICK_PLAN and rows_of(imported) == rows_of(plan)
 
 
+def test_importing_from_the_command_line(spark, database, store):
+    frame(spark, "id int, note string, extra int", [(1, "a", 0), (2, None, 0)]).write.jdbc(database.url, "notes")
+    source = ["--url", database.url, "--table", "notes", "--columns", "id bigint, note string", "--key", "id"]
+    main(["import-table", *source, "--name", "notes", "--output", store.folder.path])
+    assert rows_of(store.read("notes")) == [(1, "a"), (2, None)]
+
+
 @pytest.mark.parametrize("ranges", [1, 4])
 def test_ranges_are_balanced_however_the_keys_are_spread(spark, database, ranges):
     source = frame(spark, "id long", [(key,) for key in [None, 5, 5, 10**15, *range(1000)]])

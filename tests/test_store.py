@@ -62,6 +62,7 @@ def test_replacing_days_clears_those_without_rows_and_spares_the_others(spark, s
 
     assert rows_of(store.read("notes")) == [(None, "old"), (MONDAY, "old"), (TUESDAY, "new")]
     assert set(untouched) < set(store.paths("notes"))
+    assert [local(folder).name for folder in store.unused_folders()] == [f"day={TUESDAY}", f"day={WEDNESDAY}"]
     assert rows_of(store.read("notes", [None, WEDNESDAY])) == [(None, "old")]
     assert rows_of(store.read("notes", [WEDNESDAY])) == []
     assert set(days_of(store.read("notes"), "day")) == {None, str(MONDAY), str(TUESDAY)}

@@ -1,3 +1,6 @@
+"""``python -m toteflow`` and ``spark-submit`` start here."""
+
 from toteflow.cli import main
 
-main()
+if __name__ == "__main__":
+    main()

@@ -74,12 +74,15 @@ class Store:
         self._versions.create_text(f"{version['number']:010d}.json", json.dumps(version))
 
     def unused_folders(self) -> list[str]:
-        """Loads that were replaced or never finished. They can go once no job reads or writes the store."""
-        tables = self._latest()["tables"]
-        used = {(name, folder.partition("/")[0]) for name, table in tables.items() for folder in table["folders"]}
-        found = [(name, load) for name in self.folder.names() for load in self.folder.names(name)]
-        unused = [(name, load) for name, load in found if load.startswith("load=") and (name, load) not in used]
-        return [f"{self.folder.path}/{name}/{load}" for name, load in unused]
+        """Loads and days that were replaced or never finished. They can go once no job uses the store."""
+        used = {f"{name}/{part}" for name, table in self._latest()["tables"].items() for part in table["folders"]}
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+        found = []
+        for name in self.folder.names():
+            for load in (f"{name}/{child}" for child in self.folder.names(name) if child.startswith("load=")):
+                days = [f"{load}/{child}" for child in self.folder.names(load) if "=" in child]
+                found += days if load in partly_used else [load]
+        return [f"{self.folder.path}/{folder}" for folder in found if folder not in used]
 
     def _latest(self) -> dict:
         name = self._versions.last_name("[0-9]*.json")
