@@ -18,7 +18,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = pairs.selectExpr("greatest(one, other) AS node", "least(one, other) AS root").distinct()
     while True:
         links = materialize(_small_star(_large_star(links)))
-        if _is_forest_of_stars(links):
+        if is_forest_of_stars(links):
             return links
 
 
@@ -38,7 +38,7 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("root").alias("lowest"))
 
 
-def _is_forest_of_stars(links: DataFrame) -> bool:
+def is_forest_of_stars(links: DataFrame) -> bool:
     """Whether every node has at most one root, and no root has one itself."""
     ends = links.selectExpr("stack(2, node, true, root, false) AS (end, is_leaf)")
     degrees = ends.groupBy("end").agg(F.count("*").alias("degree"), F.max("is_leaf").alias("is_leaf"))

@@ -4,7 +4,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scope_cleanup: ContextVar[ExitStack | None] = ContextVar("scope_cleanup", default=None)
+
 
 def build_session(name: str = "toteflow", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the settings the jobs work best under. Cluster sizing is left to ``spark-submit``."""
@@ -32,7 +35,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Create a new folder that every executor can reach. It is removed when the application ends.
+    """Create a new folder that every executor can reach, until the ``scratch_scope`` or the application ends.
 
     It lies under ``spark.checkpoint.dir``. Only a local session may leave that unset, because a
     machine's own temporary folder is neither shared nor kept when the machine is lost.
@@ -42,7 +45,22 @@ def scratch_folder(spark: SparkSession) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         root = tempfile.gettempdir()
-    return Folder(spark, root).create_temporary(f"toteflow-{uuid.uuid4().hex}")
+    path, remove = Folder(spark, root).create_temporary(f"toteflow-{uuid.uuid4().hex}")
+    if cleanup := _scope_cleanup.get():
+        cleanup.callback(remove)
+    return path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the scratch folders that a block creates as soon as it ends.
+
+    The block is given a variant of ``materialize`` for the results that must outlast it.
+    """
+    outside = copy_context()
+    with ExitStack() as cleanup:
+        cleanup.callback(_scope_cleanup.reset, _scope_cleanup.set(cleanup))
+        yield lambda rows: outside.copy().run(materialize, rows)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -79,5 +97,5 @@ def with_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]
 def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions together; return their results once all have ended."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

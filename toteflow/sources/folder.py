@@ -1,6 +1,7 @@
 """The few file operations that the DataFrame API lacks, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -43,14 +44,19 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")
 
-    def create_temporary(self, name: str) -> str:
-        """Create a subfolder that is removed when the application ends, and return its path."""
+    def create_temporary(self, name: str) -> tuple[str, Callable[[], None]]:
+        """Create a subfolder that goes when the application ends. Returns its path and a way to remove it sooner."""
         folder = self._child(name)
         if self._files.exists(folder):
             raise FileExistsError(f"{self.path}/{name}")
         self._files.mkdirs(folder)
         self._files.deleteOnExit(folder)
-        return folder.toString()
+
+        def remove() -> None:
+            self._files.delete(folder, True)
+            self._files.cancelDeleteOnExit(folder)
+
+        return folder.toString(), remove
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
