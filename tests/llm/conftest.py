@@ -1,6 +1,13 @@
+from pathlib import Path
+
 import pytest
 
 
 @pytest.fixture(autouse=True)
 def few_partitions(configure):
     configure({"spark.sql.shuffle.partitions": "3"})
+
+
+@pytest.fixture(scope="session")
+def large_dir(small_dir):
+    return str(Path(small_dir).with_name("sf0.1"))

@@ -3,14 +3,12 @@
 import random
 import re
 
-from toteflow.llm.words import WORD_PATTERN
-
 # Names that the operators use for their own columns, inside or in their results.
 CLASHING_NAMES = ["id", "version", "root", "record", "found", "outline", "rare", "position", "row", "score", "kept"]
 
 
 def words_of(text):
-    return re.findall(WORD_PATTERN, text or "")
+    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
 def prose(seed, length, vocabulary=5000):

@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import corpus, in_any_order, prose, with_clashes
-from toteflow.llm import bpe, queries
+from toteflow.llm import bpe, production, queries
 from toteflow.llm.tables import read_table
 
 # Made-up fragments: contractions, special tokens whole and broken, odd spaces, and letters new to Unicode.
@@ -22,7 +22,7 @@ FRAGMENTS = [
 
 @pytest.fixture(scope="module")
 def vocabulary():
-    return queries.default_vocabulary()
+    return production.vocabulary()
 
 
 @pytest.fixture(scope="module")

@@ -40,6 +40,11 @@ def map_batches(rows: DataFrame, kernel: Callable, schema: str) -> DataFrame:
     return rows.mapInArrow(run, schema)
 
 
+def word_array(text: Column) -> Column:
+    """The words of a text, found in the JVM. Splitting at one character is far cheaper than matching each word."""
+    return F.array_remove(F.split(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\t-\r]", " "), " "), "")
+
+
 def free_name(rows: DataFrame, name: str) -> str:
     """``name``, with as many underscores in front as it takes to differ from every column."""
     taken = {column.lower() for column in rows.columns}

@@ -1,27 +1,38 @@
 """Ready-made queries: each applies one operator, with production settings, to a whole table of a folder."""
 
-import os
-from pathlib import Path
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from toteflow.llm import bpe, minhash, substrings
+from toteflow.llm import bpe, embeddings, language, minhash, mixing, production, quality, substrings, toxicity
+from toteflow.llm.labels import is_held_out
 from toteflow.llm.tables import read_table
 
-TOKENIZER_FILE = "byte_bpe_50k.json"
-
-
-def default_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
-    """The production tokenizer from ``folder``, or else from the one that ``TOKENIZER_DIR`` names."""
-    return bpe.Vocabulary.from_file(Path(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-
 
 def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, at 80% likeness of 4-word shingles, and whether it is the one to keep."""
     return minhash.near_duplicate_groups(read_table(spark, data_dir, "documents"), minhash.MinHash(shingle_words=4))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity by a lexicon learned from the labels that aren't held out."""
+    docs = read_table(spark, data_dir, "documents")
+    lexicon = toxicity.learn_lexicon(docs, production.training_labels(spark, data_dir))
+    predicted = (F.col("score") >= toxicity.TOXIC_FROM).cast("int")
+    scored = toxicity.score_toxicity(docs, lexicon)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group within its label, at a cosine of 0.98, and whether it is the one to keep."""
+    return embeddings.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reading list of the training mixture: one row for each use of a document."""
+    mixed = mixing.mix_sources(production.with_domain(read_table(spark, data_dir, "documents")), production.RECIPE)
+    return mixed.select("doc_id", *production.RECIPE.levels, "epoch", "draw", "n_tokens")
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to passages of 50 words that came earlier, and a digest of the rest."""
     cleaned = substrings.remove_repeated_spans(read_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -31,9 +42,35 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's token count, with digests of its token ids and of the text that they decode to."""
-    vocabulary = default_vocabulary(tokenizer_dir)
+    vocabulary = production.vocabulary(tokenizer_dir)
     encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).select(
         "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2("packed_ids", 256).alias("ids_sha256")
     )
     decoded = bpe.decode(encoded, vocabulary)
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learned from the documents that aren't held out."""
+    docs = read_table(spark, data_dir, "documents")
+    identified = language.identify_languages(docs, language.learn_languages(docs.where(~is_held_out())))
+    return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "entropy")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good. Documents have no URL: a source is their host, a language its section."""
+    docs = read_table(spark, data_dir, "documents")
+    classifier = quality.learn_classifier(docs, production.training_labels(spark, data_dir))
+    scored = quality.score_quality(docs, classifier, host=F.col("source"), path=F.col("lang"))
+    return scored.withColumns({"held_out": is_held_out(), "kept": F.col("score") >= 0.5})
+
+
+def page_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each web page's chance of being good, by the documents' classifier and the host and path of its URL."""
+    labels = production.training_labels(spark, data_dir)
+    classifier = quality.learn_classifier(read_table(spark, data_dir, "documents"), labels)
+    unseen = r"(?is)<(head|script|style|nav|footer)\b.*?(</\1>|\z)|<[^<>]*>|&#?\w+;"
+    text = F.regexp_replace(F.regexp_replace("html", "(?i)</p>|<br>", "\n"), unseen, " ")
+    pages = read_table(spark, data_dir, "pages").select(F.col("page_id").alias("doc_id"), "url", text.alias("text"))
+    scored = quality.score_quality(pages, classifier, *quality.site_of(F.col("url")))
+    return scored.withColumnRenamed("doc_id", "page_id").withColumn("kept", F.col("score") >= 0.5)

@@ -4,9 +4,6 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-# The words of a text, as a pattern for Spark's and Python's regular expressions.
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-
 _BASE = 0x9E3779B97F4A7C15
 _SHORT_WORD_BYTES = 32
 
