@@ -28,6 +28,10 @@ _LENGTH_UNIT = 100
 _LENGTH_POWERS = (0.25, 0.5, 0.75, 1.0)
 _STEM_LENGTHS = (4, 5, 6, 7)
 _LEAST_RATE_RATIO = 4
+# The log-likelihood ratio that a term must reach; chance gives it to about one word in 100,000.
+_LEAST_SURPRISE = 10
+# A weak prior for a weight of one half.
+_PRIOR_BLAME, _PRIOR_EXPOSURE = 0.05, 0.1
 _LEAST_EXCEPTION_USES = 5
 _FIT_STEPS = 100
 
@@ -69,7 +73,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, per_label: int = 6_000, ma
 
     It is fitted on at most ``per_label`` toxic and as many clean documents, read whole, with copies
     counted once. Up to ``max_terms`` words and word beginnings that lean most clearly towards the
-    toxic ones compete for weight, so a harmless word that only keeps bad company gets none. Without
+    toxic ones compete for weight, so a harmless word that only keeps bad company gets little. Without
     examples of both kinds the lexicon is empty.
     """
     spark = docs.sparkSession
@@ -152,8 +156,10 @@ def _leaning_patterns(examples: DataFrame, sizes: dict[int, int], limit: int) ->
         .groupBy("pattern")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
         .where(f"toxic >= 2 AND toxic / {sizes[1]} >= {_LEAST_RATE_RATIO} * clean / {sizes[0]}")
+        .withColumn("surprise", F.expr(surprise))
+        .where(F.col("surprise") >= _LEAST_SURPRISE)
     )
-    return [row.pattern for row in leaning.orderBy(F.expr(surprise).desc(), "pattern").take(limit)]
+    return [row.pattern for row in leaning.orderBy(F.desc("surprise"), "pattern").take(limit)]
 
 
 def _harmless_contexts(examples: DataFrame, patterns: list[str], limit: int) -> list[str]:
@@ -200,7 +206,7 @@ def _fit_weights(matches: pa.Table, size: int, clean_weight: float, power: float
     """The patterns' weights by expectation-maximization, and the log-likelihood of the labels under them.
 
     Each toxic text shares the blame among its matches and an unseen cause. A pattern's next weight
-    is its blame over its exposure, less one unit of doubt, which silences chance findings.
+    is its blame over its exposure in all texts.
     """
     toxic = matches["label"].to_numpy() == 1
     represents = np.where(toxic, 1.0, clean_weight)
@@ -213,6 +219,7 @@ def _fit_weights(matches: pa.Table, size: int, clean_weight: float, power: float
     for _ in range(_FIT_STEPS):
         evidence = unseen + np.bincount(texts, doses * weights[patterns], len(toxic))
         blame = toxic / -np.expm1(-evidence)
-        weights = weights * np.bincount(patterns, doses * blame[texts], size) / (exposure + 1)
+        blamed = weights * np.bincount(patterns, doses * blame[texts], size)
+        weights = (blamed + _PRIOR_BLAME) / (exposure + _PRIOR_EXPOSURE)
         unseen = max(unseen * blame.sum() / represents.sum(), 1e-6)
     return weights, float(np.where(toxic, np.log(-np.expm1(-evidence)), -evidence) @ represents)
