@@ -63,7 +63,8 @@ def test_the_graph_finds_nearest_neighbours():
 def test_odd_vectors_labels_and_ids(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]] * 2
     rows = [(n, vector, 1) for n, vector in enumerate(unusable)] + [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None)]
-    rows += [(22, [1.0, 2.0], 2), (23, [1.0, 2.0, 0.0], 1), (24, [-1.0, -2.0], 1), (25, [3.0], 1), (None, [1.0, 2.0], 1)]
+    rows += [(22, [1.0, 2.0], 2), (23, [1.0, 2.0, 0.0], 1), (24, [-1.0, -2.0], 1)]
+    rows += [(25, [3.0], 1), (None, [1.0, 2.0], 1)]
     expected = [(vec_id, 0, vec_id, True) for vec_id, _, _ in rows]
     rows += [(30, [1.0, 2.0], 1), (30, [1.0, 2.0], 1), (31, [1e300, 2e300], 1), (32, [1e-300, 2e-300], 1)]
     expected += [(30, 3, 30, True), (30, 3, 30, True), (31, 3, 30, False), (32, 3, 30, False)]

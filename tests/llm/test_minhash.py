@@ -67,7 +67,8 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     docs = with_clashes(corpus(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert Counter((row.doc_id, row.kept) for row in kept.collect()) == {(1, "kept"): 1, (None, "kept"): 2, (4, "kept"): 1}
+    found = Counter((row.doc_id, row.kept) for row in kept.collect())
+    assert found == {(1, "kept"): 1, (None, "kept"): 2, (4, "kept"): 1}
 
 
 def test_an_empty_table(spark):

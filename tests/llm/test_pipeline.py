@@ -26,7 +26,8 @@ def texts():
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, texts):
     rows = [(doc_id, text, None, None, text and len(text) or None) for doc_id, text in texts.items()]
-    folder = write_tables(spark, tmp_path, documents=rows + rows[30:32], labels=[(n, 1, int(n < 15)) for n in range(60)])
+    labels = [(n, 1, int(n < 15)) for n in range(60)]
+    folder = write_tables(spark, tmp_path, documents=rows + rows[30:32], labels=labels)
     docs, results = spark.read.parquet(f"{folder}/documents.parquet"), []
     for _, stage in corpus_pipeline.STAGES:
         assert docs.schema == spark.createDataFrame([], SCHEMAS["documents"]).schema

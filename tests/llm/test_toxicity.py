@@ -10,7 +10,8 @@ from toteflow.llm.folding import fold
 from toteflow.llm.tables import read_table
 from toteflow.llm.toxicity import Lexicon, learn_lexicon, score_toxicity
 
-LEXICON = Lexicon({"snollygoster": 2.0, "blather*": 1.0, "*wump": 0.5, "dim bulb": 3.0}, ("a dim bulb in the lamp",), 1.0)
+WEIGHTS = {"snollygoster": 2.0, "blather*": 1.0, "*wump": 0.5, "dim bulb": 3.0}
+LEXICON = Lexicon(WEIGHTS, exceptions=("a dim bulb in the lamp",), length_power=1.0)
 
 
 @pytest.mark.parametrize(
@@ -48,7 +49,8 @@ def test_scores_follow_weights_word_edges_exceptions_and_length(spark):
 def test_words_stems_and_exceptions_are_learned(spark):
     rude = [["grobble"], ["skrunkish", "skrunked"], ["skrunker"]]
     rows = [(n, prose(n, 20, 50) + rude[n % 3] + prose(-n, 20, 50)) for n in range(90)]
-    rows += [(n, prose(n, 40, 50) + ["grobble", "soup"] * (n < 100)) for n in range(90, 300)] + [(None, "x"), (300, None)]
+    rows += [(n, prose(n, 40, 50) + ["grobble", "soup"] * (n < 100)) for n in range(90, 300)]
+    rows += [(None, "x"), (300, None)]
     labels = [(n, int(n < 90)) for n in range(301)] + [(1, 0), (2, None), (None, 1), (999, 1)]
     lexicon = learn_lexicon(corpus(spark, rows), spark.createDataFrame(labels, "doc_id long, toxic int"), per_label=200)
     assert lexicon.exceptions == ("grobble soup",)

@@ -113,8 +113,8 @@ def canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame
     catalog = materialize(layout_catalog(records, layouts).select("fingerprint", "layout"))
     key, entry, parsed = [free_name(records, name) for name in ("key", "entry", "parsed")]
     matched = attach(records.withColumn(key, F.xxhash64(_paths())), [F.col(key)], catalog, entry)
-    layout = F.col(entry)["layout"]
-    turns = [F.when(layout == name, F.concat(*[step.turns(F.col(parsed)) for step in layouts[name]])) for name in layouts]
+    layout, record = F.col(entry)["layout"], F.col(parsed)
+    turns = [F.when(layout == name, F.concat(*[step.turns(record) for step in layouts[name]])) for name in layouts]
     return (
         matched.withColumn(parsed, F.try_parse_json("record"))
         .withColumns({"fingerprint": F.col(key), "layout": layout, "turns": F.coalesce(*turns)})
