@@ -33,7 +33,7 @@ def layout(request, configure):
         return FileFormat()
     request.getfixturevalue("sliced")
     configure({"spark.sql.files.maxPartitionBytes": "5000"})
-    return FileFormat(split_above_bytes=40)
+    return FileFormat()
 
 
 def test_every_field_survives_loading(inbox, store, layout):
@@ -66,11 +66,43 @@ def test_files_are_loaded_once_and_short_records_quarantined(inbox, store, layou
 
 def test_other_delimiters_and_line_ends(inbox, store, layout):
     (inbox / "big.txt").write_bytes("".join(record([str(n)] * 17, "|") + "\r\n" for n in range(1, 2001)).encode())
-    layout = replace(layout, delimiter="|", line_separator="\r\n")
+    layout = replace(layout, delimiter="|")
     staging = intake.load_order_files(str(inbox), store, layout)
     assert rows_of(staging, "line_id", "row_no", "col17") == [(n, n, str(n)) for n in range(1, 2001)]
 
 
+def named(number, name):
+    return ",".join([str(number), name, *"x" * 14, "5"])
+
+
+def test_stray_and_unclosed_quotes_cost_no_record(inbox, store, layout):
+    """Line ends alternate. Each pair is a name as it is written and as it is meant."""
+    kept_as_sent = ['Pizza 12" box', '"Best" tea', '"', "plain", '"never closed', 'a""b']
+    names = [('"two\r\n\nlines"', "two\r\n\nlines"), *zip(kept_as_sent, kept_as_sent), ('"a,""\n"', 'a,"\n')]
+    names += [('"open to the end', '"open to the end')] + [("plain", "plain")] * 400
+    lines = [named(n, written) + ["\n", "\r\n"][n % 2] for n, (written, _) in enumerate(names)]
+    (inbox / "a.txt").write_bytes("".join(lines).encode())
+    staging = intake.load_order_files(str(inbox), store, layout)
+    assert rows_of(staging, "row_no", "col2", "col17") == [(n, meant, "5") for n, (_, meant) in enumerate(names, 1)]
+    assert store.read("order_file_rejects").isEmpty()
+
+
+@pytest.mark.parametrize("closing", [named(9, 'size 12"'), '12",' + named(9, "")[2:]], ids=["too far", "other column"])
+def test_two_strays_do_not_gather_the_lines_between_them(inbox, store, closing):
+    between = 100 if "size" in closing else 3
+    (inbox / "a.txt").write_text("\n".join([named(1, '"open'), *[named(2, "plain")] * between, closing]))
+    assert intake.load_order_files(str(inbox), store, FileFormat(max_record_chars=1000)).count() == between + 2
+
+
+def test_a_file_of_a_known_name_in_a_new_folder_is_loaded_once(inbox, store):
+    for folder, count in [("d1", 1), ("d 2", 2)]:
+        (inbox / folder).mkdir()
+        (inbox / folder / "orders.txt").write_text(f"{named(1, folder)}\n" * count)
+        intake.load_order_files(str(inbox), store)
+    assert rows_of(intake.load_order_files(inbox.as_uri() + "/", store), "col2") == ["d 2", "d 2", "d1"]
+    assert rows_of(store.read("order_files"), "path") == ["d%202/orders.txt", "d1/orders.txt"]
+
+
 def test_a_byte_order_mark_is_not_part_of_the_first_field(inbox, store, layout):
     (inbox / "marked.txt").write_text(record(["ชา"] * 17) + "\n", encoding="utf-8-sig")
     assert rows_of(intake.load_order_files(str(inbox), store, layout), "col1") == ["ชา"]

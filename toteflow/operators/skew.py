@@ -82,6 +82,15 @@ def running_sum(value: ColumnOrName) -> Measure:
     return Measure(lambda w: F.sum(value).over(w.rowsBetween(*so_far)), lambda _: F.sum(value), _earlier_sum, _plus)
 
 
+def earlier_max(value: ColumnOrName) -> Measure:
+    """The highest value among the rows before; null if none has one."""
+
+    def before(column: ColumnOrName, window: WindowSpec) -> Column:
+        return F.max(column).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    return Measure(lambda w: before(value, w), lambda _: F.max(value), before, F.greatest)
+
+
 def whole_group(aggregate: Callable[[ColumnOrName], Column], value: ColumnOrName) -> Measure:
     """``F.sum``, ``F.min`` or ``F.max`` of a value over all rows of the group."""
 

@@ -1,25 +1,29 @@
-"""Delimited store order files: UTF-8, with 17 text fields per record, quoted as in RFC 4180."""
+"""Delimited store order files: UTF-8, with 17 text fields per record, and lines that end in LF or CRLF.
 
+Fields are quoted as in RFC 4180, but no stray quote costs a record. A quote opens a field only at
+the field's start, and only if its partner stands right before a delimiter or a line end. Any other
+quote is ordinary text. Lines are joined only where that gives a record of 17 fields.
+
+Files of every size are read line by line, so that many tasks can share a large one.
+"""
+
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from toteflow.operators.skew import OrderedGroups, lookup, running_sum
+from toteflow.functions import computed_once
+from toteflow.operators.skew import OrderedGroups, earlier_max, lookup, position, running_sum
 from toteflow.schemas import ORDER_FIELDS
 from toteflow.session import materialize
+from toteflow.sources.folder import Folder
 
-_RECORD = ", ".join(f"{name} string" for name in [*ORDER_FIELDS, "raw_record"])
-_FILE = ["file_name", "file_path"]
-_EXACT_FIELDS = {
-    "escape": '"',
-    # With a null marker that no file contains, only an unquoted empty field is null and "" stays empty text.
-    "nullValue": "\N{SYMBOL FOR NULL}no value\N{SYMBOL FOR NULL}",
-    # The parser's own stand-in for "no such character" is NUL, which it then drops before a quote.
-    "charToEscapeQuoteEscaping": chr(0xFFFE),
-    "columnNameOfCorruptRecord": "raw_record",
-}
+_IN_FILE = ["file_block_start", "read_order"]
+_URL_START = "^[^/]*(//[^/]*)?"
+# What may stand between a field's quotes.
+_QUOTED_TEXT = '(?:[^"]++|"")*+'
 
 
 def base_name(path: Column) -> Column:
@@ -31,79 +35,150 @@ def base_name(path: Column) -> Column:
 class FileFormat:
     """How a sender writes its files.
 
-    A file of more than ``split_above_bytes`` is read by many tasks. That relies on strict quoting:
-    in such a file, a field that contains a quote must itself be quoted. ``name_of`` turns a file's
-    URL into its name in the staging table.
+    ``name_of`` turns a file's URL into its name in the staging table. Lines are not joined into a
+    record of more than ``max_record_chars``: quotes so far apart are strays, and each line is a record.
     """
 
     delimiter: str = ","
-    line_separator: str = "\n"
-    split_above_bytes: int = 128 << 20
+    max_record_chars: int = 16 << 20
     name_of: Callable[[Column], Column] = base_name
 
+    @property
+    def separator(self) -> str:
+        """The delimiter as a regular expression."""
+        return "".join(rf"\x{{{ord(character):X}}}" for character in self.delimiter)
+
+    @property
+    def bare_field(self) -> str:
+        """A regular expression for everything up to the next delimiter."""
+        return rf"(?:[^\x{{{ord(self.delimiter[0]):X}}}]++|(?!{self.separator})(?s:.))*+"
 
-def list_order_files(spark: SparkSession, folder: str, layout: FileFormat) -> DataFrame:
-    """The ``file_path`` and ``file_name`` of every file under ``folder``, without reading any."""
+
+def list_order_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``url`` of every file under ``folder`` and its ``path`` from there, without reading any."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    return files.select(_file_columns(layout))
+    return files.select(F.col("_metadata.file_path").alias("url"), _path_within(spark, folder))
 
 
 def read_order_files(
-    spark: SparkSession, folder: str, layout: FileFormat = FileFormat(), only_paths: list[str] | None = None
+    spark: SparkSession, folder: str, layout: FileFormat = FileFormat(), only_urls: list[str] | None = None
 ) -> DataFrame:
     """One row per record of the files under ``folder``, headers included, with its fields exactly as sent.
 
-    ``row_no`` is the record's place in its file, and ``line_id`` numbers all records from 1, file by
-    file. ``raw_record`` is null unless the record has another number of fields.
+    ``path`` is the file's place in the folder and ``row_no`` the record's place in the file; files of
+    one name count as one, in the order of their paths. ``line_id`` numbers all records from 1, file
+    by file. ``raw_record`` is null unless the record has another number of fields. Blank lines are skipped.
     """
-    options = {"sep": layout.delimiter, **_EXACT_FIELDS}
-    reading = {"lineSep": layout.line_separator, "recursiveFileLookup": True}
-    wanted = F.lit(True) if only_paths is None else F.col("_metadata.file_path").isin(only_paths)
-    is_large = F.col("_metadata.file_size") > layout.split_above_bytes
-    # A task reads its part of a file in order, so within that part these numbers rise in steps of one.
-    read_order = F.monotonically_increasing_id().alias("read_order")
-
-    files = spark.read.csv(folder, schema=_RECORD, multiLine=True, **reading, **options).where(wanted)
-    records = files.where(~is_large).select(*_file_columns(layout), read_order, "*")
-    if not files.where(is_large).isEmpty():
-        text = spark.read.text(folder, **reading).where(wanted & is_large)
-        lines = materialize(text.select(*_file_columns(layout), "_metadata.file_block_start", read_order, "value"))
-        parsed = _join_lines(lines, layout).withColumn("fields", F.from_csv("record", _RECORD, options))
-        records = records.unionByName(parsed.select(*_FILE, "read_order", F.inline(F.array("fields"))))
-    return _number_records(materialize(records))
+    url = F.col("_metadata.file_path")
+    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    lines = materialize(
+        text.where(F.lit(True) if only_urls is None else url.isin(only_urls)).select(
+            layout.name_of(url).alias("file_name"),
+            _path_within(spark, folder),
+            "_metadata.file_block_start",
+            F.monotonically_increasing_id().alias("read_order"),
+            "value",
+            *_quote_effects(layout),
+        )
+    )
+    records = lines.withColumnRenamed("value", "record")
+    if not lines.where("opens").isEmpty():
+        joined = lookup(lines, materialize(_joined_lines(lines, layout)), ["read_order"])
+        records = joined.withColumn("record", F.coalesce("record", "value"))
+    return _number_records(records.where(~F.col("record").isin("", "\r")), layout)
 
 
-def _file_columns(layout: FileFormat) -> list[Column]:
-    path = F.col("_metadata.file_path")
-    return [layout.name_of(path).alias("file_name"), path]
+def _path_within(spark: SparkSession, folder: str) -> Column:
+    depth = re.sub(_URL_START, "", Folder(spark, folder).path).rstrip("/").count("/")
+    return F.regexp_replace("_metadata.file_path", f"{_URL_START}(/[^/]*){{0,{depth}}}/", "").alias("path")
 
 
-def _join_lines(lines: DataFrame, layout: FileFormat) -> DataFrame:
-    """Put the lines of large files together into records.
+def _quote_effects(layout: FileFormat) -> list[Column]:
+    """What a line does to the quoting, for either way in which it may begin.
 
-    Spark gives a file with line breaks inside fields to a single task, because a block of it cannot
-    tell where a record starts. It starts wherever an even number of quotes has gone before.
+    At the start of a record, it ``opens`` a quoted field if it ends inside one. Inside such a field,
+    it ``continues`` it if it has no lone quote before the closing one, and then ``stays`` inside one or not.
+    """
+    separator, open_field = layout.separator, rf'"{_QUOTED_TEXT}\z'
+    bare_field = rf'(?!"{_QUOTED_TEXT}(?:"\r?)?\z){layout.bare_field}'
+    whole_fields = f'(?:"{_QUOTED_TEXT}"{separator}|{bare_field}{separator})*+'
+    patterns = {
+        "opens": rf"\A{whole_fields}{open_field}",
+        "continues": rf'\A{_QUOTED_TEXT}(?:\z|"{separator}|"\r?\z)',
+        "stays": rf'\A{_QUOTED_TEXT}(?:\z|"{separator}{whole_fields}{open_field})',
+    }
+    return [F.col("value").rlike(pattern).alias(name) for name, pattern in patterns.items()]
+
+
+def _joined_lines(lines: DataFrame, layout: FileFormat) -> DataFrame:
+    """The records of several lines: the first line's ``read_order`` gets the ``record``, and the others a blank.
+
+    A line either settles whether the next begins inside quotes, or passes that on, or reverses it.
+    So the state follows from the last line that settled it and the number of reversals since.
     """
-    in_file = ["file_block_start", "read_order"]
-    counted = lines.withColumn("quotes", F.expr("""length(value) - length(replace(value, '"', ''))"""))
-    files = OrderedGroups(counted, _FILE, in_file).with_measures(quotes_so_far=running_sum("quotes"))
-    starts_record = F.expr("(quotes_so_far - quotes) % 2 = 0")
-    not_blank = ~starts_record | (F.col("value") != "")
-    numbered = files.where(not_blank).annotate(record_no=running_sum(starts_record.cast("int")))
-    in_order = F.sort_array(F.collect_list(F.struct(*in_file, "value")))["value"]
-    records = numbered.groupBy(*_FILE, F.col("record_no").alias("read_order"))
-    return records.agg(F.concat_ws(layout.line_separator, in_order).alias("record"))
-
-
-def _number_records(records: DataFrame) -> DataFrame:
-    sizes = records.groupBy(_FILE).agg(F.count("*").alias("size"), F.max("read_order").alias("last_read"))
-    ends = OrderedGroups(sizes, [], _FILE).annotate(last_line=running_sum("size"))
-    # Files of one name in several subfolders count as one file, in the order of their paths.
-    ends = ends.withColumn("last_row", F.sum("size").over(Window.partitionBy("file_name").orderBy("file_path")))
-    return lookup(records, materialize(ends), _FILE).selectExpr(
-        "file_name",
-        "last_row - (last_read - read_order) AS row_no",
-        "last_line - (last_read - read_order) AS line_id",
-        *ORDER_FIELDS,
-        "raw_record",
+    affected = lookup(lines, lines.where("opens").select("path").distinct(), ["path"], "inner")
+    effects = affected.selectExpr(
+        "path",
+        *_IN_FILE,
+        "length(value) + 1 AS chars",
+        "int(opens) AS opens",
+        "continues",
+        "continues AND NOT stays AS closes",
+        "NOT continues OR stays = opens AS settles",
+        "int(opens AND continues AND NOT stays) AS reverses",
+    )
+    begins = "NOT continues OR (zeroifnull(settled) + reversals - reverses) % 2 = 0"
+    traced = (
+        OrderedGroups(materialize(effects), ["path"], _IN_FILE)
+        .with_measures(line=position(), reversals=running_sum("reverses"))
+        .with_measures(settled=earlier_max(F.expr("if(settles, 2 * line + (opens + reversals) % 2, NULL)")))
+        .annotate(begun=earlier_max(F.expr(f"if({begins}, line, NULL)")))
+        .withColumn("first_line", F.expr(f"if({begins}, line, begun)"))
+    )
+    run = ["path", "first_line"]
+    in_runs = materialize(traced.where("opens = 1 OR line > first_line"))
+    is_closed = f"bool_or(closes AND line > first_line) AND sum(chars) <= {layout.max_record_chars}"
+    closed = in_runs.groupBy(run).agg(F.expr(is_closed).alias("closed")).where("closed")
+    return (
+        lookup(in_runs, closed, run, "inner")
+        .join(lines.select("read_order", "value"), "read_order")
+        .groupBy(run)
+        .agg(F.sort_array(F.collect_list(F.struct("line", "read_order", "value"))).alias("lines"))
+        .withColumn("record", F.array_join("lines.value", "\n"))
+        .where(F.size(_raw_fields(layout)) == len(ORDER_FIELDS))
+        .select("record", F.posexplode("lines.read_order").alias("place", "read_order"))
+        .selectExpr("read_order", "if(place = 0, record, '') AS record")
+    )
+
+
+def _without_line_end() -> Column:
+    return F.expr("if(endswith(record, chr(13)), left(record, length(record) - 1), record)")
+
+
+def _raw_fields(layout: FileFormat) -> Column:
+    """The fields of a ``record``, still in their quotes."""
+    field = rf'\G("{_QUOTED_TEXT}"|{layout.bare_field}){layout.separator}'
+    return F.regexp_extract_all(F.concat(_without_line_end(), F.lit(layout.delimiter)), F.lit(field), 1)
+
+
+def _unquoted(field: Column) -> Column:
+    """Only a bare empty field is null; ``""`` is empty text."""
+    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.rlike(rf'\A"{_QUOTED_TEXT}"\z'), inner).when(field != "", field)
+
+
+def _number_records(records: DataFrame, layout: FileFormat) -> DataFrame:
+    in_files = OrderedGroups(records, ["file_name"], ["path", *_IN_FILE]).annotate(row_no=position())
+    parsed = materialize(
+        in_files.withColumn("fields", computed_once(_raw_fields(layout))).select(
+            "file_name",
+            "path",
+            "row_no",
+            *[_unquoted(F.get("fields", place)).alias(name) for place, name in enumerate(ORDER_FIELDS)],
+            F.when(F.size("fields") != len(ORDER_FIELDS), _without_line_end()).alias("raw_record"),
+        )
     )
+    sizes = parsed.groupBy("file_name").agg(F.count("*").alias("size"))
+    ends = materialize(OrderedGroups(sizes, [], ["file_name"]).annotate(last_line=running_sum("size")))
+    numbered = lookup(parsed, ends, ["file_name"])
+    return numbered.withColumn("line_id", F.expr("last_line - size + row_no")).drop("size", "last_line")
