@@ -144,3 +144,16 @@ def test_equal_profiles_share_a_cluster(spark, tmp_path):
     ]
     a, b, c = sorted(planning.cluster_stores(spark, write_warehouse(tmp_path, tote_history=history)).collect())
     assert a.cluster_no == b.cluster_no != c.cluster_no and a.distance == c.distance == 0
+
+
+def test_a_single_store_is_its_own_cluster(spark, tmp_path):
+    folder = write_warehouse(tmp_path, tote_history=[archived(category="1"), archived(category="2")])
+    assert planning.cluster_stores(spark, folder).collect() == [("42", 2, 1, 0.0)]
+
+
+def test_stores_that_differ_only_in_minor_categories_are_told_apart(spark, tmp_path):
+    history = [archived(store_id=str(n), category=f"major {c}", pick_qty=100) for n in range(50) for c in range(70)]
+    history += [archived(store_id=str(n), category=f"minor {n % 5}", pick_qty=80 + n // 5) for n in range(50)]
+    stores = planning.cluster_stores(spark, write_warehouse(tmp_path, tote_history=history)).collect()
+    assert len(stores) == 50 and len({row.cluster_no for row in stores}) == 5
+    assert len({(int(row.store_id) % 5, row.cluster_no) for row in stores}) == 5

@@ -6,7 +6,7 @@ out as ``test``, so that a model's accuracy can be read from its own output; the
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -17,13 +17,13 @@ from toteflow.operators.masters import product_master
 from toteflow.session import materialize
 
 _HOLD_OUT_EVERY = 5
-_MIN_TOKEN_PRODUCTS = 3
 
 
-def predict_category(products: DataFrame) -> DataFrame:
+def predict_category(products: DataFrame, hashed_features: int = 1 << 16) -> DataFrame:
     """Each product's likeliest packing category and its probability, by naive Bayes.
 
     The evidence is the words of the name, the start of the code, and the size class of weight and volume.
+    Every such token counts; they are hashed onto ``hashed_features`` features, which bounds the model's size.
     """
     traits = F.array(
         F.lit("#product"),
@@ -42,17 +42,17 @@ def predict_category(products: DataFrame) -> DataFrame:
     )
     columns = ["product_code", "role", "category"]
     training = examples.where("role = 'train'")
-    if not (count := training.count()):
+    if training.isEmpty():
         return examples.selectExpr(*columns, "string(NULL) AS predicted_category", "0D AS confidence")
 
     stages = [
         StringIndexer(inputCol="category", outputCol="label", handleInvalid="keep"),
-        CountVectorizer(inputCol="tokens", outputCol="features", minDF=min(count, _MIN_TOKEN_PRODUCTS)),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=hashed_features),
     ]
     encoder = Pipeline(stages=stages).fit(training)
     # Without the indexer's metadata the model has one class per category seen, and none for "unknown".
     labelled = encoder.transform(training).withMetadata("label", {})
-    model = NaiveBayes(smoothing=0.5).fit(labelled)
+    model = NaiveBayes(smoothing=0.02).fit(labelled)
     names = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=encoder.stages[0].labels)
     predicted = names.transform(model.transform(encoder.transform(examples)))
     confidence = F.array_max(vector_to_array("probability"))

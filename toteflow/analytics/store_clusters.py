@@ -1,15 +1,14 @@
 """Kinds of store, by their mix of packing categories."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from toteflow.operators.skew import lookup
+from toteflow.operators.skew import OrderedGroups, lookup, position
 from toteflow.session import in_parallel, materialize
 
-_MAX_AXES = 64
-
 
 def cluster_stores(picks: DataFrame, clusters: int = 5, restarts: int = 4, seed: int = 1) -> DataFrame:
     """Cluster stores by k-means on their *profile*, the share of their units in each category.
@@ -42,16 +41,23 @@ def cluster_stores(picks: DataFrame, clusters: int = 5, restarts: int = 4, seed:
 
 
 def _assign_clusters(shares: DataFrame, clusters: int, seeds: range) -> DataFrame:
-    """Each store's ``cluster_no``. Should there be very many categories, the minor ones share the axes."""
-    weights = shares.groupBy("category").agg(F.sum("share").alias("weight"))
-    major = [row.category for row in weights.orderBy(F.desc("weight"), "category").take(_MAX_AXES)]
-    if not major:
-        return shares.selectExpr("store_id", "1 AS cluster_no")
-    own_axis = F.nullif(F.array_position(F.lit(major), F.col("category")), F.lit(0)) - 1
-    on_axes = shares.withColumn("axis", F.coalesce(own_axis, F.pmod(F.xxhash64("category"), F.lit(len(major)))))
-    vector = F.array(*[F.expr(f"sum(if(axis = {axis}, share, 0))") for axis in range(len(major))])
-    points = materialize(on_axes.groupBy("store_id").agg(vector.alias("features")).sortWithinPartitions("store_id"))
-    points = points.withColumn("features", array_to_vector("features"))
+    """Each store's ``cluster_no``. Every category has an axis of its own in a sparse vector."""
+    categories = OrderedGroups(shares.select("category").distinct(), [], ["category"])
+    axes = materialize(categories.annotate(place=position()).selectExpr("category", "int(place - 1) AS axis"))
+    profile = F.sort_array(F.collect_list(F.struct("axis", "share"))).alias("profile")
+    points = lookup(shares, axes, ["category"]).groupBy("store_id").agg(profile)
+    points = materialize(points.sortWithinPartitions("store_id"))
+
+    digest = F.xxhash64("profile")
+    distinct = sorted(value for (value,) in points.select(digest).distinct().take(clusters + 1))
+    if len(distinct) <= clusters:
+        own_cluster = F.array_position(F.lit(distinct).cast("array<long>"), digest).cast("int")
+        return points.select("store_id", own_cluster.alias("cluster_no"))
+
+    # Spark has no function that builds a sparse vector, but it reads one from the JSON of its parts.
+    parts = f"named_struct('type', 0, 'size', {axes.count()}, 'indices', profile.axis, 'values', profile.share)"
+    vector = F.from_json(F.expr(f"to_json(struct({parts} AS vector))"), StructType().add("vector", VectorUDT()))
+    points = materialize(points.select("store_id", vector["vector"].alias("features")))
 
     fits = [lambda seed=seed: KMeans(k=clusters, seed=seed).fit(points) for seed in seeds]
     model = min(in_parallel(shares.sparkSession, *fits), key=lambda fit: fit.summary.trainingCost)
