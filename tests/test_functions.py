@@ -80,6 +80,8 @@ def test_tote_ids(spark):
 def test_only_whole_valid_json_is_read(spark):
     valid = ['{"a":1}', ' {"a": 1}\n', "[]", "null", "7", '"x"']
     invalid = ['{"a":1} x', '{"a":1}}', '{"a":1},{"a":1}', '{"a":1', "{'a':1}", '{"a":NaN}', '{"a":1,}', "1]", "", None]
+    # Made-up attempts to break out of the text and into whatever surrounds it.
+    invalid += ['{"a":1},null],"x":[1', '1],"items":[{"a":1}', '{"a":1},null]}}', '{"a":1},null]},"x":{"y":[1']
     check(spark, json_text.is_json, dict.fromkeys(valid, True) | dict.fromkeys(invalid, False))
     expected = dict.fromkeys([*valid, *invalid, '{"a":"x"}', '{"A":1}']) | dict.fromkeys(valid[:2], 1)
     check(spark, lambda value: json_text.strict_json(value, "struct<a: int>")["a"], expected)

@@ -189,3 +189,13 @@ def test_the_catalog_takes_each_request_once(spark, store):
         (6, 8, Decimal("2.68"), default),
     ]
     assert rows_of(store.read(catalog.REJECTS), "request_id", "reason") == [(6, "missing_price")]
+
+
+def test_a_body_must_be_one_json_object_but_may_repeat_keys_inside(spark, store):
+    """Both bodies are made up for the test."""
+    start = '{"name":"a","origin":"b","price":1'
+    bodies = [start + '},null],"x":[1', start + ',"imageUrl":{"k":1,"k":2}}']
+    requests = [{**submission(n), "request_body": body} for n, body in enumerate(bodies)]
+    catalog.append_catalog(table(spark, "catalog_entries", []), table(spark, "catalog_requests", requests), store)
+    assert rows_of(store.read(catalog.REJECTS), "request_id", "reason") == [(0, "bad_json")]
+    assert rows_of(store.read(catalog.CATALOG), "request_id") == [1]

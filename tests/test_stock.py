@@ -101,3 +101,9 @@ def test_landed_files_read_as_payloads(spark, tmp_path):
         file.write_text(text)
     payloads = stock_feed.select_payloads(read_feed_files(spark, str(tmp_path), [date(2025, 12, 20)]))
     assert rows_of(payloads) == [(8, "FC01", datetime(2025, 12, 20, 23, 59, 59), text)]
+
+
+def test_a_payload_that_only_starts_as_json_gives_no_rows(spark):
+    payloads = table(spark, "stock_payloads", [payload(1, json.dumps({"detail": [element(1)]}) + ',null],"x":[1')])
+    assert rows_of(stock_feed.shred_stock_feed(payloads)) == []
+    assert rows_of(stock_feed.feed_rejects(payloads), "reason") == ["bad_json"]

@@ -2,9 +2,11 @@
 
 Spark's readers forgive single quotes, ``NaN``, trailing text and half-read documents. A cut-off
 feed response must not pass as a short one, so the text is parsed inside an envelope whose end is
-only reached if the text is exactly one valid JSON value.
+only reached if the text is exactly one valid JSON value. The envelope is sealed with a key that no
+sender can know, and its keys are counted, so a text can neither end it early nor add to it.
 """
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 
 from toteflow.functions import ColumnOrName
 
+_SEAL = f"seal_{secrets.token_hex(16)}"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -30,12 +33,12 @@ def is_json(text: ColumnOrName) -> Column:
 
 
 def _if_intact(text: ColumnOrName, kind: str, result: Callable[[Column], Column]) -> Column:
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',null],"closed":true}'))
-    parsed = F.from_json(wrapped, f"items array<{kind}>, closed boolean, corrupt string", _STRICT)
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":{{"items":['), text, F.lit(f',null],"{_SEAL}":null}}}}'))
+    parsed = F.from_json(wrapped, f"{_SEAL} map<string, array<{kind}>>, corrupt string", _STRICT)
 
     def unwrap(envelope: Column) -> Column:
-        items = envelope["items"]
-        return F.when(envelope["closed"] & envelope["corrupt"].isNull() & (F.size(items) == 2), result(items))
+        is_sealed, items = F.map_keys(envelope[_SEAL]) == F.lit(["items", _SEAL]), envelope[_SEAL]["items"]
+        return F.when(is_sealed & envelope["corrupt"].isNull() & (F.size(items) == 2), result(items))
 
     # The one-element array binds the parsed envelope to a name, so that the text is parsed once.
     return F.transform(F.array(parsed), unwrap)[0]

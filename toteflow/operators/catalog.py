@@ -17,6 +17,8 @@ _BODY = "struct<name: variant, origin: variant, price: variant, imageUrl: varian
 
 def judge_requests(requests: DataFrame, rules: CatalogRules = CATALOG_RULES) -> DataFrame:
     """Every request with the entry that it submits, and the ``reason`` for refusing it; null if accepted."""
+    # JSON allows an object to repeat a key, and only this setting lets a variant do so.
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = requests.withColumn("body", computed_once(strict_json("request_body", _BODY)))
     fields = parsed.selectExpr(
         *requests.columns,
