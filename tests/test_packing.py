@@ -15,7 +15,7 @@ from tests.builders import frame, product, rows_of, staged, warehouse
 from tests.compare import sql_rows
 from toteflow.config import LARGE_TOTE
 from toteflow.operators import audits, orders, packing
-from toteflow.operators.first_fit import pack_first_fit
+from toteflow.operators.first_fit import _OpenBoxes, pack_first_fit
 from toteflow.operators.next_fit import Capacity, FloatCapacity, cross_slice, slice_outcomes
 from toteflow.operators.skew import HOT_ROWS_SETTING
 from toteflow.plans.split import judge_staged_rows
@@ -123,6 +123,15 @@ def test_a_hot_group_is_packed_by_many_tasks_with_the_same_result(spark, configu
     assert packed.select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_first_fit_needs_no_memory_for_a_lines_quantity():
+    boxes, most = _OpenBoxes(22_000, 350_000), 2**31 - 1
+    assert boxes.place(15_000, 1, most) == [(1, most, 1)]
+    assert boxes.place(3_000, 1, 2001) == [(1, 1000, 2), (1001, 1001, 1)]
+    for _ in range(1000):
+        boxes.place(3_000, 1, 3)
+    assert len(boxes.first_boxes) == 4
+
+
 def test_one_huge_quantity(spark):
     packed = packing.pack_totes(pack_lines(spark, {"2": [(1, 1, 5), (1, 35, 2**31 - 1)]}), order=["line_id"])
     totals = packed.selectExpr("sum(qty)", "count(DISTINCT box)", "max(box)", "max(qty)").first()
@@ -177,6 +186,13 @@ def test_a_slice_whose_cases_never_meet_costs_one_step_per_unit(monkeypatch):
     assert len(set(endings)) >= 500 and len(steps) <= 5000 + 1
 
 
+def test_floating_point_cases_are_packed_singly_only_near_a_limit(monkeypatch):
+    steps, place = [], Capacity.place
+    monkeypatch.setattr(Capacity, "place", lambda *arguments: steps.append(1) or place(*arguments))
+    slice_outcomes(FloatCapacity(22_000, 350_000, 10**3, 10**7), [((n % 2 + 1, 700), 1) for n in range(5000)])
+    assert len(steps) <= 2 * 5000
+
+
 def test_walking_order(spark):
     codes = {"far": "100", "heavy": "900", "light": "100", "unweighed": None, "unplaced": "5000", "second": "100"}
     places = [("far", "2", 1), ("second", "10", 1), ("second", "3", 1), ("heavy", None, 5), ("light", "1 ", 5)]

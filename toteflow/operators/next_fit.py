@@ -61,9 +61,9 @@ class Capacity:
         """A load that nothing can be added to."""
         return self.weight + 1, self.volume + 1
 
-    def may_overflow(self, load: Load) -> bool:
-        """False if units that sum to ``load`` surely fit one box, and give it just that load."""
-        return load[0] > self.weight or load[1] > self.volume
+    def waiting_cases(self) -> "_ExactCases | _FloatCases":
+        """An empty set of the open boxes that ``slice_outcomes`` follows side by side."""
+        return _ExactCases(self)
 
     def fill(self, load: Load, unit: Load, qty: int) -> tuple[int, Load]:
         """Add up to ``qty`` units to a box; return how many went in and its new load."""
@@ -98,9 +98,8 @@ class FloatCapacity(Capacity):
     weight_scale: int
     volume_scale: int
 
-    def may_overflow(self, load: Load) -> bool:
-        """Rounded totals cannot be told from a sum, so every line has to be packed to find out."""
-        return True
+    def waiting_cases(self) -> "_FloatCases":
+        return _FloatCases(self)
 
     def fill(self, load: Load, unit: Load, qty: int) -> tuple[int, Load]:
         max_weight, unit_weight = self.weight / self.weight_scale, unit[0] / self.weight_scale
@@ -195,11 +194,52 @@ class _Case(NamedTuple):
     point: int
     boxes: int
     load: Load
-    noted_at: Load
-    """The slice's running totals when ``load`` was noted."""
 
-    def load_at(self, totals: Load) -> Load:
-        return self.load[0] + (totals[0] - self.noted_at[0]), self.load[1] + (totals[1] - self.noted_at[1])
+
+class _ExactCases:
+    """Cases in a queue, fullest box first, so that a line only touches those whose box it closes."""
+
+    def __init__(self, capacity: Capacity):
+        self._capacity, self._queue, self._totals = capacity, deque(), _EMPTY
+
+    def add(self, cases: Iterable[_Case]) -> None:
+        """Loads are noted less the running totals, so that they all grow with those."""
+        for point, boxes, (weight, volume) in sorted(cases, key=itemgetter(2), reverse=True):
+            self._queue.append((point, boxes, weight - self._totals[0], volume - self._totals[1]))
+
+    def pack(self, unit: Load, qty: int) -> list[_Case]:
+        """Add a line to the boxes that have room for all of it, and take out the other cases as they were."""
+        before, closing = self._totals, []
+        self._totals = before[0] + qty * unit[0], before[1] + qty * unit[1]
+        room = self._capacity.weight - self._totals[0], self._capacity.volume - self._totals[1]
+        while self._queue and (self._queue[0][2] > room[0] or self._queue[0][3] > room[1]):
+            point, boxes, weight, volume = self._queue.popleft()
+            closing.append(_Case(point, boxes, (weight + before[0], volume + before[1])))
+        return closing
+
+
+class _FloatCases:
+    """Cases as the columns of an array, so that each rounded addition is made for all of them at once."""
+
+    def __init__(self, capacity: FloatCapacity):
+        self._scales = np.array([[capacity.weight_scale], [capacity.volume_scale]])
+        # A box holds at most ``volume`` units, and each addition errs by less than one epsilon of the limit.
+        margin = (capacity.volume + 4) * np.finfo(float).eps
+        self._safe_load = np.array([[capacity.weight], [capacity.volume]]) / self._scales * (1 - margin)
+        self._cases = np.empty((4, 0))
+
+    def add(self, cases: Iterable[_Case]) -> None:
+        if columns := [(case.point, case.boxes, *case.load) for case in cases]:
+            self._cases = np.concatenate([self._cases, np.transpose(columns)], axis=1)
+
+    def pack(self, unit: Load, qty: int) -> list[_Case]:
+        """Add a line to the boxes that surely have room for all of it, and take out the other cases as they were."""
+        size = np.array(unit)[:, None] / self._scales
+        may_close = (self._cases[2:] > self._safe_load - qty * size).any(axis=0)
+        closing, self._cases = self._cases.compress(may_close, axis=1), self._cases.compress(~may_close, axis=1)
+        for _ in range(qty if self._cases.size else 0):
+            self._cases[2:] += size
+        return [_Case(int(point), int(boxes), tuple(load)) for point, boxes, *load in closing.T.tolist()]
 
 
 def slice_outcomes(capacity: Capacity, lines: Iterable[tuple[Load, int]]) -> tuple[list[tuple], list[tuple]]:
@@ -209,32 +249,29 @@ def slice_outcomes(capacity: Capacity, lines: Iterable[tuple[Load, int]]) -> tup
     qty)``; and the endings, whose entry ``n`` is ``(boxes opened, last weight, last volume)`` if
     that box closes after taking ``n`` units.
 
-    The cases wait in a queue, fullest box first, so a line only touches those whose box it closes.
     Cases that reach the same load are followed as one.
     """
     head, point_count, most_room, reachable = [], 0, _EMPTY, True
-    cases, merges, totals = deque(), [], _EMPTY
+    cases, merges = capacity.waiting_cases(), []
     for unit, qty in lines:
-        before, totals = totals, (totals[0] + qty * unit[0], totals[1] + qty * unit[1])
-        closing = []
-        while cases and capacity.may_overflow(cases[0].load_at(totals)):
-            closing.append((cases.popleft(), qty))
+        closing = [(case, qty) for case in cases.pack(unit, qty)]
         if reachable:
             room, most_room = capacity.fill(most_room, unit, qty)
             reachable, choices = room == qty, min(room + 1, qty)
             head.append((*unit, choices))
-            closing += [(_Case(point_count + n, 0, capacity.closed, before), qty - n) for n in range(choices)]
+            closing += [(_Case(point_count + n, 0, capacity.closed), qty - n) for n in range(choices)]
             point_count += choices
 
         by_load = {}
         for case, left in closing:
-            _, _, opened, load = capacity.place(case.load_at(before), unit, left)
-            kept = by_load.setdefault(load, _Case(case.point, case.boxes + opened, load, totals))
+            _, _, opened, load = capacity.place(case.load, unit, left)
+            kept = by_load.setdefault(load, _Case(case.point, case.boxes + opened, load))
             if kept.point != case.point:
                 merges.append((case.point, kept.point, case.boxes + opened - kept.boxes))
-        cases.extend(by_load[load] for load in sorted(by_load, reverse=True))
+        cases.add(by_load.values())
 
-    endings = {case.point: (case.boxes, *case.load_at(totals)) for case in cases}
+    # A unit that fits no box takes out all cases.
+    endings = {case.point: (case.boxes, *case.load) for case in cases.pack(capacity.closed, 1)}
     for point, followed_as, extra_boxes in reversed(merges):
         boxes, *load = endings[followed_as]
         endings[point] = (boxes + extra_boxes, *load)
