@@ -24,6 +24,7 @@ def odd_tables() -> dict[str, list[dict]]:
     mix = _Mixer(7)
     history = _history(mix, 900)
     pending = mix.sample(history, 60) + _history(mix, 150, ["20/12/2025", "21/12/2025", "22/12/2025"])
+    cases = [*zip(CODES, [0, 1, 2, 6, None, -3]), *zip(ODD_CODES, [4] * 4), (CODES[2], 9)]
     return dict(
         order_staging=_staging(mix),
         products=_products(mix),
@@ -52,6 +53,7 @@ def odd_tables() -> dict[str, list[dict]]:
             dict(shelf_location=location, sku=mix.mostly(CODES, ODD_CODES, 0.5))
             for location in ["A01-01", "A01-01", "A01-01  ", "a01-01", "A01-02", "B01-01", "Z09-09", "", None]
         ],
+        product_cases=[dict(case_row=n, product_code=c, units_per_case=size) for n, (c, size) in enumerate(cases)],
         tote_history=history + history[:25],
         pending_manifest=pending + pending[-20:],
         pick_plan=_plan(mix),

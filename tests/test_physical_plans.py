@@ -5,9 +5,10 @@ from datetime import date
 
 import pytest
 
+from tests.builders import rows_of
 from toteflow.operators import stock_feed
-from toteflow.plans.archive import load_tote_history
-from toteflow.plans.reports import classified_totes
+from toteflow.plans.archive import HISTORY, load_tote_history, seed_history
+from toteflow.plans.reports import classified_totes, full_cases, product_recall
 from toteflow.queries import catalog, orders, packing, reports, stock
 from toteflow.sources.tables import Warehouse
 
@@ -68,3 +69,26 @@ def test_the_report_reads_only_its_week_of_the_stored_history(spark, odd_dir, st
     load_tote_history(tables["tote_history"], store)
     totes = classified_totes(tables.with_tables(tote_history=store.read("typed_history")), date(2025, 12, 20))
     assert re.search(r"PartitionFilters: .*work_date#\d+ > 2025-12-13", plan_of(totes))
+
+
+def test_reports_and_recalls_read_only_their_days_of_the_raw_and_the_stored_archive(spark, odd_dir, store, plan_of):
+    raw, today = Warehouse(spark, odd_dir), date(2025, 12, 20)
+    seed_history(raw["tote_history"], store)
+    stored = raw.with_tables(tote_history=store.read(HISTORY))
+
+    def recall(tables, last_date):
+        return product_recall(tables, "18", date(2025, 11, 1), last_date)
+
+    for report in (classified_totes, full_cases, recall):
+        from_raw, from_stored = report(raw, today), report(stored, today)
+        assert re.search(r"PushedFilters: .*In\(work_date", plan_of(from_raw))
+        assert re.search(r"PartitionFilters: .*work_day#\d+ > 2025-", plan_of(from_stored))
+        assert rows_of(from_raw) == rows_of(from_stored) != []
+    assert "StringStartsWith(product_code,18)" in plan_of(recall(stored, today))
+
+
+@pytest.mark.parametrize("query", [packing.pack_totes, packing.pack_totes_first_fit], ids=lambda query: query.__name__)
+def test_the_packers_get_their_lines_in_order(spark, small_dir, plan_of, query):
+    steps = re.findall(r"[-:] (\w+) .*\n", plan_of(query(spark, small_dir)))
+    below = [step for step in steps[steps.index("ArrowEvalPython") + 1 :] if step not in ("Project", "Window")]
+    assert below[:2] == ["Sort", "Exchange"]

@@ -83,10 +83,13 @@ def test_dashboard_totals(spark):
 
 def test_cases_are_counted_within_a_tote_and_fill_the_dashboard(spark):
     history = [archived(pick_qty=4), archived(pick_qty=9), archived(pick_qty=5, tote_id="T2")]
-    tables = warehouse(spark, tote_history=[*history, archived(product_code="sold singly")])
-    sizes = frame(spark, "product_code string, units_per_case int", [("0200001", 6)])
+    history += [archived(product_code="sold singly"), archived(product_code="unlisted", pick_qty=3)]
+    sizes = enumerate([("0200001", 0), ("0200001 ", 6), ("0200001", 12), ("sold singly", 1)])
+    listed = [dict(case_row=row, product_code=code, units_per_case=size) for row, (code, size) in sizes]
+    tables = warehouse(spark, tote_history=history, product_cases=listed)
+    sizes = reports.case_sizes(tables["product_cases"])
     cases = reports.count_full_cases(archive.picks(tables["tote_history"]), tables["store_routes"], sizes)
-    assert rows_of(cases) == [(None, 2, 12, 7)]
+    assert rows_of(cases) == [(None, 2, 12, 7, 3)]
     assert rows_of(reports.delivery_stats(classified_totes(tables), cases)) == [(None, 2, None, 2, None)]
 
 

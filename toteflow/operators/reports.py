@@ -12,6 +12,7 @@ from toteflow.functions.dates import week_start
 from toteflow.functions.numbers import with_separators
 from toteflow.functions.text import fixed_width
 from toteflow.functions.totes import gross_weight, ships_loose
+from toteflow.operators.archive import in_period
 from toteflow.operators.masters import store_channels
 from toteflow.operators.skew import lookup
 
@@ -21,9 +22,9 @@ DASHBOARD_COUNTS = ["small_box", "large_box", "full_box", "outside_box"]
 GRAND_TOTAL = "Grand Total"
 
 
-def recent(rows: DataFrame, run_date: date, days: int = REPORT_DAYS, column: str = "work_date") -> DataFrame:
-    """The rows of the last ``days`` days, the run date included, and of any later day."""
-    return rows.where(F.col(column) > F.lit(run_date - timedelta(days)))
+def recent(history: DataFrame, run_date: date, days: int = REPORT_DAYS) -> DataFrame:
+    """The archive's rows of the last ``days`` days, the run date included, and of any later day."""
+    return in_period(history, run_date - timedelta(days - 1))
 
 
 def tote_totals(typed_history: DataFrame) -> DataFrame:
@@ -124,31 +125,31 @@ def format_delivery_stats(stats_with_totals: DataFrame, zero_text: str = "") ->
     return stats_with_totals.select("is_total", "channel", *cells, cell("total").alias("total_text"), "total")
 
 
-def case_sizes(order_lines: DataFrame) -> DataFrame:
-    """Each product's ``units_per_case``: the pack size that its order lines give most often, as in ``1x12``."""
-    units = F.regexp_extract("product_size", r"\A *1[xX]([0-9]{1,9}) *\z", 1).try_cast("int")
-    sized = order_lines.select("product_code", units.alias("units_per_case")).where("units_per_case > 1")
-    votes = sized.groupBy("product_code", "units_per_case").count()
-    commonest = F.max_by("units_per_case", F.struct("count", "units_per_case"))
-    return votes.groupBy("product_code").agg(commonest.alias("units_per_case"))
+def case_sizes(product_cases: DataFrame) -> DataFrame:
+    """Each product's ``units_per_case``: the first positive size listed for it. Size 1 means that it comes singly."""
+    listed = product_cases.where("units_per_case > 0").groupBy(F.rtrim("product_code").alias("product_code"))
+    return listed.agg(F.min_by("units_per_case", "case_row").alias("units_per_case"))
 
 
 def count_full_cases(picks: DataFrame, routes: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Unopened cases per channel, with the units in them and the units picked singly.
+    """Unopened cases per channel, with the units in them, those picked singly, and those of unknown case size.
 
     Cases are counted within a tote, since a case that was shared between two had to be opened.
     """
+    measures = {
+        "full_box": "cases",
+        "cased_units": "cases * units_per_case",
+        "single_units": "units - cases * units_per_case",
+        "unsized_units": "if(units_per_case IS NULL, units, 0)",
+    }
     in_totes = picks.groupBy("work_date", "tote_id", "store_id", "product_code").agg(F.sum("pick_qty").alias("units"))
     per_store = (
         lookup(in_totes, sizes, ["product_code"])
+        .withColumn("cases", F.expr("if(units_per_case > 1, units div units_per_case, 0)"))
         .groupBy("store_id")
-        .agg(
-            F.expr("coalesce(sum(units div units_per_case), 0) AS full_box"),
-            F.expr("coalesce(sum(units - units % units_per_case), 0) AS cased_units"),
-            F.expr("sum(coalesce(units % units_per_case, units)) AS single_units"),
-        )
+        .agg(*[F.expr(f"coalesce(sum({value}), 0) AS {name}") for name, value in measures.items()])
     )
-    totals = [F.sum(name).alias(name) for name in ("full_box", "cased_units", "single_units")]
+    totals = [F.sum(name).alias(name) for name in measures]
     return lookup(per_store, store_channels(routes), ["store_id"]).groupBy("channel").agg(*totals)
 
 

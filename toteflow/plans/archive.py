@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from toteflow.functions.dates import archive_date
 from toteflow.functions.text import first_reason
 from toteflow.operators import archive
+from toteflow.operators.archive import HISTORY_DAY
 from toteflow.session import in_parallel
 from toteflow.sources.store import Publication, Store, days_of
 
 HISTORY = "tote_history"
-# The stored history keeps its text dates, so it is stored by this column, which is null for unreadable ones.
-HISTORY_DAY = "work_day"
 
 
 def load_tote_history(history: DataFrame, store: Store) -> None:

@@ -4,7 +4,7 @@ from datetime import date
 
 from toteflow.operators import reports
 from toteflow.operators.archive import as_archive_rows
-from toteflow.plans.archive import HISTORY, HISTORY_DAY, archive_manifest, seed_history
+from toteflow.plans.archive import HISTORY, archive_manifest, seed_history
 from toteflow.plans.reports import classified_totes
 from toteflow.plans.split import split_totes
 from toteflow.session import cached, in_parallel
@@ -36,8 +36,7 @@ def daily_run(tables: Warehouse, store: Store, run_date: date, size: str = "1")
 
 
 def _publish_reports(tables: Warehouse, store: Store, run_date: date) -> None:
-    report_week = reports.recent(store.read(HISTORY), run_date, column=HISTORY_DAY)
-    totes = classified_totes(tables.with_tables(tote_history=report_week), run_date)
+    totes = classified_totes(tables.with_tables(tote_history=store.read(HISTORY)), run_date)
     with cached(totes), store.publish() as out:
         in_parallel(
             tables.spark,

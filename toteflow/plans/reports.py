@@ -5,6 +5,7 @@ from datetime import date
 from string import Formatter
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from toteflow.analytics import sketches
 from toteflow.operators import archive, manifest, orders, reports
@@ -14,10 +15,14 @@ from toteflow.sources.tables import Warehouse
 
 def classified_totes(tables: Warehouse, run_date: date | None = None) -> DataFrame:
     """The archive's totes with weight, channel and class; with a run date, only the report week's."""
-    history = archive.typed_history(tables["tote_history"])
-    if run_date is not None:
-        history = reports.recent(history, run_date)
-    return reports.classify_totes(reports.tote_totals(history), tables["store_routes"])
+    history = tables["tote_history"] if run_date is None else reports.recent(tables["tote_history"], run_date)
+    return reports.classify_totes(reports.tote_totals(archive.typed_history(history)), tables["store_routes"])
+
+
+def full_cases(tables: Warehouse, run_date: date) -> DataFrame:
+    """The report week's unopened cases per delivery channel."""
+    picks = archive.picks(reports.recent(tables["tote_history"], run_date))
+    return reports.count_full_cases(picks, tables["store_routes"], reports.case_sizes(tables["product_cases"]))
 
 
 def publish_tote_report(tables: Warehouse, store: Store, run_date: date) -> DataFrame:
@@ -26,9 +31,19 @@ def publish_tote_report(tables: Warehouse, store: Store, run_date: date) -> Data
         return out.replace("tote_weight_report", reports.tote_weight_report(classified_totes(tables, run_date)))
 
 
-def publish_delivery_stats(tables: Warehouse, store: Store, run_date: date) -> DataFrame:
-    """Publish and return ``delivery_stats``, the dashboard's seven-day counts, as JSON records."""
-    return export_json(store, "delivery_stats", reports.delivery_stats(classified_totes(tables, run_date)))
+def publish_delivery_stats(tables: Warehouse, store: Store, run_date: date, with_cases: bool = False) -> DataFrame:
+    """Publish and return ``delivery_stats``, the dashboard's seven-day counts, as JSON records.
+
+    ``full_box`` stays null unless it is asked for ``with_cases``.
+    """
+    cases = full_cases(tables, run_date) if with_cases else None
+    return export_json(store, "delivery_stats", reports.delivery_stats(classified_totes(tables, run_date), cases))
+
+
+def publish_delivery_dashboard(tables: Warehouse, store: Store, run_date: date, with_cases: bool = False) -> DataFrame:
+    """Do ``publish_delivery_stats``, and publish them with totals and as display text as ``delivery_dashboard``."""
+    totalled = reports.with_delivery_totals(publish_delivery_stats(tables, store, run_date, with_cases))
+    return export_json(store, "delivery_dashboard", reports.format_delivery_stats(totalled))
 
 
 def publish_packing_slips(tables: Warehouse, store: Store) -> DataFrame:
@@ -66,3 +81,19 @@ def run_query(tables: Warehouse, sql: str, parameters: Mapping[str, object] | No
     names = {name for _, name, _, _ in Formatter().parse(sql) if name}
     sources = {name: VIEWS[name](tables) if name in VIEWS else tables[name] for name in names}
     return tables.spark.sql(sql if sources else sql.format(), args=dict(parameters or {}), **sources)
+
+
+_RECALL = """
+    SELECT product_code, store_id, sum(pick_qty) AS units, count(DISTINCT work_date, tote_id) AS totes,
+           min(work_date) AS first_date, max(work_date) AS last_date
+    FROM {picks}
+    WHERE startswith(product_code, :prefix) AND work_date >= :first_date AND work_date <= :last_date
+    GROUP BY product_code, store_id
+"""
+
+
+def product_recall(tables: Warehouse, prefix: str, first_date: date, last_date: date) -> DataFrame:
+    """Which stores received products whose code starts with ``prefix`` in a period. Nothing else is read."""
+    history = archive.in_period(tables["tote_history"], first_date, last_date)
+    narrowed = tables.with_tables(tote_history=history.where(F.col("product_code").startswith(prefix)))
+    return run_query(narrowed, _RECALL, {"prefix": prefix, "first_date": first_date, "last_date": last_date})

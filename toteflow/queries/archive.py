@@ -7,19 +7,11 @@ from pyspark.sql import functions as F
 
 from toteflow.operators import archive, audits
 from toteflow.plans import archive as archive_jobs
-from toteflow.plans.reports import export_json, publish_packing_slips, run_query
+from toteflow.plans.reports import export_json, product_recall, publish_packing_slips
 from toteflow.queries import RUN_DATE
 from toteflow.sources.store import Store
 from toteflow.sources.tables import Warehouse
 
-_RECALL = """
-    SELECT product_code, store_id, sum(pick_qty) AS units, count(DISTINCT work_date, tote_id) AS totes,
-           min(work_date) AS first_date, max(work_date) AS last_date
-    FROM {picks}
-    WHERE startswith(product_code, :prefix) AND work_date >= :first_date AND work_date <= :last_date
-    GROUP BY product_code, store_id
-"""
-
 
 def load_tote_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive as a typed table, stored by work date."""
@@ -66,8 +58,8 @@ def trace_product_recall(
     last_date: date = date(2025, 11, 30),
 ) -> DataFrame:
     """Which stores received products whose code starts with ``prefix`` in a period, and how much."""
-    parameters = {"prefix": prefix, "first_date": first_date, "last_date": last_date}
-    return export_json(Store.temporary(spark), "recall", run_query(Warehouse(spark, data_dir), _RECALL, parameters))
+    recalled = product_recall(Warehouse(spark, data_dir), prefix, first_date, last_date)
+    return export_json(Store.temporary(spark), "recall", recalled)
 
 
 def audit_tote_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from toteflow.operators import archive, dispatch, orders, reports
-from toteflow.plans.reports import classified_totes, publish_delivery_stats, publish_tote_report
+from toteflow.operators import archive, dispatch, reports
+from toteflow.plans.reports import classified_totes, full_cases, publish_delivery_stats, publish_tote_report
 from toteflow.queries import RUN_DATE
 from toteflow.sources.store import Store
 from toteflow.sources.tables import Warehouse
@@ -33,11 +33,8 @@ def delivery_dashboard(spark: SparkSession, data_dir: str, run_date: date = RUN_
 
 
 def count_full_cases(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """The last seven days' unopened cases per delivery channel. Case sizes come from the order files."""
-    tables = Warehouse(spark, data_dir)
-    sizes = reports.case_sizes(orders.type_order_lines(tables["order_staging"]))
-    picks = reports.recent(archive.picks(tables["tote_history"]), run_date)
-    return reports.count_full_cases(picks, tables["store_routes"], sizes)
+    """The last seven days' unopened cases per delivery channel, by the suppliers' case sizes."""
+    return full_cases(Warehouse(spark, data_dir), run_date)
 
 
 def route_load_sheet(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,21 +71,20 @@ GROUP BY ROLLUP (channel)
 
 FULL_CASES_SQL = f"""
 WITH sizes AS (
-    SELECT rtrim(col9, ' ') AS product_code,
-           try_cast(regexp_extract(col11, '^ *1[xX]([0-9]{{1,9}}) *$', 1) AS INT) AS per_case
-    FROM order_staging
-    WHERE per_case > 1
-    GROUP BY product_code, per_case
-    QUALIFY row_number() OVER (PARTITION BY product_code ORDER BY count(*) DESC, per_case DESC) = 1
+    SELECT rtrim(product_code, ' ') AS product_code, arg_min(units_per_case, case_row) AS per_case
+    FROM product_cases
+    WHERE units_per_case > 0
+    GROUP BY 1
 ), in_totes AS (
-    SELECT store_id, sum(pick_qty) AS units, coalesce(units // per_case, 0) AS cases,
+    SELECT store_id, per_case, sum(pick_qty) AS units, if(per_case > 1, units // per_case, 0) AS cases,
            coalesce(cases * per_case, 0) AS cased
     FROM ({PICKS_SQL}) LEFT JOIN sizes USING (product_code)
     WHERE work_date > DATE '2025-12-13'
     GROUP BY work_date, tote_id, store_id, product_code, per_case
 )
 SELECT channel, sum(cases)::BIGINT AS full_box, sum(cased)::BIGINT AS cased_units,
-       sum(units - cased)::BIGINT AS single_units
+       sum(if(per_case IS NULL, 0, units - cased))::BIGINT AS single_units,
+       sum(if(per_case IS NULL, units, 0))::BIGINT AS unsized_units
 FROM in_totes LEFT JOIN ({_CHANNELS}) USING (store_id)
 GROUP BY channel
 """

@@ -82,6 +82,8 @@ TABLES = {
     "store_routes": _schema(store_id=TEXT, store_type=TEXT, channel=TEXT),
     "pick_locations": _schema(product_code=TEXT, pick_loc=TEXT, pick_zone=INT),
     "shelf_zones": _schema(shelf_location=TEXT, sku=TEXT),
+    "shelf_positions": _schema(shelf_id=ID, shelf_location=TEXT, x_cm=INT, y_cm=INT),
+    "product_cases": _schema(case_row=ID, product_code=TEXT, units_per_case=INT),
     "tote_history": TOTE_HISTORY,
     "pending_manifest": PENDING_MANIFEST,
     "pick_plan": PICK_PLAN,
