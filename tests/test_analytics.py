@@ -17,6 +17,7 @@ from toteflow.operators import archive
 from toteflow.queries import planning, planning_sql
 from toteflow.queries.archive_sql import PICKS_SQL
 from toteflow.queries.reports_sql import CLASSIFIED_TOTES_SQL
+from toteflow.session import materialize
 from toteflow.sources.tables import Warehouse
 
 
@@ -121,12 +122,26 @@ def test_repeated_and_reordered_rows_change_no_reach_estimate(spark, tmp_path):
 def test_new_shelves_shorten_the_walk_on_totes_they_were_not_planned_from(spark, medium_dir):
     tables, picks = Warehouse(spark, medium_dir), picks_in(spark, medium_dir)
     is_past = F.expr("work_date < DATE '2025-12-07'")
-    masters = [tables[name] for name in ("shelf_zones", "products", "pick_locations")]
-    plan = slotting.optimize_slotting(picks.where(is_past), *masters)
-    placed = picks.where(~is_past).join(plan.where("old_slot IS NOT NULL"), "product_code")
-    walks = slotting.tote_walks(placed, ["old_slot", "new_slot"])
-    before, after = walks.agg(F.avg("old_slot"), F.avg("new_slot")).first()
-    assert after < before / 3
+    masters = [tables[name] for name in ("shelf_zones", "shelf_positions", "products", "pick_locations")]
+    plan = materialize(slotting.optimize_slotting(picks.where(is_past), *masters))
+    shelves = materialize(slotting.shelf_slots(*masters[:2]).dropna(subset="x_cm").drop("product_code"))
+    in_label_order = zip(rows_of(plan, "category", "product_code"), rows_of(shelves, "location", "slot"))
+    plain = frame(spark, "product_code string, slot long", [(code, slot) for (_, code), (_, slot) in in_label_order])
+    later = picks.where(~is_past).join(plan.where("old_slot IS NOT NULL").select("product_code"), "product_code")
+
+    def mean_walk(layout, slot):
+        placed = later.join(layout.selectExpr("product_code", f"{slot} AS slot"), "product_code").join(shelves, "slot")
+        return slotting.tote_walks(placed).agg(F.avg("walk_cm")).first()[0]
+
+    after = mean_walk(plan, "new_slot")
+    assert after < mean_walk(plan, "old_slot") / 3
+    assert after < mean_walk(plain, "slot") * 0.6
+
+
+def test_a_walk_covers_the_corridor_and_each_aisle_once(spark):
+    shelves = [(None, "T", x, y) for x, y in [(-100, 50), (300, 20), (300, 70), (200, 10)]]
+    walks = slotting.tote_walks(frame(spark, "work_date date, tote_id string, x_cm int, y_cm int", shelves))
+    assert rows_of(walks, "walk_cm") == [2 * (400 + 50 + 70 + 10)]
 
 
 def test_no_shelf_is_given_twice(spark, odd_dir):
@@ -134,3 +149,4 @@ def test_no_shelf_is_given_twice(spark, odd_dir):
     assert [row.new_slot for row in plan] == list(range(1, len({row.product_code for row in plan}) + 1))
     assert [row.new_location for row in plan if row.new_location] == ["A01-01", "A01-02", "B01-01", "Z09-09"]
     assert all((one.totes > 0) >= (other.totes > 0) for one, other in combinations(plan, 2))
+    assert set(rows_of(picks_in(spark, odd_dir), "product_code")) <= {row.product_code for row in plan}

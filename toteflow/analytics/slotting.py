@@ -1,10 +1,10 @@
 """Where products should be shelved.
 
-Pickers follow one path past the shelves in label order, so a shelf's *slot* is its place in that
-order, and the *walk* for a tote is the number of slots from its first product to its last.
+Dead-end aisles open onto one corridor, where the packing station stands at (0, 0). The *walk* for a
+tote leads from there along the corridor, into each aisle as far as its deepest product, and back.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from toteflow.functions.text import upper_case
@@ -13,6 +13,8 @@ from toteflow.operators.skew import OrderedGroups, lookup, position, running_sum
 from toteflow.session import materialize
 
 _TOTE = ["work_date", "tote_id"]
+_SHELF = ["slot", "location", "x_cm", "y_cm"]
+_FIRST_RING_SHELVES = 50
 
 
 def velocity_classes(
@@ -35,58 +37,60 @@ def velocity_classes(
     )
 
 
-def shelf_slots(shelves: DataFrame) -> DataFrame:
-    """The distinct shelves, upper-cased, with their ``slot`` and the product last recorded there."""
-    cleaned = shelves.select(upper_case(F.rtrim("shelf_location")).alias("location"), F.rtrim("sku").alias("sku"))
-    distinct = cleaned.where("location != ''").groupBy("location").agg(F.max("sku").alias("product_code"))
-    return OrderedGroups(materialize(distinct), [], ["location"]).annotate(slot=position())
+def shelf_slots(shelves: DataFrame, positions: DataFrame) -> DataFrame:
+    """The distinct shelves, upper-cased, with their coordinates and the product last recorded there.
+
+    ``slot`` numbers them by their distance from the station; those without coordinates come last.
+    """
+    location = upper_case(F.rtrim("shelf_location")).alias("location")
+    stocked = shelves.groupBy(location).agg(F.max(F.rtrim("sku")).alias("product_code")).where("location != ''")
+    places = positions.dropna().groupBy(location).agg(F.min_by(F.struct("x_cm", "y_cm"), "shelf_id").alias("place"))
+    placed = materialize(stocked.join(places.select("location", "place.*"), "location", "left"))
+    nearest_first = [F.isnull("x_cm"), F.expr("abs(bigint(x_cm)) + y_cm"), "location"]
+    return OrderedGroups(placed, [], nearest_first).annotate(slot=position())
 
 
 def optimize_slotting(
-    picks: DataFrame, shelves: DataFrame, products: DataFrame, pick_locations: DataFrame
+    picks: DataFrame, shelves: DataFrame, positions: DataFrame, products: DataFrame, pick_locations: DataFrame
 ) -> DataFrame:
-    """Propose a shelf for every product in the master that shortens the walk per tote.
+    """Propose a shelf that shortens the walk per tote for every product that was picked or is in the master.
 
-    A tote holds one category, so each category gets one stretch of the path. Two layouts of that
-    stretch are replayed against the archived totes, and the category takes the one with the shorter
-    walk: ``centred`` has the busiest product in the middle and ever slower ones to either side;
-    ``zoned`` follows the pick areas and zones. Products that were never picked come after all others
-    (``idle``). If the shelves run out, the last products have no ``new_location``.
+    The products in the most totes get the nearest shelves. A tote holds one category in zone order,
+    so within each ring of about equally distant shelves those are then gathered into few aisles.
+    Last, each aisle gets its busiest products at its mouth. If the shelves run out, the slowest
+    products have no ``new_location``.
     """
-    members = materialize(picks.select(*_TOTE, "product_code").distinct())
-    demand = members.groupBy("product_code").agg(F.count("*").alias("totes"))
-    stocked = materialize(
-        attach_pick_locations(product_master(products).select("product_code", "category"), pick_locations)
-        .join(demand, "product_code", "left")
-        .fillna({"totes": 0})
-    )
-    ranked = OrderedGroups(stocked.where("totes > 0"), ["category"], [F.negative("totes"), "product_code"])
-    centred = ranked.annotate(rank=position()).withColumn("centred", F.expr("if(rank % 2 = 0, rank, 1 - rank) div 2"))
-    in_zones = OrderedGroups(centred, ["category"], ["pick_loc", "pick_zone", "centred"])
-    layouts = materialize(in_zones.annotate(zoned=position()))
-
-    walks = tote_walks(lookup(members, layouts, ["product_code"], "inner"), ["centred", "zoned"], "category")
-    choices = walks.groupBy("category").agg(F.expr("if(sum(centred) <= sum(zoned), 'centred', 'zoned') AS layout"))
-    chosen = lookup(layouts, choices, ["category"], nulls_match=True).withColumn(
-        "place", F.expr("if(layout = 'centred', centred, zoned)")
-    )
-    idle = stocked.where("totes = 0").withColumn("layout", F.lit("idle"))
-    everything = materialize(chosen.unionByName(idle, allowMissingColumns=True))
-    path_order = [F.expr("totes = 0"), "category", "place", "product_code"]
-    planned = OrderedGroups(everything, [], path_order).annotate(new_slot=position())
-
-    slots = shelf_slots(shelves)
-    present = slots.groupBy("product_code").agg(
-        F.min("location").alias("old_location"), F.min("slot").alias("old_slot")
-    )
-    return (
-        planned.join(slots.selectExpr("slot AS new_slot", "location AS new_location"), "new_slot", "left")
-        .join(present, "product_code", "left")
-        .select("product_code", "category", "totes", "layout", "old_location", "old_slot", "new_location", "new_slot")
-    )
+    demand = picks.groupBy("product_code").agg(F.countDistinct(*_TOTE).alias("totes"))
+    known = product_master(products).select("product_code", "category").join(demand, "product_code", "full")
+    stocked = materialize(attach_pick_locations(known.fillna({"totes": 0}), pick_locations))
+    busiest_first = [F.negative("totes"), "product_code"]
+    slots = materialize(shelf_slots(shelves, positions))
+    ranked = OrderedGroups(stocked, [], busiest_first).annotate(slot=position())
+    plan = materialize(ranked.join(slots.select(_SHELF), "slot", "left"))
+
+    ring = F.floor(F.log2(1 + (F.col("slot") - 1) / _FIRST_RING_SHELVES))
+    by_zone = ["category", "pick_loc", "pick_zone", "product_code"]
+    placed = _reshelve(plan.where("x_cm IS NOT NULL"), ring, by_zone, ["x_cm", "slot"])
+    placed = _reshelve(placed, F.col("x_cm"), busiest_first, ["slot"])
+    plan = placed.unionByName(plan.where("x_cm IS NULL")).withColumnsRenamed({name: f"new_{name}" for name in _SHELF})
+
+    nearest = [F.min_by("location", "slot").alias("old_location"), F.min("slot").alias("old_slot")]
+    moves = plan.join(slots.groupBy("product_code").agg(*nearest), "product_code", "left")
+    return moves.select("product_code", "category", "totes", "old_location", "old_slot", "new_location", "new_slot")
+
+
+def tote_walks(placed_picks: DataFrame) -> DataFrame:
+    """Each tote's ``walk_cm``, given its picks with the ``x_cm`` and ``y_cm`` of their shelves."""
+    aisles = placed_picks.groupBy(*_TOTE, "x_cm").agg(F.max("y_cm").alias("depth"))
+    one_way = F.expr("sum(depth) + greatest(max(x_cm), 0) - least(min(x_cm), 0)")
+    return aisles.groupBy(_TOTE).agg((2 * one_way).alias("walk_cm"))
+
+
+def _reshelve(plan: DataFrame, area: Column, product_order: list, shelf_order: list) -> DataFrame:
+    """Pair the products of each area with its shelves anew, both in order. The floor plan bounds an area."""
 
+    def numbered(order: list) -> DataFrame:
+        return plan.withColumns({"area": area, "place": F.row_number().over(Window.partitionBy(area).orderBy(*order))})
 
-def tote_walks(placed_picks: DataFrame, slot_columns: list[str], *keys: str) -> DataFrame:
-    """Each tote's walk under several layouts, given picks with one slot column per layout."""
-    spans = [(F.max(name) - F.min(name)).alias(name) for name in slot_columns]
-    return placed_picks.groupBy(*_TOTE, *keys).agg(*spans)
+    key = ["area", "place"]
+    return numbered(product_order).drop(*_SHELF).join(numbered(shelf_order).select(*key, *_SHELF), key).drop(*key)
