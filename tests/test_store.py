@@ -8,7 +8,8 @@ from types import SimpleNamespace
 import pytest
 
 from tests.builders import frame, rows_of
-from toteflow.session import scratch_folder
+from toteflow.session import in_parallel, materialize, scratch_folder, scratch_scope
+from toteflow.sources import store as store_module
 from toteflow.sources.store import Store, days_of
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2025, 12, day) for day in (15, 16, 17))
@@ -103,3 +104,21 @@ def test_a_cluster_must_name_its_checkpoint_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=cluster))
+
+
+@pytest.mark.parametrize("by_day", [None, "day"])
+def test_many_appends_leave_few_folders(spark, store, monkeypatch, by_day):
+    monkeypatch.setattr(store_module, "_FOLDERS_PER_MERGE", 3)
+    for number in range(10):
+        with store.publish() as out:
+            assert out.append("notes", dated(spark, (MONDAY, str(number)), (None, "undated")), by_day).count() == 2
+    assert len(store.paths("notes")) == (4 if by_day else 2)
+    assert rows_of(store.read("notes")) == [(None, "undated")] * 10 + [(MONDAY, str(number)) for number in range(10)]
+
+
+def test_a_scope_frees_its_scratch_space_but_not_what_it_keeps(spark):
+    with scratch_scope() as keep:
+        (folder,) = in_parallel(spark, lambda: Path(scratch_folder(spark).removeprefix("file:")))
+        result = keep(materialize(spark.range(3)))
+        assert folder.exists()
+    assert not folder.exists() and result.count() == 3

@@ -26,6 +26,9 @@ class Folder:
         matches = self._files.globStatus(self._child(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def exists(self, name: str) -> bool:
+        return self._files.exists(self._child(name))
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:
@@ -34,7 +37,10 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Create a file that appears whole or not at all. An existing file is never replaced."""
+        """Create a file that appears whole or not at all, and refuse to replace one.
+
+        This is no lock: where renaming overwrites, as on object stores, two writers at once can both succeed.
+        """
         draft, target = self._child(f".draft-{uuid.uuid4().hex}"), self._child(name)
         stream = self._files.create(draft, False)
         try:

@@ -14,6 +14,7 @@ A job that stops midway leaves only folders that no version lists. Nothing is ev
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date
@@ -27,6 +28,7 @@ from toteflow.sources.folder import Folder
 
 Days = Iterable[date | str | None]
 
+_FOLDERS_PER_MERGE = 16
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _FORMAT_OPTIONS = {
     "parquet": {},
@@ -41,6 +43,7 @@ class Store:
         self.spark = spark
         self.folder = Folder(spark, root)
         self._versions = Folder(spark, f"{self.folder.path}/_versions")
+        self._seen_version = 0
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Store":
@@ -71,7 +74,7 @@ class Store:
         version = self._latest()
         yield Publication(self, version)
         version["number"] += 1
-        self._versions.create_text(f"{version['number']:010d}.json", json.dumps(version))
+        self._versions.create_text(_version_file(version["number"]), json.dumps(version))
 
     def unused_folders(self) -> list[str]:
         """Loads and days that were replaced or never finished. They can go once no job uses the store."""
@@ -85,8 +88,14 @@ class Store:
         return [f"{self.folder.path}/{folder}" for folder in found if folder not in used]
 
     def _latest(self) -> dict:
-        name = self._versions.last_name("[0-9]*.json")
-        return json.loads(self._versions.read_text(name)) if name else {"number": 0, "tables": {}, "marks": {}}
+        """Only the first look lists the versions; later ones go on from the last that was seen."""
+        number = self._seen_version or int((self._versions.last_name("[0-9]*.json") or "0").removesuffix(".json"))
+        while self._versions.exists(_version_file(number + 1)):
+            number += 1
+        self._seen_version = number
+        if not number:
+            return {"number": 0, "tables": {}, "marks": {}}
+        return json.loads(self._versions.read_text(_version_file(number)))
 
 
 class Publication:
@@ -105,8 +114,10 @@ class Publication:
         return self._write(name, rows, by_day, kept=[])
 
     def append(self, name: str, rows: DataFrame, by_day: str | None = None) -> DataFrame:
-        """Add ``rows`` to the table without touching its files."""
-        return self._write(name, rows, by_day, kept=self._folders(name))
+        """Add ``rows`` to the table. Earlier appends are merged now and then, so that its folders stay few."""
+        written = self._write(name, rows, by_day, kept=self._folders(name))
+        self._merge_folders(name)
+        return written
 
     def replace_days(self, name: str, rows: DataFrame, by_day: str, days: Days | None) -> DataFrame:
         """Make ``rows`` the content of ``days`` (None for all). A listed day without rows ends up empty."""
@@ -125,6 +136,24 @@ class Publication:
     def _folders(self, name: str) -> list[str]:
         return self._version["tables"].get(name, {}).get("folders", [])
 
+    def _merge_folders(self, name: str) -> None:
+        """Rewrite as one any 16 folders of a day that have been merged equally often.
+
+        So both the number of folders and how often a row is rewritten grow with the logarithm of the appends.
+        """
+        table, peers = self._version["tables"][name], defaultdict(list)
+        for folder in table["folders"]:
+            peers[table["merges"].get(folder, 0), folder.partition("/")[2]].append(folder)
+        crowded = {key: folders for key, folders in peers.items() if len(folders) >= _FOLDERS_PER_MERGE}
+        if not crowded:
+            return
+        merges, _ = min(crowded)
+        merged = [folder for (level, _), folders in crowded.items() if level == merges for folder in folders]
+        kept = [folder for folder in table["folders"] if folder not in merged]
+        self._write(name, _scan(self.store, name, {**table, "folders": merged}), table["by_day"], kept)
+        self._version["tables"][name]["merges"] |= dict.fromkeys(self._folders(name)[len(kept) :], merges + 1)
+        self._merge_folders(name)
+
     def _write(
         self, name: str, rows: DataFrame, by_day: str | None, kept: list[str], file_format: str = "parquet"
     ) -> DataFrame:
@@ -143,7 +172,9 @@ class Publication:
         if by_day:
             names = self.store.folder.names(f"{name}/{load}")
             written = [f"{load}/{day}" for day in names if day.startswith(f"{by_day}=")]
-        self._version["tables"][name] = {**layout, "folders": kept + written}
+        merges = self._version["tables"].get(name, {}).get("merges", {})
+        merges = {folder: merges[folder] for folder in kept if folder in merges}
+        self._version["tables"][name] = {**layout, "folders": kept + written, "merges": merges}
         return _scan(self.store, name, {**layout, "folders": written})
 
 
@@ -152,6 +183,10 @@ def days_of(rows: DataFrame, column: str) -> list[str | None]:
     return [day for (day,) in rows.select(column).distinct().select(F.col(column).cast("string")).collect()]
 
 
+def _version_file(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 def _scan(store: Store, name: str, table: dict) -> DataFrame:
     """Read the folders that an entry of a version file lists."""
     schema = StructType.fromJson(table["schema"])
