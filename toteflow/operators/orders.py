@@ -34,6 +34,8 @@ ORDER_LINE_COLUMNS = [
     "pick_qty",
 ]
 NATURAL_KEY = ["work_date", "store_id", "product_code", "line_no", "pick_qty"]
+# The reasons for which a staged row is no order line at all.
+ORDER_REASONS = ["header", "bad_date", "bad_quantity", "on_shelf"]
 
 
 def is_header(rules: OrderRules = ORDER_RULES) -> Column:
@@ -46,11 +48,10 @@ def drop_header_rows(staging: DataFrame, rules: OrderRules = ORDER_RULES) -> Dat
     return staging.where(~is_header(rules))
 
 
-def type_order_lines(staging: DataFrame) -> DataFrame:
-    """Add named, typed columns beside the 17 positional ones. Unreadable values become null."""
+def name_order_texts(staging: DataFrame) -> DataFrame:
+    """Add the text fields under their names, beside the 17 positional columns."""
     return staging.withColumns(
         {
-            "work_date": order_date("col6"),
             "shift_no": F.col("col1"),
             "shift_name": F.col("col2"),
             "route_no": F.col("col3"),
@@ -63,6 +64,15 @@ def type_order_lines(staging: DataFrame) -> DataFrame:
             "product_name": F.col("col10"),
             "product_size": F.col("col11"),
             "product_size_od": F.trim("col12"),
+        }
+    )
+
+
+def type_order_lines(staging: DataFrame) -> DataFrame:
+    """Add named, typed columns beside the 17 positional ones. Unreadable values become null."""
+    return name_order_texts(staging).withColumns(
+        {
+            "work_date": order_date("col6"),
             "unit_weight_g": plain_decimal("col13", WEIGHT),
             "unit_width": plain_decimal("col14", LENGTH),
             "unit_length": plain_decimal("col15", LENGTH),

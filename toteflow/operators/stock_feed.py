@@ -63,15 +63,20 @@ def element_count() -> Column:
     return F.array_size(_detail("string"))
 
 
-def shred_stock_feed(payloads: DataFrame) -> DataFrame:
-    """One row of text values per element of the readable payloads.
+def parse_payloads(payloads: DataFrame) -> DataFrame:
+    """Add each payload's ``elements``, null if it isn't readable. A job keeps this to parse only once."""
+    return payloads if "elements" in payloads.columns else payloads.withColumn("elements", computed_once(_elements()))
+
+
+def shred_stock_feed(payloads: DataFrame, *carried: str) -> DataFrame:
+    """One row of text values per element of the readable payloads, with the ``carried`` columns of its payload.
 
     The batch gets two characters, as in the pick plan. The delivery date is the day of the fetch,
     whatever the element says.
     """
-    # The outer explode keeps Spark from inferring a filter that would parse every payload twice.
-    flat = payloads.select("payload_id", "fetched_at", F.posexplode_outer(_elements()).alias("index", "element"))
-    rows = flat.where("index IS NOT NULL").selectExpr(
+    elements = F.posexplode("elements").alias("index", "element")
+    rows = parse_payloads(payloads).select(*carried, "payload_id", "fetched_at", elements).selectExpr(
+        *carried,
         "payload_id",
         "index + 1 AS element_no",
         "fetched_at",
@@ -91,7 +96,7 @@ def feed_rejects(payloads: DataFrame) -> DataFrame:
     def reject(number: Column, reason: Column, text: Column) -> Column:
         return F.struct(number.alias("element_no"), reason.alias("reason"), text.alias("raw_text"))
 
-    judged = payloads.withColumn("faults", computed_once(F.transform(_elements(), fault)))
+    judged = parse_payloads(payloads).withColumn("faults", computed_once(F.transform("elements", fault)))
     faulty = judged.where("faults IS NULL OR exists(faults, fault -> fault IS NOT NULL)")
     whole = reject(F.lit(0), F.when(is_json("payload"), "no_detail").otherwise("bad_json"), F.col("payload"))
     parts = F.transform(
@@ -103,25 +108,46 @@ def feed_rejects(payloads: DataFrame) -> DataFrame:
     return listed.select("payload_id", "element_no", "fetched_at", "reason", "raw_text")
 
 
-def usable_elements(feed: DataFrame) -> DataFrame:
+def usable_elements(feed: DataFrame, *carried: str) -> DataFrame:
     """The flat feed's rows that have a full key and a whole received quantity, with typed quantities."""
     numbers = {name: whole_number(name) for name in ["order_qty", *SHORTAGE_CAUSES]}
     typed = feed.withColumns({"received_qty": whole_number("pick_qty"), **numbers})
-    usable = typed.dropna(subset=[*RECEIPT_KEY, "received_qty"]).select(*RECEIPT_KEY, *_RECEIPT_VALUES, *_FEED_ORDER)
+    usable = typed.dropna(subset=[*RECEIPT_KEY, "received_qty"])
+    usable = usable.select(*carried, *RECEIPT_KEY, *_RECEIPT_VALUES, *_FEED_ORDER)
     return trim_codes(usable, "batch_no", "product_code", "store_id", "supplier_code")
 
 
-def latest_receipts(feed: DataFrame) -> DataFrame:
+def latest_receipts(feed: DataFrame, *more_keys: str) -> DataFrame:
     """Each key's last usable element, and how many ``versions`` it had. A poll that omits a key leaves it alone."""
-    return merge_receipts(usable_elements(feed).withColumn("versions", F.lit(1)))
+    return merge_receipts(usable_elements(feed, *more_keys).withColumn("versions", F.lit(1)), *more_keys)
 
 
-def merge_receipts(receipts: DataFrame) -> DataFrame:
+def merge_receipts(receipts: DataFrame, *more_keys: str) -> DataFrame:
     """Reduce receipts that were derived from separate parts of the feed to one per key."""
-    merged = receipts.groupBy(RECEIPT_KEY).agg(
+    key = [*more_keys, *RECEIPT_KEY]
+    merged = receipts.groupBy(key).agg(
         F.max(F.struct(*_FEED_ORDER, *_RECEIPT_VALUES)).alias("last"), F.sum("versions").alias("versions")
     )
-    return merged.select(*RECEIPT_KEY, *[f"last.{name}" for name in _RECEIPT_VALUES + _FEED_ORDER], "versions")
+    return merged.select(*key, *[f"last.{name}" for name in _RECEIPT_VALUES + _FEED_ORDER], "versions")
+
+
+def receiving_progress(receipts: DataFrame, *more_keys: str) -> DataFrame:
+    """Per day and batch: what has arrived, what is still short of the orders, and how many stores lack nothing."""
+    key = [*more_keys, "delivery_date", "batch_no"]
+    stores = receipts.groupBy(*key, "store_id").agg(
+        F.count("*").alias("receipts"),
+        F.sum("received_qty").alias("received_qty"),
+        F.expr("sum(greatest(bigint(order_qty) - received_qty, 0)) AS open_qty"),
+        F.max("fetched_at").alias("fetched_at"),
+    )
+    return stores.groupBy(key).agg(
+        F.sum("receipts").alias("receipts"),
+        F.count("*").alias("stores"),
+        F.expr("count_if(open_qty = 0) AS complete_stores"),
+        F.sum("received_qty").alias("received_qty"),
+        F.sum("open_qty").alias("open_qty"),
+        F.max("fetched_at").alias("last_fetched_at"),
+    )
 
 
 def feed_changes(feed: DataFrame) -> DataFrame:

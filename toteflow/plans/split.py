@@ -16,20 +16,13 @@ from toteflow.operators.manifest import (
     label_tote_lines,
     quantity_ledger,
 )
-from toteflow.session import cached, in_parallel, materialize
+from toteflow.schemas import ORDER_STAGING
+from toteflow.session import cached, in_parallel, materialize, scratch_scope
 from toteflow.sources.store import Publication, Store
 from toteflow.sources.tables import Warehouse
 
-_SHARED_COLUMNS = [
-    "line_id",
-    "work_date",
-    "store_id",
-    "store_name",
-    "product_code",
-    "product_name",
-    "unit_weight_g",
-    "pick_qty",
-]
+_PARSED_COLUMNS = ["unit_weight_g", "unit_width", "unit_length", "unit_height", "qty"]
+_PACKING_COLUMNS = [*packing.GROUP, *packing.SIZE_AND_ORDER, "product_code", "unit_weight_kg", "unit_volume_m3"]
 
 
 def judge_staged_rows(tables: Warehouse, spec: ToteSpec = SMALL_TOTE) -> DataFrame:
@@ -38,6 +31,17 @@ def judge_staged_rows(tables: Warehouse, spec: ToteSpec = SMALL_TOTE) -> DataFra
     return packing.judge_pack_lines(judged, tables["products"], tables["pick_locations"], spec)
 
 
+def judged_copy(tables: Warehouse, spec: ToteSpec = SMALL_TOTE) -> DataFrame:
+    """``judge_staged_rows``, written down once with the raw fields and all that is costly to derive from them."""
+    judged = judge_staged_rows(tables, spec)
+    return materialize(judged.select(*ORDER_STAGING.names, *_PARSED_COLUMNS, *_PACKING_COLUMNS, "reason"))
+
+
+def order_lines_of(judged: DataFrame) -> DataFrame:
+    """The clean order lines in a ``judged_copy``, packable or not."""
+    return orders.name_order_texts(judged.where(F.isnull("reason") | ~F.col("reason").isin(orders.ORDER_REASONS)))
+
+
 @dataclass(frozen=True)
 class Stages:
     """The rows at each stage of the main job."""
@@ -62,23 +66,28 @@ class Stages:
 
 
 @contextmanager
-def packing_stages(tables: Warehouse, spec: ToteSpec = SMALL_TOTE) -> Iterator[Stages]:
+def packing_stages(
+    tables: Warehouse,
+    spec: ToteSpec = SMALL_TOTE,
+    judged: DataFrame | None = None,
+    store_names: DataFrame | None = None,
+) -> Iterator[Stages]:
     """The stages of the main job. Within the block, the orders are packed only once.
 
-    Most steps share a narrow copy of the clean lines. Only the manifest needs every column, and as
-    it fetches them by line id, those rows need typing but no judging.
+    A caller that already has the ``judged_copy`` passes it. Missing store names are filled from
+    ``store_names``, by default from those that these orders give.
     """
-    staging = tables["order_staging"]
-    order_lines = materialize(orders.clean_order_lines(staging, tables["store_routes"]).select(_SHARED_COLUMNS))
-    whole_lines = orders.type_order_lines(staging).select(orders.ORDER_LINE_COLUMNS)
-    pack_lines = packing.packable_lines(order_lines, tables["products"], tables["pick_locations"], spec)
+    judged = judged_copy(tables, spec) if judged is None else judged
+    order_lines, pack_lines = order_lines_of(judged).select(orders.ORDER_LINE_COLUMNS), orders.accepted(judged)
     # Written down, the names have a known size, so a small directory is broadcast without a shuffle.
     packed, names = in_parallel(
-        tables.spark, lambda: packing.pack_totes(pack_lines, spec), lambda: materialize(orders.store_names(order_lines))
+        tables.spark,
+        lambda: packing.pack_totes(pack_lines, spec),
+        lambda: materialize(orders.store_names(order_lines)) if store_names is None else store_names,
     )
     with cached(packed.select(PACKED_COLUMNS)) as allocations:
         tote_lines = label_tote_lines(allocations)
-        manifest = build_manifest(tote_lines, whole_lines, tables["products"], names)
+        manifest = build_manifest(tote_lines, order_lines, tables["products"], names)
         yield Stages(order_lines, pack_lines, allocations, tote_lines, manifest)
 
 
@@ -95,31 +104,32 @@ def split_totes(tables: Warehouse, store: Store, size: str = "1") -> None:
     Nothing is published if the ledger shows that packing lost or gained a unit. Lines are judged
     against the master as given, so running again gives the same tables.
     """
-    spec, spark = tote_spec(size), tables.spark
+    spec, spark, products = tote_spec(size), tables.spark, tables["products"]
 
-    def pack_and_label(out: Publication) -> None:
-        products = tables["products"]
-        with packing_stages(tables, spec) as stages:
+    def pack_and_label(out: Publication, judged: DataFrame) -> None:
+        with packing_stages(tables, spec, judged) as stages:
             tote_lines, manifest, *_ = in_parallel(
                 spark,
                 lambda: out.replace("tote_lines", stages.tote_lines),
                 lambda: out.replace("manifest", stages.manifest),
                 lambda: out.replace("oversize_lines", packing.oversize_lines(stages.pack_lines, spec)),
-                lambda: write_product_master(out, products, masters.new_products(products, stages.order_lines)),
             )
             as_written = replace(stages, tote_lines=tote_lines, manifest=manifest)
-            _check_balance(out.replace("quantity_ledger", as_written.ledger()))
+            check_balance(out.replace("quantity_ledger", as_written.ledger()))
 
-    with store.publish() as out:
+    with scratch_scope(), store.publish() as out:
+        judged = judged_copy(tables, spec)
         in_parallel(
             spark,
-            lambda: pack_and_label(out),
-            lambda: out.replace("order_rejects", orders.rejected_order_rows(judge_staged_rows(tables, spec))),
-            lambda: write_shelf_zones(out, masters.assign_zone_skus(tables["shelf_zones"], tables["order_staging"])),
+            lambda: pack_and_label(out, judged),
+            lambda: out.replace("order_rejects", orders.rejected_order_rows(judged)),
+            lambda: write_product_master(out, products, masters.new_products(products, order_lines_of(judged))),
+            lambda: write_shelf_zones(out, masters.assign_zone_skus(tables["shelf_zones"], judged)),
         )
 
 
-def _check_balance(ledger: DataFrame) -> None:
+def check_balance(ledger: DataFrame) -> None:
+    """Fail unless all stages from the packable lines on have the same units."""
     units = {stage.stage: stage.total_qty for stage in ledger.where("stage_no > 1").collect()}
     if len(set(units.values())) > 1:
         raise ValueError(f"The stages of the run disagree on the units: {units}")

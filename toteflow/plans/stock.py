@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from toteflow.config import DEFAULT_WAREHOUSE
 from toteflow.operators import stock_feed, stock_sync
 from toteflow.schemas import PICK_PLAN
-from toteflow.session import in_parallel
-from toteflow.sources.store import Publication, Store
+from toteflow.session import cached, in_parallel
+from toteflow.sources.store import Publication, Store, days_of
 from toteflow.sources.tables import Warehouse
 
 Correction = Callable[[DataFrame, DataFrame], DataFrame]
@@ -24,8 +24,8 @@ def load_stock_feed(
     The given delivery ``dates``, all by default, are replaced even if they now have no rows. Other
     dates keep theirs. Each warehouse needs a store of its own.
     """
-    payloads = stock_feed.select_payloads(tables["stock_payloads"], warehouse, dates)
-    with store.publish() as out:
+    chosen = stock_feed.select_payloads(tables["stock_payloads"], warehouse, dates)
+    with cached(stock_feed.parse_payloads(chosen)) as payloads, store.publish() as out:
         in_parallel(
             tables.spark, lambda: _write_feed(out, payloads, dates), lambda: write_rejects(out, payloads, dates)
         )
@@ -38,18 +38,63 @@ def sync_stock(
     dates: Sequence[date] | None = None,
     correct: Correction = stock_sync.sync_plan,
 ) -> None:
-    """Do ``load_stock_feed`` and publish, along with it, the whole ``pick_plan`` corrected by that feed.
+    """Do ``load_stock_feed`` and publish, along with it, the ``pick_plan`` corrected by that feed.
 
-    ``correct`` is ``sync_plan`` or ``spread_receipts``.
+    The first sync stores the whole plan. Later ones replace only their ``dates``, so the corrections
+    of other days stay. ``correct`` is ``sync_plan`` or ``spread_receipts``.
     """
-    payloads = stock_feed.select_payloads(tables["stock_payloads"], warehouse, dates)
+    chosen = stock_feed.select_payloads(tables["stock_payloads"], warehouse, dates)
+    plan, plan_days = tables["pick_plan"], dates if "pick_plan" in store.tables() else None
+    if plan_days is not None:
+        plan = plan.where(F.col("work_date").isin(list(plan_days)))
 
-    def load_and_correct(out: Publication) -> None:
+    def load_and_correct(out: Publication, payloads: DataFrame) -> None:
         receipts = stock_feed.latest_receipts(_write_feed(out, payloads, dates))
-        out.replace("pick_plan", correct(tables["pick_plan"], receipts).select(PICK_PLAN.names))
+        out.replace_days("pick_plan", correct(plan, receipts).select(PICK_PLAN.names), "work_date", plan_days)
 
-    with store.publish() as out:
-        in_parallel(tables.spark, lambda: load_and_correct(out), lambda: write_rejects(out, payloads, dates))
+    with cached(stock_feed.parse_payloads(chosen)) as payloads, store.publish() as out:
+        in_parallel(tables.spark, lambda: load_and_correct(out, payloads), lambda: write_rejects(out, payloads, dates))
+
+
+def seed_plan(plan: DataFrame, store: Store) -> None:
+    """Start the stored ``pick_plan`` from ``plan``, unless the store has one."""
+    if "pick_plan" not in store.tables():
+        with store.publish() as out:
+            out.replace("pick_plan", plan, "work_date")
+
+
+def apply_payloads(out: Publication, payloads: DataFrame) -> None:
+    """Correct the days of the stored ``pick_plan`` that newly landed responses speak of."""
+
+    def correct(receipts: DataFrame, days: list) -> None:
+        synced = stock_sync.sync_plan(out.store.read("pick_plan", days), receipts)
+        out.replace_days("pick_plan", synced.select(PICK_PLAN.names), "work_date", days)
+
+    update_receipts(out, payloads, correct)
+
+
+def update_receipts(
+    out: Publication, payloads: DataFrame, use: Callable[[DataFrame, list], None], *more_keys: str
+) -> None:
+    """Merge newly landed responses into the stored ``receipts``, and ``use`` the receipts of the days that changed.
+
+    ``receipts`` holds each key's newest word so far, so a response that lands late never overwrites
+    a newer quantity. What cannot be used is appended to ``landed_feed_rejects``.
+    """
+
+    def merge(parsed: DataFrame) -> None:
+        days = days_of(payloads.selectExpr("CAST(fetched_at AS date) AS day"), "day")
+        receipts = stock_feed.latest_receipts(stock_feed.shred_stock_feed(parsed, *more_keys), *more_keys)
+        if "receipts" in out.store.tables():
+            receipts = stock_feed.merge_receipts(receipts.unionByName(out.store.read("receipts", days)), *more_keys)
+        use(out.replace_days("receipts", receipts, "delivery_date", days), days)
+
+    with cached(stock_feed.parse_payloads(payloads)) as parsed:
+        in_parallel(
+            payloads.sparkSession,
+            lambda: merge(parsed),
+            lambda: out.append("landed_feed_rejects", stock_feed.feed_rejects(parsed)),
+        )
 
 
 def write_rejects(out: Publication, payloads: DataFrame, dates: Sequence[date] | None = None) -> DataFrame:

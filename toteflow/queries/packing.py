@@ -1,18 +1,22 @@
 """Queries that pack the staged orders into totes."""
 
+from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from toteflow.config import LARGE_TOTE, SMALL_TOTE, ToteSpec
 from toteflow.operators import audits, dispatch, first_fit, manifest, orders, packing
-from toteflow.plans import daily, late_orders, split
+from toteflow.plans import daily, late_orders, operation, split
 from toteflow.queries import RUN_DATE
 from toteflow.session import materialize
 from toteflow.sources.store import Store
 from toteflow.sources.tables import Warehouse
 
 _UNIT = ["unit_weight_kg", "unit_volume_m3"]
+# The last day whose input each run takes; the final run takes all that is left.
+RUN_CUTOFFS = (date(2025, 12, 15), date(2025, 12, 16), date(2026, 1, 5), date(2026, 1, 6), None)
 
 
 def split_totes(spark: SparkSession, data_dir: str, size: str = "1") -> DataFrame:
@@ -34,6 +38,15 @@ def daily_warehouse_run(spark: SparkSession, data_dir: str, run_date: date = RUN
     return store.read("day_totals")
 
 
+def run_day_after_day(spark: SparkSession, data_dir: str, cutoffs: Sequence[date | None] = RUN_CUTOFFS) -> DataFrame:
+    """Several runs on the same stored tables: the totals of manifest, pick plan and product master after each."""
+    tables, store, totals = Warehouse(spark, data_dir), Store.temporary(spark), []
+    for run_no, through in enumerate(cutoffs, start=1):
+        operation.apply_run(tables, store, through, run_no)
+        totals.append(operation.stored_totals(store).selectExpr(f"{run_no} AS run_no", "*"))
+    return reduce(DataFrame.union, totals)
+
+
 def prepare_pack_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The packable order lines with weight, volume, category and pick location, numbered in packing order."""
     lines = packing.sequence_pack_order(_pack_lines(spark, data_dir))

@@ -6,7 +6,8 @@ from toteflow.queries.packing_sql import allocations_sql, pack_lines_sql
 _KEY = "delivery_date, batch_no, product_code, store_id"
 
 
-def _whole(text: str) -> str:
+def as_int(text: str) -> str:
+    """SQL for a text's value if it is a whole number, else null."""
     return f"CASE WHEN regexp_full_match({text}, ' *[+-]?[0-9]+ *') THEN try_cast({text} AS INT) END"
 
 
@@ -39,14 +40,14 @@ UNION ALL
 SELECT payload_id, element_no, fetched_at,
        if(batch_no || product_code || store_id IS NULL, 'missing_key', 'bad_quantity')
 FROM ({STOCK_FEED_SQL})
-WHERE batch_no || product_code || store_id IS NULL OR {_whole("pick_qty")} IS NULL
+WHERE batch_no || product_code || store_id IS NULL OR {as_int("pick_qty")} IS NULL
 """
 
 _USABLE_ELEMENTS = f"""
 SELECT delivery_date, rtrim(batch_no, ' ') AS batch_no, rtrim(product_code, ' ') AS product_code,
-       rtrim(store_id, ' ') AS store_id, {_whole("pick_qty")} AS received_qty, {_whole("order_qty")} AS order_qty,
-       {_whole("sup_not_ship")} AS sup_not_ship, {_whole("not_pick")} AS not_pick,
-       {_whole("not_receive")} AS not_receive, {_whole("wh_not_ship")} AS wh_not_ship,
+       rtrim(store_id, ' ') AS store_id, {as_int("pick_qty")} AS received_qty, {as_int("order_qty")} AS order_qty,
+       {as_int("sup_not_ship")} AS sup_not_ship, {as_int("not_pick")} AS not_pick,
+       {as_int("not_receive")} AS not_receive, {as_int("wh_not_ship")} AS wh_not_ship,
        rtrim(supplier_code, ' ') AS supplier_code, fetched_at, payload_id, element_no
 FROM ({STOCK_FEED_SQL})
 WHERE batch_no || product_code || store_id IS NOT NULL AND received_qty IS NOT NULL

@@ -2,7 +2,8 @@
 
     FOLDER/warehouse_code=FC01/fetch_date=2025-12-20/054540-1073.json
 
-The file name holds the time of the fetch (``HHmmss``) and the response's id.
+The file name holds the time of the fetch (``HHmmss``) and the response's id. A busy fetcher writes
+*logs* instead: JSON lines, each with one raw response and the other columns of ``stock_payloads``.
 """
 
 from collections.abc import Sequence
@@ -10,18 +11,25 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+
+from toteflow.schemas import TABLES
 
 _FILE_NAME = r"^([0-9]{2})([0-9]{2})([0-9]{2})-([0-9]+)\.json$"
 
 
 def read_feed_files(
-    spark: SparkSession, folder: str, dates: Sequence[date] | None = None, streaming: bool = False
+    spark: SparkSession,
+    folder: str,
+    dates: Sequence[date] | None = None,
+    streaming: bool = False,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """The landed responses as a ``stock_payloads`` table or stream.
 
     Folders of other ``dates``, and of other warehouses than a later filter asks for, are never read.
     """
-    reader = spark.readStream if streaming else spark.read
+    reader = _stream_reader(spark, files_per_batch) if streaming else spark.read
     files = reader.schema("value string, warehouse_code string, fetch_date date").text(
         folder, wholetext=True, pathGlobFilter="*.json"
     )
@@ -35,3 +43,13 @@ def read_feed_files(
         fetched_at.cast("timestamp_ntz").alias("fetched_at"),
         F.col("value").alias("payload"),
     )
+
+
+def stream_feed_logs(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The responses in the logs under ``folder`` as a ``stock_payloads`` stream. A damaged log stops the stream."""
+    reader = _stream_reader(spark, files_per_batch).schema(TABLES["stock_payloads"])
+    return reader.json(folder, mode="FAILFAST", recursiveFileLookup=True)
+
+
+def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from toteflow.session import scratch_scope
 from toteflow.sources.store import Publication, Store
 
 
@@ -32,7 +33,7 @@ def publish_batches(
             # A stateful query saves its state only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
             return
-        with store.publish() as out:
+        with scratch_scope(), store.publish() as out:
             apply(out, batch)
             out.mark(mark, batch_id)
 

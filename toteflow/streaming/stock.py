@@ -1,5 +1,6 @@
 """Following the stock feed as its responses land."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -9,9 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from toteflow.config import DEFAULT_WAREHOUSE
 from toteflow.operators import stock_feed
 from toteflow.operators.skew import lookup
-from toteflow.operators.stock_sync import sync_plan
-from toteflow.schemas import PICK_PLAN
-from toteflow.session import cached, in_parallel, with_setting
+from toteflow.plans.stock import apply_payloads, seed_plan, update_receipts
+from toteflow.session import cached, with_setting
 from toteflow.sources.store import Publication, Store, days_of
 from toteflow.streaming.sink import publish_batches
 
@@ -21,32 +21,30 @@ _STATE_PARTITIONS = 4
 def start_stock_sync(
     payloads: DataFrame, plan: DataFrame, store: Store, warehouse: str = DEFAULT_WAREHOUSE, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the stored ``pick_plan``, which starts as ``plan``, corrected by the feed.
+    """Keep the stored ``pick_plan``, which starts as ``plan``, corrected by the feed; see ``update_receipts``."""
+    seed_plan(plan, store)
+    return publish_batches(stock_feed.select_payloads(payloads, warehouse), store, "stock_sync", apply_payloads, every)
 
-    ``receipts`` holds each key's newest word so far, so a response that lands late never overwrites
-    a newer quantity. What cannot be used is appended to ``landed_feed_rejects``.
+
+def start_receiving_progress(
+    payloads: DataFrame, store: Store, warehouses: Sequence[str] | None = None, every: str | None = None
+) -> StreamingQuery:
+    """Keep ``receiving_progress`` per warehouse, day and batch, for the given ``warehouses`` or for all.
+
+    A newer poll replaces a receipt, in whatever order the responses land; see ``update_receipts``.
     """
-    if "pick_plan" not in store.tables():
-        with store.publish() as out:
-            out.replace("pick_plan", plan, "work_date")
-
-    def correct(out: Publication, batch: DataFrame) -> None:
-        days = days_of(batch.selectExpr("CAST(fetched_at AS date) AS day"), "day")
-        receipts = stock_feed.latest_receipts(stock_feed.shred_stock_feed(batch))
-        if "receipts" in store.tables():
-            receipts = stock_feed.merge_receipts(receipts.unionByName(store.read("receipts", days)))
-        receipts = out.replace_days("receipts", receipts, "delivery_date", days)
-        synced = sync_plan(store.read("pick_plan", days), receipts).select(PICK_PLAN.names)
-        out.replace_days("pick_plan", synced, "work_date", days)
+    if warehouses is not None:
+        payloads = payloads.where(F.col("warehouse_code").isin(list(warehouses)))
 
     def apply(out: Publication, batch: DataFrame) -> None:
-        in_parallel(
-            batch.sparkSession,
-            lambda: correct(out, batch),
-            lambda: out.append("landed_feed_rejects", stock_feed.feed_rejects(batch)),
-        )
+        def summarize(receipts: DataFrame, days: list) -> None:
+            progress = stock_feed.receiving_progress(receipts, "asked").withColumnRenamed("asked", "warehouse_code")
+            out.replace_days("receiving_progress", progress, "delivery_date", days)
+
+        # An element names a warehouse too, but the one that was asked counts.
+        update_receipts(out, batch.withColumnRenamed("warehouse_code", "asked"), summarize, "asked")
 
-    return publish_batches(stock_feed.select_payloads(payloads, warehouse), store, "stock_sync", apply, every)
+    return publish_batches(payloads, store, "receiving_progress", apply, every)
 
 
 def start_feed_health(
@@ -87,16 +85,26 @@ def start_feed_outages(
 ) -> StreamingQuery:
     """Keep ``feed_outages``: the stretches longer than ``tolerance`` between two readable responses.
 
-    A late response can shorten, split or close an old gap. So ``feed_pulse`` keeps when responses
-    were fetched and whether they were readable, and the gaps are derived from it after each batch.
+    A late response can shorten, split or close an old gap. So ``feed_pulse`` keeps, by day, when
+    responses were fetched and whether they were readable. A batch reads only its own days of that:
+    gaps that pass midnight follow from ``feed_days``, which has one row per warehouse and day.
     """
 
     def apply(out: Publication, batch: DataFrame) -> None:
         judged = batch.withColumn("readable", stock_feed.element_count().isNotNull())
-        pulse = out.append("feed_pulse", judged.groupBy("warehouse_code", "fetched_at", "readable").count())
-        if "feed_pulse" in store.tables():
-            pulse = store.read("feed_pulse").unionByName(pulse)
-        out.replace("feed_outages", feed_outages(pulse, tolerance))
+        counts = judged.groupBy("warehouse_code", "fetched_at", "readable").count()
+        pulse = out.append("feed_pulse", counts.withColumn("day", F.col("fetched_at").cast("date")), "day")
+        days, is_first = days_of(pulse, "day"), "feed_pulse" not in store.tables()
+        if not is_first:
+            pulse = pulse.unionByName(store.read("feed_pulse", days))
+        within_a_day = F.expr("date(last_good_at) = date(next_good_at)")
+        summaries, gaps = _day_summaries(pulse), feed_outages(pulse, tolerance).where(within_a_day)
+        if not is_first:
+            summaries = summaries.unionByName(store.read("feed_days").where(~F.col("day").isin(days)))
+            untouched = within_a_day & ~F.col("last_good_at").cast("date").isin(days)
+            gaps = gaps.unionByName(store.read("feed_outages").where(untouched))
+        overnight = _overnight_outages(out.replace("feed_days", summaries), tolerance)
+        out.replace("feed_outages", gaps.unionByName(overnight))
 
     return publish_batches(payloads, store, "feed_outages", apply, every)
 
@@ -132,3 +140,28 @@ def feed_outages(pulse: DataFrame, tolerance: timedelta) -> DataFrame:
     long_gaps = gaps.where(F.col("next_good_at") > F.col("last_good_at") + F.expr(f"INTERVAL {seconds}"))
     counted = long_gaps.join(failures, ["warehouse_code", "next_good_at"], "left").fillna({"failed_payloads": 0})
     return counted.select(*gaps.columns, "failed_payloads")
+
+
+def _day_summaries(pulse: DataFrame) -> DataFrame:
+    """Per warehouse and day: the first and last readable response, and the failures before, after and in all."""
+    key = ["warehouse_code", "day"]
+    ends = [F.min("fetched_at").alias("first_good"), F.max("fetched_at").alias("last_good")]
+    days = lookup(pulse, pulse.where("readable").groupBy(key).agg(*ends), key).groupBy(*key, "first_good", "last_good")
+    return days.agg(
+        F.expr("sum(if(fetched_at < first_good, count, 0)) AS failed_before"),
+        F.expr("sum(if(fetched_at > last_good, count, 0)) AS failed_after"),
+        F.expr("sum(if(readable, 0, count)) AS failed"),
+    )
+
+
+def _overnight_outages(summaries: DataFrame, tolerance: timedelta) -> DataFrame:
+    by_day = Window.partitionBy("warehouse_code").orderBy("day")
+    good_days = summaries.withColumn("so_far", F.sum("failed").over(by_day)).where("first_good IS NOT NULL")
+    failures = F.expr("so_far - failed + failed_before") - F.lag(F.expr("so_far - failed_after")).over(by_day)
+    gaps = good_days.select(
+        "warehouse_code",
+        F.lag("last_good").over(by_day).alias("last_good_at"),
+        F.col("first_good").alias("next_good_at"),
+        failures.alias("failed_payloads"),
+    )
+    return gaps.where(f"next_good_at > last_good_at + INTERVAL {int(tolerance.total_seconds())} seconds")
