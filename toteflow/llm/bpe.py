@@ -23,7 +23,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from tokenizers import Tokenizer, pre_tokenizers
 
 from toteflow.llm.frames import attach, free_name, staging, use_small_batches, with_fields
@@ -159,41 +158,20 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null or no ids give an empty text. Null and unknown ids are skipped, and bytes that are not UTF-8
     become U+FFFD. Every row comes back once, repeats included; a ``text`` column is replaced.
 
-    The join's table is the vocabulary, whose size is fixed, so it is broadcast. A row's pieces
-    therefore stay together and in order, and are concatenated without a shuffle.
+    The table of pieces has the vocabulary's fixed size, so it is broadcast, and each task joins it
+    to a whole batch of ids at once. A row's pieces thus stay together and in order without a shuffle.
     """
-    spark = rows.sparkSession
-    use_small_batches(spark)
-    pieces = pa.table({"id": list(vocabulary.pieces), "piece": list(vocabulary.pieces.values())})
-    others = [F.col("`" + name.replace("`", "``") + "`") for name in rows.drop("ids", "text").columns]
-    packed = rows.select(F.struct(*others, F.lit("").alias("text")).alias("row"), "ids")
-    tokens = packed.select("row", F.posexplode_outer("ids").alias("position", "id"))
-    joined = tokens.join(F.broadcast(spark.createDataFrame(pieces)), "id", "left")
-    # A row's other columns ride along with its first piece only.
-    joined = joined.select(F.when(F.zeroifnull("position") == 0, F.col("row")).alias("row"), "piece")
-    texts = joined.mapInArrow(_concatenate_pieces, StructType([joined.schema["row"]]).add("text", "string"))
-    return texts.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
-
-
-def _concatenate_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def finished(rows: list[pa.Array], parts: list[list[bytes]]) -> pa.RecordBatch:
-        texts = [b"".join(pieces).decode(errors="replace") for pieces in parts]
-        return pa.record_batch({"row": pa.concat_arrays(rows), "text": pa.array(texts, pa.string())})
-
-    open_row, parts = [], []
-    for batch in batches:
-        data, offsets = text_bytes(batch["piece"])
-        firsts = pc.indices_nonzero(batch["row"].is_valid())
-        continued, *begun = np.split(data, offsets[firsts.to_numpy()])
-        if parts:
-            parts[-1].append(continued.tobytes())
-        if begun:
-            rows = batch["row"].take(firsts)
-            parts += [[part.tobytes()] for part in begun]
-            yield finished([*open_row, rows[:-1]], parts[:-1])
-            open_row, parts = [rows[-1:]], parts[-1:]
-    if parts:
-        yield finished(open_row, parts)
+    use_small_batches(rows.sparkSession)
+    table = {"id": pa.array(list(vocabulary.pieces), pa.int32()), "piece": list(vocabulary.pieces.values())}
+    pieces = rows.sparkSession.sparkContext.broadcast(pa.record_batch(table))
+
+    @F.arrow_udf("string")
+    def join_pieces(ids: pa.Array) -> pa.Array:
+        data, offsets = text_bytes(pieces.value["piece"].take(pc.index_in(ids.flatten(), pieces.value["id"])))
+        texts = binary_array(data, offsets[_list_offsets(ids)]).to_pylist()
+        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+
+    return rows.withColumn("text", join_pieces("ids")).drop("ids")
 
 
 def _is_frequent(table: DataFrame, limit: int) -> Column:
