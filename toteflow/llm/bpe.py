@@ -134,7 +134,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, broadcast_words: int = 200_0
         gaps = docs.select(*identity, rare_words(vocabulary.words(F.col("text")))).toDF("id", "version", "words")
         gaps = gaps.select("id", "version", F.posexplode_outer("words").alias("position", "word")).dropna(subset="word")
         filled = lookup(gaps, table.where(~is_frequent), ["word"], "inner").select("id", "version", "position", "ids")
-        filled = keep(filled.sortWithinPartitions("id", "position"))
+        filled = materialize(filled.sortWithinPartitions("id", "position"))
+        in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
+        fills = keep(filled.groupBy("id", "version").agg(in_order.alias("ids")))
 
     @F.arrow_udf("binary")
     def outline_of(words: pa.Array) -> pa.Array:
@@ -144,8 +146,6 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, broadcast_words: int = 200_0
     def assemble(outlines: pa.Array, rare_ids: pa.Array) -> pa.Array:
         return _assemble(outlines, frequent_ids.value, rare_ids.flatten())
 
-    in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
-    fills = filled.groupBy("id", "version").agg(in_order.alias("ids"))
     own, rare = free_name(docs, "outline"), free_name(docs, "rare")
     outline = F.struct(identity[1].alias("version"), outline_of(vocabulary.words(F.col("text"))).alias("ranks"))
     joined = attach(docs.withColumn(own, outline), [identity[0], F.col(own)["version"]], fills, rare)
