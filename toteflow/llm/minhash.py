@@ -243,7 +243,8 @@ def _links_within_families(texts: DataFrame, method: MinHash) -> DataFrame:
             in_text[shingles[offsets[text] : offsets[text + 1]]] = True
             common = np.bincount(text_of[in_text[shingles]], minlength=len(tile))
             similar = (common > 0) & method.reaches(common, sizes + sizes[text] - common)
-            roots[np.isin(roots, roots[similar])] = roots[text]
+            joined = np.append(roots[similar], roots[text])
+            roots[np.isin(roots, joined)] = joined.min()
         return pa.table({"node": before, "root": roots}).group_by(["node", "root"], use_threads=False).aggregate([])
 
     keys = ["family", "low", "high"]

@@ -132,7 +132,9 @@ def _routes(pieces: DataFrame, min_words: int) -> DataFrame:
         holders = keyed.groupBy("key").agg(
             F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.min_by("piece", "id").alias("source")
         )
-        later = lookup(keyed, holders.where("first_id < last_id"), ["key"], "inner").where("id > first_id")
+        # Pieces of one document can tie. Written down, the choice holds even if a task must run again.
+        recurring = materialize(holders.where("first_id < last_id").drop("last_id"))
+        later = lookup(keyed, recurring, ["key"], "inner").where("id > first_id")
         return materialize(later.select("piece", "source").distinct())
 
     # A copy of a whole piece needs only that piece, which spares listing the windows of large groups of copies.
