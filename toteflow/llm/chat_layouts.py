@@ -106,18 +106,19 @@ def layout_catalog(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
 def canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
     """Add the ``fingerprint``, ``layout`` and ``turns`` of the JSON column ``record``, replacing such columns.
 
-    A record that is null, not JSON or of no known layout has null turns. A missing or null role or
-    text is empty, and texts are never shortened. Every row comes back once, repeats included, and an
-    empty table stays empty.
+    A record that is null, of no known layout, or not JSON that Spark can read has null turns. A
+    missing or null role or text is empty, and texts are never shortened. Every row comes back once,
+    repeats included, and an empty table stays empty.
     """
     catalog = materialize(layout_catalog(records, layouts).select("fingerprint", "layout"))
     key, entry, parsed = [free_name(records, name) for name in ("key", "entry", "parsed")]
     matched = attach(records.withColumn(key, F.xxhash64(_paths())), [F.col(key)], catalog, entry)
     layout, record = F.col(entry)["layout"], F.col(parsed)
-    turns = [F.when(layout == name, F.concat(*[step.turns(record) for step in layouts[name]])) for name in layouts]
+    choices = [F.when(layout == name, F.concat(*[step.turns(record) for step in layouts[name]])) for name in layouts]
+    turns = F.when(record.isNotNull(), F.coalesce(*choices))
     return (
         matched.withColumn(parsed, F.try_parse_json("record"))
-        .withColumns({"fingerprint": F.col(key), "layout": layout, "turns": F.coalesce(*turns)})
+        .withColumns({"fingerprint": F.col(key), "layout": layout, "turns": turns})
         .drop(key, entry, parsed)
     )
 
