@@ -3,14 +3,19 @@
 A stage takes the session, the documents that the stage before kept, and the folder of tables. All
 but the last return the columns of ``documents`` and drop any others. Any value may be null, rows may
 repeat and texts may have any length; each stage says what becomes of them. No documents give no rows.
+
+Run it as ``python corpus_pipeline.py TABLES OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from toteflow.llm import bpe, minhash, mixing, production, substrings, toxicity
 from toteflow.llm.frames import staging
 from toteflow.llm.tables import read_table
+from toteflow.session import build_session
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -69,3 +74,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with staging(spark) as keep:
             docs = keep(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and tokenize a corpus.")
+    parser.add_argument("tables", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
