@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from toteflow.session import scratch_scope, with_setting
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = "4m"
+_BATCH_BYTES = "2m"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Hand Python 4 MB at a time, unless the session has chosen a size. Kernels need some 30 times their input.
+    """Hand Python 2 MB at a time, unless the session has chosen a size. Kernels need some 30 times their input.
 
     The setting stays, since it is read when a result is computed and not when it is defined.
     """
