@@ -1,17 +1,15 @@
 """Connected components of duplicate links, within a task and across a table."""
 
+import math
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from toteflow.analytics.components import connected_components, is_forest_of_stars
+from toteflow.analytics.components import connected_components
 from toteflow.session import materialize
 
-_BATCHES_PER_FOREST = 50
-
 
 def lowest_connected(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """For nodes numbered from 0 and the edges ``one[i]``-``other[i]``: the lowest node that each can reach."""
@@ -25,20 +23,32 @@ def lowest_connected(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarra
     return roots
 
 
-def component_roots(edges: DataFrame) -> DataFrame:
+def component_roots(edges: DataFrame, chunk_edges: int = 500_000) -> DataFrame:
     """Map each ``node`` of a two-column table of ids to the smallest id it is connected to, its ``root``.
 
-    Roots themselves are not listed. Each task first replaces its edges by stars, which settles most
-    duplicate graphs; what still spans tasks is finished by the distributed algorithm.
+    Roots themselves are not listed. Each chunk of about ``chunk_edges`` edges is first replaced by
+    stars within a task. If there is more than one, the distributed algorithm joins them up.
     """
-    pairs = edges.toDF("node", "root").where("node != root").hint("rebalance", "root")
-    stars = materialize(pairs.mapInArrow(_local_stars, "node long, root long"))
-    return stars if is_forest_of_stars(stars) else connected_components(stars)
-
-
-def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    while some := list(islice(batches, _BATCHES_PER_FOREST)):
-        edges = pa.Table.from_batches(some)
-        ids, ends = np.unique(np.concatenate([column.to_numpy() for column in edges.columns]), return_inverse=True)
-        roots = ids[lowest_connected(len(ids), *np.split(ends, 2))]
-        yield pa.record_batch({"node": ids[ids != roots], "root": roots[ids != roots]})
+    pairs = materialize(edges.toDF("node", "root").where("node != root"))
+    chunks = math.ceil(pairs.count() / chunk_edges)
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = []
+        for batch in batches:
+            chunk.append(batch)
+            if sum(map(len, chunk)) >= chunk_edges:
+                yield _stars(pa.Table.from_batches(chunk))
+                chunk = []
+        if chunk:
+            yield _stars(pa.Table.from_batches(chunk))
+
+    if not chunks:
+        return pairs
+    stars = materialize(pairs.coalesce(chunks).mapInArrow(contract, "node long, root long"))
+    return stars if chunks == 1 else connected_components(stars)
+
+
+def _stars(edges: pa.Table) -> pa.RecordBatch:
+    ids, ends = np.unique(np.concatenate([column.to_numpy() for column in edges.columns]), return_inverse=True)
+    roots = ids[lowest_connected(len(ids), *np.split(ends, 2))]
+    return pa.record_batch({"node": ids[ids != roots], "root": roots[ids != roots]})
