@@ -10,6 +10,7 @@ from toteflow.operators import stock_feed
 from toteflow.plans.archive import HISTORY, load_tote_history, seed_history
 from toteflow.plans.reports import classified_totes, full_cases, product_recall
 from toteflow.queries import catalog, orders, packing, reports, stock
+from toteflow.session import spread_out
 from toteflow.sources.tables import Warehouse
 
 
@@ -92,3 +93,12 @@ def test_the_packers_get_their_lines_in_order(spark, small_dir, plan_of, query):
     steps = re.findall(r"[-:] (\w+) .*\n", plan_of(query(spark, small_dir)))
     below = [step for step in steps[steps.index("ArrowEvalPython") + 1 :] if step not in ("Project", "Window")]
     assert below[:2] == ["Sort", "Exchange"]
+
+
+def test_only_a_sizeable_table_in_one_file_is_spread_out(spark, tmp_path, plan_of):
+    def is_spread(rows, files):
+        path = f"{tmp_path}/{rows}-{files}"
+        spark.range(0, rows, numPartitions=files).selectExpr("xxhash64(id) AS id").write.parquet(path)
+        return "Exchange" in plan_of(spread_out(spark.read.parquet(path)))
+
+    assert [is_spread(200_000, 1), is_spread(200_000, 2), is_spread(10, 1)] == [True, False, False]

@@ -17,7 +17,7 @@ from toteflow.operators.manifest import (
     quantity_ledger,
 )
 from toteflow.schemas import ORDER_STAGING
-from toteflow.session import cached, in_parallel, materialize, scratch_scope
+from toteflow.session import cached, in_parallel, materialize, scratch_scope, spread_out
 from toteflow.sources.store import Publication, Store
 from toteflow.sources.tables import Warehouse
 
@@ -33,7 +33,7 @@ def judge_staged_rows(tables: Warehouse, spec: ToteSpec = SMALL_TOTE) -> DataFra
 
 def judged_copy(tables: Warehouse, spec: ToteSpec = SMALL_TOTE) -> DataFrame:
     """``judge_staged_rows``, written down once with the raw fields and all that is costly to derive from them."""
-    judged = judge_staged_rows(tables, spec)
+    judged = judge_staged_rows(tables.with_tables(order_staging=spread_out(tables["order_staging"])), spec)
     return materialize(judged.select(*ORDER_STAGING.names, *_PARSED_COLUMNS, *_PACKING_COLUMNS, "reason"))
 
 

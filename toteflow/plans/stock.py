@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from toteflow.config import DEFAULT_WAREHOUSE
 from toteflow.operators import stock_feed, stock_sync
 from toteflow.schemas import PICK_PLAN
-from toteflow.session import cached, in_parallel
+from toteflow.session import cached, in_parallel, spread_out
 from toteflow.sources.store import Publication, Store, days_of
 from toteflow.sources.tables import Warehouse
 
@@ -24,7 +24,7 @@ def load_stock_feed(
     The given delivery ``dates``, all by default, are replaced even if they now have no rows. Other
     dates keep theirs. Each warehouse needs a store of its own.
     """
-    chosen = stock_feed.select_payloads(tables["stock_payloads"], warehouse, dates)
+    chosen = spread_out(stock_feed.select_payloads(tables["stock_payloads"], warehouse, dates))
     with cached(stock_feed.parse_payloads(chosen)) as payloads, store.publish() as out:
         in_parallel(
             tables.spark, lambda: _write_feed(out, payloads, dates), lambda: write_rejects(out, payloads, dates)
@@ -43,7 +43,7 @@ def sync_stock(
     The first sync stores the whole plan. Later ones replace only their ``dates``, so the corrections
     of other days stay. ``correct`` is ``sync_plan`` or ``spread_receipts``.
     """
-    chosen = stock_feed.select_payloads(tables["stock_payloads"], warehouse, dates)
+    chosen = spread_out(stock_feed.select_payloads(tables["stock_payloads"], warehouse, dates))
     plan, plan_days = tables["pick_plan"], dates if "pick_plan" in store.tables() else None
     if plan_days is not None:
         plan = plan.where(F.col("work_date").isin(list(plan_days)))

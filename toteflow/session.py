@@ -21,6 +21,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Below this range a table isn't worth spreading, and above it has several row groups anyway.
+_SPREAD_BYTES = range(1 << 20, 128 << 20)
+
 _scope_cleanup: ContextVar[ExitStack | None] = ContextVar("scope_cleanup", default=None)
 
 
@@ -34,6 +37,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread_out(rows: DataFrame) -> DataFrame:
+    """Deal a table that one task would read over all cores, ahead of costly work per row. Others stay as they are."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if size in _SPREAD_BYTES and len(rows.inputFiles()) == 1:
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return rows
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Create a new folder that every executor can reach, until the ``scratch_scope`` or the application ends.
 
