@@ -78,6 +78,12 @@ class Words:
         bounds = np.searchsorted(self.starts, self.offsets)
         self.first, self.counts = bounds[:-1], np.diff(bounds)
 
+    def numbered(self) -> tuple[np.ndarray, pa.Array]:
+        """For every word its place among the batch's distinct words, and those. Equal numbers mean equal words."""
+        edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
+        words = binary_array(self.data, edges).take(np.arange(0, len(edges) - 1, 2)).dictionary_encode()
+        return words.indices.to_numpy(), words.dictionary
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word. Short words are read eight bytes at a time, all together."""
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
