@@ -57,7 +57,7 @@ class Vocabulary:
             and splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
             and not splitter["add_prefix_space"]
-            and all(token["content"][0] in string.punctuation for token in added)
+            and all(token["content"][0] in string.punctuation and " " not in token["content"] for token in added)
             and not any(token["single_word"] or token["lstrip"] or token["rstrip"] for token in added)
         )
         if not supported:

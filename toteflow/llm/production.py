@@ -32,7 +32,10 @@ RECIPE = Recipe(
 
 def vocabulary(folder: str | None = None) -> Vocabulary:
     """The tokenizer from ``folder``, or else from the one that ``TOKENIZER_DIR`` names."""
-    return Vocabulary.from_file(Path(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    folder = folder or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError(f"Pass the folder that holds {TOKENIZER_FILE}, or name it in TOKENIZER_DIR.")
+    return Vocabulary.from_file(Path(folder, TOKENIZER_FILE))
 
 
 def with_domain(docs: DataFrame) -> DataFrame:

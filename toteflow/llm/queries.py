@@ -1,11 +1,25 @@
 """Ready-made queries: each applies one operator, with production settings, to a whole table of a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from toteflow.llm import bpe, embeddings, language, minhash, mixing, production, quality, substrings, toxicity
+from toteflow.llm import (
+    bpe,
+    embeddings,
+    language,
+    minhash,
+    mixing,
+    periodic_runs,
+    production,
+    quality,
+    sequence_packing,
+    substrings,
+    toxicity,
+)
+from toteflow.llm.frames import word_array
 from toteflow.llm.labels import is_held_out
 from toteflow.llm.tables import read_table
+from toteflow.session import spread_out
 
 
 def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,8 +50,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to passages of 50 words that came earlier, and a digest of the rest."""
     cleaned = substrings.remove_repeated_spans(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    single_spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\t-\r ]{2,}|[\t-\r]", " ")
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.trim(single_spaced), 256).alias("kept_sha256"))
+    return cleaned.select("doc_id", "n_words", "n_removed", _digest_of_words().alias("kept_sha256"))
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -74,3 +87,29 @@ def page_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages").select(F.col("page_id").alias("doc_id"), "url", text.alias("text"))
     scored = quality.score_quality(pages, classifier, *quality.site_of(F.col("url")))
     return scored.withColumnRenamed("doc_id", "page_id").withColumn("kept", F.col("score") >= 0.5)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each tokenized document lies in training sequences of 2,048 tokens, with a checksum."""
+    docs = spread_out(read_table(spark, data_dir, "documents"))
+    pieces = sequence_packing.cut_pieces(docs, production.vocabulary(tokenizer_dir))
+    return sequence_packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("packed_ids")).drop("packed_ids"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, its longest one, and digests of all runs and of the collapsed text."""
+    longest = "array_min(transform(runs, run -> struct(-run.length AS rank, run))).run AS longest"
+    lines = r"transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\n'))"
+    return periodic_runs.collapse_runs(docs.select("doc_id", "text")).selectExpr("*", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length div longest.period AS exponent_milli"),
+        F.sha2(F.array_join(F.expr(lines), ""), 256).alias("runs_sha256"),
+        _digest_of_words().alias("collapsed_sha256"),
+    )
+
+
+def _digest_of_words() -> Column:
+    """The SHA-256 of the words of ``text``, joined by single spaces."""
+    return F.sha2(F.array_join(word_array(F.col("text")), " "), 256)
