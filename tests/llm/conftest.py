@@ -1,7 +1,10 @@
 from pathlib import Path
 
+import numpy as np
 import pytest
 
+from toteflow.llm.words import Words
+
 
 @pytest.fixture(autouse=True)
 def few_partitions(configure):
@@ -11,3 +14,14 @@ def few_partitions(configure):
 @pytest.fixture(scope="session")
 def large_dir(small_dir):
     return str(Path(small_dir).with_name("sf0.1"))
+
+
+@pytest.fixture
+def colliding_words():
+    """A kind of ``Words`` in which all words of one length have the same hash."""
+
+    class CollidingWords(Words):
+        def hashes(self):
+            return (self.ends - self.starts).astype(np.uint64)
+
+    return CollidingWords

@@ -1,5 +1,6 @@
 """MinHash near-deduplication against comparing all pairs."""
 
+import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -11,7 +12,7 @@ from tests.llm.corpora import corpus, in_any_order, prose, with_clashes, words_o
 from toteflow.llm import minhash, queries
 from toteflow.llm.minhash import MinHash, drop_near_duplicates, near_duplicate_groups
 from toteflow.llm.tables import read_table
-from toteflow.llm.words import Words
+from toteflow.llm.words import Shingles, Words
 
 
 def all_pairs_groups(rows, width):
@@ -61,6 +62,34 @@ def test_members_unlike_their_hub_are_still_linked(spark, monkeypatch):
     assert in_any_order(found.collect()) == all_pairs_groups(docs.collect(), 5)
 
 
+def test_texts_around_the_threshold_lose_no_link_to_the_filters(spark):
+    chance, source = random.Random(1), prose(1, 400)
+    starts = [chance.randrange(330) for _ in range(150)]
+    docs = corpus(spark, [(n, source[at : at + chance.randint(25, 70)] + prose(-n, n % 4)) for n, at in enumerate(starts)])
+    expected = all_pairs_groups(docs.collect(), 5)
+    assert 20 < sum(row[3] for row in expected) < 130
+    assert in_any_order(near_duplicate_groups(docs, MinHash(tile_bytes=30_000)).collect()) == expected
+
+
+@pytest.mark.parametrize("excerpts", [0, 2], ids=["alone", "with excerpts of the template"])
+def test_templated_texts_are_not_compared_with_each_other(spark, monkeypatch, excerpts):
+    """Any two pages are 75% alike. All pairs of blocks would take each page into about 60 tiles."""
+    compared, links = [0], minhash._links_within_tiles
+    monkeypatch.setattr(minhash, "_links_within_tiles", lambda *given: compared.append(given[0].count()) or links(*given))
+    template = prose(0, 175)
+    rows = [(n, template + [f"own{n}-{at}" for at in range(28)]) for n in range(2000)]
+    rows += [(-1, template[:150]), (-2, template[25:])][:excerpts]
+    assert near_duplicate_groups(corpus(spark, rows), MinHash(tile_bytes=50_000)).where("NOT kept").isEmpty()
+    assert compared[-1] <= (1.1 * len(rows) if excerpts else 0)
+
+
+def test_colliding_hashes_make_no_link_and_no_smaller_set(spark, monkeypatch, colliding_words):
+    monkeypatch.setattr(minhash, "Words", colliding_words)
+    one, other = [[f"{letter}{n:02}" for n in range(50)] for letter in "ab"]
+    docs = corpus(spark, [(1, one), (2, other), (3, other[2:]), (4, one[:30] + other[30:])])
+    assert in_any_order(near_duplicate_groups(docs).collect()) == all_pairs_groups(docs.collect(), 5)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text, other = prose(1, 50), prose(2, 50)
     rows = [(1, text), (1, text), (2, text), (2, other), (3, other), (None, text), (None, text), (4, None)]
@@ -81,7 +110,7 @@ def test_signatures_agree_as_often_as_the_sets_overlap_even_with_empty_bins(size
     for seed in range(40):
         words = [f"{seed}-{n}" for n in range(size)]
         texts = pa.array([" ".join(words[: size * 5 // 6]), " ".join(words[size // 6 :])])
-        one, other = minhash.signatures(*Words(texts).shingle_sets(1), bins=160)
+        one, other = minhash.signatures(*Shingles(Words(texts), 1).sorted_hashes(), bins=160)
         assert one.all() and other.all()
         agreement.append(np.mean(one == other))
     assert np.mean(agreement) == pytest.approx(2 / 3, abs=0.025)

@@ -5,7 +5,7 @@ from hashlib import sha256
 import pytest
 
 from tests.llm.corpora import corpus, in_any_order, prose, with_clashes, words_of
-from toteflow.llm import queries
+from toteflow.llm import queries, substrings
 from toteflow.llm.substrings import Sharding, remove_repeated_spans
 from toteflow.llm.tables import read_table
 
@@ -67,5 +67,12 @@ def test_texts_keep_their_spacing_and_rows_their_columns(spark):
     assert (found[6].text, found[6].n_words, found[6].removed_spans, found[6].found) == (None, 0, [], "found")
 
 
+def test_colliding_hashes_remove_no_word(spark, monkeypatch, colliding_words):
+    monkeypatch.setattr(substrings, "Words", colliding_words)
+    one, other = [[f"{letter}{n:02}" for n in range(60)] for letter in "ab"]
+    found = remove_repeated_spans(corpus(spark, [(1, one), (2, other), (3, other[:9] + one[5:])])).collect()
+    assert {row.doc_id: row.n_removed for row in found} == {1: 0, 2: 0, 3: 55}
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_spans(corpus(spark, [])).collect() == []

@@ -1,27 +1,28 @@
 """Near-duplicate documents by MinHash.
 
 1. One pass gives each text a signature by one-permutation hashing with optimal densification
-   (Shrivastava, 2017). Texts with the same shingle set are represented by the smallest id among them.
+   (Shrivastava, 2017). Texts with the same words are represented by the smallest id among them.
 2. Signatures are cut into bands, and texts that agree in a band share a bucket. A bucket yields a
    *star*: one candidate edge from each member to its *hub*, the smallest id.
-3. Every candidate is confirmed on the full shingle sets.
+3. Every candidate is confirmed on the full sets, word by word.
 4. A star misses two members that resemble each other but not the hub. So buckets whose members are
-   still in several components are settled exactly, in tiles that return only the links they add.
+   still in several components are settled exactly. Two filters of linear cost clear the texts that
+   share only boilerplate or a template. The rest meet in tiles, which return only the links they add.
 """
 
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import count, pairwise
+from hashlib import sha256
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from toteflow.llm.frames import map_batches, staging
 from toteflow.llm.graph import component_roots
-from toteflow.llm.words import Words, mix, owners, run_starts
+from toteflow.llm.words import Shingles, Words, mix, owners, run_starts
 from toteflow.operators.skew import lookup
 from toteflow.session import materialize, shuffle_partitions
 
@@ -56,7 +57,7 @@ def near_duplicate_groups(docs: DataFrame, method: MinHash = MinHash()) -> DataF
     A text's set holds its distinct runs of ``shingle_words`` words, with A-Z in lower case; a shorter
     text has one shingle. Documents are linked if the Jaccard similarity of their sets reaches the
     threshold, ties included. ``component_id`` is the smallest id that links reach, and that document
-    is ``kept``. Shingles are compared by 64-bit hashes, over texts of any length.
+    is ``kept``. Links are confirmed on the words themselves, over texts of any length.
 
     A null or blank text has no shingles and no links. Rows that repeat an id are one document with
     all their texts' links. A row without an id links with nothing, and is kept with a null component.
@@ -91,9 +92,13 @@ def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFr
 
     Of rows that repeat both id and text, one stays. Rows without an id all stay.
     """
-    dropped = near_duplicate_groups(docs, method).where("NOT kept").select("doc_id")
-    kept = docs.where("doc_id IS NOT NULL").join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
-    return docs.where("doc_id IS NULL").unionByName(kept)
+    groups = near_duplicate_groups(docs, method).where("doc_id IS NOT NULL")
+    # Only the rows of an id that repeats need to be compared with each other.
+    fates = materialize(groups.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1"))
+    unique = docs.join(fates, "doc_id", "left_anti")
+    if fates.where("kept").isEmpty():
+        return unique
+    return unique.unionByName(docs.join(fates.where("kept"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def signatures(hashes: np.ndarray, offsets: np.ndarray, bins: int) -> np.ndarray:
@@ -120,11 +125,12 @@ def signatures(hashes: np.ndarray, offsets: np.ndarray, bins: int) -> np.ndarray
 
 
 def _sign(texts: DataFrame, method: MinHash) -> DataFrame:
-    """Each text's set size, a digest of the set, and its bucket in every band."""
+    """Each text's set size, the SHA-256 of its words, and its bucket in every band."""
 
     def sign(batch: pa.RecordBatch) -> pa.RecordBatch:
-        hashes, offsets = _shingle_sets(batch["text"], method)
-        minima = signatures(hashes, offsets, method.bands * method.band_rows)
+        shingles = _shingles(batch["text"], method)
+        spelled = [b" ".join(text.lower().split()) for text in batch["text"].cast("binary").fill_null(b"").to_pylist()]
+        minima = signatures(*shingles.sorted_hashes(), method.bands * method.band_rows)
         buckets = np.arange(method.bands, dtype=np.uint64)
         for band_row in np.split(minima, method.band_rows, axis=1):
             buckets = mix(buckets ^ band_row)
@@ -132,8 +138,8 @@ def _sign(texts: DataFrame, method: MinHash) -> DataFrame:
         return pa.record_batch(
             {
                 "id": batch["id"],
-                "n_shingles": np.diff(offsets),
-                "digest": [xxhash.xxh3_128_digest(hashes[start:end]) for start, end in pairwise(offsets)],
+                "n_shingles": shingles.sizes,
+                "digest": [sha256(words).digest() for words in spelled],
                 "buckets": pa.ListArray.from_arrays(bucket_offsets, buckets.ravel().view(np.int64)),
             }
         )
@@ -152,8 +158,8 @@ def _confirmed_stars(members: DataFrame, texts: DataFrame, method: MinHash) -> D
 
     def confirm(batch: pa.RecordBatch) -> pa.RecordBatch:
         distinct = pa.concat_arrays([batch["text"], batch["hub_text"]]).dictionary_encode()
-        hashes, offsets = _shingle_sets(distinct.dictionary, method)
-        sets, sizes = np.split(hashes, offsets[1:-1]), np.diff(offsets)
+        shingles = _shingles(distinct.dictionary, method)
+        sets, sizes = np.split(shingles.numbers, shingles.offsets[1:-1]), shingles.sizes
         own, hubs = np.split(distinct.indices.to_numpy(), 2)
         common = np.array([len(np.intersect1d(sets[a], sets[b], assume_unique=True)) for a, b in zip(own, hubs)])
         similar = (common > 0) & method.reaches(common, sizes[own] + sizes[hubs] - common)
@@ -172,12 +178,16 @@ def _settle_buckets(members: DataFrame, texts: DataFrame, roots: DataFrame, meth
         return roots
     texts = materialize(lookup(texts, unsettled.select("id", "root").distinct(), ["id"], "inner"))
     unsettled = _in_mixed_buckets(lookup(unsettled.drop("lowest"), _contenders(texts, method), ["root"], "inner"))
+    if unsettled.isEmpty():
+        return roots
+    texts = lookup(texts, unsettled.select("id").distinct(), ["id"], "inner")
+    unsettled = _in_mixed_buckets(_prefix_buckets(texts, method))
     if unsettled.isEmpty():
         return roots
     families = component_roots(unsettled.select("root", "lowest").distinct()).toDF("root", "family")
-    texts = lookup(lookup(texts, unsettled.select("id").distinct(), ["id"], "inner"), families, ["root"])
-    links = _links_within_families(texts.withColumn("family", F.coalesce("family", "root")), method)
-    return component_roots(roots.union(links))
+    texts = lookup(texts, unsettled.groupBy("id").agg(F.max("leads").alias("leads")), ["id"], "inner")
+    texts = lookup(texts, families, ["root"]).withColumn("family", F.coalesce("family", "root"))
+    return component_roots(roots.union(_links_within_tiles(_tiles(texts, method), method)))
 
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
@@ -192,12 +202,11 @@ def _contenders(texts: DataFrame, method: MinHash) -> DataFrame:
     """
 
     def component_shingles(batch: pa.RecordBatch) -> pa.RecordBatch:
-        hashes, offsets = _shingle_sets(batch["text"], method)
-        sizes = np.diff(offsets)
-        roots, sizes = np.repeat(batch["root"].to_numpy(), sizes), np.repeat(sizes, sizes)
-        order = np.lexsort([sizes, hashes, roots])
-        rows = order[run_starts(roots[order], hashes[order])]
-        return pa.record_batch({"root": roots[rows], "shingle": hashes[rows].view(np.int64), "size": sizes[rows]})
+        shingles = _shingles(batch["text"], method)
+        roots, sizes = np.repeat(batch["root"].to_numpy(), shingles.sizes), np.repeat(shingles.sizes, shingles.sizes)
+        order = np.lexsort([sizes, shingles.numbers, roots])
+        rows, hashes = order[run_starts(roots[order], shingles.numbers[order])], shingles.hashes().view(np.int64)
+        return pa.record_batch({"root": roots[rows], "shingle": hashes[rows], "size": sizes[rows]})
 
     shingles = map_batches(texts.sortWithinPartitions("root"), component_shingles, "root long, shingle long, size long")
     shared = lookup(shingles, _lowest_of_several(shingles, "shingle", "root"), ["shingle"], "inner")
@@ -205,35 +214,69 @@ def _contenders(texts: DataFrame, method: MinHash) -> DataFrame:
     return materialize(verdicts.where("contends").select("root"))
 
 
-def _links_within_families(texts: DataFrame, method: MinHash) -> DataFrame:
-    """Edges between the roots of each ``family`` of components that connect all whose texts are similar.
+def _prefix_buckets(texts: DataFrame, method: MinHash) -> DataFrame:
+    """Buckets in which every similar pair of different components meets, and at least one of the two ``leads``.
+
+    With all shingles ordered from rare to common, two texts can share no more than the ``rest`` of
+    either from their first common shingle on. So that shingle lies within a short prefix of both,
+    and within a still shorter one of the smaller text, which leads (Xiao et al., 2008). Texts made
+    from one template lead only with shingles of their own, and so never meet.
+    """
+
+    def list_shingles(batch: pa.RecordBatch) -> pa.RecordBatch:
+        shingles = _shingles(batch["text"], method)
+        sized = batch.select(["id", "root"]).append_column("size", pa.array(shingles.sizes))
+        return sized.take(owners(shingles.sizes)).append_column("bucket", pa.array(shingles.hashes().view(np.int64)))
+
+    shingles = materialize(map_batches(texts, list_shingles, "id long, root long, size long, bucket long"))
+    counted = shingles.groupBy("bucket").agg(F.count("*").alias("uses"), F.expr("min(root) < max(root) AS is_shared"))
+    commonest_first = Window.partitionBy("id", "size").orderBy(F.desc("uses"), "bucket")
+    rest, size = F.col("rest"), F.col("size")
+    prefixes = materialize(
+        lookup(shingles, counted.where("is_shared"), ["bucket"], "inner")
+        .select("bucket", "id", "root", "size", F.count("*").over(commonest_first).alias("rest"))
+        .where(method.reaches(rest, size))
+        .withColumn("leads", method.reaches(rest, 2 * size - rest))
+    )
+    leaders = prefixes.where("leads").groupBy("bucket").agg(F.min("size").alias("smallest"))
+    led = lookup(prefixes, leaders, ["bucket"], "inner")
+    return led.where((size >= F.col("smallest")) & method.reaches(rest, size + F.col("smallest") - rest))
+
+
+def _tiles(texts: DataFrame, method: MinHash) -> DataFrame:
+    """Deal the texts of each ``family`` of components into blocks, and each block into the tiles of two blocks.
 
-    A family's texts are dealt into blocks, and a tile compares two blocks. Its largest component gets
-    the last blocks, which are never compared with each other, so a huge group of copies stays cheap.
+    The texts of one component need no comparing with each other, and neither do those that never
+    lead. The largest such set gets the last blocks, which never face each other, so it stays cheap.
     """
-    texts = materialize(texts)
+    texts, size = materialize(texts), F.greatest(F.octet_length("text"), F.lit(_LEAST_TEXT_BYTES))
     layouts = (
-        texts.groupBy("family", "root")
-        .agg(F.sum(F.greatest(F.octet_length("text"), F.lit(_LEAST_TEXT_BYTES))).alias("size"))
+        texts.select("family", size.alias("size"), F.expr("explode(if(leads, array(root), array(root, NULL))) AS root"))
+        .groupBy("family", "root")
+        .agg(F.sum("size").alias("size"))
         .groupBy("family")
         .agg(
             F.max(F.struct("size", "root"))["root"].alias("largest"),
             F.ceil(F.max("size") / method.tile_bytes).alias("own_blocks"),
-            F.ceil((F.sum("size") - F.max("size")) / method.tile_bytes).alias("other_blocks"),
+            F.ceil(F.expr("sum(if(root IS NULL, 0, size)) - max(size)") / method.tile_bytes).alias("other_blocks"),
         )
     )
-    block = "if(root = largest, other_blocks + pmod(xxhash64(id), own_blocks), pmod(xxhash64(id), other_blocks))"
-    tiles = (
+    block = "if(is_last, other_blocks + pmod(xxhash64(id), own_blocks), pmod(xxhash64(id), other_blocks))"
+    return (
         lookup(texts, layouts, ["family"])
+        .withColumn("is_last", F.expr("coalesce(root = largest, NOT leads)"))
         .withColumn("block", F.expr(block))
-        .withColumn("facing", F.explode(F.expr("sequence(0, other_blocks - 1 + if(root = largest, 0, own_blocks))")))
+        .withColumn("facing", F.explode(F.expr("sequence(0, other_blocks - 1 + if(is_last, 0, own_blocks))")))
         .selectExpr("family", "least(block, facing) AS low", "greatest(block, facing) AS high", "block", "root", "text")
     )
 
+
+def _links_within_tiles(tiles: DataFrame, method: MinHash) -> DataFrame:
+    """Edges between roots that connect all components whose texts in a tile are similar."""
+
     def compare_tile(tile: pa.Table) -> pa.Table:
-        hashes, offsets = _shingle_sets(tile["text"], method)
-        sizes = np.diff(offsets)
-        _, shingles, uses = np.unique(hashes, return_inverse=True, return_counts=True)
+        sets = _shingles(tile["text"], method)
+        shingles, sizes, uses = sets.numbers, sets.sizes, np.bincount(sets.numbers)
         text_of, shingles = owners(sizes)[uses[shingles] > 1], shingles[uses[shingles] > 1]
         offsets = np.searchsorted(text_of, np.arange(len(tile) + 1))
         before = tile["root"].to_numpy()
@@ -248,7 +291,7 @@ def _links_within_families(texts: DataFrame, method: MinHash) -> DataFrame:
         return pa.table({"node": before, "root": roots}).group_by(["node", "root"], use_threads=False).aggregate([])
 
     keys = ["family", "low", "high"]
-    spread = tiles.repartition(shuffle_partitions(texts.sparkSession), *keys)
+    spread = tiles.repartition(shuffle_partitions(tiles.sparkSession), *keys)
     return spread.groupBy(keys).applyInArrow(compare_tile, "node long, root long")
 
 
@@ -258,5 +301,5 @@ def _lowest_of_several(rows: DataFrame, key: str, value: str) -> DataFrame:
     return extremes.where("lowest < highest").drop("highest")
 
 
-def _shingle_sets(texts: pa.Array, method: MinHash) -> tuple[np.ndarray, np.ndarray]:
-    return Words(texts, lower_ascii=True).shingle_sets(method.shingle_words)
+def _shingles(texts: pa.Array, method: MinHash) -> Shingles:
+    return Shingles(Words(texts, lower_ascii=True), method.shingle_words)

@@ -44,7 +44,7 @@ def collapse_runs(docs: DataFrame, min_repeats: int = 4, min_words: int = 6) ->
     @F.arrow_udf(_FIELDS)
     def collapse(texts: pa.Array) -> pa.Array:
         words = Words(texts)
-        text_of, start, length, period = find_runs(words.numbered()[0], words.counts, min_repeats, min_words)
+        text_of, start, length, period = find_runs(words.numbered[0], words.counts, min_repeats, min_words)
         runs = pa.StructArray.from_arrays([start, length, period], ["start", "length", "period"])
         first_word = words.first[text_of] + start
         kept = _without(words, first_word + period, first_word + length).cast(texts.type)

@@ -1,6 +1,6 @@
 """Quality scores that weigh a document's own text against the record of its site.
 
-A classifier turns each text into *evidence*, a log-likelihood ratio. Summed over all documents, its
+A classifier turns each text's words and statistics into *evidence*, a log-likelihood ratio. Its summed
 verdicts give each host a rate of good documents, shrunk towards the corpus's, and each path of a
 host a rate, shrunk towards the host's. How strongly is estimated from how much hosts and paths really
 differ (empirical Bayes). The rate of a document's path is the prior that its evidence updates.
@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from toteflow.llm.frames import map_batches, staging, use_small_batches
 from toteflow.llm.labels import labelled_sample
-from toteflow.llm.words import Words, owners
+from toteflow.llm.words import Shingles, Words, owners
 from toteflow.operators.skew import lookup
 from toteflow.session import materialize
 
 _CHARACTER_KINDS = [string.ascii_uppercase, string.digits, ".,", "\n", "!?", "#$%&*+/<=>@[\\]^_`{|}~"]
 _SHORT_WORD_BYTES = 3
+_WORD_BUCKETS = 1 << 16
 _STEPS_PER_STATISTIC = 24
 _NEWTON_STEPS = 25
 _RIDGE = 0.5
@@ -33,27 +34,32 @@ _TALLIES = {"n": "1", "good": "verdict", "squares": "verdict * verdict"}
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """Logistic regression on whether each statistic of a text exceeds each of its ``cuts``."""
+    """Logistic regression on whether each statistic of a text, its words' mean weight included, exceeds each cut."""
 
     cuts: np.ndarray
     weights: np.ndarray
+    word_weights: np.ndarray
+    """For each bucket of hashed words, the logarithm of how much likelier good texts are to use it."""
     base_rate: float
     """The share of good documents among the labelled ones."""
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
         """The logarithm of how much likelier each text is among good documents than among bad ones."""
-        return _design(text_statistics(texts), self.cuts) @ self.weights
+        return _design(text_statistics(texts, self.word_weights), self.cuts) @ self.weights
 
 
-def text_statistics(texts: pa.Array) -> np.ndarray:
-    """One row per whole text: its length, its word lengths, its variety, and its share of each kind of character."""
+def text_statistics(texts: pa.Array, word_weights: np.ndarray) -> np.ndarray:
+    """One row per whole text: its length, word lengths, variety and wording, and its share of each kind of character."""
     words = Words(texts)
+    distinct, buckets = _word_buckets(words, len(word_weights))
     count, sizes, text_of = np.maximum(words.counts, 1), words.ends - words.starts, owners(words.counts)
     columns = [
         words.counts,
         np.bincount(text_of, sizes, len(texts)) / count,
         np.bincount(text_of, sizes <= _SHORT_WORD_BYTES, len(texts)) / count,
-        *[np.diff(words.shingle_sets(width)[1]) / np.maximum(count - width + 1, 1) for width in (1, 3)],
+        distinct / count,
+        Shingles(words, 3).sizes / np.maximum(count - 2, 1),
+        np.bincount(owners(distinct), word_weights[buckets], len(texts)) / np.maximum(distinct, 1),
     ]
     kind_of = np.zeros(256, np.uint8)
     for number, characters in enumerate(_CHARACTER_KINDS, start=1):
@@ -67,18 +73,24 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
 def learn_classifier(docs: DataFrame, labels: DataFrame, per_label: int = 6_000) -> TextClassifier:
     """Fit the classifier to the ``quality`` column of ``labels``, on at most ``per_label`` documents of each label.
 
-    Without examples of both kinds it finds no evidence in any text.
+    Word weights are learned on each half of the sample and tried on the other, so the regression
+    trusts them only as far as they hold for unseen texts. Without examples of both kinds the
+    classifier finds no evidence in any text.
     """
-
-    def measure(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.record_batch({"label": batch["label"], "statistics": text_statistics(batch["text"]).tolist()})
-
     with staging(docs.sparkSession):
         sample = labelled_sample(docs, labels, "quality", per_label)
-        examples = map_batches(sample.rows, measure, "label int, statistics array<double>").toArrow()
-    base_rate = (sample.totals[1] + 1) / (sum(sample.totals) + 2)
-    if not all(sample.totals):
-        return TextClassifier(np.empty((0, 1)), np.zeros(1), base_rate)
+        base_rate = (sample.totals[1] + 1) / (sum(sample.totals) + 2)
+        if not all(sample.totals):
+            return TextClassifier(np.empty((0, 1)), np.zeros(1), np.zeros(1), base_rate)
+        halved = materialize(sample.rows.withColumn("half", F.pmod(F.hash("text"), F.lit(2))))
+        by_half = _word_weights(halved)
+
+        def measure(batch: pa.RecordBatch) -> pa.RecordBatch:
+            halves = [batch.filter(batch["half"].to_numpy() == half) for half in (0, 1)]
+            statistics = np.vstack([text_statistics(own["text"], other) for own, other in zip(halves, by_half[::-1])])
+            return pa.record_batch({"label": pa.concat_batches(halves)["label"], "statistics": statistics.tolist()})
+
+        examples = map_batches(halved, measure, "label int, statistics array<double>").toArrow()
 
     good, statistics = examples["label"].to_numpy(), np.array(examples["statistics"].to_pylist())
     cuts = np.quantile(statistics, np.arange(1, _STEPS_PER_STATISTIC) / _STEPS_PER_STATISTIC, axis=0)
@@ -93,7 +105,7 @@ def learn_classifier(docs: DataFrame, labels: DataFrame, per_label: int = 6_000)
             break
     # The sample's own odds are no evidence.
     weights[0] -= math.log(good.mean() / (1 - good.mean()))
-    return TextClassifier(cuts, weights, base_rate)
+    return TextClassifier(cuts, weights, by_half.mean(axis=0), base_rate)
 
 
 def site_of(url: Column) -> tuple[Column, Column]:
@@ -143,6 +155,26 @@ def score_quality(docs: DataFrame, classifier: TextClassifier, host: Column, pat
     )
 
 
+def _word_buckets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's number of distinct words, and the buckets of all those words end to end."""
+    distinct = Shingles(words, 1)
+    return distinct.sizes, (distinct.hashes() % size).astype(np.int64)
+
+
+def _word_weights(halved: DataFrame) -> np.ndarray:
+    """For each half of the sample, the naive Bayes weights of the word buckets. An unseen bucket weighs nothing."""
+
+    def count_buckets(batch: pa.RecordBatch) -> pa.RecordBatch:
+        distinct, buckets = _word_buckets(Words(batch["text"]), _WORD_BUCKETS)
+        kinds = np.repeat(2 * batch["label"].to_numpy() + batch["half"].to_numpy(), distinct)
+        return pa.record_batch(list(np.unique(kinds * _WORD_BUCKETS + buckets, return_counts=True)), ["cell", "uses"])
+
+    cells, sums = map_batches(halved, count_buckets, "cell long, uses long").groupBy("cell").sum("uses").toArrow()
+    uses = np.bincount(cells, sums, 4 * _WORD_BUCKETS).reshape(2, 2, _WORD_BUCKETS)
+    bad, good = uses / np.maximum(uses.sum(axis=2, keepdims=True), 1) + 1 / _WORD_BUCKETS
+    return np.log(good / bad)
+
+
 def _prior_strength(groups: DataFrame, parent_n: Column, parent_good: Column, rate: float) -> float:
     """How many documents a parent's rate is worth to its groups: the more alike siblings are, the more.
 

@@ -31,6 +31,8 @@ from toteflow.llm.words import Words, run_starts
 from toteflow.operators.skew import lookup
 from toteflow.session import materialize, shuffle_partitions
 
+# In the size of a shard, long words count as one for this many bytes.
+_BYTES_PER_WORD = 16
 _SPAN_COLUMNS = "id long, version long, start long, end long"
 _SPAN_SCHEMA = pa.schema(dict.fromkeys(["id", "version", "start", "end"], pa.int64()))
 _SPAN_LIST = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
@@ -51,7 +53,7 @@ class Sharding:
 def remove_repeated_spans(docs: DataFrame, min_words: int = 50, sharding: Sharding = Sharding()) -> DataFrame:
     """Remove every run of at least ``min_words`` words that also stands in a document with a smaller id.
 
-    Words are compared unchanged, by 64-bit hashes, whatever white space lies between them. Runs are
+    Words are compared unchanged, byte for byte, whatever white space lies between them. Runs are
     judged on the input, so a passage stays exactly in the first document that has it, however often
     it repeats there. Each row comes back with what is left of its ``text``, whose spacing is kept,
     and with ``n_words`` (before), ``n_removed`` and ``removed_spans``: maximal ranges of word
@@ -112,7 +114,8 @@ def _cut_pieces(texts: DataFrame, min_words: int, sharding: Sharding) -> DataFra
                 for start in range(low, high, sharding.piece_windows):
                     end = min(start + sharding.piece_windows, high) + min_words - 1
                     text = words.data[words.starts[first + start] : words.ends[first + end - 1]].tobytes()
-                    pieces.append({**row, "start": start, "words": end - start, "text": text})
+                    size = max(end - start, len(text) // _BYTES_PER_WORD)
+                    pieces.append({**row, "start": start, "words": size, "text": text})
         return pa.RecordBatch.from_pylist(pieces, schema)
 
     pieces = map_batches(texts, cut_pieces, "id long, version long, start long, words long, text binary")
@@ -138,7 +141,7 @@ def _routes(pieces: DataFrame, min_words: int) -> DataFrame:
         return materialize(later.select("piece", "source").distinct())
 
     # A copy of a whole piece needs only that piece, which spares listing the windows of large groups of copies.
-    copies = to_first_holder(pieces.select("id", "piece", F.unhex(F.md5("text")).alias("key")))
+    copies = to_first_holder(pieces.select("id", "piece", F.unhex(F.sha2("text", 256)).alias("key")))
     others = pieces.join(copies, "piece", "left_anti").select("id", "piece", "text")
     others = others.repartition(shuffle_partitions(pieces.sparkSession), "piece")
     return copies.union(to_first_holder(map_batches(others, window_keys, "id long, piece long, key long")))
@@ -211,7 +214,7 @@ def _shard_automaton(shard: pa.Table) -> tuple:
     shard = shard.sort_by("id")
     words = Words(shard["text"])
     # A null between the pieces keeps a match from running on into the next one.
-    symbols = np.insert(words.hashes().astype(object), words.first, None)
+    symbols = np.insert(_spelled(words), words.first, None)
     moves, fallback, longest, first_end = build_automaton(symbols.tolist())
     id_at = np.repeat(shard["id"].to_numpy(), words.counts + 1)
     return moves, fallback, longest, id_at[first_end].tolist()
@@ -219,9 +222,9 @@ def _shard_automaton(shard: pa.Table) -> tuple:
 
 def _matched_spans(automaton: tuple, pieces: pa.Table | pa.RecordBatch, min_words: int) -> pa.RecordBatch:
     words, spans = Words(pieces["text"]), []
-    hashes = words.hashes()
+    spelled = _spelled(words)
     for piece, first, count in zip(pieces.select(["id", "version", "start"]).to_pylist(), words.first, words.counts):
-        lengths = np.array(_matching_statistics(automaton, hashes[first : first + count].tolist(), piece["id"]))
+        lengths = np.array(_matching_statistics(automaton, spelled[first : first + count].tolist(), piece["id"]))
         maximal = (lengths >= min_words) & (np.diff(lengths, append=0) <= 0)
         for last in np.flatnonzero(maximal):
             end = piece["start"] + last + 1
@@ -229,7 +232,13 @@ def _matched_spans(automaton: tuple, pieces: pa.Table | pa.RecordBatch, min_word
     return pa.RecordBatch.from_pylist(spans, _SPAN_SCHEMA)
 
 
-def _matching_statistics(automaton: tuple, words: list[int], doc_id: int) -> list[int]:
+def _spelled(words: Words) -> np.ndarray:
+    """Each word's bytes. These are the automata's symbols, so no collision of hashes can make a match."""
+    numbers, distinct = words.numbered
+    return distinct.to_numpy(zero_copy_only=False)[numbers]
+
+
+def _matching_statistics(automaton: tuple, words: list[bytes], doc_id: int) -> list[int]:
     """For each word, the length of the longest run ending there that a document before ``doc_id`` has."""
     moves, fallback, longest, first_id = automaton
     state = length = 0

@@ -1,11 +1,17 @@
-"""Splitting a batch of texts into words and hashing runs of them, on whole arrays at once."""
+"""Splitting a batch of texts into words, and numbering and hashing runs of them, on whole arrays at once.
+
+*Numbers* are exact, but mean something only within their batch. *Hashes* are the same everywhere
+but may collide, so they serve to bring texts together and never to decide that words are equal.
+"""
+
+from functools import cached_property
+from hashlib import blake2b
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 
 _BASE = 0x9E3779B97F4A7C15
-_SHORT_WORD_BYTES = 32
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -78,6 +84,7 @@ class Words:
         bounds = np.searchsorted(self.starts, self.offsets)
         self.first, self.counts = bounds[:-1], np.diff(bounds)
 
+    @cached_property
     def numbered(self) -> tuple[np.ndarray, pa.Array]:
         """For every word its place among the batch's distinct words, and those. Equal numbers mean equal words."""
         edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
@@ -85,21 +92,10 @@ class Words:
         return words.indices.to_numpy(), words.dictionary
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every word. Short words are read eight bytes at a time, all together."""
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        eight_bytes_at = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
-        low_bytes = np.array([256**size - 1 for size in range(9)], np.uint64)
-        sizes = self.ends - self.starts
-        hashes = mix(sizes.astype(np.uint64) * _BASE ^ eight_bytes_at[self.starts] & low_bytes[np.minimum(sizes, 8)])
-        unfinished = np.flatnonzero(sizes > 8)
-        for done in range(8, _SHORT_WORD_BYTES, 8):
-            rest = sizes[unfinished] - done
-            chunks = eight_bytes_at[self.starts[unfinished] + done] & low_bytes[np.minimum(rest, 8)]
-            hashes[unfinished] = mix(hashes[unfinished] ^ chunks)
-            unfinished = unfinished[rest > 8]
-        for word in unfinished:
-            hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
-        return hashes
+        """64 bits of a cryptographic hash of every word, computed once for each distinct one."""
+        numbers, distinct = self.numbered
+        digests = [blake2b(word, digest_size=8).digest() for word in distinct.to_numpy(zero_copy_only=False)]
+        return np.frombuffer(b"".join(digests), "<u8")[numbers]
 
     def run_hashes(self, first: np.ndarray, width: np.ndarray | int) -> np.ndarray:
         """A 64-bit hash of the ``width`` words from each word number in ``first``, in constant time for each."""
@@ -115,16 +111,38 @@ class Words:
         counts = np.maximum(self.counts - width + 1, 0)
         return owners(counts), ranges(self.first, counts)
 
-    def shingle_sets(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's distinct shingle hashes in ascending order, end to end, and the offsets between texts.
 
-        A text with fewer than ``width`` words has one shingle, and one without words has none.
-        """
-        widths = np.minimum(self.counts, width)
-        counts = np.where(widths > 0, self.counts - widths + 1, 0)
-        hashes = self.run_hashes(ranges(self.first, counts), np.repeat(widths, counts))
-        offsets = offsets_of(counts)
-        for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+class Shingles:
+    """Each text's set of distinct runs of ``width`` words. A shorter text has one, and one without words none.
+
+    Text ``t`` has ``sizes[t]`` shingles, whose exact numbers are ``numbers[offsets[t]:offsets[t + 1]]``, ascending.
+    """
+
+    def __init__(self, words: Words, width: int):
+        widths = np.minimum(words.counts, width)
+        counts = np.where(widths > 0, words.counts - widths + 1, 0)
+        self._words, self._first, self._widths = words, ranges(words.first, counts), np.repeat(widths, counts)
+
+        padded = np.append(words.numbered[0], np.zeros(width, np.int32))
+        spelled, short = np.lib.stride_tricks.sliding_window_view(padded, width)[self._first], self._widths < width
+        spelled[short] = np.where(np.arange(width) < self._widths[short, None], spelled[short], -1)
+        records = pa.Array.from_buffers(pa.binary(4 * width), len(spelled), [None, pa.py_buffer(spelled.ravel())])
+        self._number_at = records.dictionary_encode().indices.to_numpy()
+
+        pairs = np.sort(owners(counts) << 32 | self._number_at)
+        pairs = pairs[run_starts(pairs)]
+        self.numbers, self.sizes = pairs & 0xFFFFFFFF, np.bincount(pairs >> 32, minlength=len(counts))
+        self.offsets = offsets_of(self.sizes)
+
+    def hashes(self) -> np.ndarray:
+        """The hash of each of the ``numbers``. Shingles whose hashes collide stay apart."""
+        by_number = np.empty(len(self._first), np.uint64)
+        by_number[self._number_at] = self._words.run_hashes(self._first, self._widths)
+        return by_number[self.numbers]
+
+    def sorted_hashes(self) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes in ascending order within each text, and the offsets between texts."""
+        hashes = self.hashes()
+        for start, end in pairwise(self.offsets.tolist()):
             hashes[start:end].sort()
-        distinct = run_starts(hashes, owners(counts))
-        return hashes[distinct], np.searchsorted(distinct, offsets)
+        return hashes, self.offsets
