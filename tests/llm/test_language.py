@@ -3,12 +3,14 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import corpus, with_clashes
 from toteflow.llm import language, queries
 from toteflow.llm.language import identify_languages, learn_languages
 from toteflow.llm.tables import read_table
+from toteflow.llm.words import text_bytes
 
 
 def phrases_by_search(text, reference):
@@ -21,15 +23,32 @@ def phrases_by_search(text, reference):
     return count
 
 
-def test_the_automaton_finds_the_longest_matches():
+@pytest.mark.parametrize("run_up", [1, 96], ids=["wrong guesses", "right guesses"])
+def test_the_automaton_finds_the_longest_matches_across_segments(monkeypatch, run_up):
+    monkeypatch.setattr(language, "_RUN_UP", run_up)
     chance = random.Random(1)
-    reference = b"".join(bytes(chance.choices(b"abc", k=100)) + b"\xff" for _ in range(3))
-    texts = [bytes(chance.choices(b"abcd", [9, 9, 9, 1], k=length)) for length in range(65)] + [reference[110:174]]
-    steps = np.array([list(text.ljust(64, b"\xff")) for text in texts], np.uint8).T
-    counted = language._count_phrases(steps, language._compact_automaton(np.frombuffer(reference, np.uint8)))
+    reference = b"".join(bytes(chance.choices(b"abc", k=900)) + b"\xff" for _ in range(3))
+    texts = [bytes(chance.choices(b"abcd", [9, 9, 9, 1], k=size)) for size in [*range(65), 255, 256, 257, 512, 9000]]
+    texts += [reference[910:1790], reference[5:700] * 6, b"a" * 5000, b"ab" * 2500]
+    automaton = language._compact_automaton(np.frombuffer(reference, np.uint8))
+    (counted,) = language._count_phrases(*text_bytes(pa.array(texts)), [automaton])
     assert counted.tolist() == [phrases_by_search(text, reference) for text in texts]
 
 
+def test_predictions_and_entropies_equal_parsing_by_search(spark):
+    """One reference has the first text whole, and the other has it in two halves."""
+    chance = random.Random(2)
+    text = "".join(chance.choices("abcdefgh", k=512))
+    references = {"halves": text[256:] + text[:256], "whole": text}
+    automata = learn_languages(spark.createDataFrame(references.items(), "lang string, text string"))
+    texts = [text, references["halves"] * 9, *["".join(chance.choices("abcdefghi", k=3000)) for _ in range(6)]]
+    found = identify_languages(corpus(spark, enumerate(texts)), automata).collect()
+    assert found[0].lang_pred == "whole"
+    for row in found:
+        phrases, best = min((phrases_by_search(row.text, reference), name) for name, reference in references.items())
+        assert (row.lang_pred, row.entropy) == (best, pytest.approx(phrases * np.log2(513) / len(row.text)))
+
+
 def test_held_out_documents_get_their_language(spark, medium_dir):
     found = queries.language_id(spark, medium_dir).join(read_table(spark, medium_dir, "documents"), "doc_id")
     rows = found.where("held_out").select("lang", "lang_pred", "score").collect()

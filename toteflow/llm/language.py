@@ -21,8 +21,10 @@ from toteflow.llm.words import offsets_of, owners, text_bytes
 
 UNDETERMINED = "und"
 
-# Texts are parsed in segments of this many bytes, thousands side by side. Each begins a new phrase.
+# Texts are parsed in segments of this many bytes, thousands side by side. Phrases run on across them.
 _SEGMENT = 256
+# How many bytes before a segment are parsed to guess the state in which it begins.
+_RUN_UP = 96
 # A byte that UTF-8 never uses. It fills up a text's last segment, and parts the passages of a reference.
 _FILLER = 0xFF
 
@@ -86,29 +88,52 @@ def identify_languages(docs: DataFrame, automata: Mapping[str, bytes]) -> DataFr
 def _closest(texts: pa.Array, automata: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each text the number of the best automaton, the entropy under it, and the confidence."""
     data, offsets = _letters(texts)
+    phrase_bits = np.array([[automaton["phrase_bits"]] for automaton in automata])
+    bits = phrase_bits * _count_phrases(data, offsets, automata)
+    odds = np.exp2((bits.min(axis=0) - bits) / phrase_bits.mean())
+    return bits.argmin(axis=0), bits.min(axis=0) / np.diff(offsets), 1 / odds.sum(axis=0)
+
+
+def _count_phrases(data: np.ndarray, offsets: np.ndarray, automata: list[dict]) -> list[np.ndarray]:
+    """For each automaton, the number of phrases in each whole text."""
     sizes = np.diff(offsets)
-    counts = -(-sizes // _SEGMENT)
-    segments = np.full(counts.sum() * _SEGMENT, _FILLER, np.uint8)
+    counts = sizes // _SEGMENT + 1
+    segments, text_of = np.full(counts.sum() * _SEGMENT, _FILLER, np.uint8), owners(counts)
     for target, start, size in zip(offsets_of(counts) * _SEGMENT, offsets, sizes):
         segments[target : target + size] = data[start : start + size]
-    steps = np.ascontiguousarray(segments.reshape(-1, _SEGMENT).T)
+    steps, goes_on = np.ascontiguousarray(segments.reshape(-1, _SEGMENT).T), np.diff(text_of, prepend=-1) == 0
+    return [np.bincount(text_of, _parse_segments(steps, goes_on, automaton)) for automaton in automata]
 
-    phrase_bits = np.array([[automaton["phrase_bits"]] for automaton in automata])
-    bits = phrase_bits * [np.bincount(owners(counts), _count_phrases(steps, automaton)) for automaton in automata]
-    odds = np.exp2((bits.min(axis=0) - bits) / phrase_bits.mean())
-    return bits.argmin(axis=0), bits.min(axis=0) / sizes, 1 / odds.sum(axis=0)
 
+def _parse_segments(steps: np.ndarray, goes_on: np.ndarray, automaton: dict) -> np.ndarray:
+    """The phrases that start in each column of bytes, where a column that ``goes_on`` continues the one before.
 
-def _count_phrases(steps: np.ndarray, automaton: dict) -> np.ndarray:
-    """The number of phrases in each column of bytes."""
-    width = automaton["width"]
+    Parses that start at different places nearly always fall into step soon. So all columns run at
+    once, each from the state that a short run-up gives. Wherever the column before turns out to end
+    in another state, the column is parsed again from that one, which makes the counts exact.
+    """
+    width, columns = automaton["width"], automaton["columns"]
     table = np.tile(np.arange(width, dtype=np.int32) * width, automaton["rows"])
-    table[width - 1 :: width] = width * width
+    table[width - 1 :: width] = first_own_state = width * width
     table[automaton["cells"]] = automaton["targets"]
-    states, phrases = np.zeros(steps.shape[1], np.int32), np.zeros(steps.shape[1], np.int32)
-    for step in steps:
-        states = table.take(states + automaton["columns"].take(step))
-        phrases += states < width * width
+
+    def run(states: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        phrases = np.zeros(len(states), np.int32)
+        for row in rows:
+            states = table.take(states + columns.take(row))
+            phrases += states < first_own_state
+        return states, phrases
+
+    guesses = np.roll(run(np.zeros(len(goes_on), np.int32), steps[-_RUN_UP:])[0], 1) * goes_on
+    ends, phrases = run(guesses, steps)
+    guesses, ends, moves = guesses.tolist(), ends.tolist(), memoryview(table)
+    for segment in np.flatnonzero(goes_on).tolist():
+        if (state := ends[segment - 1]) != guesses[segment]:
+            begun = 0
+            for column in columns[steps[:, segment]].tolist():
+                state = moves[state + column]
+                begun += state < first_own_state
+            ends[segment], phrases[segment] = state, begun
     return phrases
 
 
