@@ -1,11 +1,12 @@
 """Folding, matching and learning a lexicon. All insults here are made up for the tests."""
 
 import math
+from itertools import product
 
 import pytest
 
 from tests.llm.corpora import corpus, prose, with_clashes
-from toteflow.llm import queries
+from toteflow.llm import production, queries
 from toteflow.llm.folding import fold
 from toteflow.llm.tables import read_table
 from toteflow.llm.toxicity import Lexicon, learn_lexicon, score_toxicity
@@ -26,7 +27,41 @@ LEXICON = Lexicon(WEIGHTS, exceptions=("a dim bulb in the lamp",), length_power=
     ],
 )
 def test_disguises_fold_to_the_plain_word(disguise):
-    assert fold(f"({disguise}), 1405!") == " snollygoster 1405 "
+    assert fold(f"({disguise}), 1405!") == fold("snollygoster") + "1405 " == " snoiiygoster 1405 "
+
+
+def test_greek_capitals_and_upright_strokes_match_their_words(spark):
+    disguises = {"ΗΑΤΕ": "hate", "ΜΟRΟΝ": "moron", "UGLΥ": "ugly", "1oser": "loser", "ki11": "kill", "kIl!er": "killer"}
+    assert list(map(fold, disguises)) == list(map(fold, disguises.values()))
+    scored = score_toxicity(corpus(spark, enumerate(disguises)), Lexicon(dict.fromkeys(disguises.values(), 2.0)))
+    assert all(row.score > 0.7 for row in scored.collect())
+
+
+def test_the_query_scores_as_a_naive_matcher_does(spark, medium_dir):
+    docs = read_table(spark, medium_dir, "documents")
+    lexicon = learn_lexicon(docs, production.training_labels(spark, medium_dir))
+    harmless = {tuple(phrase.split()) for phrase in lexicon.exceptions}
+
+    def score(text):
+        words = fold(text).split()
+        evidence = sum(
+            lexicon.weights.get(term, 0)
+            for before, word, after in zip(["", *words], words, [*words[1:], ""])
+            if not harmless & {(before, word), (word, after)}
+            for term in [word, *[f"{word[:size]}*" for size in range(1, len(word) + 1)]]
+        )
+        return 1 - math.exp(-evidence / (1 + len(words) / 100) ** lexicon.length_power)
+
+    found = queries.toxicity_scores(spark, medium_dir).collect()
+    assert {row.doc_id: row.score for row in found} == pytest.approx({d.doc_id: score(d.text) for d in docs.collect()})
+    assert sum(row.predicted for row in found) == sum(row.score >= 0.7 for row in found) > 20
+
+
+def test_no_significant_term_is_cut(spark):
+    rude = ["".join(letters) for letters in product("bcdfghkmnpqrstvw", repeat=3)]
+    docs = corpus(spark, [(n, prose(n, 20) + rude * (n < 40)) for n in range(120)])
+    labels = spark.range(120).selectExpr("id AS doc_id", "int(id < 40) AS toxic")
+    assert len(rude) > 4000 and learn_lexicon(docs, labels).weights.keys() >= set(rude)
 
 
 def test_scores_follow_weights_word_edges_exceptions_and_length(spark):
@@ -53,7 +88,7 @@ def test_words_stems_and_exceptions_are_learned(spark):
     rows += [(None, "x"), (300, None)]
     labels = [(n, int(n < 90)) for n in range(301)] + [(1, 0), (2, None), (None, 1), (999, 1)]
     lexicon = learn_lexicon(corpus(spark, rows), spark.createDataFrame(labels, "doc_id long, toxic int"), per_label=200)
-    assert lexicon.exceptions == ("grobble soup",)
+    assert lexicon.exceptions == (fold("grobble soup").strip(),)
     unseen = corpus(spark, enumerate(["you gr0bble", "skrunking", "grobble soup", prose(1000, 30, 50)]))
     assert [row.score >= 0.7 for row in score_toxicity(unseen, lexicon).collect()] == [True, True, False, False]
 

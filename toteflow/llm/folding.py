@@ -3,10 +3,11 @@
 import re
 import unicodedata
 
-# Lower-case Cyrillic, Greek and other letters that pass for Latin ones, in either case.
+# Cyrillic, Greek and other letters that pass for Latin ones. A capital is listed if its small letter looks different.
 _HOMOGLYPHS = {
     **dict(zip("авекмнорстухѕіјһӏԁԛԝ", "abekmhopctyxsijhldqw")),
-    **dict(zip("αβεζηικμνορτυχω", "abeznikmvoptuxw")),
+    **dict(zip("αβεζηικμνορτυχω", "abeznikuvoptuxw")),
+    **dict(zip("ΗΜΝΥ", "hmny")),
     **dict(zip("øđıłɑɡ", "odilag")),
 }
 # Digits and symbols that stand in for letters.
@@ -21,7 +22,8 @@ class _PlainLetters(dict):
 
     def __missing__(self, code: int) -> str:
         in_word = unicodedata.category(chr(code))[0] in "LNM"
-        self[code] = "".join(_HOMOGLYPHS.get(letter, letter) for letter in chr(code).casefold()) if in_word else " "
+        small = _HOMOGLYPHS.get(chr(code), chr(code)).casefold()
+        self[code] = "".join(_HOMOGLYPHS.get(letter, letter) for letter in small).replace("l", "i") if in_word else " "
         return self[code]
 
 
@@ -32,7 +34,8 @@ def fold(text: str | None) -> str:
     """The text's words in plain lower-case letters, each with one space on either side.
 
     Width, style, accents and invisible characters go. Digits and ``@$!`` become letters where they
-    are part of a word, so that numbers and closing punctuation stay what they are.
+    are part of a word, so that numbers and closing punctuation stay what they are. A ``1``, a ``!`` or
+    a capital ``I`` can stand for ``i`` as well as for ``l``, so both letters become ``i``.
     """
     visible = _INVISIBLE.sub("", unicodedata.normalize("NFKD", text or ""))
     words = _SUBSTITUTE_RUN.sub(_read_as_letters, visible).translate(_PLAIN_LETTERS).split()

@@ -3,6 +3,9 @@
 A text is folded, and one Aho-Corasick pass finds all terms and exception phrases in it. The weights
 of the terms outside exceptions add up to its evidence, which is divided by a power of its length.
 The score is ``1 - exp(-evidence)``: the chance that at least one match really is abuse.
+
+A lexicon is learned from labelled texts. How choosy and how cautious that is, and how much length
+counts, is settled by cross-validation among those same texts.
 """
 
 import math
@@ -10,6 +13,8 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import cache
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -25,15 +30,24 @@ from toteflow.session import materialize, shuffle_partitions
 TOXIC_FROM = 0.7
 
 _LENGTH_UNIT = 100
-_LENGTH_POWERS = (0.25, 0.5, 0.75, 1.0)
 _STEM_LENGTHS = (4, 5, 6, 7)
 _LEAST_RATE_RATIO = 4
-# The log-likelihood ratio that a term must reach; chance gives it to about one word in 100,000.
-_LEAST_SURPRISE = 10
-# A weak prior for a weight of one half.
-_PRIOR_BLAME, _PRIOR_EXPOSURE = 0.05, 0.1
 _LEAST_EXCEPTION_USES = 5
-_FIT_STEPS = 100
+_FIT_STEPS = 40
+# The examples are dealt into this many parts. The number itself stands for leaving none of them out.
+_PARTS = 3
+
+
+class _Setting(NamedTuple):
+    length_power: float
+    least_surprise: float
+    """The log-likelihood ratio that a term must reach."""
+    prior_weight: float
+    prior_exposure: float
+    """How many matches the prior weight is worth."""
+
+
+_CHOICES = _Setting((0.25, 0.5, 0.75, 1.0), (6, 9, 14, 21), (0.25, 0.5, 1.0, 2.0), (0.01, 0.03, 0.1, 0.3))
 
 
 @dataclass(frozen=True)
@@ -68,34 +82,37 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, name: str = "score") -> Da
     return docs.withColumn(name, toxicity("text"))
 
 
-def learn_lexicon(docs: DataFrame, labels: DataFrame, per_label: int = 6_000, max_terms: int = 2_000) -> Lexicon:
+def learn_lexicon(docs: DataFrame, labels: DataFrame, per_label: int = 6_000) -> Lexicon:
     """Learn terms, weights, exceptions and the effect of length from the ``toxic`` column of ``labels``.
 
     It is fitted on at most ``per_label`` toxic and as many clean documents, read whole, with copies
-    counted once. Up to ``max_terms`` words and word beginnings that lean most clearly towards the
-    toxic ones compete for weight, so a harmless word that only keeps bad company gets little. Without
-    examples of both kinds the lexicon is empty.
+    counted once. All words and word beginnings that lean clearly towards the toxic ones compete for
+    weight, so a harmless word that only keeps bad company gets little. Only the sample bounds their
+    number. Without examples of both kinds the lexicon is empty.
     """
     spark = docs.sparkSession
     with staging(spark):
         sample = labelled_sample(docs, labels, "toxic", per_label)
         folded = map_batches(sample.rows.repartition(shuffle_partitions(spark)), _fold_batch, "text string, label int")
         examples = materialize(folded.groupBy("text").agg(F.max("label").alias("label")))
-        sizes = dict(examples.groupBy("label").count().collect())
-        patterns = _leaning_patterns(examples, sizes, max_terms) if len(sizes) == 2 else []
-        if not patterns:
+        examples = examples.withColumn("part", F.pmod(F.hash("text"), F.lit(_PARTS)))
+        sizes = np.zeros((2, _PARTS), np.int64)
+        for label, part, size in examples.groupBy("label", "part").count().collect():
+            sizes[label, part] = size
+        surprises = _leaning_patterns(examples, sizes) if sizes.any(axis=1).all() else {}
+        if not (patterns := list(surprises)):
             return Lexicon({})
-        exceptions = _harmless_contexts(examples, patterns, max_terms)
+        exceptions = _harmless_contexts(examples, patterns)
         matches = _count_matches(examples, patterns, exceptions).toArrow()
 
-    clean_weight = (sample.totals[0] / sizes[0]) / (sample.totals[1] / sizes[1])
-    fits = {power: _fit_weights(matches, len(patterns), clean_weight, power) for power in _LENGTH_POWERS}
-    power = max(fits, key=lambda power: fits[power][1])
-    weights = {pattern: weight for pattern, weight in zip(patterns, fits[power][0].round(4).tolist()) if weight}
+    clean_weight, toxic_weight = sample.totals / sizes.sum(axis=1)
+    model = _NoisyOr(matches, np.array(list(surprises.values())), clean_weight / toxic_weight)
+    setting = model.best_setting()
+    weights = {pattern: weight for pattern, weight in zip(patterns, model.fit(setting)[0].round(4).tolist()) if weight}
     return Lexicon(
         {pattern.strip() + "*" * (not pattern.endswith(" ")): weight for pattern, weight in weights.items()},
         tuple(phrase.strip() for phrase in exceptions if any(pattern in phrase for pattern in weights)),
-        power,
+        setting.length_power,
     )
 
 
@@ -135,34 +152,47 @@ def _fold_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
     return batch.set_column(0, "text", pa.array(map(fold, batch["text"].to_pylist()), pa.string()))
 
 
-def _leaning_patterns(examples: DataFrame, sizes: dict[int, int], limit: int) -> list[str]:
-    """The words and word beginnings that are far more common in toxic texts, by their likelihood ratio."""
+def _leaning_patterns(examples: DataFrame, sizes: np.ndarray) -> dict[str, list[float]]:
+    """The words and word beginnings that are far more common in toxic texts, given the ``sizes`` by label and part.
+
+    Each has its log-likelihood ratio without each part of the examples, and last with all of them.
+    """
+    names = [f"{kind}_{part}" for kind in ("clean", "toxic") for part in range(_PARTS)]
 
     def count_patterns(batch: pa.RecordBatch) -> pa.RecordBatch:
-        uses = [Counter(), Counter()]
-        for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
+        uses = [Counter() for _ in names]
+        for text, label, part in zip(*[batch[name].to_pylist() for name in ("text", "label", "part")]):
             words = {f" {word} " for word in set(text.split())}
-            uses[label].update(words | {word[: 1 + length] for length in _STEM_LENGTHS for word in words})
-        patterns = list(uses[0].keys() | uses[1].keys())
-        clean, toxic = [pa.array([counts[pattern] for pattern in patterns], pa.int64()) for counts in uses]
-        return pa.record_batch({"pattern": pa.array(patterns, pa.string()), "clean": clean, "toxic": toxic})
-
-    share = sizes[1] / (sizes[0] + sizes[1])
-    surprise = (
-        f"toxic * ln(toxic / (toxic + clean) / {share}) + zeroifnull(clean * ln(clean / (toxic + clean) / {1 - share}))"
-    )
+            uses[label * _PARTS + part].update(words | {word[: 1 + size] for size in _STEM_LENGTHS for word in words})
+        columns = {
+            "pattern": pa.array([pattern for counts in uses for pattern in counts], pa.string()),
+            "cell": np.repeat(np.arange(len(uses)), list(map(len, uses))),
+            "uses": pa.array([count for counts in uses for count in counts.values()], pa.int64()),
+        }
+        return pa.record_batch(columns)
+
+    def surprise(left_out: int) -> str:
+        parts = [part for part in range(_PARTS) if part != left_out]
+        clean, toxic = ["(" + " + ".join(f"{kind}_{part}" for part in parts) + ")" for kind in ("clean", "toxic")]
+        all_clean, all_toxic = np.maximum(sizes[:, parts].sum(axis=1), 1).tolist()
+        terms = [
+            f"zeroifnull({own} * ln({own} / ({clean} + {toxic}) * {(all_clean + all_toxic) / of_kind}D))"
+            for own, of_kind in [(clean, all_clean), (toxic, all_toxic)]
+        ]
+        leans = f"{toxic} >= 2 AND {toxic} * {all_clean} >= {_LEAST_RATE_RATIO * all_toxic} * {clean}"
+        return f"if({leans}, {' + '.join(terms)}, 0)"
+
     leaning = (
-        map_batches(examples, count_patterns, "pattern string, clean long, toxic long")
+        map_batches(examples, count_patterns, "pattern string, cell long, uses long")
         .groupBy("pattern")
-        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        .where(f"toxic >= 2 AND toxic / {sizes[1]} >= {_LEAST_RATE_RATIO} * clean / {sizes[0]}")
-        .withColumn("surprise", F.expr(surprise))
-        .where(F.col("surprise") >= _LEAST_SURPRISE)
+        .agg(*[F.expr(f"sum(if(cell = {cell}, uses, 0)) AS {name}") for cell, name in enumerate(names)])
+        .selectExpr("pattern", f"array({', '.join(map(surprise, range(_PARTS + 1)))}) AS surprises")
+        .where(F.array_max("surprises") >= min(_CHOICES.least_surprise))
     )
-    return [row.pattern for row in leaning.orderBy(F.desc("surprise"), "pattern").take(limit)]
+    return dict(sorted(leaning.collect()))
 
 
-def _harmless_contexts(examples: DataFrame, patterns: list[str], limit: int) -> list[str]:
+def _harmless_contexts(examples: DataFrame, patterns: list[str]) -> list[str]:
     """Pairs of a matched word and its neighbour that several clean texts have, and no toxic one."""
 
     @F.arrow_udf("array<string>")
@@ -180,11 +210,11 @@ def _harmless_contexts(examples: DataFrame, patterns: list[str], limit: int) ->
     uses = examples.select("label", F.explode(contexts("text")).alias("phrase")).groupBy("phrase")
     harmless = uses.agg(F.count("*").alias("uses"), F.max("label").alias("label"))
     harmless = harmless.where(f"label = 0 AND uses >= {_LEAST_EXCEPTION_USES}")
-    return [row.phrase for row in harmless.orderBy(F.desc("uses"), "phrase").take(limit)]
+    return sorted(row.phrase for row in harmless.collect())
 
 
 def _count_matches(examples: DataFrame, patterns: list[str], exceptions: list[str]) -> DataFrame:
-    """Each example's label and length, and how often it has each of the patterns that it has."""
+    """Each example's label, part and length, and how often it has each of the patterns that it has."""
     numbers = {pattern: number for number, pattern in enumerate(patterns)}
 
     def count_matches(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -193,33 +223,54 @@ def _count_matches(examples: DataFrame, patterns: list[str], exceptions: list[st
         return pa.record_batch(
             {
                 "label": batch["label"],
+                "part": batch["part"],
                 "length": [_relative_length(text) for text in texts],
                 "patterns": pa.array([list(counts) for counts in found], pa.list_(pa.int32())),
                 "counts": pa.array([list(counts.values()) for counts in found], pa.list_(pa.int32())),
             }
         )
 
-    return map_batches(examples, count_matches, "label int, length double, patterns array<int>, counts array<int>")
-
-
-def _fit_weights(matches: pa.Table, size: int, clean_weight: float, power: float) -> tuple[np.ndarray, float]:
-    """The patterns' weights by expectation-maximization, and the log-likelihood of the labels under them.
-
-    Each toxic text shares the blame among its matches and an unseen cause. A pattern's next weight
-    is its blame over its exposure in all texts.
-    """
-    toxic = matches["label"].to_numpy() == 1
-    represents = np.where(toxic, 1.0, clean_weight)
-    listed = matches["patterns"].combine_chunks()
-    texts, patterns = listed.value_parent_indices().to_numpy(), listed.flatten().to_numpy()
-    doses = matches["counts"].combine_chunks().flatten().to_numpy() / matches["length"].to_numpy()[texts] ** power
-    exposure = np.bincount(patterns, doses * represents[texts], size)
-
-    weights, unseen = np.ones(size), 0.01
-    for _ in range(_FIT_STEPS):
-        evidence = unseen + np.bincount(texts, doses * weights[patterns], len(toxic))
-        blame = toxic / -np.expm1(-evidence)
-        blamed = weights * np.bincount(patterns, doses * blame[texts], size)
-        weights = (blamed + _PRIOR_BLAME) / (exposure + _PRIOR_EXPOSURE)
-        unseen = max(unseen * blame.sum() / represents.sum(), 1e-6)
-    return weights, float(np.where(toxic, np.log(-np.expm1(-evidence)), -evidence) @ represents)
+    columns = "label int, part int, length double, patterns array<int>, counts array<int>"
+    return map_batches(examples, count_matches, columns)
+
+
+class _NoisyOr:
+    """The model in which any match, or an unseen cause, makes a text toxic, over the matches of the examples."""
+
+    def __init__(self, matches: pa.Table, surprises: np.ndarray, clean_weight: float):
+        self._surprises, self._toxic = surprises, matches["label"].to_numpy() == 1
+        self._part, self._length = matches["part"].to_numpy(), matches["length"].to_numpy()
+        self._represents = np.where(self._toxic, 1.0, clean_weight)
+        listed = matches["patterns"].combine_chunks()
+        counts = matches["counts"].combine_chunks().flatten()
+        self._matches = np.array([listed.value_parent_indices(), listed.flatten(), counts], np.int64)
+
+    def fit(self, setting: _Setting, left_out: int = _PARTS) -> tuple[np.ndarray, float]:
+        """The patterns' weights by expectation-maximization, and the log-likelihood of the part ``left_out``.
+
+        Each toxic text shares the blame among its matches and the unseen cause. A pattern's next
+        weight is its blame over its exposure in all texts.
+        """
+        is_term = self._surprises[:, left_out] >= setting.least_surprise
+        texts, patterns, counts = self._matches[:, is_term[self._matches[1]]]
+        doses, fitted = counts / self._length[texts] ** setting.length_power, self._part != left_out
+        represents = self._represents * fitted
+        exposure = np.bincount(patterns, doses * represents[texts], len(is_term)) + setting.prior_exposure
+
+        weights, unseen = is_term * 1.0, 0.01
+        for _ in range(_FIT_STEPS):
+            evidence = unseen + np.bincount(texts, doses * weights[patterns], len(fitted))
+            blame = (self._toxic & fitted) / -np.expm1(-evidence)
+            blamed = weights * np.bincount(patterns, doses * blame[texts], len(is_term))
+            weights = is_term * (blamed + setting.prior_weight * setting.prior_exposure) / exposure
+            unseen = (unseen * blame.sum() + 0.5) / (represents.sum() + 1)
+        likelihood = np.where(self._toxic, np.log(-np.expm1(-evidence)), -evidence)
+        return weights, float(likelihood @ (self._represents * ~fitted))
+
+    def best_setting(self) -> _Setting:
+        """Starting from middle values, give each field in turn the value under which left-out parts are likeliest."""
+        likelihood = cache(lambda setting: sum(self.fit(setting, part)[1] for part in range(_PARTS)))
+        best = _Setting(*[values[len(values) // 2] for values in _CHOICES])
+        for name, values in _CHOICES._asdict().items():
+            best = max([best._replace(**{name: value}) for value in values], key=likelihood)
+        return best
