@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 
 from toteflow.functions import ColumnOrName
 
+TAG = "_"
+
 _SEAL = f"seal_{secrets.token_hex(16)}"
+# A string, closed or running to the end of the text; or a number that isn't used as a key.
+_STRING = r'"((?:[^"\\]++|\\.)*+)(?:"|\\?\z)'
+_NUMBER = r"(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+)(?!\s*+:)"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -32,6 +37,26 @@ def is_json(text: ColumnOrName) -> Column:
     return _if_intact(text, "string", F.size).isNotNull()
 
 
+def tagged(text: ColumnOrName) -> Column:
+    """A JSON object in a form whose values still show their JSON type when they are read as text.
+
+    Keys and strings get ``TAG`` in front, and a number becomes the string of its digits with ``TAG``
+    behind. So only a real object starts with a brace. Validity doesn't change. Unlike variants,
+    this allows repeated keys whatever the session's settings are.
+    """
+    return F.regexp_replace(text, f"(?s){_STRING}|{_NUMBER}", f'"$2{TAG}$1"')
+
+
+def string_in(value: Column) -> Column:
+    """The text of a ``tagged`` value if that was a JSON string, else null."""
+    return F.when(value.startswith(TAG), F.substr(value, F.lit(2)))
+
+
+def number_in(value: Column) -> Column:
+    """The digits of a ``tagged`` value, as they were written, if that was a JSON number, else null."""
+    return F.when(~value.startswith(TAG) & value.endswith(TAG), F.substring_index(value, TAG, 1))
+
+
 def _if_intact(text: ColumnOrName, kind: str, result: Callable[[Column], Column]) -> Column:
     wrapped = F.concat(F.lit(f'{{"{_SEAL}":{{"items":['), text, F.lit(f',null],"{_SEAL}":null}}}}'))
     parsed = F.from_json(wrapped, f"{_SEAL} map<string, array<{kind}>>, corrupt string", _STRICT)

@@ -5,48 +5,37 @@ from pyspark.sql import functions as F
 
 from toteflow.config import CATALOG_RULES, CatalogRules
 from toteflow.functions import computed_once
-from toteflow.functions.json_text import strict_json
+from toteflow.functions.json_text import TAG, number_in, strict_json, string_in, tagged
 from toteflow.functions.numbers import plain_decimal
 from toteflow.functions.text import first_reason
 from toteflow.operators.skew import OrderedGroups, position
 from toteflow.schemas import PRICE
 
-# Variants keep each value's JSON type: the number 0 is no price, but the string "0" is one.
-_BODY = "struct<name: variant, origin: variant, price: variant, imageUrl: variant>"
+_TEXT_KEYS = {"entry_name": "name", "origin": "origin", "image_url": "imageUrl"}
+_BODY = f"struct<{', '.join(f'{TAG}{key}: string' for key in [*_TEXT_KEYS.values(), 'price'])}>"
 
 
 def judge_requests(requests: DataFrame, rules: CatalogRules = CATALOG_RULES) -> DataFrame:
     """Every request with the entry that it submits, and the ``reason`` for refusing it; null if accepted."""
-    # JSON allows an object to repeat a key, and only this setting lets a variant do so.
-    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    parsed = requests.withColumn("body", computed_once(strict_json("request_body", _BODY)))
-    fields = parsed.selectExpr(
-        *requests.columns,
-        "body IS NOT NULL AS is_object",
-        f"{_text('name')} AS entry_name",
-        f"{_text('origin')} AS origin",
-        f"{_text('imageUrl')} AS image_url",
-        "body.price AS price",
-        "coalesce(schema_of_variant(body.price), 'VOID') AS price_kind",
-    )
-    kind, value = F.col("price_kind"), F.col("price")
-    is_number, is_string = kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), kind == "STRING"
-    price = F.when(is_number, value.try_cast(PRICE)).when(is_string, plain_decimal(value.cast("string"), PRICE))
-    no_price = (
-        F.when(is_number | (kind == "BOOLEAN"), value.try_cast("double") == 0)
-        .when(is_string, value.cast("string") == "")
-        .otherwise(kind == "VOID")
-    )
+    # Values must keep their JSON type: the number 0 is no price, but the string "0" is one.
+    parsed, body = requests.withColumn("body", computed_once(strict_json(tagged("request_body"), _BODY))), F.col("body")
+    texts = {name: F.nullif(string_in(body[TAG + key]), F.lit("")) for name, key in _TEXT_KEYS.items()}
+    value = body[TAG + "price"]
+    size = F.abs(number_in(value).try_cast("double"))
+    # Rounding a number with a huge negative exponent exactly would take very long.
+    number = F.when(size < 0.001, "0").otherwise(number_in(value)).try_cast(PRICE)
+    price = F.coalesce(number, plain_decimal(string_in(value), PRICE))
+    no_price = value.isNull() | value.isin(TAG, "false") | (size == 0)
     long_text = F.greatest(F.length("entry_name"), F.length("origin")) > rules.max_text_length
     reason = first_reason(
-        bad_json=~F.col("is_object"),
+        bad_json=body.isNull(),
         missing_name=F.isnull("entry_name"),
         missing_origin=F.isnull("origin"),
         missing_price=no_price,
         bad_price=price.isNull(),
         too_long=long_text | (F.length("image_url") > rules.max_url_length),
     )
-    return fields.withColumns({"price": price, "reason": reason}).drop("is_object", "price_kind")
+    return parsed.withColumns(texts).withColumns({"price": price, "reason": reason}).drop("body")
 
 
 def rejected_requests(judged: DataFrame) -> DataFrame:
@@ -80,8 +69,3 @@ def list_catalog(entries: DataFrame, rules: CatalogRules = CATALOG_RULES) -> Dat
         F.coalesce(F.expr("nullif(image_url, '')"), F.lit(rules.placeholder_image)).alias("image_url"),
         "created_at",
     )
-
-
-def _text(key: str) -> str:
-    """SQL for the body's value of ``key`` if that is a string and not empty, else null."""
-    return f"if(schema_of_variant(body.{key}) = 'STRING', nullif(CAST(body.{key} AS string), ''), NULL)"
