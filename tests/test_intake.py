@@ -1,5 +1,6 @@
 """Loading order files and database tables. The awkward field values are made up for these tests."""
 
+import re
 import uuid
 from dataclasses import replace
 from random import Random
@@ -87,11 +88,59 @@ def test_stray_and_unclosed_quotes_cost_no_record(inbox, store, layout):
     assert store.read("order_file_rejects").isEmpty()
 
 
-@pytest.mark.parametrize("closing", [named(9, 'size 12"'), '12",' + named(9, "")[2:]], ids=["too far", "other column"])
+@pytest.mark.parametrize("closing", [named(9, 'size 12"'), '12",' + named(9, "")[2:]], ids=["same field", "another"])
 def test_two_strays_do_not_gather_the_lines_between_them(inbox, store, closing):
     between = 100 if "size" in closing else 3
     (inbox / "a.txt").write_text("\n".join([named(1, '"open'), *[named(2, "plain")] * between, closing]))
-    assert intake.load_order_files(str(inbox), store, FileFormat(max_record_chars=1000)).count() == between + 2
+    assert intake.load_order_files(str(inbox), store).count() == between + 2
+
+
+def test_a_sender_without_strays_may_quote_whole_records(inbox, store):
+    (inbox / "a.txt").write_text(named(1, '"open') + "\n" + named(9, 'size 12"'))
+    staging = intake.load_order_files(str(inbox), store, FileFormat(stray_quotes=False))
+    assert rows_of(staging, "col2") == ["open," + "x," * 14 + "5\n9,size 12"]
+
+
+def test_a_record_of_17_million_characters_is_loaded_whole(inbox, store):
+    (inbox / "a.txt").write_text(named(1, '"' + "long, " * 2_850_000 + '\nend"') + "\n" + named(2, "short"))
+    staging = intake.load_order_files(str(inbox), store)
+    assert rows_of(staging.select("row_no", F.length("col2"), "col17")) == [(1, 17_100_004, "5"), (2, 5, "5")]
+
+
+def records_read_in_order(text):
+    """At each line, take the quoted record that starts there if it has 17 fields, and else the line alone."""
+    field = re.compile(r'("(?:[^"]|"")*+"(?=[,\n])|[^,\n]*)([,\n])')
+
+    def read(text, start=0):
+        fields = [field.match(text, start)]
+        while fields[-1][2] == ",":
+            fields.append(field.match(text, fields[-1].end()))
+        return [found[1] for found in fields]
+
+    start = 0
+    while start < len(text):
+        fields = read(text, start)
+        lines = ",".join(fields).split("\n")
+        first, last = read(lines[0] + "\n"), read(lines[-1] + "\n")
+        fields = fields if len(fields) == 17 and not len(first) == len(last) == 17 else first
+        yield ",".join(fields), len(fields) == 17
+        start += len(",".join(fields)) + 1
+
+
+def test_lines_are_joined_as_by_reading_them_in_order(inbox, store, layout):
+    mix = Random(2)
+    odd = ['"a\nb"', '"\n"', '"\n,"', '",\n""\nb"', '"open', 'shut"', '"', '"b"']
+    shapes = [mix.choices(odd, k=mix.randint(0, 2)) for _ in range(700)]
+    text = "".join(",".join([str(n), *shape, *"x" * (16 - len(shape))]) + "\n" for n, shape in enumerate(shapes))
+    text += ('",' + "x," * 15 + '"a""\n') * 7 + '"\n'
+    (inbox / "a.txt").write_text(text)
+    staging = intake.load_order_files(str(inbox), store, layout)
+
+    expected = list(enumerate(records_read_in_order(text), start=1))
+    assert sum("\n" in raw for _, (raw, _) in expected) > 150
+    rejects = rows_of(store.read("order_file_rejects"), "row_no", "raw_record")
+    assert rejects == [(number, raw) for number, (raw, is_whole) in expected if not is_whole]
+    assert rows_of(staging, "row_no") == [number for number, (_, is_whole) in expected if is_whole]
 
 
 def test_a_file_of_a_known_name_in_a_new_folder_is_loaded_once(inbox, store):
@@ -99,7 +148,8 @@ def test_a_file_of_a_known_name_in_a_new_folder_is_loaded_once(inbox, store):
         (inbox / folder).mkdir()
         (inbox / folder / "orders.txt").write_text(f"{named(1, folder)}\n" * count)
         intake.load_order_files(str(inbox), store)
-    assert rows_of(intake.load_order_files(inbox.as_uri() + "/", store), "col2") == ["d 2", "d 2", "d1"]
+    staging = intake.load_order_files(inbox.as_uri() + "/", store)
+    assert rows_of(staging, "row_no", "col2") == [(1, "d1"), (2, "d 2"), (3, "d 2")]
     assert rows_of(store.read("order_files"), "path") == ["d%202/orders.txt", "d1/orders.txt"]
 
 

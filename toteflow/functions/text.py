@@ -33,6 +33,11 @@ def zero_padded(number: ColumnOrName, width: int) -> Column:
     return F.lpad(digits, F.greatest(F.length(digits), F.lit(width)), "0")
 
 
+def percent_decoded(text: ColumnOrName) -> Column:
+    """Part of a URL or a folder name without its ``%20`` escapes. Text with broken escapes stays as it is."""
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+
 def first_reason(**rules: Column) -> Column:
     """The name of the first rule that holds, or null if none does."""
     (name, holds), *others = rules.items()

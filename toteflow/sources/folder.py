@@ -1,9 +1,13 @@
 """The few file operations that the DataFrame API lacks, on any file system that Spark can reach."""
 
+import re
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+_URL_START = "^[^/]*(//[^/]*)?"
 
 
 class Folder:
@@ -21,6 +25,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._child(subfolder)))
 
+    def path_of_scanned_file(self) -> Column:
+        """In a scan of the folder, the part of each row's file URL that follows the folder's own."""
+        depth = re.sub(_URL_START, "", self.path).rstrip("/").count("/")
+        return F.regexp_replace("_metadata.file_path", f"{_URL_START}(/[^/]*){{0,{depth}}}/", "")
+
     def last_name(self, pattern: str) -> str | None:
         """The name that sorts last among the files matching a glob pattern."""
         matches = self._files.globStatus(self._child(pattern))

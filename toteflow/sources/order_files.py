@@ -2,12 +2,12 @@
 
 Fields are quoted as in RFC 4180, but no stray quote costs a record. A quote opens a field only at
 the field's start, and only if its partner stands right before a delimiter or a line end. Any other
-quote is ordinary text. Lines are joined only where that gives a record of 17 fields.
+quote is ordinary text. Lines are joined only where that gives a record of 17 fields, of any size.
 
-Files of every size are read line by line, so that many tasks can share a large one.
+Files of every size are read line by line, so that many tasks can share a large one. Running counts
+of quotes and delimiters decide which lines belong together before any of them are gathered.
 """
 
-import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -15,32 +15,43 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from toteflow.functions import computed_once
-from toteflow.operators.skew import OrderedGroups, earlier_max, lookup, position, running_sum
+from toteflow.functions.text import percent_decoded
+from toteflow.operators.skew import (
+    OrderedGroups,
+    earlier_max,
+    explode_range,
+    following,
+    lookup,
+    position,
+    previous,
+    running_sum,
+)
 from toteflow.schemas import ORDER_FIELDS
 from toteflow.session import materialize
 from toteflow.sources.folder import Folder
 
 _IN_FILE = ["file_block_start", "read_order"]
-_URL_START = "^[^/]*(//[^/]*)?"
+_DELIMITERS = len(ORDER_FIELDS) - 1
 # What may stand between a field's quotes.
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
 
 
 def base_name(path: Column) -> Column:
     """The last part of a file's URL, unescaped."""
-    return F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
+    return percent_decoded(F.substring_index(path, "/", -1))
 
 
 @dataclass(frozen=True)
 class FileFormat:
     """How a sender writes its files.
 
-    ``name_of`` turns a file's URL into its name in the staging table. Lines are not joined into a
-    record of more than ``max_record_chars``: quotes so far apart are strays, and each line is a record.
+    ``name_of`` turns a file's URL into its name in the staging table. If the sender may write
+    ``stray_quotes``, two that look like a pair are taken for strays where the lines of both are whole
+    records by themselves. Without them, every valid record is read exactly as RFC 4180 says.
     """
 
     delimiter: str = ","
-    max_record_chars: int = 16 << 20
+    stray_quotes: bool = True
     name_of: Callable[[Column], Column] = base_name
 
     @property
@@ -89,8 +100,7 @@ def read_order_files(
 
 
 def _path_within(spark: SparkSession, folder: str) -> Column:
-    depth = re.sub(_URL_START, "", Folder(spark, folder).path).rstrip("/").count("/")
-    return F.regexp_replace("_metadata.file_path", f"{_URL_START}(/[^/]*){{0,{depth}}}/", "").alias("path")
+    return Folder(spark, folder).path_of_scanned_file().alias("path")
 
 
 def _quote_effects(layout: FileFormat) -> list[Column]:
@@ -111,54 +121,103 @@ def _quote_effects(layout: FileFormat) -> list[Column]:
 
 
 def _joined_lines(lines: DataFrame, layout: FileFormat) -> DataFrame:
-    """The records of several lines: the first line's ``read_order`` gets the ``record``, and the others a blank.
+    """The records of several lines: the first line's ``read_order`` gets the ``record``, and the others a blank."""
+    affected = lookup(lines, lines.where("opens").select("path").distinct(), ["path"], "inner")
+    counted = OrderedGroups(materialize(_count_delimiters(affected, layout)), ["path"], _IN_FILE)
+    numbered = materialize(counted.annotate(line=position()))
+    spans = _settle_overlaps(_fitting_spans(_scan_quotes(numbered.where("has_lone_quote"))))
+    record = "if(place = 0, array_join(lines.value, chr(10)), '') AS record"
+    return (
+        explode_range(spans, "line", "first_line", "last_line")
+        .join(numbered.select("path", "line", "read_order"), ["path", "line"])
+        .join(lines.select("read_order", "value"), "read_order")
+        .groupBy("path", "first_line")
+        .agg(F.sort_array(F.collect_list(F.struct("line", "read_order", "value"))).alias("lines"))
+        .selectExpr(f"inline(transform(lines, (line, place) -> struct(line.read_order AS read_order, {record})))")
+    )
+
+
+def _count_delimiters(lines: DataFrame, layout: FileFormat) -> DataFrame:
+    """Each line's delimiters outside quotes, for every part that it could play in a record of several lines.
 
-    A line either settles whether the next begins inside quotes, or passes that on, or reverses it.
-    So the state follows from the last line that settled it and the number of reversals since.
+    It may be the ``opening`` line, a ``middle`` one or the ``closing`` one; or it ``is_whole`` by itself.
+    A line without a lone quote can only lie inside a field, and needs no counting.
     """
-    affected = lookup(lines, lines.where("opens").select("path").distinct(), ["path"], "inner")
-    effects = affected.selectExpr(
+    line, quote = F.col("value"), F.lit('"')
+    has_lone_quote = F.replace(line, F.lit('""')).contains(quote)
+
+    def delimiters(may_be: Column, *parts: Column) -> Column:
+        return F.when(has_lone_quote & may_be, F.size(_raw_fields(F.concat(*parts), layout)) - 1)
+
+    return lines.select(
         "path",
         *_IN_FILE,
-        "length(value) + 1 AS chars",
-        "int(opens) AS opens",
-        "continues",
-        "continues AND NOT stays AS closes",
-        "NOT continues OR stays = opens AS settles",
-        "int(opens AND continues AND NOT stays) AS reverses",
+        has_lone_quote.alias("has_lone_quote"),
+        delimiters(F.col("opens"), line, quote).alias("opening"),
+        delimiters(F.col("stays"), quote, line, quote).alias("middle"),
+        delimiters(F.col("continues"), quote, line).alias("closing"),
+        delimiters(F.lit(layout.stray_quotes), line).eqNullSafe(_DELIMITERS).alias("is_whole"),
     )
-    begins = "NOT continues OR (zeroifnull(settled) + reversals - reverses) % 2 = 0"
-    traced = (
-        OrderedGroups(materialize(effects), ["path"], _IN_FILE)
-        .with_measures(line=position(), reversals=running_sum("reverses"))
-        .with_measures(settled=earlier_max(F.expr("if(settles, 2 * line + (opens + reversals) % 2, NULL)")))
-        .annotate(begun=earlier_max(F.expr(f"if({begins}, line, NULL)")))
-        .withColumn("first_line", F.expr(f"if({begins}, line, begun)"))
+
+
+def _scan_quotes(lines: DataFrame) -> DataFrame:
+    """Count on through each file's lines with lone quotes, as if each began inside a quoted field.
+
+    A line ``ends`` a ``stretch``, and gets the number of the next, unless it opens another field that
+    the next such line closes. ``passed`` is the number of delimiters so far.
+    """
+    ends = F.expr("middle IS NULL OR next_closes IS NOT TRUE")
+    passes = F.zeroifnull(F.when(ends, F.col("closing")).otherwise(F.col("middle")))
+    return materialize(
+        OrderedGroups(lines, ["path"], ["line"])
+        .with_measures(next_closes=following(F.isnotnull("closing")))
+        .annotate(stretch=running_sum(ends.cast("int")), passed=running_sum(passes))
+        .withColumn("ends", ends)
+    )
+
+
+def _fitting_spans(scanned: DataFrame) -> DataFrame:
+    """The stretches whose ``last_line`` closes a record of the right field count, and where that could start.
+
+    The ``earliest`` start may be the line that ends the stretch before; ``own_start`` is the first that isn't.
+    """
+    stretch = ["path", "stretch"]
+    closing = scanned.where("ends AND closing IS NOT NULL").selectExpr(
+        "path", "stretch - 1 AS stretch", "line AS last_line", "passed AS passed_at_end", "is_whole AS ends_whole"
     )
-    run = ["path", "first_line"]
-    in_runs = materialize(traced.where("opens = 1 OR line > first_line"))
-    is_closed = f"bool_or(closes AND line > first_line) AND sum(chars) <= {layout.max_record_chars}"
-    closed = in_runs.groupBy(run).agg(F.expr(is_closed).alias("closed")).where("closed")
     return (
-        lookup(in_runs, closed, run, "inner")
-        .join(lines.select("read_order", "value"), "read_order")
-        .groupBy(run)
-        .agg(F.sort_array(F.collect_list(F.struct("line", "read_order", "value"))).alias("lines"))
-        .withColumn("record", F.array_join("lines.value", "\n"))
-        .where(F.size(_raw_fields(layout)) == len(ORDER_FIELDS))
-        .select("record", F.posexplode("lines.read_order").alias("place", "read_order"))
-        .selectExpr("read_order", "if(place = 0, record, '') AS record")
+        lookup(scanned.where("opening IS NOT NULL"), closing, stretch, "inner")
+        .where(f"opening + passed_at_end - passed = {_DELIMITERS} AND NOT (is_whole AND ends_whole)")
+        .groupBy(*stretch, "last_line")
+        .agg(F.min("line").alias("earliest"), F.expr("min(if(ends, NULL, line)) AS own_start"))
+    )
+
+
+def _settle_overlaps(spans: DataFrame) -> DataFrame:
+    """Give each record its ``first_line``. A line that could both close one and open the next does the former.
+
+    A span that doesn't need such a line surely is a record. After it, those that do lose and win in turn.
+    """
+    is_contested = "earliest <=> last_line_before"
+    sure = F.expr(f"if({is_contested} AND own_start IS NULL, NULL, stretch)")
+    first_line = f"if({is_contested} AND (stretch - last_sure) % 2 = 1, own_start, earliest) AS first_line"
+    return (
+        OrderedGroups(materialize(spans), ["path"], ["stretch"])
+        .with_measures(last_line_before=previous("last_line"))
+        .annotate(last_sure=earlier_max(sure))
+        .selectExpr("path", first_line, "last_line")
+        .where("first_line IS NOT NULL")
     )
 
 
-def _without_line_end() -> Column:
-    return F.expr("if(endswith(record, chr(13)), left(record, length(record) - 1), record)")
+def _without_line_end(record: Column) -> Column:
+    return F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
 
 
-def _raw_fields(layout: FileFormat) -> Column:
-    """The fields of a ``record``, still in their quotes."""
+def _raw_fields(record: Column, layout: FileFormat) -> Column:
+    """The fields of a record, still in their quotes."""
     field = rf'\G("{_QUOTED_TEXT}"|{layout.bare_field}){layout.separator}'
-    return F.regexp_extract_all(F.concat(_without_line_end(), F.lit(layout.delimiter)), F.lit(field), 1)
+    return F.regexp_extract_all(F.concat(_without_line_end(record), F.lit(layout.delimiter)), F.lit(field), 1)
 
 
 def _unquoted(field: Column) -> Column:
@@ -170,12 +229,12 @@ def _unquoted(field: Column) -> Column:
 def _number_records(records: DataFrame, layout: FileFormat) -> DataFrame:
     in_files = OrderedGroups(records, ["file_name"], ["path", *_IN_FILE]).annotate(row_no=position())
     parsed = materialize(
-        in_files.withColumn("fields", computed_once(_raw_fields(layout))).select(
+        in_files.withColumn("fields", computed_once(_raw_fields(F.col("record"), layout))).select(
             "file_name",
             "path",
             "row_no",
             *[_unquoted(F.get("fields", place)).alias(name) for place, name in enumerate(ORDER_FIELDS)],
-            F.when(F.size("fields") != len(ORDER_FIELDS), _without_line_end()).alias("raw_record"),
+            F.when(F.size("fields") != len(ORDER_FIELDS), _without_line_end(F.col("record"))).alias("raw_record"),
         )
     )
     sizes = parsed.groupBy("file_name").agg(F.count("*").alias("size"))
