@@ -10,7 +10,7 @@ import pytest
 from tests.builders import frame, rows_of
 from toteflow.session import in_parallel, materialize, scratch_folder, scratch_scope
 from toteflow.sources import store as store_module
-from toteflow.sources.store import Store, days_of
+from toteflow.sources.store import Buckets, Store, days_of
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2025, 12, day) for day in (15, 16, 17))
 
@@ -69,6 +69,25 @@ def test_replacing_days_clears_those_without_rows_and_spares_the_others(spark, s
     assert set(days_of(store.read("notes"), "day")) == {None, str(MONDAY), str(TUESDAY)}
 
 
+def test_replacing_a_bucket_spares_the_rest_of_its_day(spark, store):
+    by, rows = Buckets("day", "note", 4), [(day, note) for day in (MONDAY, None) for note in [*"abcdefgh", None]]
+    with store.publish() as out:
+        out.replace_buckets("notes", dated(spark, *rows), by, None)
+    added, before = dated(spark, (MONDAY, "a  ")), store.paths("notes")
+    bucket = store.read_buckets("notes", by.touched_by(added))
+    assert (MONDAY, "a") in rows_of(bucket) and bucket.count() < 6
+    with store.publish() as out:
+        out.replace_buckets("notes", bucket.union(added), by, by.touched_by(added))
+
+    assert set(rows_of(store.read("notes"))) == {*rows, (MONDAY, "a  ")} and store.read("notes", [None]).count() == 9
+    assert len(store.unused_folders()) == 1 and set(store.unused_folders()) == set(before) - set(store.paths("notes"))
+    with store.publish() as out:
+        out.replace_days("notes", added, "day", [MONDAY])
+    assert (store.buckets("notes"), store.read("notes").count()) == (by, 10)
+    with pytest.raises(ValueError, match="layout"), store.publish() as out:
+        out.replace_buckets("notes", added, Buckets("day", "note", 5), [])
+
+
 def test_rows_of_another_shape_are_not_appended(spark, store):
     with store.publish() as out:
         out.replace("notes", dated(spark, (MONDAY, "a")))

@@ -6,7 +6,8 @@ last, lists the folders that make up each table::
 
     ROOT/_versions/0000000007.json
     ROOT/manifest/load=3f2a.../part-00000.parquet
-    ROOT/pick_plan/load=9c41.../work_date=2025-12-20/part-00000.parquet
+    ROOT/stock_feed/load=9c41.../delivery_date=2025-12-20/part-00000.parquet
+    ROOT/pick_plan/load=77b0.../work_date=2025-12-20/bucket=3/part-00000.parquet
 
 A job that stops midway leaves only folders that no version lists. Nothing is ever deleted here;
 ``Store.unused_folders`` names what housekeeping may remove. A store has one writer at a time.
@@ -17,9 +18,10 @@ import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,7 +29,10 @@ from toteflow.session import scratch_folder
 from toteflow.sources.folder import Folder
 
 Days = Iterable[date | str | None]
+DayBuckets = Iterable[tuple[str | None, int]]
+"""Pairs of a day and the number of one of its buckets."""
 
+_BUCKET = "bucket"
 _FOLDERS_PER_MERGE = 16
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _FORMAT_OPTIONS = {
@@ -36,6 +41,27 @@ _FORMAT_OPTIONS = {
 }
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """A way to store a table by ``day``, and each day in ``count`` folders by a hash of a ``code`` column.
+
+    A change to the rows of one code then rewrites one bucket. Trailing spaces of a code don't count.
+    """
+
+    day: str
+    code: str
+    count: int
+
+    @property
+    def number(self) -> Column:
+        """The bucket of a row."""
+        return F.pmod(F.xxhash64(F.rtrim(self.code)), F.lit(self.count))
+
+    def touched_by(self, rows: DataFrame) -> list[tuple[str | None, int]]:
+        """The days and buckets in which ``rows`` belong: at most ``count`` a day, however many rows there are."""
+        return list(map(tuple, rows.select(F.col(self.day).cast("string"), self.number).distinct().collect()))
+
+
 class Store:
     """The published tables under one output folder."""
 
@@ -60,6 +86,15 @@ class Store:
         folders = table["folders"] if days is None else _of_days(table["folders"], days)
         return _scan(self, name, {**table, "folders": folders})
 
+    def buckets(self, name: str) -> Buckets | None:
+        """How a table is bucketed; None if it isn't, or doesn't exist."""
+        return _buckets_of(self._latest()["tables"].get(name, {}))
+
+    def read_buckets(self, name: str, buckets: DayBuckets) -> DataFrame:
+        """Some buckets of a table as last published. No other folder is even listed."""
+        table = self._latest()["tables"][name]
+        return _scan(self, name, {**table, "folders": _of_buckets(table["folders"], buckets)})
+
     def paths(self, name: str) -> list[str]:
         """The folders that hold a table's files, for readers other than Spark."""
         return [f"{self.folder.path}/{name}/{part}" for part in self._latest()["tables"][name]["folders"]]
@@ -77,15 +112,18 @@ class Store:
         self._versions.create_text(_version_file(version["number"]), json.dumps(version))
 
     def unused_folders(self) -> list[str]:
-        """Loads and days that were replaced or never finished. They can go once no job uses the store."""
+        """Loads, days and buckets that were replaced or never finished. They can go once no job uses the store."""
         used = {f"{name}/{part}" for name, table in self._latest()["tables"].items() for part in table["folders"]}
-        partly_used = {folder.rpartition("/")[0] for folder in used}
-        found = []
-        for name in self.folder.names():
-            for load in (f"{name}/{child}" for child in self.folder.names(name) if child.startswith("load=")):
-                days = [f"{load}/{child}" for child in self.folder.names(load) if "=" in child]
-                found += days if load in partly_used else [load]
-        return [f"{self.folder.path}/{folder}" for folder in found if folder not in used]
+        partly_used = {folder.rsplit("/", levels)[0] for folder in used for levels in (1, 2)}
+
+        def unused_in(parent: str, mark: str = "=") -> Iterator[str]:
+            for folder in (f"{parent}/{child}" for child in self.folder.names(parent) if mark in child):
+                if folder in partly_used:
+                    yield from unused_in(folder)
+                elif folder not in used:
+                    yield f"{self.folder.path}/{folder}"
+
+        return [folder for name in self.folder.names() for folder in unused_in(name, "load=")]
 
     def _latest(self) -> dict:
         """Only the first look lists the versions; later ones go on from the last that was seen."""
@@ -120,10 +158,19 @@ class Publication:
         return written
 
     def replace_days(self, name: str, rows: DataFrame, by_day: str, days: Days | None) -> DataFrame:
-        """Make ``rows`` the content of ``days`` (None for all). A listed day without rows ends up empty."""
-        folders = self._folders(name)
+        """Make ``rows`` the content of ``days`` (None for all). A listed day without rows ends up empty.
+
+        A table that is stored in buckets stays so.
+        """
+        folders, buckets = self._folders(name), _buckets_of(self._version["tables"].get(name, {}))
         dropped = set(folders if days is None else _of_days(folders, days))
-        return self._write(name, rows, by_day, kept=[folder for folder in folders if folder not in dropped])
+        return self._write(name, rows, buckets or by_day, kept=[folder for folder in folders if folder not in dropped])
+
+    def replace_buckets(self, name: str, rows: DataFrame, by: Buckets, buckets: DayBuckets | None) -> DataFrame:
+        """Make ``rows`` the content of ``buckets`` (None for all), and leave the files of all others alone."""
+        folders = self._folders(name)
+        dropped = set(folders if buckets is None else _of_buckets(folders, buckets))
+        return self._write(name, rows, by, kept=[folder for folder in folders if folder not in dropped])
 
     def export_json(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table with JSON records that keep null fields. File name order is row order."""
@@ -155,23 +202,27 @@ class Publication:
         self._merge_folders(name)
 
     def _write(
-        self, name: str, rows: DataFrame, by_day: str | None, kept: list[str], file_format: str = "parquet"
+        self, name: str, rows: DataFrame, by: str | Buckets | None, kept: list[str], file_format: str = "parquet"
     ) -> DataFrame:
         plain_schema = StructType()
         for field in rows.schema.toNullable():
             plain_schema.add(field.name, field.dataType)
-        layout = {"schema": plain_schema.jsonValue(), "format": file_format, "by_day": by_day}
-        if kept and any(self._version["tables"][name][key] != value for key, value in layout.items()):
+        layout = {"schema": plain_schema.jsonValue(), "format": file_format, "by_day": by, "buckets": None}
+        levels = [by] if by else []
+        if isinstance(by, Buckets):
+            layout |= {"by_day": by.day, "buckets": [by.code, by.count]}
+            rows, levels = rows.withColumn(_BUCKET, by.number), [by.day, _BUCKET]
+        if kept and any(self._version["tables"][name].get(key) != value for key, value in layout.items()):
             raise ValueError(f"The new rows of {name!r} differ from the stored ones in columns or layout.")
 
-        load = f"load={uuid.uuid4().hex}"
-        # Rebalancing gives each day few files, yet still splits a very large day over many tasks.
-        writer = rows.hint("rebalance", by_day).write.partitionBy(by_day) if by_day else rows.write
-        writer.save(f"{self.store.folder.path}/{name}/{load}", format=file_format, **_FORMAT_OPTIONS[file_format])
+        load, root = f"load={uuid.uuid4().hex}", self.store.folder
+        # Rebalancing gives each folder few files, yet still splits a very large one over many tasks.
+        writer = rows.hint("rebalance", *levels).write.partitionBy(levels) if levels else rows.write
+        writer.save(f"{root.path}/{name}/{load}", format=file_format, **_FORMAT_OPTIONS[file_format])
         written = [load]
-        if by_day:
-            names = self.store.folder.names(f"{name}/{load}")
-            written = [f"{load}/{day}" for day in names if day.startswith(f"{by_day}=")]
+        for level in levels:
+            below = [(parent, child) for parent in written for child in root.names(f"{name}/{parent}")]
+            written = [f"{parent}/{child}" for parent, child in below if child.startswith(f"{level}=")]
         merges = self._version["tables"].get(name, {}).get("merges", {})
         merges = {folder: merges[folder] for folder in kept if folder in merges}
         self._version["tables"][name] = {**layout, "folders": kept + written, "merges": merges}
@@ -197,6 +248,24 @@ def _scan(store: Store, name: str, table: dict) -> DataFrame:
     return reader.load([f"{base}/{folder}" for folder in table["folders"]], format=table["format"]).to(schema)
 
 
+def _buckets_of(table: dict) -> Buckets | None:
+    return Buckets(table["by_day"], *table["buckets"]) if table.get("buckets") else None
+
+
 def _of_days(folders: list[str], days: Days) -> list[str]:
-    wanted = {_NULL_PARTITION if day is None else str(day) for day in days}
-    return [folder for folder in folders if folder.rpartition("=")[2] in wanted]
+    wanted = set(map(_folder_value, days))
+    return [folder for folder in folders if _folder_values(folder)[0] in wanted]
+
+
+def _of_buckets(folders: list[str], buckets: DayBuckets) -> list[str]:
+    wanted = {tuple(map(_folder_value, bucket)) for bucket in buckets}
+    return [folder for folder in folders if _folder_values(folder) in wanted]
+
+
+def _folder_value(value: object) -> str:
+    return _NULL_PARTITION if value is None else str(value)
+
+
+def _folder_values(folder: str) -> tuple[str, ...]:
+    """The day and any bucket in a folder's path, after its load."""
+    return tuple(level.partition("=")[2] for level in folder.split("/")[1:])
