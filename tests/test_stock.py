@@ -5,8 +5,9 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.builders import element, payload, planned, rows_of, table, warehouse
+from tests.builders import element, payload, planned, rows_of, submission, table, warehouse
 from toteflow.operators import stock_feed, stock_sync
+from toteflow.operators.catalog import judge_requests
 from toteflow.plans import stock
 from toteflow.schemas import PICK_PLAN
 from toteflow.sources.feed_files import read_feed_files
@@ -107,3 +108,37 @@ def test_a_payload_that_only_starts_as_json_gives_no_rows(spark):
     payloads = table(spark, "stock_payloads", [payload(1, json.dumps({"detail": [element(1)]}) + ',null],"x":[1')])
     assert rows_of(stock_feed.shred_stock_feed(payloads)) == []
     assert rows_of(stock_feed.feed_rejects(payloads), "reason") == ["bad_json"]
+
+
+def test_a_string_is_no_element_whatever_its_neighbours_hold_and_whatever_ran_before(spark, configure):
+    disguised, repeating = json.dumps(json.dumps(element(9))), '{"Note":1,"Note":2,' + json.dumps(element(1))[1:]
+    text = f'{{"detail":[{repeating},{disguised},[{repeating}],-0.5]}}'
+    payloads = table(spark, "stock_payloads", [payload(1, text)])
+
+    def judged():
+        rejects = rows_of(stock_feed.feed_rejects(payloads), "element_no", "reason")
+        return rows_of(receipts_of(payloads), "received_qty", "versions"), rejects
+
+    expected, settings = ([(1, 1)], [(number, "missing_key") for number in (2, 3, 4)]), spark.conf.getAll
+    assert judged() == expected
+    judge_requests(table(spark, "catalog_requests", [submission(1)])).collect()
+    assert judged() == expected and spark.conf.getAll == settings
+    configure({"spark.sql.variant.allowDuplicateKeys": "true"})
+    assert judged() == expected
+
+
+def test_stray_files_are_quarantined_and_unwanted_ones_never_opened(spark, store, tmp_path):
+    day = "warehouse_code=FC01/fetch_date=2025-12-20"
+    strays = [f"{day}/{name}" for name in ("054540-1 copy.json", "256100-2.json", f"060000-{2**63}.json", "x.json.gz")]
+    strays += ["notes.txt", f"old/{day}/070000-3.json", "warehouse_code=FC01/fetch_date=2025-02-30/070000-4.json"]
+    unwanted = [f"{other}/070000-5.json" for other in (day.replace("FC01", "FC06"), day.replace("12-20", "12-19"))]
+    for name in [f"{day}/054540.25-1.json", *strays, *unwanted]:
+        (tmp_path / "feed" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "feed" / name).write_text(payload(1, [element(4)])["payload"])
+    landed = read_feed_files(spark, str(tmp_path / "feed"), [SATURDAY.date()])
+    for name in unwanted:
+        (tmp_path / "feed" / name).unlink()
+
+    stock.load_stock_feed(Warehouse(spark, stock_payloads=landed), store)
+    assert rows_of(store.read("stock_feed"), "fetched_at") == [datetime(2025, 12, 20, 5, 45, 40, 250_000)]
+    assert rows_of(store.read("landing_rejects")) == [(name, "misnamed_file", None) for name in sorted(strays)]

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from toteflow.config import DEFAULT_WAREHOUSE
 from toteflow.functions import computed_once
-from toteflow.functions.json_text import is_json, strict_json
+from toteflow.functions.json_text import TAG, is_json, strict_json, tagged
 from toteflow.functions.numbers import whole_number
 from toteflow.functions.text import first_reason, fixed_width, trim_codes
-from toteflow.operators.skew import OrderedGroups, following, position, previous
+from toteflow.operators.skew import OrderedGroups, earlier_max, following, position, previous
 from toteflow.session import materialize
+from toteflow.sources.feed_files import intact
 
 # Columns of the flat feed and the element keys they come from. The quantity to pick is the one received.
 FEED_KEYS = {
@@ -50,7 +51,7 @@ def select_payloads(
     payloads: DataFrame, warehouse: str = DEFAULT_WAREHOUSE, dates: Sequence[date] | None = None
 ) -> DataFrame:
     """The responses of one warehouse, fetched on the given dates or on any."""
-    chosen = payloads.where(F.col("warehouse_code") == warehouse)
+    chosen = intact(payloads).where(F.col("warehouse_code") == warehouse)
     if dates is None:
         return chosen
     day = F.col("fetched_at").cast("date")
@@ -131,6 +132,28 @@ def merge_receipts(receipts: DataFrame, *more_keys: str) -> DataFrame:
     return merged.select(*key, *[f"last.{name}" for name in _RECEIPT_VALUES + _FEED_ORDER], "versions")
 
 
+def receipt_steps(receipts: DataFrame, elements: DataFrame) -> DataFrame:
+    """How newly landed ``usable_elements`` move the ``receipts`` on, one payload after another by id.
+
+    One row per key and payload that has a newer word on it than all before. ``previous_qty`` is the
+    ``received_qty`` of the key's step before, and null at its first step.
+    """
+
+    def word(is_stored: bool) -> Column:
+        """Words compare by age. A stored one beats its own copy, so a repeated payload makes no step."""
+        return F.struct(*_FEED_ORDER, F.lit(is_stored).alias("is_stored"), "received_qty")
+
+    landed = elements.groupBy(*RECEIPT_KEY, "payload_id").agg(F.max(word(False)).alias("word"))
+    words = landed.unionByName(receipts.select(*RECEIPT_KEY, word(True).alias("word")), allowMissingColumns=True)
+    traced = OrderedGroups(materialize(words), RECEIPT_KEY, ["payload_id"]).annotate(standing=earlier_max("word"))
+    return traced.where("NOT word.is_stored AND (standing IS NULL OR word > standing)").selectExpr(
+        *RECEIPT_KEY,
+        "payload_id",
+        "word.received_qty",
+        "if(standing.is_stored, NULL, standing.received_qty) AS previous_qty",
+    )
+
+
 def receiving_progress(receipts: DataFrame, *more_keys: str) -> DataFrame:
     """Per day and batch: what has arrived, what is still short of the orders, and how many stores lack nothing."""
     key = [*more_keys, "delivery_date", "batch_no"]
@@ -138,16 +161,17 @@ def receiving_progress(receipts: DataFrame, *more_keys: str) -> DataFrame:
         F.count("*").alias("receipts"),
         F.sum("received_qty").alias("received_qty"),
         F.expr("sum(greatest(bigint(order_qty) - received_qty, 0)) AS open_qty"),
-        F.max("fetched_at").alias("fetched_at"),
-    )
-    return stores.groupBy(key).agg(
-        F.sum("receipts").alias("receipts"),
-        F.count("*").alias("stores"),
-        F.expr("count_if(open_qty = 0) AS complete_stores"),
-        F.sum("received_qty").alias("received_qty"),
-        F.sum("open_qty").alias("open_qty"),
         F.max("fetched_at").alias("last_fetched_at"),
     )
+    counted = stores.selectExpr("*", "1 AS stores", "int(open_qty = 0) AS complete_stores")
+    return add_progress(counted, *more_keys)
+
+
+def add_progress(partial: DataFrame, *more_keys: str) -> DataFrame:
+    """Add up ``receiving_progress`` that was taken over separate sets of stores."""
+    sums = [F.sum(name).alias(name) for name in ("receipts", "stores", "complete_stores", "received_qty", "open_qty")]
+    latest = F.max("last_fetched_at").alias("last_fetched_at")
+    return partial.groupBy(*more_keys, "delivery_date", "batch_no").agg(*sums, latest)
 
 
 def feed_changes(feed: DataFrame) -> DataFrame:
@@ -196,11 +220,11 @@ def _detail(element_kind: str) -> Column:
 
 def _elements() -> Column:
     """A payload's elements as structs; null if it isn't readable."""
-    # One element that isn't an object fails the direct parse. Only then are elements read one by one,
-    # leaving out strings, whose text could look like an object.
+    # One element that isn't an object fails the direct parse. Only then are elements read one by one.
+    # A string's text could look like an object, so a tagged copy tells which they really are.
     one_by_one = F.zip_with(
         _detail("string"),
-        F.coalesce(_detail("variant"), F.array()),
-        lambda text, value: F.when(~F.schema_of_variant(value).eqNullSafe("STRING"), F.from_json(text, _ELEMENT)),
+        strict_json(tagged("payload"), f"struct<{TAG}detail: array<string>>")[f"{TAG}detail"],
+        lambda text, typed: F.when(typed.startswith("{"), F.from_json(text, _ELEMENT)),
     )
     return F.coalesce(_detail(_ELEMENT), one_by_one)

@@ -21,6 +21,17 @@ EARLIER_QTY_NOTE = "QtyOld "
 
 _CODES = ["batch_no", "product_code", "store_id"]
 _MATCH = ["work_date", *[f"trimmed_{code}" for code in _CODES]]
+_CORRECTION_COLUMNS = [
+    "payload_id",
+    "plan_row_id",
+    "work_date",
+    "store_id",
+    "tote_id",
+    "product_code",
+    "qty_before",
+    "qty_after",
+    "product_size_od",
+]
 
 
 def sync_plan(plan: DataFrame, receipts: DataFrame, zero_through: int | None = 3) -> DataFrame:
@@ -31,19 +42,26 @@ def sync_plan(plan: DataFrame, receipts: DataFrame, zero_through: int | None = 3
     earlier quantity there, which makes the sync safe to repeat. The result also has
     ``planned_qty``, the quantity before, and ``has_receipt``.
     """
-    keyed = _with_match_key(plan)
-    # Keeping only the top ranks lets Spark trim each key before the shuffle, so a hot key costs nothing.
-    rank = F.row_number().over(Window.partitionBy(_MATCH).orderBy(_rank_order()))
-    leaders = (
-        keyed.withColumn("rank", rank)
-        .where(F.col("rank") <= (zero_through or 1))
-        .groupBy(_MATCH)
-        .agg(F.min_by("plan_row_id", "rank").alias("first_row"), F.collect_list("plan_row_id").alias("top_rows"))
-    )
-    matched = lookup(keyed, leaders.join(_received(receipts), _MATCH), _MATCH)
-    emptied = "first_row IS NOT NULL" if zero_through is None else "array_contains(top_rows, plan_row_id)"
-    synced = f"CASE WHEN plan_row_id = first_row THEN received_qty WHEN {emptied} THEN 0 ELSE pick_qty END"
-    return _corrected(matched, F.expr(synced))
+    return _corrected(*_load_first_rows(plan, _received(receipts), zero_through))
+
+
+def plan_corrections(plan: DataFrame, steps: DataFrame, zero_through: int | None = 3) -> DataFrame:
+    """What pickers must be told if ``sync_plan`` is applied after each of the ``receipt_steps``.
+
+    One row per payload and plan row whose quantity or note it changes, with ``qty_before`` and
+    ``qty_after``. Only a key's first step can empty rows or write notes. Later ones move just the
+    quantity of its first row, so no step is ever paired with all rows of its key.
+    """
+    opening = _received(steps.where("previous_qty IS NULL"), "payload_id")
+    matched, pick_qty = _load_first_rows(plan, opening, zero_through)
+    changes = {"qty_before": F.col("pick_qty"), "qty_after": pick_qty, "product_size_od": _note()}
+    opened = matched.withColumns({**changes, "note_before": F.col("product_size_od")}).where("payload_id IS NOT NULL")
+    changed = opened.where("NOT (qty_before <=> qty_after AND note_before <=> product_size_od)")
+
+    later = _received(steps.where("previous_qty != received_qty"), "previous_qty", "payload_id")
+    moves = ["qty_after", "qty_before", "payload_id"]
+    moved = lookup(later.toDF(*_MATCH, *moves), opened.where("plan_row_id = first_row").drop(*moves), _MATCH, "inner")
+    return changed.select(_CORRECTION_COLUMNS).union(moved.select(_CORRECTION_COLUMNS))
 
 
 def spread_receipts(plan: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -118,23 +136,43 @@ def repack_plan(
     return pack_totes(lines, spec, order=walking_order("product_code")).select(*key, "box", "category", "qty")
 
 
+def _load_first_rows(plan: DataFrame, received: DataFrame, zero_through: int | None) -> tuple[DataFrame, Column]:
+    """The plan beside what was ``received`` and each key's ``first_row``, and a row's quantity after the sync."""
+    keyed = _with_match_key(plan)
+    # Keeping only the top ranks lets Spark trim each key before the shuffle, so a hot key costs nothing.
+    rank = F.row_number().over(Window.partitionBy(_MATCH).orderBy(_rank_order()))
+    leaders = (
+        keyed.withColumn("rank", rank)
+        .where(F.col("rank") <= (zero_through or 1))
+        .groupBy(_MATCH)
+        .agg(F.min_by("plan_row_id", "rank").alias("first_row"), F.collect_list("plan_row_id").alias("top_rows"))
+    )
+    emptied = "first_row IS NOT NULL" if zero_through is None else "array_contains(top_rows, plan_row_id)"
+    synced = f"CASE WHEN plan_row_id = first_row THEN received_qty WHEN {emptied} THEN 0 ELSE pick_qty END"
+    return lookup(keyed, leaders.join(received, _MATCH), _MATCH), F.expr(synced)
+
+
 def _with_match_key(plan: DataFrame) -> DataFrame:
     return plan.withColumns({f"trimmed_{code}": F.rtrim(code) for code in _CODES})
 
 
-def _received(receipts: DataFrame) -> DataFrame:
-    return receipts.select(*RECEIPT_KEY, "received_qty").toDF(*_MATCH, "received_qty")
+def _received(receipts: DataFrame, *more: str) -> DataFrame:
+    return receipts.select(*RECEIPT_KEY, "received_qty", *more).toDF(*_MATCH, "received_qty", *more)
 
 
 def _rank_order() -> list:
     return [F.isnull("tote_id"), "tote_id", "plan_row_id"]
 
 
-def _corrected(matched: DataFrame, pick_qty: Column) -> DataFrame:
+def _note() -> Column:
     first_sync = F.expr("received_qty IS NOT NULL AND rtrim(product_size_od) = ''")
     note = F.concat(F.lit(EARLIER_QTY_NOTE), F.col("pick_qty").cast("string"))
+    return F.when(first_sync, note).otherwise(F.col("product_size_od"))
+
+
+def _corrected(matched: DataFrame, pick_qty: Column) -> DataFrame:
     changes = {
-        "product_size_od": F.when(first_sync, note).otherwise(F.col("product_size_od")),
+        "product_size_od": _note(),
         "pick_qty": pick_qty,
         "planned_qty": F.col("pick_qty"),
         "has_receipt": F.isnotnull("received_qty"),

@@ -1,6 +1,12 @@
-"""Loading the stock feed and applying it to the pick plan."""
+"""Loading the stock feed and applying it to the pick plan.
 
+The batch jobs replace whole days. Jobs that follow the feed keep plan and receipts in buckets of
+stores instead, so that a response costs one bucket of each, however large its day is.
+"""
+
+import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,11 +16,17 @@ from toteflow.config import DEFAULT_WAREHOUSE
 from toteflow.operators import stock_feed, stock_sync
 from toteflow.schemas import PICK_PLAN
 from toteflow.session import cached, in_parallel, spread_out
-from toteflow.sources.store import Publication, Store, days_of
+from toteflow.sources.feed_files import DAMAGE, damaged
+from toteflow.sources.store import Buckets, Publication, Store
 from toteflow.sources.tables import Warehouse
 
 Correction = Callable[[DataFrame, DataFrame], DataFrame]
 
+LANDING_REJECTS = "landing_rejects"
+
+_ROWS_PER_BUCKET = 250_000
+_FEWEST_BUCKETS, _MOST_BUCKETS = 4, 1024
+
 
 def load_stock_feed(
     tables: Warehouse, store: Store, warehouse: str = DEFAULT_WAREHOUSE, dates: Sequence[date] | None = None
@@ -29,6 +41,7 @@ def load_stock_feed(
         in_parallel(
             tables.spark, lambda: _write_feed(out, payloads, dates), lambda: write_rejects(out, payloads, dates)
         )
+        write_landing_rejects(out, tables["stock_payloads"])
 
 
 def sync_stock(
@@ -54,40 +67,81 @@ def sync_stock(
 
     with cached(stock_feed.parse_payloads(chosen)) as payloads, store.publish() as out:
         in_parallel(tables.spark, lambda: load_and_correct(out, payloads), lambda: write_rejects(out, payloads, dates))
+        write_landing_rejects(out, tables["stock_payloads"])
+
 
+def seed_plan(plan: DataFrame, store: Store, buckets: int | None = None) -> None:
+    """Store the ``pick_plan`` in ``buckets`` of stores per day, by default as many as its busiest day needs.
+
+    It starts as ``plan``, unless the store has one. A plan that is in buckets already stays as it is.
+    """
+    if store.buckets("pick_plan"):
+        return
+    if "pick_plan" in store.tables():
+        plan = store.read("pick_plan")
+    if not buckets:
+        busiest = plan.groupBy("work_date").count().agg(F.max("count")).first()[0] or 0
+        buckets = min(max(math.ceil(busiest / _ROWS_PER_BUCKET), _FEWEST_BUCKETS), _MOST_BUCKETS)
+    with store.publish() as out:
+        out.replace_buckets("pick_plan", plan, Buckets("work_date", "store_id", buckets), None)
 
-def seed_plan(plan: DataFrame, store: Store) -> None:
-    """Start the stored ``pick_plan`` from ``plan``, unless the store has one."""
-    if "pick_plan" not in store.tables():
-        with store.publish() as out:
-            out.replace("pick_plan", plan, "work_date")
 
+@dataclass(frozen=True)
+class ReceiptUpdate:
+    """What newly landed responses do to the buckets that they speak of."""
 
-def apply_payloads(out: Publication, payloads: DataFrame) -> None:
-    """Correct the days of the stored ``pick_plan`` that newly landed responses speak of."""
+    by: Buckets
+    touched: list[tuple[str, int]]
+    elements: DataFrame
+    before: DataFrame
+    after: DataFrame
 
-    def correct(receipts: DataFrame, days: list) -> None:
-        synced = stock_sync.sync_plan(out.store.read("pick_plan", days), receipts)
-        out.replace_days("pick_plan", synced.select(PICK_PLAN.names), "work_date", days)
 
-    update_receipts(out, payloads, correct)
+def apply_payloads(out: Publication, payloads: DataFrame, log_corrections: bool = False) -> None:
+    """Correct the buckets of the stored ``pick_plan`` that newly landed responses speak of.
+
+    With ``log_corrections``, each plan row that a response changes is appended to ``plan_corrections``.
+    """
+    by = out.store.buckets("pick_plan")
+
+    def correct(update: ReceiptUpdate) -> None:
+        plan = out.store.read_buckets("pick_plan", update.touched)
+
+        def write_plan() -> None:
+            synced = stock_sync.sync_plan(plan, update.after).select(PICK_PLAN.names)
+            out.replace_buckets("pick_plan", synced, by, update.touched)
+
+        def write_log() -> None:
+            steps = stock_feed.receipt_steps(update.before, update.elements)
+            out.append("plan_corrections", stock_sync.plan_corrections(plan, steps), "work_date")
+
+        in_parallel(plan.sparkSession, write_plan, lambda: log_corrections and write_log())
+
+    update_receipts(out, payloads, by.count, correct)
 
 
 def update_receipts(
-    out: Publication, payloads: DataFrame, use: Callable[[DataFrame, list], None], *more_keys: str
+    out: Publication, payloads: DataFrame, buckets: int, use: Callable[[ReceiptUpdate], None], *more_keys: str
 ) -> None:
-    """Merge newly landed responses into the stored ``receipts``, and ``use`` the receipts of the days that changed.
+    """Merge newly landed responses into the stored ``receipts``, kept in ``buckets`` a day, and ``use`` the update.
 
     ``receipts`` holds each key's newest word so far, so a response that lands late never overwrites
-    a newer quantity. What cannot be used is appended to ``landed_feed_rejects``.
+    a newer quantity. What cannot be used is appended to ``landed_feed_rejects``. Receipts that were
+    stored in another way are all rewritten, once.
     """
+    store, by = out.store, Buckets("delivery_date", "store_id", buckets)
 
     def merge(parsed: DataFrame) -> None:
-        days = days_of(payloads.selectExpr("CAST(fetched_at AS date) AS day"), "day")
-        receipts = stock_feed.latest_receipts(stock_feed.shred_stock_feed(parsed, *more_keys), *more_keys)
-        if "receipts" in out.store.tables():
-            receipts = stock_feed.merge_receipts(receipts.unionByName(out.store.read("receipts", days)), *more_keys)
-        use(out.replace_days("receipts", receipts, "delivery_date", days), days)
+        feed = stock_feed.shred_stock_feed(parsed, *more_keys)
+        elements = stock_feed.usable_elements(feed, *more_keys).withColumn("versions", F.lit(1))
+        if store.buckets("receipts") == by:
+            replaced = touched = by.touched_by(elements)
+            before = store.read_buckets("receipts", touched)
+        else:
+            before = store.read("receipts") if "receipts" in store.tables() else elements.limit(0)
+            replaced, touched = None, by.touched_by(elements.unionByName(before))
+        merged = stock_feed.merge_receipts(elements.unionByName(before), *more_keys)
+        use(ReceiptUpdate(by, touched, elements, before, out.replace_buckets("receipts", merged, by, replaced)))
 
     with cached(stock_feed.parse_payloads(payloads)) as parsed:
         in_parallel(
@@ -97,6 +151,12 @@ def update_receipts(
         )
 
 
+def write_landing_rejects(out: Publication, landed: DataFrame) -> None:
+    """If the responses come from a folder, replace ``landing_rejects`` with the strays that lie there."""
+    if DAMAGE in landed.columns:
+        out.replace(LANDING_REJECTS, damaged(landed))
+
+
 def write_rejects(out: Publication, payloads: DataFrame, dates: Sequence[date] | None = None) -> DataFrame:
     """Replace ``feed_rejects`` for the given delivery dates."""
     rejects = stock_feed.feed_rejects(payloads).withColumn("delivery_date", F.col("fetched_at").cast("date"))

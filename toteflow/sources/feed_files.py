@@ -2,20 +2,36 @@
 
     FOLDER/warehouse_code=FC01/fetch_date=2025-12-20/054540-1073.json
 
-The file name holds the time of the fetch (``HHmmss``) and the response's id. A busy fetcher writes
-*logs* instead: JSON lines, each with one raw response and the other columns of ``stock_payloads``.
+The file name holds the time of the fetch (``HHmmss``, with a fraction if need be) and the response's
+id. A busy fetcher writes *logs* instead: ``.json`` or ``.jsonl`` files of JSON lines, each with one
+raw response and the other columns of ``stock_payloads``.
+
+Anything may land in such a folder, and none of it may stop a job. So both readers add a column
+``damage``. It is null for a response. For a stray file or a broken line it holds the ``file``, the
+``reason`` and any ``raw_text``, and all other columns are null. Stray files are never opened. Spark
+lists neither empty files nor those whose names start with a dot or an underscore.
 """
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
+from toteflow.functions import computed_once
+from toteflow.functions.json_text import strict_json
+from toteflow.functions.text import first_reason, percent_decoded
 from toteflow.schemas import TABLES
+from toteflow.sources.folder import Folder
+
+DAMAGE = "damage"
 
-_FILE_NAME = r"^([0-9]{2})([0-9]{2})([0-9]{2})-([0-9]+)\.json$"
+_PAYLOADS = TABLES["stock_payloads"]
+_RESPONSE_PATH = (
+    r"\Awarehouse_code=([^/]+)/fetch_date=(\d{4}-\d\d-\d\d)/(\d\d)(\d\d)(\d\d(?:\.\d{1,6})?)-(\d+)\.json\z"
+)
+_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
+_LOG_NAME = r"\A[\w.-]+\.jsonl?\z"
 
 
 def read_feed_files(
@@ -25,31 +41,77 @@ def read_feed_files(
     streaming: bool = False,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """The landed responses as a ``stock_payloads`` table or stream.
+    """The landed responses as a ``stock_payloads`` table or stream, with their ``damage``.
 
-    Folders of other ``dates``, and of other warehouses than a later filter asks for, are never read.
+    A file whose path doesn't give a warehouse, a real time and an id is a ``misnamed_file``. Files of
+    other ``dates``, and of other warehouses than a later filter asks for, are never read.
     """
-    reader = _stream_reader(spark, files_per_batch) if streaming else spark.read
-    files = reader.schema("value string, warehouse_code string, fetch_date date").text(
-        folder, wholetext=True, pathGlobFilter="*.json"
-    )
+    path = Folder(spark, folder).path_of_scanned_file()
+    payload_id = F.regexp_extract(path, _RESPONSE_PATH, 6).try_cast("long")
+    fetched_at = F.regexp_replace(path, _RESPONSE_PATH, "$2 $3:$4:$5").try_cast("timestamp_ntz")
+    is_named = payload_id.isNotNull() & fetched_at.isNotNull()
+    files, strays = _sort_out(spark, folder, is_named, streaming, maxFilesPerTrigger=files_per_batch, wholetext=True)
     if dates is not None:
-        files = files.where(F.col("fetch_date").isin(list(dates)))
-    name = F.col("_metadata.file_name")
-    fetched_at = F.concat_ws(" ", "fetch_date", F.regexp_replace(name, _FILE_NAME, "$1:$2:$3"))
-    return files.select(
-        F.regexp_extract(name, _FILE_NAME, 4).cast("long").alias("payload_id"),
-        "warehouse_code",
-        fetched_at.cast("timestamp_ntz").alias("fetched_at"),
-        F.col("value").alias("payload"),
-    )
+        files = files.where(fetched_at.cast("date").isin(list(dates)))
+    # The code is escaped once as a folder name, and once more in the file's URL.
+    warehouse = percent_decoded(percent_decoded(F.regexp_extract(path, _RESPONSE_PATH, 1)))
+    responses = files.select(payload_id, warehouse, fetched_at, "value").toDF(*_PAYLOADS.names)
+    return responses.unionByName(strays, allowMissingColumns=True)
 
 
 def stream_feed_logs(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The responses in the logs under ``folder`` as a ``stock_payloads`` stream. A damaged log stops the stream."""
-    reader = _stream_reader(spark, files_per_batch).schema(TABLES["stock_payloads"])
-    return reader.json(folder, mode="FAILFAST", recursiveFileLookup=True)
+    """The responses in the logs under ``folder`` as a ``stock_payloads`` stream, with their ``damage``.
+
+    A line that isn't exactly one JSON record of the right types is a ``damaged_record``, and one that
+    lacks its id, warehouse or time an ``incomplete_record``. Blank lines are skipped. A file that isn't
+    named like a log, such as ``7.jsonl.tmp`` or ``7 (copy).jsonl``, is a ``misnamed_file``.
+    """
+    is_named = F.col("_metadata.file_name").rlike(_LOG_NAME)
+    lines, strays = _sort_out(spark, folder, is_named, streaming=True, maxFilesPerTrigger=files_per_batch)
+    parsed = lines.where(F.col("value").rlike(r"\S")).select(
+        Folder(spark, folder).path_of_scanned_file().alias("file"),
+        "value",
+        computed_once(strict_json("value", _PAYLOADS.simpleString())).alias("record"),
+    )
+    unsigned = F.expr("record.payload_id IS NULL OR record.warehouse_code IS NULL OR record.fetched_at IS NULL")
+    reason = first_reason(damaged_record=F.isnull("record"), incomplete_record=unsigned)
+    records = parsed.select(
+        *[F.when(~unsigned, F.col("record")[name]).alias(name) for name in _PAYLOADS.names],
+        F.when(unsigned, _damage(F.col("file"), reason, F.make_valid_utf8("value"))).alias(DAMAGE),
+    )
+    return records.unionByName(strays, allowMissingColumns=True)
+
+
+def intact(landed: DataFrame) -> DataFrame:
+    """The responses among landed rows. A table without a ``damage`` column has nothing else."""
+    return landed.where(F.isnull(DAMAGE)).drop(DAMAGE) if DAMAGE in landed.columns else landed
+
+
+def damaged(landed: DataFrame) -> DataFrame:
+    """The ``file``, ``reason`` and ``raw_text`` of everything that landed but is no response."""
+    return landed.where(F.isnotnull(DAMAGE)).select(f"{DAMAGE}.*")
+
+
+def of_warehouses(landed: DataFrame, warehouses: Sequence[str]) -> DataFrame:
+    """The landed rows without the responses of other warehouses. Damage belongs to none, and stays."""
+    is_damaged = F.isnotnull(DAMAGE) if DAMAGE in landed.columns else F.lit(False)
+    return landed.where(F.col("warehouse_code").isin(list(warehouses)) | is_damaged)
+
+
+def _sort_out(
+    spark: SparkSession, folder: str, is_named: Column, streaming: bool, **options: object
+) -> tuple[DataFrame, DataFrame]:
+    """The text of the rightly named files, and one row of ``damage`` for each of the others."""
+
+    def reader():
+        given = {name: value for name, value in options.items() if value}
+        return (spark.readStream if streaming else spark.read).options(recursiveFileLookup=True, **given)
+
+    # A stray may be someone's temporary file, and be gone by the time its batch runs.
+    listed = reader().schema(_FILE_COLUMNS).load(folder, format="binaryFile", ignoreMissingFiles=True)
+    damage = _damage(Folder(spark, folder).path_of_scanned_file(), F.lit("misnamed_file"), F.lit(None).cast("string"))
+    return reader().load(folder, format="text").where(is_named), listed.where(~is_named).select(damage.alias(DAMAGE))
 
 
-def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+def _damage(file: Column, reason: Column, raw_text: Column) -> Column:
+    return F.struct(percent_decoded(file).alias("file"), reason.alias("reason"), raw_text.alias("raw_text"))

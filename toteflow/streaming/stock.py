@@ -1,6 +1,10 @@
-"""Following the stock feed as its responses land."""
+"""Following the stock feed as its responses land.
 
-from collections.abc import Sequence
+Each stream takes ``stock_payloads`` rows, or what ``sources.feed_files`` reads from a landing folder.
+Stray files and broken records in such a folder stop none of them.
+"""
+
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -10,41 +14,87 @@ from pyspark.sql.streaming import StreamingQuery
 from toteflow.config import DEFAULT_WAREHOUSE
 from toteflow.operators import stock_feed
 from toteflow.operators.skew import lookup
-from toteflow.plans.stock import apply_payloads, seed_plan, update_receipts
-from toteflow.session import cached, with_setting
+from toteflow.plans.stock import LANDING_REJECTS, ReceiptUpdate, apply_payloads, seed_plan, update_receipts
+from toteflow.session import cached, in_parallel, with_setting
+from toteflow.sources.feed_files import DAMAGE, damaged, intact, of_warehouses, stream_feed_logs
 from toteflow.sources.store import Publication, Store, days_of
 from toteflow.streaming.sink import publish_batches
 
 _STATE_PARTITIONS = 4
+_PROGRESS_BUCKETS = 8
 
 
 def start_stock_sync(
-    payloads: DataFrame, plan: DataFrame, store: Store, warehouse: str = DEFAULT_WAREHOUSE, every: str | None = None
+    payloads: DataFrame,
+    plan: DataFrame,
+    store: Store,
+    warehouse: str = DEFAULT_WAREHOUSE,
+    every: str | None = None,
+    buckets: int | None = None,
+    log_corrections: bool = False,
+) -> StreamingQuery:
+    """Keep the stored ``pick_plan``, which starts as ``plan``, corrected by the feed.
+
+    A batch rewrites only the ``buckets`` of the stores that it names; see ``seed_plan`` and ``apply_payloads``.
+    """
+    seed_plan(plan, store, buckets)
+
+    def apply(out: Publication, batch: DataFrame) -> None:
+        apply_payloads(out, batch, log_corrections)
+
+    return _follow_feed(of_warehouses(payloads, [warehouse]), store, "stock_sync", apply, every)
+
+
+def start_plan_corrections(
+    landing: str,
+    plan: DataFrame,
+    store: Store,
+    warehouse: str = DEFAULT_WAREHOUSE,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Keep the stored ``pick_plan``, which starts as ``plan``, corrected by the feed; see ``update_receipts``."""
-    seed_plan(plan, store)
-    return publish_batches(stock_feed.select_payloads(payloads, warehouse), store, "stock_sync", apply_payloads, every)
+    """Run the stock sync unattended on a ``landing`` folder of logs, and tell pickers what each response changes.
+
+    The changes are appended to ``plan_corrections`` together with the new plan, so none is lost or
+    repeated. Within a batch, responses count in the order of their ids, and a change that the next
+    one overwrites is listed too. If they also land in that order, batch boundaries don't matter.
+    """
+    payloads = stream_feed_logs(store.spark, landing, files_per_batch)
+    return start_stock_sync(payloads, plan, store, warehouse, every, log_corrections=True)
 
 
 def start_receiving_progress(
-    payloads: DataFrame, store: Store, warehouses: Sequence[str] | None = None, every: str | None = None
+    payloads: DataFrame,
+    store: Store,
+    warehouses: Sequence[str] | None = None,
+    every: str | None = None,
+    buckets: int | None = None,
 ) -> StreamingQuery:
     """Keep ``receiving_progress`` per warehouse, day and batch, for the given ``warehouses`` or for all.
 
     A newer poll replaces a receipt, in whatever order the responses land; see ``update_receipts``.
+    A store lies in one of a day's ``buckets``, so the progress adds up from ``bucket_progress``, and
+    a batch reads only the receipts of its own buckets. Without a number, the stored one is kept.
     """
-    if warehouses is not None:
-        payloads = payloads.where(F.col("warehouse_code").isin(list(warehouses)))
+    stored = store.buckets("receipts")
+    buckets = buckets or (stored.count if stored else _PROGRESS_BUCKETS)
 
     def apply(out: Publication, batch: DataFrame) -> None:
-        def summarize(receipts: DataFrame, days: list) -> None:
-            progress = stock_feed.receiving_progress(receipts, "asked").withColumnRenamed("asked", "warehouse_code")
+        def summarize(update: ReceiptUpdate) -> None:
+            days, receipts = {day for day, _ in update.touched}, update.after.withColumn("bucket", update.by.number)
+            partial = stock_feed.receiving_progress(receipts, "asked", "bucket")
+            if store.buckets("receipts") == update.by:
+                is_touched = F.concat_ws("/", "delivery_date", "bucket").isin(["%s/%d" % key for key in update.touched])
+                partial = partial.unionByName(store.read("bucket_progress", days).where(~is_touched))
+            partial = out.replace_days("bucket_progress", partial, "delivery_date", days)
+            progress = stock_feed.add_progress(partial, "asked").withColumnRenamed("asked", "warehouse_code")
             out.replace_days("receiving_progress", progress, "delivery_date", days)
 
         # An element names a warehouse too, but the one that was asked counts.
-        update_receipts(out, batch.withColumnRenamed("warehouse_code", "asked"), summarize, "asked")
+        update_receipts(out, batch.withColumnRenamed("warehouse_code", "asked"), buckets, summarize, "asked")
 
-    return publish_batches(payloads, store, "receiving_progress", apply, every)
+    chosen = payloads if warehouses is None else of_warehouses(payloads, warehouses)
+    return _follow_feed(chosen, store, "receiving_progress", apply, every)
 
 
 def start_feed_health(
@@ -52,11 +102,13 @@ def start_feed_health(
 ) -> StreamingQuery:
     """Keep ``feed_health``: responses, failures and elements per warehouse and ``slot`` of fetch time.
 
-    The state is one small row per warehouse and slot, so it lives in Spark's state store.
+    The state is one small row per warehouse and slot, so it lives in Spark's state store. What
+    landed damaged has neither, and isn't counted.
     """
     key = ["warehouse_code", "slot_start"]
     counts = (
-        payloads.withColumn("elements", stock_feed.element_count())
+        intact(payloads)
+        .withColumn("elements", stock_feed.element_count())
         .groupBy("warehouse_code", F.window("fetched_at", slot))
         .agg(
             F.count("*").alias("payloads"),
@@ -106,7 +158,7 @@ def start_feed_outages(
         overnight = _overnight_outages(out.replace("feed_days", summaries), tolerance)
         out.replace("feed_outages", gaps.unionByName(overnight))
 
-    return publish_batches(payloads, store, "feed_outages", apply, every)
+    return _follow_feed(payloads, store, "feed_outages", apply, every)
 
 
 def feed_outages(pulse: DataFrame, tolerance: timedelta) -> DataFrame:
@@ -142,6 +194,22 @@ def feed_outages(pulse: DataFrame, tolerance: timedelta) -> DataFrame:
     return counted.select(*gaps.columns, "failed_payloads")
 
 
+def _follow_feed(
+    landed: DataFrame, store: Store, name: str, apply: Callable[[Publication, DataFrame], None], every: str | None
+) -> StreamingQuery:
+    """``publish_batches`` of the responses. Whatever else has landed is appended to ``landing_rejects``."""
+
+    def sort_out(out: Publication, batch: DataFrame) -> None:
+        with cached(batch):
+            in_parallel(
+                batch.sparkSession,
+                lambda: apply(out, intact(batch)),
+                lambda: out.append(LANDING_REJECTS, damaged(batch)),
+            )
+
+    return publish_batches(landed, store, name, sort_out if DAMAGE in landed.columns else apply, every)
+
+
 def _day_summaries(pulse: DataFrame) -> DataFrame:
     """Per warehouse and day: the first and last readable response, and the failures before, after and in all."""
     key = ["warehouse_code", "day"]
