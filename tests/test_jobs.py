@@ -8,6 +8,7 @@ import pytest
 from tests.builders import archived, entry, product, rows_of, staged, submission, table, warehouse
 from tests.stops import stop_at_publication
 from toteflow.operators import packing
+from toteflow.operators.ledger import Meter
 from toteflow.plans import archive, catalog, daily, late_orders, split
 from toteflow.schemas import TOTE_HISTORY
 from toteflow.sources.store import Store
@@ -70,13 +71,21 @@ def test_the_main_job_publishes_all_its_tables(tables, store):
 def test_spellings_of_a_store_id_share_totes_but_not_names(spark):
     named = [staged(1, store="42", store_name="Plain"), staged(2, store="042", store_name="Zero")]
     unnamed = [staged(3, store="042", store_name=None), staged(4, store=" 42", store_name=None)]
-    with split.packing_stages(warehouse(spark, order_staging=named + unnamed, products=[product(1)])) as stages:
-        assert rows_of(stages.manifest, "no_per_tote", "store_id", "store_name") == [
-            (1, "42", "Plain"),
-            (2, "042", "Zero"),
-            (3, "042", "Zero"),
-            (4, " 42", None),
-        ]
+    tables = warehouse(spark, order_staging=named + unnamed, products=[product(1)])
+    packed = split.pack_orders(split.judge_orders(tables), tables["products"])
+    assert rows_of(packed.manifest, "no_per_tote", "store_id", "store_name") == [
+        (1, "42", "Plain"),
+        (2, "042", "Zero"),
+        (3, "042", "Zero"),
+        (4, " 42", None),
+    ]
+
+
+def test_the_ledger_takes_no_scan_of_its_own_and_the_run_leaves_no_table(spark, tables, store, monkeypatch):
+    monkeypatch.setattr(Meter, "recounted", lambda meter: pytest.fail("A stage was read again."))
+    split.split_totes(tables, store)
+    assert rows_of(store.read("quantity_ledger"), "total_qty") == [13, 13, 13, 13, 14.5]
+    assert all(listed.isTemporary for listed in spark.catalog.listTables())
 
 
 def test_a_run_that_loses_units_is_not_published(tables, store, monkeypatch):

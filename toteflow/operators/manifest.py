@@ -1,7 +1,4 @@
-"""From allocations to the papers of a run: tote labels, the pick manifest, control totals and slips."""
-
-from collections.abc import Mapping
-from functools import reduce
+"""From allocations to the papers of a run: tote labels, the pick manifest, the bill of materials and slips."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,22 +34,31 @@ def label_tote_lines(allocations: DataFrame) -> DataFrame:
     )
 
 
+def number_tote_lines(tote_lines: DataFrame) -> DataFrame:
+    """Add ``no_per_tote``, a line's place in its tote. Right after labelling, this needs no shuffle."""
+    in_tote = Window.partitionBy(_TOTE).orderBy("product_code", "qty", "line_id")
+    return tote_lines.withColumn("no_per_tote", F.row_number().over(in_tote))
+
+
 def build_manifest(
-    tote_lines: DataFrame, order_lines: DataFrame, products: DataFrame, store_names: DataFrame
+    tote_lines: DataFrame, order_lines: DataFrame, products: DataFrame, store_names: DataFrame, hot_lines: bool = False
 ) -> DataFrame:
-    """The pick manifest: one instruction per labelled tote line, numbered within its tote.
+    """The pick manifest: one instruction per labelled and numbered tote line.
 
     The order file's names, dimensions and bin stand. Only where it gave none are they filled from
     the product master and from the store's other lines.
+
+    The order lines are wide. If they lie in buckets of ``line_id``, only the tote lines are shuffled.
+    Spark cannot split a bucket, though. So where ``hot_lines`` fill more totes than one task should
+    join, both sides are shuffled, and the hot partitions are split.
     """
     master = product_master(products).selectExpr(
         "product_code", "product_name AS master_name", "barcode", "bin_seq", "width_cm", "length_cm", "height_cm"
     )
     names = store_names.selectExpr("store_id", "store_name AS known_name")
-    in_tote = Window.partitionBy(_TOTE).orderBy("product_code", "qty", "line_id")
-    numbered = tote_lines.withColumn("no_per_tote", F.row_number().over(in_tote))
     # Both sides grow with the orders, so neither is broadcast, however well its files compress.
-    lines = order_lines.hint("merge").join(numbered.drop("work_date", "store_id", "product_code"), "line_id")
+    narrow, wide = tote_lines.drop("work_date", "store_id", "product_code"), order_lines.hint("merge")
+    lines = lookup(narrow, wide, ["line_id"], "inner") if hot_lines else wide.join(narrow, "line_id")
     filled = lookup(lookup(lines, master, ["product_code"]), names, ["store_id"])
     return filled.withColumn("tote_id", printed_tote_id("raw_tote_id")).selectExpr(
         "line_id",
@@ -85,20 +91,6 @@ def build_manifest(
     )
 
 
-def quantity_ledger(stages: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
-    """Rows and units per stage, each measured from the stage's own rows and quantity column."""
-    totals = [
-        rows.agg(
-            F.lit(number).alias("stage_no"),
-            F.lit(stage).alias("stage"),
-            F.count("*").alias("row_count"),
-            F.zeroifnull(F.sum(quantity)).cast("decimal(38,2)").alias("total_qty"),
-        )
-        for number, (stage, (rows, quantity)) in enumerate(stages.items(), start=1)
-    ]
-    return reduce(DataFrame.unionByName, totals)
-
-
 def bill_of_materials(manifest: DataFrame, crate_code: str, rules: ClassRules = CLASS_RULES) -> DataFrame:
     """What each tote of a manifest is made of, for the system that books goods and crates out of stock.
 

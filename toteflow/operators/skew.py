@@ -250,6 +250,11 @@ def lower_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return middle.select(*keys, F.col(value).alias("median"), F.col("total").alias("count"))
 
 
+def is_hot(spark: SparkSession, size: float, total: float) -> bool:
+    """Whether ``size`` rows out of a ``total`` are more than one task should get."""
+    return size > _fair_share(spark, total)
+
+
 def _hot_groups(rows: DataFrame, keys: list[str], weight: Column) -> tuple[pa.Table, float]:
     """The groups that exceed a task's fair share of the weight, and that share, from one pass over the rows."""
     spark = rows.sparkSession

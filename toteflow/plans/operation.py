@@ -1,11 +1,10 @@
 """Operating the warehouse run after run on stored tables, at the cost of what is new.
 
 Each run takes the staged rows and feed responses that no earlier run took. It repacks only the work
-dates that got new lines, and corrects only the days of the plan that got new responses. Everything
-that a run changes is published at once, along with how far it has read.
+dates that got new lines, and corrects only the buckets of the plan that got new responses.
+Everything that a run changes is published at once, along with how far it has read.
 """
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -16,6 +15,7 @@ from toteflow.operators import masters, orders, packing, stock_feed
 from toteflow.plans import split, stock
 from toteflow.schemas import ORDER_STAGING
 from toteflow.session import in_parallel, scratch_scope
+from toteflow.sources.feed_files import intact
 from toteflow.sources.store import Publication, Store, days_of
 from toteflow.sources.tables import Warehouse
 
@@ -61,6 +61,7 @@ def apply_run(
             spark,
             lambda: staged_to and _apply_orders(out, tables, spec, run_no),
             lambda: fetched_to and stock.apply_payloads(out, stock_feed.select_payloads(payloads, warehouse)),
+            lambda: stock.write_landing_rejects(out, tables["stock_payloads"]),
         )
         out.mark(_PROGRESS, {**before, **staged_to, **fetched_to, "run_no": run_no})
 
@@ -89,7 +90,7 @@ def _new_rows(tables: Warehouse, name: str, progress: dict, through: date | None
     row_id, day = F.col(_INPUTS[name][0]), F.col(_INPUTS[name][1]).cast("date")
     last_id, last_day = progress.get(name, (None, None))
     last_id, last_day = F.lit(last_id).cast("long"), F.lit(last_day).cast("date")
-    rows = tables[name]
+    rows = intact(tables[name])
     if name in progress:
         rows = rows.where((row_id > last_id) | (day > last_day))
     if through:
@@ -100,8 +101,8 @@ def _new_rows(tables: Warehouse, name: str, progress: dict, through: date | None
 
 
 def _apply_orders(out: Publication, tables: Warehouse, spec: ToteSpec, run_no: int) -> None:
-    store, judged = out.store, split.judged_copy(tables, spec)
-    lines = split.order_lines_of(judged)
+    store, judged = out.store, split.judge_orders(tables, spec)
+    lines = judged.order_lines
 
     def repack() -> None:
         days = days_of(lines, "work_date")
@@ -111,20 +112,21 @@ def _apply_orders(out: Publication, tables: Warehouse, spec: ToteSpec, run_no: i
             staged, names = staged.union(store.read("accepted_orders", days)), names.union(store.read("store_names"))
         names = out.replace("store_names", names.groupBy("store_id").agg(F.min("store_name").alias("store_name")))
 
-        with split.packing_stages(tables.with_tables(order_staging=staged), spec, store_names=names) as stages:
-            by_day = {
-                "tote_lines": stages.tote_lines,
-                "manifest": stages.manifest.withColumn("packed_in_run", F.lit(run_no)),
-                "oversize_lines": packing.oversize_lines(stages.pack_lines, spec),
-            }
-            writes = [lambda table=table: out.replace_days(*table, "work_date", days) for table in by_day.items()]
-            tote_lines, manifest, _ = in_parallel(tables.spark, *writes)
-            split.check_balance(replace(stages, tote_lines=tote_lines, manifest=manifest).ledger())
+        def write(name: str, rows: DataFrame) -> DataFrame:
+            rows = rows.withColumn("packed_in_run", F.lit(run_no)) if name == "manifest" else rows
+            return out.replace_days(name, rows, "work_date", days)
+
+        whole_days = split.judge_orders(tables.with_tables(order_staging=staged), spec)
+        in_parallel(
+            tables.spark,
+            lambda: split.pack_orders(whole_days, tables["products"], write, names),
+            lambda: write("oversize_lines", packing.oversize_lines(orders.accepted(whole_days.rows), spec)),
+        )
 
     in_parallel(
         tables.spark,
         repack,
-        lambda: out.append("order_rejects", orders.rejected_order_rows(judged)),
+        lambda: out.append("order_rejects", orders.rejected_order_rows(judged.rows)),
         lambda: out.append("products", masters.new_products(tables["products"], lines)),
-        lambda: split.write_shelf_zones(out, masters.assign_zone_skus(tables["shelf_zones"], judged)),
+        lambda: split.write_shelf_zones(out, masters.assign_zone_skus(tables["shelf_zones"], judged.rows)),
     )

@@ -1,23 +1,35 @@
-"""The main job, from staged store orders to the pick manifest, and its hand-off."""
+"""The main job, from staged store orders to the pick manifest, and its hand-off.
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass, replace
+The wide order rows are shuffled once, into buckets of ``line_id``. Only a few of their columns go
+on to packing, and the tote lines come back to those buckets. Each write counts its rows as it goes.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from toteflow.config import SMALL_TOTE, ToteSpec, tote_spec
 from toteflow.operators import masters, orders, packing
+from toteflow.operators.ledger import Meter, Totals, observed_values, quantity_ledger
 from toteflow.operators.manifest import (
     PACKED_COLUMNS,
     bill_of_materials,
     build_manifest,
     label_tote_lines,
-    quantity_ledger,
+    number_tote_lines,
 )
+from toteflow.operators.skew import is_hot
 from toteflow.schemas import ORDER_STAGING
-from toteflow.session import cached, in_parallel, materialize, scratch_scope, spread_out
+from toteflow.session import (
+    in_parallel,
+    materialize,
+    materialize_in_buckets,
+    scratch_scope,
+    shuffle_partitions,
+    spread_out,
+)
 from toteflow.sources.store import Publication, Store
 from toteflow.sources.tables import Warehouse
 
@@ -31,64 +43,84 @@ def judge_staged_rows(tables: Warehouse, spec: ToteSpec = SMALL_TOTE) -> DataFra
     return packing.judge_pack_lines(judged, tables["products"], tables["pick_locations"], spec)
 
 
-def judged_copy(tables: Warehouse, spec: ToteSpec = SMALL_TOTE) -> DataFrame:
-    """``judge_staged_rows``, written down once with the raw fields and all that is costly to derive from them."""
+def saved_pack_lines(tables: Warehouse, spec: ToteSpec = SMALL_TOTE, *more_columns: str) -> DataFrame:
+    """The packable lines with just what packing needs, written down once.
+
+    Packing reads its lines twice, and a hot group's four times. This way they are parsed and looked up once.
+    """
     judged = judge_staged_rows(tables.with_tables(order_staging=spread_out(tables["order_staging"])), spec)
-    return materialize(judged.select(*ORDER_STAGING.names, *_PARSED_COLUMNS, *_PACKING_COLUMNS, "reason"))
+    return orders.accepted(materialize(judged.select("line_id", "qty", *_PACKING_COLUMNS, *more_columns, "reason")))
 
 
-def order_lines_of(judged: DataFrame) -> DataFrame:
-    """The clean order lines in a ``judged_copy``, packable or not."""
-    return orders.name_order_texts(judged.where(F.isnull("reason") | ~F.col("reason").isin(orders.ORDER_REASONS)))
+@dataclass(frozen=True)
+class JudgedOrders:
+    """``judge_staged_rows``, written down with the raw fields and all that is costly to derive from them."""
+
+    rows: DataFrame
+    spec: ToteSpec
+    totals: dict[str, Totals]
+    """The ledger's stages ``loaded`` and ``packable``."""
+    has_hot_lines: bool
+    """Whether a single line will fill more totes than one task should handle."""
+
+    @property
+    def order_lines(self) -> DataFrame:
+        """The clean order lines, packable or not."""
+        return orders.name_order_texts(self.rows.where(_is_order_line()))
+
+
+def judge_orders(tables: Warehouse, spec: ToteSpec = SMALL_TOTE) -> JudgedOrders:
+    """Judge the staged rows, and write them to scratch space in buckets of ``line_id``."""
+    spark, staging = tables.spark, spread_out(tables["order_staging"], "line_id")
+    judged = judge_staged_rows(tables.with_tables(order_staging=staging), spec)
+    judged = judged.select(*ORDER_STAGING.names, *_PARSED_COLUMNS, *_PACKING_COLUMNS, "reason")
+    meter = Meter(
+        judged.repartition(shuffle_partitions(spark), "line_id"),
+        loaded=F.when(_is_order_line(), F.col("pick_qty")),
+        packable=F.when(F.isnull("reason"), F.col("qty")),
+    )
+    totes, sizes = F.when(F.isnull("reason"), packing.expected_rows(spec)), Observation()
+    sized = meter.rows.observe(sizes, F.max(totes).alias("largest"), F.sum(totes).alias("all"))
+    rows, seen = materialize_in_buckets(sized, "line_id"), observed_values(sizes)
+    return JudgedOrders(rows, spec, meter.observed(), is_hot(spark, seen.get("largest") or 0, seen.get("all") or 0))
 
 
 @dataclass(frozen=True)
-class Stages:
-    """The rows at each stage of the main job."""
+class PackedOrders:
+    """The written results of packing, and the control totals of all five stages."""
 
-    order_lines: DataFrame
-    pack_lines: DataFrame
-    allocations: DataFrame
     tote_lines: DataFrame
     manifest: DataFrame
-
-    def ledger(self) -> DataFrame:
-        """The control totals of the five stages. From the second on, all must have the same units."""
-        return quantity_ledger(
-            {
-                "loaded": (self.order_lines, "pick_qty"),
-                "packable": (self.pack_lines, "qty"),
-                "packed": (self.allocations, "qty"),
-                "labelled": (self.tote_lines, "qty"),
-                "manifest": (self.manifest, "pick_qty"),
-            }
-        )
+    ledger: DataFrame
 
 
-@contextmanager
-def packing_stages(
-    tables: Warehouse,
-    spec: ToteSpec = SMALL_TOTE,
-    judged: DataFrame | None = None,
+def pack_orders(
+    judged: JudgedOrders,
+    products: DataFrame,
+    write: Callable[[str, DataFrame], DataFrame] = lambda name, rows: materialize(rows),
     store_names: DataFrame | None = None,
-) -> Iterator[Stages]:
-    """The stages of the main job. Within the block, the orders are packed only once.
+) -> PackedOrders:
+    """Pack and label the orders, and ``write`` first ``tote_lines`` and then ``manifest``; by default to scratch space.
 
-    A caller that already has the ``judged_copy`` passes it. Missing store names are filled from
-    ``store_names``, by default from those that these orders give.
+    Missing store names are filled from ``store_names``, by default from those that these orders give.
+    Fails unless all stages from the packable lines on have the same units.
     """
-    judged = judged_copy(tables, spec) if judged is None else judged
-    order_lines, pack_lines = order_lines_of(judged).select(orders.ORDER_LINE_COLUMNS), orders.accepted(judged)
+    spark, order_lines = products.sparkSession, judged.order_lines.select(orders.ORDER_LINE_COLUMNS)
+
+    def pack() -> tuple[DataFrame, Meter, Meter]:
+        allocations = packing.pack_totes(orders.accepted(judged.rows), judged.spec)
+        packed = Meter(allocations.select(PACKED_COLUMNS), packed=F.col("qty"))
+        labelled = Meter(number_tote_lines(label_tote_lines(packed.rows)), labelled=F.col("qty"))
+        return write("tote_lines", labelled.rows), packed, labelled
+
     # Written down, the names have a known size, so a small directory is broadcast without a shuffle.
-    packed, names = in_parallel(
-        tables.spark,
-        lambda: packing.pack_totes(pack_lines, spec),
-        lambda: materialize(orders.store_names(order_lines)) if store_names is None else store_names,
+    (tote_lines, *meters), names = in_parallel(
+        spark, pack, lambda: materialize(orders.store_names(order_lines)) if store_names is None else store_names
     )
-    with cached(packed.select(PACKED_COLUMNS)) as allocations:
-        tote_lines = label_tote_lines(allocations)
-        manifest = build_manifest(tote_lines, order_lines, tables["products"], names)
-        yield Stages(order_lines, pack_lines, allocations, tote_lines, manifest)
+    instructions = build_manifest(tote_lines, order_lines, products, names, judged.has_hot_lines)
+    meters.append(Meter(instructions, manifest=F.col("pick_qty")))
+    manifest = write("manifest", meters[-1].rows)
+    return PackedOrders(tote_lines, manifest, quantity_ledger(spark, _balanced(judged.totals, meters)))
 
 
 def split_totes(tables: Warehouse, store: Store, size: str = "1") -> None:
@@ -105,36 +137,18 @@ def split_totes(tables: Warehouse, store: Store, size: str = "1") -> None:
     against the master as given, so running again gives the same tables.
     """
     spec, spark, products = tote_spec(size), tables.spark, tables["products"]
-
-    def pack_and_label(out: Publication, judged: DataFrame) -> None:
-        with packing_stages(tables, spec, judged) as stages:
-            tote_lines, manifest, *_ = in_parallel(
-                spark,
-                lambda: out.replace("tote_lines", stages.tote_lines),
-                lambda: out.replace("manifest", stages.manifest),
-                lambda: out.replace("oversize_lines", packing.oversize_lines(stages.pack_lines, spec)),
-            )
-            as_written = replace(stages, tote_lines=tote_lines, manifest=manifest)
-            check_balance(out.replace("quantity_ledger", as_written.ledger()))
-
     with scratch_scope(), store.publish() as out:
-        judged = judged_copy(tables, spec)
+        judged = judge_orders(tables, spec)
         in_parallel(
             spark,
-            lambda: pack_and_label(out, judged),
-            lambda: out.replace("order_rejects", orders.rejected_order_rows(judged)),
-            lambda: write_product_master(out, products, masters.new_products(products, order_lines_of(judged))),
-            lambda: write_shelf_zones(out, masters.assign_zone_skus(tables["shelf_zones"], judged)),
+            lambda: out.replace("quantity_ledger", pack_orders(judged, products, out.replace).ledger),
+            lambda: out.replace("oversize_lines", packing.oversize_lines(orders.accepted(judged.rows), spec)),
+            lambda: out.replace("order_rejects", orders.rejected_order_rows(judged.rows)),
+            lambda: write_product_master(out, products, masters.new_products(products, judged.order_lines)),
+            lambda: write_shelf_zones(out, masters.assign_zone_skus(tables["shelf_zones"], judged.rows)),
         )
 
 
-def check_balance(ledger: DataFrame) -> None:
-    """Fail unless all stages from the packable lines on have the same units."""
-    units = {stage.stage: stage.total_qty for stage in ledger.where("stage_no > 1").collect()}
-    if len(set(units.values())) > 1:
-        raise ValueError(f"The stages of the run disagree on the units: {units}")
-
-
 def write_product_master(out: Publication, products: DataFrame, added: DataFrame) -> None:
     """Write ``products``: the master's rows unchanged, and the newly registered ones."""
     out.replace("products", products.unionByName(added))
@@ -162,3 +176,17 @@ def hand_off_bill_of_materials(manifest: DataFrame, store: Store, size: str = "1
         picked = manifest.agg(F.sum("pick_qty")).first()[0]
         if handed_off != picked:
             raise ValueError(f"The bill of materials has {handed_off} units, but the manifest has {picked}.")
+
+
+def _is_order_line() -> Column:
+    return F.isnull("reason") | ~F.col("reason").isin(orders.ORDER_REASONS)
+
+
+def _balanced(judged: dict[str, Totals], meters: list[Meter]) -> dict[str, Totals]:
+    """The totals of all stages. Tasks that ran twice can upset observed ones, so only a recount may fail the run."""
+    for read in (Meter.observed, Meter.recounted):
+        totals = judged | {stage: sums for meter in meters for stage, sums in read(meter).items()}
+        units = {stage: sums.total_qty for stage, sums in totals.items() if stage != "loaded"}
+        if len(set(units.values())) == 1:
+            return totals
+    raise ValueError(f"The stages of the run disagree on the units: {units}")

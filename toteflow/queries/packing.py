@@ -7,10 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from toteflow.config import LARGE_TOTE, SMALL_TOTE, ToteSpec
-from toteflow.operators import audits, dispatch, first_fit, manifest, orders, packing
+from toteflow.operators import audits, dispatch, first_fit, manifest, packing
 from toteflow.plans import daily, late_orders, operation, split
 from toteflow.queries import RUN_DATE
-from toteflow.session import materialize
 from toteflow.sources.store import Store
 from toteflow.sources.tables import Warehouse
 
@@ -66,7 +65,6 @@ def pack_totes_float_parity(spark: SparkSession, data_dir: str) -> DataFrame:
 def float_parity_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines and boxes whose quantity changes when floating-point packing gives way to exact packing."""
     lines = _pack_lines(spark, data_dir)
-    lines = materialize(lines.select("line_id", *packing.GROUP, "product_code", "qty", *packing.SIZE_AND_ORDER))
     before = packing.pack_totes(lines, floating_point=True).select(packing.ALLOCATION_COLUMNS)
     return packing.allocation_changes(before, packing.pack_totes(lines))
 
@@ -93,15 +91,13 @@ def oversize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quantity_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and units at each stage of the main job, which show that packing loses nothing."""
-    with split.packing_stages(Warehouse(spark, data_dir)) as stages:
-        return materialize(stages.ledger())
+    return _packed_orders(spark, data_dir).ledger
 
 
 def hand_off_bill_of_materials(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest as a bill of materials: the crate and the products that each tote is made of."""
     store = Store.temporary(spark)
-    with split.packing_stages(Warehouse(spark, data_dir)) as stages:
-        split.hand_off_bill_of_materials(stages.manifest, store)
+    split.hand_off_bill_of_materials(_packed_orders(spark, data_dir).manifest, store)
     return store.read("bill_of_materials")
 
 
@@ -118,7 +114,8 @@ def packing_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_pick_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """One walking list per day and shift: what to fetch from each pick location."""
-    return dispatch.zone_pick_list(packing.pack_totes(_pack_lines(spark, data_dir)))
+    lines = split.saved_pack_lines(Warehouse(spark, data_dir), SMALL_TOTE, "shift_no")
+    return dispatch.zone_pick_list(packing.pack_totes(lines))
 
 
 def resplit_late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,4 +126,9 @@ def resplit_late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pack_lines(spark: SparkSession, data_dir: str, spec: ToteSpec = SMALL_TOTE) -> DataFrame:
-    return orders.accepted(split.judge_staged_rows(Warehouse(spark, data_dir), spec))
+    return split.saved_pack_lines(Warehouse(spark, data_dir), spec)
+
+
+def _packed_orders(spark: SparkSession, data_dir: str) -> split.PackedOrders:
+    tables = Warehouse(spark, data_dir)
+    return split.pack_orders(split.judge_orders(tables), tables["products"])

@@ -37,12 +37,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread_out(rows: DataFrame) -> DataFrame:
-    """Deal a table that one task would read over all cores, ahead of costly work per row. Others stay as they are."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if size in _SPREAD_BYTES and len(rows.inputFiles()) == 1:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-    return rows
+def spread_out(rows: DataFrame, key: str | None = None) -> DataFrame:
+    """Deal a table that one task would read over all cores, ahead of costly work per row. Others stay as they are.
+
+    With a ``key``, this is the shuffle by that key which the caller needs later anyway.
+    """
+    spark, size = rows.sparkSession, rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if size not in _SPREAD_BYTES or len(rows.inputFiles()) != 1:
+        return rows
+    if key:
+        return rows.repartition(shuffle_partitions(spark), key)
+    return rows.repartition(spark.sparkContext.defaultParallelism)
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -85,6 +90,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_in_buckets(rows: DataFrame, key: str) -> DataFrame:
+    """Like ``materialize``, but Spark remembers how the copy is partitioned: a join on ``key`` leaves it in place.
+
+    ``rows`` should already be in ``shuffle_partitions`` by that key, so that each task writes one file.
+    """
+    spark, name = rows.sparkSession, f"toteflow_{uuid.uuid4().hex}"
+    writer = rows.write.bucketBy(shuffle_partitions(spark), key)
+    writer.saveAsTable(name, format="parquet", path=f"{scratch_folder(spark)}/rows")
+    try:
+        return spark.table(name)
+    finally:
+        # Only the catalog can describe buckets. The resolved DataFrame needs no entry there, and the files stay.
+        spark.sql(f"DROP TABLE {name}")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. Lost partitions are recomputed."""
