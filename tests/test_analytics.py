@@ -3,7 +3,6 @@
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import combinations
 from random import Random
 
 import pytest
@@ -17,7 +16,6 @@ from toteflow.operators import archive
 from toteflow.queries import planning, planning_sql
 from toteflow.queries.archive_sql import PICKS_SQL
 from toteflow.queries.reports_sql import CLASSIFIED_TOTES_SQL
-from toteflow.session import materialize
 from toteflow.sources.tables import Warehouse
 
 
@@ -119,23 +117,27 @@ def test_repeated_and_reordered_rows_change_no_reach_estimate(spark, tmp_path):
     assert once[0][2:] == pytest.approx((20_000, 20_000), rel=0.05)
 
 
-def test_new_shelves_shorten_the_walk_on_totes_they_were_not_planned_from(spark, medium_dir):
-    tables, picks = Warehouse(spark, medium_dir), picks_in(spark, medium_dir)
-    is_past = F.expr("work_date < DATE '2025-12-07'")
-    masters = [tables[name] for name in ("shelf_zones", "shelf_positions", "products", "pick_locations")]
-    plan = materialize(slotting.optimize_slotting(picks.where(is_past), *masters))
-    shelves = materialize(slotting.shelf_slots(*masters[:2]).dropna(subset="x_cm").drop("product_code"))
-    in_label_order = zip(rows_of(plan, "category", "product_code"), rows_of(shelves, "location", "slot"))
-    plain = frame(spark, "product_code string, slot long", [(code, slot) for (_, code), (_, slot) in in_label_order])
-    later = picks.where(~is_past).join(plan.where("old_slot IS NOT NULL").select("product_code"), "product_code")
+@pytest.mark.parametrize("scale", ["small_dir", "medium_dir"])
+def test_new_shelves_shorten_the_walk_on_totes_they_were_not_planned_from(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    plan = sorted(planning.optimize_shelf_slotting(spark, folder).collect(), key=lambda row: (-row[1], row[0]))
+    shelves = Warehouse(spark, folder)["shelf_positions"].dropna().collect()
+    place_of = {key: (x, y) for number, label, x, y in shelves for key in (number, label.rstrip())}
+    later = picks_in(spark, folder).where("work_date > DATE '2025-12-13'").groupBy("work_date", "tote_id")
+    totes = [row[-1] for row in later.agg(F.collect_set("product_code")).collect()]
 
-    def mean_walk(layout, slot):
-        placed = later.join(layout.selectExpr("product_code", f"{slot} AS slot"), "product_code").join(shelves, "slot")
-        return slotting.tote_walks(placed).agg(F.avg("walk_cm")).first()[0]
+    def mean_walk(shelf_of):
+        walked = 0
+        for codes in totes:
+            depths = dict(sorted(place_of[shelf_of[code]] for code in codes if shelf_of.get(code) in place_of))
+            walked += 2 * (max([0, *depths]) - min([0, *depths]) + sum(depths.values()))
+        return walked / len(totes)
 
-    after = mean_walk(plan, "new_slot")
-    assert after < mean_walk(plan, "old_slot") / 3
-    assert after < mean_walk(plain, "slot") * 0.6
+    nearest_first = sorted(shelves, key=lambda shelf: (abs(shelf.x_cm) + shelf.y_cm, shelf.shelf_id))
+    (after,) = {row.mean_walk_cm for row in plan}
+    assert after == pytest.approx(mean_walk({row.product_code: row.shelf_id for row in plan}))
+    assert after < mean_walk({row.product_code: row.old_location for row in plan}) / 3
+    assert after < 0.85 * mean_walk({row.product_code: shelf.shelf_id for row, shelf in zip(plan, nearest_first)})
 
 
 def test_a_walk_covers_the_corridor_and_each_aisle_once(spark):
@@ -145,8 +147,9 @@ def test_a_walk_covers_the_corridor_and_each_aisle_once(spark):
 
 
 def test_no_shelf_is_given_twice(spark, odd_dir):
-    plan = planning.optimize_shelf_slotting(spark, odd_dir).orderBy("new_slot").collect()
-    assert [row.new_slot for row in plan] == list(range(1, len({row.product_code for row in plan}) + 1))
-    assert [row.new_location for row in plan if row.new_location] == ["A01-01", "A01-02", "B01-01", "Z09-09"]
-    assert all((one.totes > 0) >= (other.totes > 0) for one, other in combinations(plan, 2))
+    plan = planning.optimize_shelf_slotting(spark, odd_dir).orderBy(F.desc("past_totes"), "product_code").collect()
+    usable = rows_of(Warehouse(spark, odd_dir)["shelf_positions"].dropna(), "shelf_id")
+    assert sorted(row.shelf_id for row in plan[: len(usable)]) == usable
+    assert {row.shelf_id for row in plan[len(usable) :]} == {None}
+    assert len(plan) == len({row.product_code for row in plan})
     assert set(rows_of(picks_in(spark, odd_dir), "product_code")) <= {row.product_code for row in plan}

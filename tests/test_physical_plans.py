@@ -5,12 +5,14 @@ from datetime import date
 
 import pytest
 
-from tests.builders import rows_of
+from tests.builders import product, rows_of, staged, warehouse
 from toteflow.operators import stock_feed
+from toteflow.plans import split
 from toteflow.plans.archive import HISTORY, load_tote_history, seed_history
-from toteflow.plans.reports import classified_totes, full_cases, product_recall
+from toteflow.plans.questions import product_recall
+from toteflow.plans.reports import classified_totes, full_cases
 from toteflow.queries import catalog, orders, packing, reports, stock
-from toteflow.session import spread_out
+from toteflow.session import materialize, spread_out
 from toteflow.sources.tables import Warehouse
 
 
@@ -23,11 +25,42 @@ def plan_of(capsys):
     return explain
 
 
-def test_packing_shuffles_the_lines_once_and_reads_only_what_it_needs(spark, small_dir, plan_of):
+def test_packing_derives_and_shuffles_its_lines_once_and_reads_only_what_it_needs(
+    spark, small_dir, plan_of, monkeypatch
+):
+    saved = []
+    monkeypatch.setattr(split, "materialize", lambda rows: saved.append(plan_of(rows)) or materialize(rows))
     plan = plan_of(packing.pack_totes(spark, small_dir))
-    assert len(re.findall(r"hashpartitioning\(work_date", plan)) == 1
-    assert "ReadSchema: struct<line_id:bigint,col4:string,col6:string,col9:string,col17:string>" in plan
-    assert "SortMergeJoin" not in plan and "BatchEvalPython" not in plan
+    (derivation,) = saved
+    assert len(re.findall(r"hashpartitioning\(work_date", plan)) == 1 and "order_staging" not in plan
+    assert "ReadSchema: struct<line_id:bigint,col4:string,col6:string,col9:string,col17:string>" in derivation
+    assert not re.search("SortMergeJoin|BatchEvalPython", derivation + plan)
+
+
+def test_the_main_job_shuffles_the_wide_rows_once(spark, small_dir, plan_of, monkeypatch):
+    plans, in_buckets = {}, split.materialize_in_buckets
+
+    def noted(name, rows):
+        plans[name] = plan_of(rows)
+        return rows
+
+    monkeypatch.setattr(split, "materialize_in_buckets", lambda rows, key: in_buckets(noted("judged", rows), key))
+    monkeypatch.setattr("toteflow.session._SPREAD_BYTES", range(1 << 30))
+    tables = Warehouse(spark, small_dir)
+    split.pack_orders(split.judge_orders(tables), tables["products"], lambda name, rows: materialize(noted(name, rows)))
+    shuffled = {name: re.findall(r"\) Exchange\nInput .*", plan) for name, plan in plans.items()}
+    assert sum("col11#" in columns for columns in shuffled["judged"]) == 1
+    assert not re.search("col11#|product_size#", "".join(shuffled["tote_lines"] + shuffled["manifest"]))
+    assert "Bucketed: true" in plans["manifest"] and "raw_tote_id#" in "".join(shuffled["manifest"])
+
+
+def test_a_line_that_fills_most_totes_is_joined_so_that_spark_can_split_it(spark, plan_of):
+    tables = warehouse(spark, order_staging=[staged(1, qty="1200000"), staged(2)], products=[product(1)])
+    plans = []
+    packed = split.pack_orders(
+        split.judge_orders(tables), tables["products"], lambda _, rows: plans.append(plan_of(rows)) or materialize(rows)
+    )
+    assert "Bucketed: true" not in plans[-1] and packed.manifest.count() == 120_001
 
 
 @pytest.mark.parametrize(

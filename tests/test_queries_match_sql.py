@@ -77,6 +77,7 @@ STATED = {
     reports.delivery_stats: reports_sql.DELIVERY_STATS_SQL,
     reports.delivery_dashboard: reports_sql.DELIVERY_DASHBOARD_SQL,
     reports.count_full_cases: reports_sql.FULL_CASES_SQL,
+    reports.compare_delivery_periods: reports_sql.PERIOD_COMPARISON_SQL,
     reports.route_load_sheet: reports_sql.ROUTE_LOAD_SHEET_SQL,
     reports.delivery_rollup: reports_sql.DELIVERY_ROLLUP_SQL,
     reports.channel_daily_trend: reports_sql.CHANNEL_TREND_SQL,

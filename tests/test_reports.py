@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tests.builders import archived, entry, frame, rows_of, table, warehouse, write_warehouse
 from tests.compare import sql_rows
 from toteflow.operators import archive, audits, catalog, dispatch, reports
-from toteflow.plans.reports import classified_totes, export_json, publish_tote_report, run_query
+from toteflow.plans.questions import run_query
+from toteflow.plans.reports import classified_totes, export_json, publish_tote_report
 from toteflow.queries import archive as archive_queries
 from toteflow.queries import reports as queries
 from toteflow.queries.archive_sql import PICKS_SQL, typed_history_sql
@@ -84,12 +85,13 @@ def test_dashboard_totals(spark):
 def test_cases_are_counted_within_a_tote_and_fill_the_dashboard(spark):
     history = [archived(pick_qty=4), archived(pick_qty=9), archived(pick_qty=5, tote_id="T2")]
     history += [archived(product_code="sold singly"), archived(product_code="unlisted", pick_qty=3)]
-    sizes = enumerate([("0200001", 0), ("0200001 ", 6), ("0200001", 12), ("sold singly", 1)])
+    history += [archived(product_code="unsized", pick_qty=8), archived(product_code=None)]
+    sizes = enumerate([("0200001 ", 6), ("0200001", 12), ("sold singly", 1), ("unsized", 0), ("unsized", 2)])
     listed = [dict(case_row=row, product_code=code, units_per_case=size) for row, (code, size) in sizes]
     tables = warehouse(spark, tote_history=history, product_cases=listed)
     sizes = reports.case_sizes(tables["product_cases"])
-    cases = reports.count_full_cases(archive.picks(tables["tote_history"]), tables["store_routes"], sizes)
-    assert rows_of(cases) == [(None, 2, 12, 7, 3)]
+    cases = reports.count_full_cases(archive.typed_history(tables["tote_history"]), tables["store_routes"], sizes)
+    assert rows_of(cases) == [(None, 2, 12, 7, 12)]
     assert rows_of(reports.delivery_stats(classified_totes(tables), cases)) == [(None, 2, None, 2, None)]
 
 

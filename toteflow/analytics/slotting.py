@@ -7,13 +7,12 @@ tote leads from there along the corridor, into each aisle as far as its deepest
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from toteflow.functions.text import upper_case
 from toteflow.operators.masters import attach_pick_locations, product_master
 from toteflow.operators.skew import OrderedGroups, lookup, position, running_sum, whole_group
 from toteflow.session import materialize
 
 _TOTE = ["work_date", "tote_id"]
-_SHELF = ["slot", "location", "x_cm", "y_cm"]
+_SHELF = ["slot", "shelf_id", "x_cm", "y_cm"]
 _FIRST_RING_SHELVES = 50
 
 
@@ -37,55 +36,48 @@ def velocity_classes(
     )
 
 
-def shelf_slots(shelves: DataFrame, positions: DataFrame) -> DataFrame:
-    """The distinct shelves, upper-cased, with their coordinates and the product last recorded there.
-
-    ``slot`` numbers them by their distance from the station; those without coordinates come last.
-    """
-    location = upper_case(F.rtrim("shelf_location")).alias("location")
-    stocked = shelves.groupBy(location).agg(F.max(F.rtrim("sku")).alias("product_code")).where("location != ''")
-    places = positions.dropna().groupBy(location).agg(F.min_by(F.struct("x_cm", "y_cm"), "shelf_id").alias("place"))
-    placed = materialize(stocked.join(places.select("location", "place.*"), "location", "left"))
-    nearest_first = [F.isnull("x_cm"), F.expr("abs(bigint(x_cm)) + y_cm"), "location"]
-    return OrderedGroups(placed, [], nearest_first).annotate(slot=position())
-
-
 def optimize_slotting(
     picks: DataFrame, shelves: DataFrame, positions: DataFrame, products: DataFrame, pick_locations: DataFrame
 ) -> DataFrame:
-    """Propose a shelf that shortens the walk per tote for every product that was picked or is in the master.
+    """Give every product that was picked or is in a master a ``shelf_id`` that shortens the walk per tote.
 
-    The products in the most totes get the nearest shelves. A tote holds one category in zone order,
-    so within each ring of about equally distant shelves those are then gathered into few aisles.
-    Last, each aisle gets its busiest products at its mouth. If the shelves run out, the slowest
-    products have no ``new_location``.
+    The products in the most ``past_totes`` get the nearest shelves. A tote holds one category in zone
+    order, so within each ring of about equally distant shelves those are then gathered into few
+    aisles. Last, each aisle gets its busiest products at its mouth. If the shelves with coordinates
+    run out, the slowest products have none. ``old_location`` is the first shelf that lists the product.
     """
-    demand = picks.groupBy("product_code").agg(F.countDistinct(*_TOTE).alias("totes"))
-    known = product_master(products).select("product_code", "category").join(demand, "product_code", "full")
-    stocked = materialize(attach_pick_locations(known.fillna({"totes": 0}), pick_locations))
-    busiest_first = [F.negative("totes"), "product_code"]
-    slots = materialize(shelf_slots(shelves, positions))
-    ranked = OrderedGroups(stocked, [], busiest_first).annotate(slot=position())
-    plan = materialize(ranked.join(slots.select(_SHELF), "slot", "left"))
+    demand = picks.groupBy("product_code").agg(F.countDistinct(*_TOTE).alias("past_totes"))
+    located = pick_locations.selectExpr("rtrim(product_code) AS product_code").dropna().distinct()
+    known = product_master(products).select("product_code", "category").join(located, "product_code", "full")
+    known = known.join(demand, "product_code", "full").fillna({"past_totes": 0})
+    busiest_first = [F.negative("past_totes"), "product_code"]
+    ranked = OrderedGroups(materialize(attach_pick_locations(known, pick_locations)), [], busiest_first)
+    usable = positions.dropna(subset=["x_cm", "y_cm"])
+    slots = OrderedGroups(usable, [], [F.expr("abs(bigint(x_cm)) + y_cm"), "shelf_id"]).annotate(slot=position())
+    plan = materialize(ranked.annotate(slot=position()).join(slots.select(_SHELF), "slot", "left"))
 
     ring = F.floor(F.log2(1 + (F.col("slot") - 1) / _FIRST_RING_SHELVES))
     by_zone = ["category", "pick_loc", "pick_zone", "product_code"]
     placed = _reshelve(plan.where("x_cm IS NOT NULL"), ring, by_zone, ["x_cm", "slot"])
-    placed = _reshelve(placed, F.col("x_cm"), busiest_first, ["slot"])
-    plan = placed.unionByName(plan.where("x_cm IS NULL")).withColumnsRenamed({name: f"new_{name}" for name in _SHELF})
+    placed = _reshelve(placed, F.col("x_cm"), busiest_first, ["slot"]).unionByName(plan.where("x_cm IS NULL"))
 
-    nearest = [F.min_by("location", "slot").alias("old_location"), F.min("slot").alias("old_slot")]
-    moves = plan.join(slots.groupBy("product_code").agg(*nearest), "product_code", "left")
-    return moves.select("product_code", "category", "totes", "old_location", "old_slot", "new_location", "new_slot")
+    before = shelves.groupBy(F.rtrim("sku")).agg(F.min(F.rtrim("shelf_location"))).toDF("product_code", "old_location")
+    return lookup(placed, before, ["product_code"]).select("product_code", "past_totes", "old_location", "shelf_id")
 
 
 def tote_walks(placed_picks: DataFrame) -> DataFrame:
-    """Each tote's ``walk_cm``, given its picks with the ``x_cm`` and ``y_cm`` of their shelves."""
+    """Each tote's ``walk_cm``, given its picks with the ``x_cm`` and ``y_cm`` of their shelves. Nulls add nothing."""
     aisles = placed_picks.groupBy(*_TOTE, "x_cm").agg(F.max("y_cm").alias("depth"))
-    one_way = F.expr("sum(depth) + greatest(max(x_cm), 0) - least(min(x_cm), 0)")
+    one_way = F.expr("zeroifnull(sum(depth)) + greatest(max(x_cm), 0) - least(min(x_cm), 0)")
     return aisles.groupBy(_TOTE).agg((2 * one_way).alias("walk_cm"))
 
 
+def mean_walk(picks: DataFrame, assignment: DataFrame, positions: DataFrame) -> float | None:
+    """The mean walk for the totes of ``picks`` if each product lies on its assigned shelf; None without totes."""
+    places = assignment.join(positions, "shelf_id").select("product_code", "x_cm", "y_cm")
+    return tote_walks(lookup(picks, places, ["product_code"])).agg(F.avg("walk_cm")).first()[0]
+
+
 def _reshelve(plan: DataFrame, area: Column, product_order: list, shelf_order: list) -> DataFrame:
     """Pair the products of each area with its shelves anew, both in order. The floor plan bounds an area."""
 

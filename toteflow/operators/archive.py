@@ -47,11 +47,15 @@ def in_period(history: DataFrame, first: date, last: date = date.max) -> DataFra
 def with_work_dates(rows: DataFrame) -> DataFrame:
     """The rows that have a real work date, with that date typed.
 
-    Rows whose dates are typed already pass through, so filters on them still prune partitions.
+    In an archive that is stored by day, the typed date is that very column. So whatever condition is
+    later put on ``work_date`` picks the folders to read.
     """
-    if not isinstance(rows.schema["work_date"].dataType, DateType):
+    if HISTORY_DAY in rows.columns:
+        # A padded date is stored under its day, where a repeat is looked for, but isn't readable.
+        rows = rows.where(~F.col("work_date").endswith(" ")).withColumn("work_date", F.col(HISTORY_DAY))
+    elif not isinstance(rows.schema["work_date"].dataType, DateType):
         rows = rows.withColumn("work_date", computed_once(archive_date("work_date")))
-    return rows.where("work_date IS NOT NULL")
+    return rows.where("work_date IS NOT NULL").drop(HISTORY_DAY)
 
 
 def typed_history(history: DataFrame) -> DataFrame:

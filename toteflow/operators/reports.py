@@ -99,7 +99,8 @@ def delivery_stats(totes: DataFrame, full_cases: DataFrame | None = None) -> Dat
     if full_cases is None:
         counts = counts.withColumn("full_box", F.lit(None).cast("long"))
     else:
-        counts = lookup(counts, full_cases.select("channel", "full_box"), ["channel"], nulls_match=True)
+        cases = full_cases.selectExpr("channel", "full_cases AS full_box")
+        counts = lookup(counts, cases, ["channel"], nulls_match=True)
     return counts.selectExpr("channel", *[f"nullif({name}, 0) AS {name}" for name in DASHBOARD_COUNTS])
 
 
@@ -126,23 +127,24 @@ def format_delivery_stats(stats_with_totals: DataFrame, zero_text: str = "") ->
 
 
 def case_sizes(product_cases: DataFrame) -> DataFrame:
-    """Each product's ``units_per_case``: the first positive size listed for it. Size 1 means that it comes singly."""
-    listed = product_cases.where("units_per_case > 0").groupBy(F.rtrim("product_code").alias("product_code"))
-    return listed.agg(F.min_by("units_per_case", "case_row").alias("units_per_case"))
+    """Each product's ``units_per_case`` as first listed, unless that is no size. Size 1 means that it comes singly."""
+    listed = product_cases.groupBy(F.rtrim("product_code").alias("product_code"))
+    return listed.agg(F.min_by("units_per_case", "case_row").alias("units_per_case")).where("units_per_case > 0")
 
 
-def count_full_cases(picks: DataFrame, routes: DataFrame, sizes: DataFrame) -> DataFrame:
+def count_full_cases(typed_history: DataFrame, routes: DataFrame, sizes: DataFrame) -> DataFrame:
     """Unopened cases per channel, with the units in them, those picked singly, and those of unknown case size.
 
     Cases are counted within a tote, since a case that was shared between two had to be opened.
     """
     measures = {
-        "full_box": "cases",
+        "full_cases": "cases",
         "cased_units": "cases * units_per_case",
         "single_units": "units - cases * units_per_case",
-        "unsized_units": "if(units_per_case IS NULL, units, 0)",
+        "unknown_units": "if(units_per_case IS NULL, units, 0)",
     }
-    in_totes = picks.groupBy("work_date", "tote_id", "store_id", "product_code").agg(F.sum("pick_qty").alias("units"))
+    shipped = typed_history.where("pick_qty > 0")
+    in_totes = shipped.groupBy(*TOTE_KEY, "product_code").agg(F.sum("pick_qty").alias("units"))
     per_store = (
         lookup(in_totes, sizes, ["product_code"])
         .withColumn("cases", F.expr("if(units_per_case > 1, units div units_per_case, 0)"))

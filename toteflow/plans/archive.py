@@ -33,6 +33,11 @@ def seed_history(history: DataFrame, store: Store) -> None:
             out.replace(HISTORY, with_history_day(history.withColumn("archived_by", F.lit("seed"))), HISTORY_DAY)
 
 
+def stored_archive(store: Store) -> DataFrame | None:
+    """The archive that a store holds by day: the one that is appended to, else the loaded one, else None."""
+    return next((store.read(name) for name in (HISTORY, "typed_history") if name in store.tables()), None)
+
+
 def with_history_day(rows: DataFrame) -> DataFrame:
     """Add the day under which archive rows are stored. Rows with the same key get the same day."""
     return rows.withColumn(HISTORY_DAY, archive_date(F.rtrim("work_date")))

@@ -1,14 +1,12 @@
 """Publishing reports over the archive."""
 
-from collections.abc import Mapping
 from datetime import date
-from string import Formatter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from toteflow.analytics import sketches
-from toteflow.operators import archive, manifest, orders, reports
+from toteflow.analytics import sketches, slotting
+from toteflow.operators import archive, manifest, reports
 from toteflow.sources.store import Store
 from toteflow.sources.tables import Warehouse
 
@@ -21,8 +19,8 @@ def classified_totes(tables: Warehouse, run_date: date | None = None) -> DataFra
 
 def full_cases(tables: Warehouse, run_date: date) -> DataFrame:
     """The report week's unopened cases per delivery channel."""
-    picks = archive.picks(reports.recent(tables["tote_history"], run_date))
-    return reports.count_full_cases(picks, tables["store_routes"], reports.case_sizes(tables["product_cases"]))
+    week = archive.typed_history(reports.recent(tables["tote_history"], run_date))
+    return reports.count_full_cases(week, tables["store_routes"], reports.case_sizes(tables["product_cases"]))
 
 
 def publish_tote_report(tables: Warehouse, store: Store, run_date: date) -> DataFrame:
@@ -58,42 +56,15 @@ def publish_weekly_reach(tables: Warehouse, store: Store) -> DataFrame:
     return sketches.estimate_reach(stored)
 
 
+def publish_shelf_assignment(tables: Warehouse, store: Store, through: date | None = None) -> DataFrame:
+    """Publish and return ``shelf_assignment``: a new shelf per product, from all totes or those ``through`` a day."""
+    picks = archive.picks(tables["tote_history"]).where(F.col("work_date") <= through if through else F.lit(True))
+    masters = [tables[name] for name in ("shelf_zones", "shelf_positions", "products", "pick_locations")]
+    with store.publish() as out:
+        return out.replace("shelf_assignment", slotting.optimize_slotting(picks, *masters))
+
+
 def export_json(store: Store, name: str, rows: DataFrame) -> DataFrame:
     """Publish ``rows`` as JSON records that keep null fields, and return them as read back."""
     with store.publish() as out:
         return out.export_json(name, rows)
-
-
-# Cleaned views that a caller's SQL may use beside the warehouse tables.
-VIEWS = {
-    "order_lines": lambda tables: orders.clean_order_lines(tables["order_staging"], tables["store_routes"]),
-    "picks": lambda tables: archive.picks(tables["tote_history"]),
-    "totes": classified_totes,
-}
-
-
-def run_query(tables: Warehouse, sql: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
-    """Run Spark SQL that names tables or ``VIEWS`` as ``{products}`` and parameters as ``:name``.
-
-    Parameters keep their Python types and are bound as values, so no text in them is read as SQL.
-    A literal brace in the SQL is written twice.
-    """
-    names = {name for _, name, _, _ in Formatter().parse(sql) if name}
-    sources = {name: VIEWS[name](tables) if name in VIEWS else tables[name] for name in names}
-    return tables.spark.sql(sql if sources else sql.format(), args=dict(parameters or {}), **sources)
-
-
-_RECALL = """
-    SELECT product_code, store_id, sum(pick_qty) AS units, count(DISTINCT work_date, tote_id) AS totes,
-           min(work_date) AS first_date, max(work_date) AS last_date
-    FROM {picks}
-    WHERE startswith(product_code, :prefix) AND work_date >= :first_date AND work_date <= :last_date
-    GROUP BY product_code, store_id
-"""
-
-
-def product_recall(tables: Warehouse, prefix: str, first_date: date, last_date: date) -> DataFrame:
-    """Which stores received products whose code starts with ``prefix`` in a period. Nothing else is read."""
-    history = archive.in_period(tables["tote_history"], first_date, last_date)
-    narrowed = tables.with_tables(tote_history=history.where(F.col("product_code").startswith(prefix)))
-    return run_query(narrowed, _RECALL, {"prefix": prefix, "first_date": first_date, "last_date": last_date})

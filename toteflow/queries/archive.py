@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from toteflow.operators import archive, audits
 from toteflow.plans import archive as archive_jobs
-from toteflow.plans.reports import export_json, product_recall, publish_packing_slips
+from toteflow.plans.questions import product_recall
+from toteflow.plans.reports import export_json, publish_packing_slips
 from toteflow.queries import RUN_DATE
 from toteflow.sources.store import Store
 from toteflow.sources.tables import Warehouse

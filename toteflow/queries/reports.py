@@ -5,6 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from toteflow.operators import archive, dispatch, reports
+from toteflow.plans import questions
+from toteflow.plans.archive import seed_history
 from toteflow.plans.reports import classified_totes, full_cases, publish_delivery_stats, publish_tote_report
 from toteflow.queries import RUN_DATE
 from toteflow.sources.store import Store
@@ -37,6 +39,18 @@ def count_full_cases(spark: SparkSession, data_dir: str, run_date: date = RUN_DA
     return full_cases(Warehouse(spark, data_dir), run_date)
 
 
+def compare_delivery_periods(
+    spark: SparkSession,
+    data_dir: str,
+    period_a: questions.Period = (date(2025, 11, 16), date(2025, 11, 22)),
+    period_b: questions.Period = (date(2025, 12, 14), date(2025, 12, 20)),
+) -> DataFrame:
+    """How each store's totes, weight, units and range of products changed from one period to another."""
+    tables, store = Warehouse(spark, data_dir), Store.temporary(spark)
+    seed_history(tables["tote_history"], store)
+    return questions.compare_periods(tables, store, period_a, period_b)
+
+
 def route_load_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each route carries each day."""
     return reports.route_load_sheet(classify_totes(spark, data_dir))

@@ -71,20 +71,20 @@ GROUP BY ROLLUP (channel)
 
 FULL_CASES_SQL = f"""
 WITH sizes AS (
-    SELECT rtrim(product_code, ' ') AS product_code, arg_min(units_per_case, case_row) AS per_case
+    SELECT rtrim(product_code, ' ') AS product_code, first(units_per_case ORDER BY case_row) AS per_case
     FROM product_cases
-    WHERE units_per_case > 0
     GROUP BY 1
+    HAVING per_case > 0
 ), in_totes AS (
     SELECT store_id, per_case, sum(pick_qty) AS units, if(per_case > 1, units // per_case, 0) AS cases,
            coalesce(cases * per_case, 0) AS cased
-    FROM ({PICKS_SQL}) LEFT JOIN sizes USING (product_code)
-    WHERE work_date > DATE '2025-12-13'
-    GROUP BY work_date, tote_id, store_id, product_code, per_case
+    FROM ({typed_history_sql("tote_history")}) LEFT JOIN sizes USING (product_code)
+    WHERE work_date > DATE '2025-12-13' AND pick_qty > 0
+    GROUP BY work_date, tote_id, store_id, store_name, route_no, box_label, product_code, per_case
 )
-SELECT channel, sum(cases)::BIGINT AS full_box, sum(cased)::BIGINT AS cased_units,
+SELECT channel, sum(cases)::BIGINT AS full_cases, sum(cased)::BIGINT AS cased_units,
        sum(if(per_case IS NULL, 0, units - cased))::BIGINT AS single_units,
-       sum(if(per_case IS NULL, units, 0))::BIGINT AS unsized_units
+       sum(if(per_case IS NULL, units, 0))::BIGINT AS unknown_units
 FROM in_totes LEFT JOIN ({_CHANNELS}) USING (store_id)
 GROUP BY channel
 """
@@ -165,3 +165,30 @@ FROM islands
 GROUP BY store_id, route_no, island
 WINDOW in_order AS (PARTITION BY store_id ORDER BY min(work_date))
 """
+
+
+def _period_totals(first: str, last: str) -> str:
+    within = f"work_date BETWEEN DATE '{first}' AND DATE '{last}' AND store_id IS NOT NULL"
+    return f"""
+SELECT * FROM (
+    SELECT store_id, channel, count(*) AS totes, sum(gross_kg) AS gross_kg
+    FROM ({CLASSIFIED_TOTES_SQL}) WHERE {within} GROUP BY ALL
+) LEFT JOIN (
+    SELECT store_id, sum(pick_qty) AS units, list(DISTINCT product_code) AS products
+    FROM ({PICKS_SQL}) WHERE {within} GROUP BY ALL
+) USING (store_id)
+"""
+
+
+_IN_BOTH_PERIODS = "coalesce(len(list_intersect(a.products, b.products)), 0)"
+
+PERIOD_COMPARISON_SQL = f"""
+SELECT store_id, coalesce(a.channel, b.channel) AS channel,
+       coalesce(a.totes, 0) AS totes_a, coalesce(b.totes, 0) AS totes_b,
+       coalesce(a.gross_kg, 0) AS gross_kg_a, coalesce(b.gross_kg, 0) AS gross_kg_b,
+       coalesce(a.units, 0)::BIGINT AS units_a, coalesce(b.units, 0)::BIGINT AS units_b,
+       coalesce(len(b.products), 0) - {_IN_BOTH_PERIODS} AS gained_products,
+       coalesce(len(a.products), 0) - {_IN_BOTH_PERIODS} AS lost_products
+FROM ({_period_totals("2025-11-16", "2025-11-22")}) AS a
+FULL JOIN ({_period_totals("2025-12-14", "2025-12-20")}) AS b USING (store_id)
+"""

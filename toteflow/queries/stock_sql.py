@@ -43,7 +43,7 @@ FROM ({STOCK_FEED_SQL})
 WHERE batch_no || product_code || store_id IS NULL OR {as_int("pick_qty")} IS NULL
 """
 
-_USABLE_ELEMENTS = f"""
+USABLE_ELEMENTS_SQL = f"""
 SELECT delivery_date, rtrim(batch_no, ' ') AS batch_no, rtrim(product_code, ' ') AS product_code,
        rtrim(store_id, ' ') AS store_id, {as_int("pick_qty")} AS received_qty, {as_int("order_qty")} AS order_qty,
        {as_int("sup_not_ship")} AS sup_not_ship, {as_int("not_pick")} AS not_pick,
@@ -55,14 +55,14 @@ WHERE batch_no || product_code || store_id IS NOT NULL AND received_qty IS NOT N
 
 LATEST_RECEIPTS_SQL = f"""
 SELECT * EXCLUDE (element_no), count(*) OVER (PARTITION BY {_KEY}) AS versions
-FROM ({_USABLE_ELEMENTS})
+FROM ({USABLE_ELEMENTS_SQL})
 QUALIFY row_number() OVER (PARTITION BY {_KEY} ORDER BY fetched_at DESC, payload_id DESC, element_no DESC) = 1
 """
 
 FEED_CHANGES_SQL = f"""
 WITH steps AS (
     SELECT *, lag(received_qty) OVER (PARTITION BY {_KEY} ORDER BY fetched_at, payload_id, element_no) AS previous_qty
-    FROM ({_USABLE_ELEMENTS})
+    FROM ({USABLE_ELEMENTS_SQL})
 )
 SELECT {_KEY}, (row_number() OVER in_order)::INT AS change_no, previous_qty, received_qty,
        fetched_at AS valid_from, lead(fetched_at) OVER in_order AS valid_to
@@ -86,7 +86,7 @@ FROM (
 )
 """
 
-_RANKED_PLAN = f"""
+RANKED_PLAN_SQL = f"""
 SELECT plan.*, received_qty, greatest(coalesce(pick_qty, 0), 0) AS room, row_number() OVER ranks AS rank,
        sum(room) OVER ranks - room AS room_before, lead(plan_row_id) OVER ranks IS NULL AS is_last
 FROM pick_plan AS plan
@@ -107,7 +107,7 @@ SELECT plan_row_id, work_date, batch_no, store_id, tote_id, product_code,
             ELSE pick_qty END AS pick_qty,
        if(received_qty IS NOT NULL AND regexp_full_match(product_size_od, ' *'),
           'QtyOld ' || pick_qty::VARCHAR, product_size_od) AS product_size_od
-FROM ({_RANKED_PLAN})
+FROM ({RANKED_PLAN_SQL})
 """
 
 
@@ -119,7 +119,7 @@ SELECT plan_row_id, received_qty IS NOT NULL AS has_receipt, pick_qty AS planned
        CASE WHEN received_qty IS NULL THEN pick_qty WHEN received_qty <= room_before THEN 0
             WHEN is_last OR received_qty < room_before + room THEN received_qty - room_before
             ELSE room END::INT AS pick_qty
-FROM ({_RANKED_PLAN})
+FROM ({RANKED_PLAN_SQL})
 """
 
 _BEFORE_AND_AFTER = f"""

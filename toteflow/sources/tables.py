@@ -44,6 +44,10 @@ class Warehouse:
             raise KeyError(f"No source was given for table {name!r}.")
         return scan_table(self.spark, name, source or f"{self._folder}/{name}.parquet")
 
+    def with_defaults(self, **sources: DataFrame | str | None) -> "Warehouse":
+        """The same warehouse with some tables taken from elsewhere, unless they were given a source."""
+        return Warehouse(self.spark, self._folder, **{**sources, **self._sources})
+
     def with_tables(self, **sources: DataFrame | str) -> "Warehouse":
         """The same warehouse with some tables taken from elsewhere."""
         return Warehouse(self.spark, self._folder, **{**self._sources, **sources})
