@@ -1,5 +1,6 @@
 """Control totals of a job's stages, taken while their rows are written anyway."""
 
+import time
 from collections.abc import Mapping
 from decimal import Decimal
 from typing import NamedTuple
@@ -8,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+_PATIENCE_SECONDS = 60
 _LEDGER = pa.schema(
     {"stage_no": pa.int32(), "stage": pa.string(), "row_count": pa.int64(), "total_qty": pa.decimal128(38, 2)}
 )
@@ -28,7 +30,7 @@ class Meter:
     """
 
     def __init__(self, rows: DataFrame, **stages: Column):
-        self._unmetered, self._observation, self._stages = rows, Observation(), list(stages)
+        self._unmetered, self._observation = rows, Observation()
         self._totals = [
             F.struct(F.count(qty), F.zeroifnull(F.sum(qty)).cast("decimal(38,2)")).alias(stage)
             for stage, qty in stages.items()
@@ -36,9 +38,8 @@ class Meter:
         self.rows = rows.observe(self._observation, *self._totals)
 
     def observed(self) -> dict[str, Totals]:
-        """The totals that the action saw. This waits for it to end."""
-        seen = observed_values(self._observation)
-        return {stage: Totals(*seen.get(stage, (0, Decimal(0)))) for stage in self._stages}
+        """The totals that the finished action saw, or a recount if Spark doesn't report them."""
+        return {stage: Totals(*sums) for stage, sums in observed_values(self._observation).items()} or self.recounted()
 
     def recounted(self) -> dict[str, Totals]:
         """The exact totals, at the cost of computing the rows again."""
@@ -46,7 +47,16 @@ class Meter:
 
 
 def observed_values(observation: Observation) -> dict:
-    """The values of an observation; none if Spark found its rows empty and left it out of the plan."""
+    """The values of an observation whose action has finished, if they come.
+
+    Spark leaves an observation out of the plan if it finds the rows empty. And the values travel as
+    an event, which an overloaded driver may drop, so plain waiting could last forever.
+    """
+    deadline = time.monotonic() + _PATIENCE_SECONDS
+    while not observation._jo.future().isCompleted():
+        if time.monotonic() > deadline:
+            return {}
+        time.sleep(0.005)
     return observation.get if observation._jo.getRow().size() else {}
 
 

@@ -95,7 +95,7 @@ def materialize_in_buckets(rows: DataFrame, key: str) -> DataFrame:
 
     ``rows`` should already be in ``shuffle_partitions`` by that key, so that each task writes one file.
     """
-    spark, name = rows.sparkSession, f"toteflow_{uuid.uuid4().hex}"
+    spark, name = rows.sparkSession, f"spark_catalog.default.toteflow_{uuid.uuid4().hex}"
     writer = rows.write.bucketBy(shuffle_partitions(spark), key)
     writer.saveAsTable(name, format="parquet", path=f"{scratch_folder(spark)}/rows")
     try:
