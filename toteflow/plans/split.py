@@ -4,8 +4,9 @@ The wide order rows are shuffled once, into buckets of ``line_id``. Only a few o
 on to packing, and the tote lines come back to those buckets. Each write counts its rows as it goes.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -63,7 +64,7 @@ class JudgedOrders:
     has_hot_lines: bool
     """Whether a single line will fill more totes than one task should handle."""
 
-    @property
+    @cached_property
     def order_lines(self) -> DataFrame:
         """The clean order lines, packable or not."""
         return orders.name_order_texts(self.rows.where(_is_order_line()))
@@ -99,28 +100,30 @@ def pack_orders(
     products: DataFrame,
     write: Callable[[str, DataFrame], DataFrame] = lambda name, rows: materialize(rows),
     store_names: DataFrame | None = None,
+    meanwhile: Sequence[Callable[[], object]] = (),
 ) -> PackedOrders:
     """Pack and label the orders, and ``write`` first ``tote_lines`` and then ``manifest``; by default to scratch space.
 
     Missing store names are filled from ``store_names``, by default from those that these orders give.
-    Fails unless all stages from the packable lines on have the same units.
+    The actions in ``meanwhile`` run beside the packing. Fails unless all stages from the packable lines
+    on have the same units.
     """
-    spark, order_lines = products.sparkSession, judged.order_lines.select(orders.ORDER_LINE_COLUMNS)
-
-    def pack() -> tuple[DataFrame, Meter, Meter]:
-        allocations = packing.pack_totes(orders.accepted(judged.rows), judged.spec)
-        packed = Meter(allocations.select(PACKED_COLUMNS), packed=F.col("qty"))
-        labelled = Meter(number_tote_lines(label_tote_lines(packed.rows)), labelled=F.col("qty"))
-        return write("tote_lines", labelled.rows), packed, labelled
-
-    # Written down, the names have a known size, so a small directory is broadcast without a shuffle.
-    (tote_lines, *meters), names = in_parallel(
-        spark, pack, lambda: materialize(orders.store_names(order_lines)) if store_names is None else store_names
+    spark, order_lines = products.sparkSession, judged.order_lines.selectExpr(*orders.ORDER_LINE_COLUMNS)
+    allocations = packing.pack_totes(orders.accepted(judged.rows), judged.spec)
+    packed = Meter(allocations.selectExpr(*PACKED_COLUMNS), packed=F.col("qty"))
+    labelled = Meter(number_tote_lines(label_tote_lines(packed.rows)), labelled=F.col("qty"))
+    tote_lines, names, *_ = in_parallel(
+        spark,
+        lambda: write("tote_lines", labelled.rows),
+        # Written down, the names have a known size, so a small directory is broadcast without a shuffle.
+        lambda: materialize(orders.store_names(order_lines)) if store_names is None else store_names,
+        *meanwhile,
     )
     instructions = build_manifest(tote_lines, order_lines, products, names, judged.has_hot_lines)
-    meters.append(Meter(instructions, manifest=F.col("pick_qty")))
-    manifest = write("manifest", meters[-1].rows)
-    return PackedOrders(tote_lines, manifest, quantity_ledger(spark, _balanced(judged.totals, meters)))
+    listed = Meter(instructions, manifest=F.col("pick_qty"))
+    manifest = write("manifest", listed.rows)
+    totals = _balanced(judged.totals, [packed, labelled, listed])
+    return PackedOrders(tote_lines, manifest, quantity_ledger(spark, totals))
 
 
 def split_totes(tables: Warehouse, store: Store, size: str = "1") -> None:
@@ -136,17 +139,16 @@ def split_totes(tables: Warehouse, store: Store, size: str = "1") -> None:
     Nothing is published if the ledger shows that packing lost or gained a unit. Lines are judged
     against the master as given, so running again gives the same tables.
     """
-    spec, spark, products = tote_spec(size), tables.spark, tables["products"]
+    spec, products = tote_spec(size), tables["products"]
     with scratch_scope(), store.publish() as out:
         judged = judge_orders(tables, spec)
-        in_parallel(
-            spark,
-            lambda: out.replace("quantity_ledger", pack_orders(judged, products, out.replace).ledger),
+        side_tables = [
             lambda: out.replace("oversize_lines", packing.oversize_lines(orders.accepted(judged.rows), spec)),
             lambda: out.replace("order_rejects", orders.rejected_order_rows(judged.rows)),
             lambda: write_product_master(out, products, masters.new_products(products, judged.order_lines)),
             lambda: write_shelf_zones(out, masters.assign_zone_skus(tables["shelf_zones"], judged.rows)),
-        )
+        ]
+        out.replace("quantity_ledger", pack_orders(judged, products, out.replace, meanwhile=side_tables).ledger)
 
 
 def write_product_master(out: Publication, products: DataFrame, added: DataFrame) -> None:

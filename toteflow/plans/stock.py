@@ -25,7 +25,7 @@ Correction = Callable[[DataFrame, DataFrame], DataFrame]
 LANDING_REJECTS = "landing_rejects"
 
 _ROWS_PER_BUCKET = 250_000
-_FEWEST_BUCKETS, _MOST_BUCKETS = 4, 1024
+_FEWEST_BUCKETS, _MOST_BUCKETS = 4, 256
 
 
 def load_stock_feed(
@@ -141,7 +141,12 @@ def update_receipts(
             before = store.read("receipts") if "receipts" in store.tables() else elements.limit(0)
             replaced, touched = None, by.touched_by(elements.unionByName(before))
         merged = stock_feed.merge_receipts(elements.unionByName(before), *more_keys)
-        use(ReceiptUpdate(by, touched, elements, before, out.replace_buckets("receipts", merged, by, replaced)))
+        with cached(merged) as after:
+            in_parallel(
+                store.spark,
+                lambda: use(ReceiptUpdate(by, touched, elements, before, after)),
+                lambda: out.replace_buckets("receipts", after, by, replaced),
+            )
 
     with cached(stock_feed.parse_payloads(payloads)) as parsed:
         in_parallel(

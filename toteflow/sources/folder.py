@@ -8,13 +8,14 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _URL_START = "^[^/]*(//[^/]*)?"
+_GLOB_SIGN = r"[][{}*?\\]"
 
 
 class Folder:
     """A folder on a local disk, HDFS or an object store. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         root = self._hadoop_path(str(path))
         self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self._files.makeQualified(root).toString()
@@ -30,6 +31,12 @@ class Folder:
         depth = re.sub(_URL_START, "", self.path).rstrip("/").count("/")
         return F.regexp_replace("_metadata.file_path", f"{_URL_START}(/[^/]*){{0,{depth}}}/", "")
 
+    def glob(self, pattern: str) -> list[str]:
+        """The sorted names that match a glob pattern, which may reach into subfolders."""
+        literal_root, depth = re.sub(_GLOB_SIGN, r"\\\g<0>", self.path), pattern.count("/") + 1
+        matches = self._files.globStatus(self._hadoop_path(f"{literal_root}/{pattern}")) or []
+        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+
     def last_name(self, pattern: str) -> str | None:
         """The name that sorts last among the files matching a glob pattern."""
         matches = self._files.globStatus(self._child(pattern))

@@ -13,6 +13,7 @@ A job that stops midway leaves only folders that no version lists. Nothing is ev
 ``Store.unused_folders`` names what housekeeping may remove. A store has one writer at a time.
 """
 
+import copy
 import json
 import uuid
 from collections import defaultdict
@@ -69,7 +70,7 @@ class Store:
         self.spark = spark
         self.folder = Folder(spark, root)
         self._versions = Folder(spark, f"{self.folder.path}/_versions")
-        self._seen_version = 0
+        self._seen = {"number": 0, "tables": {}, "marks": {}}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Store":
@@ -106,7 +107,7 @@ class Store:
     @contextmanager
     def publish(self) -> Iterator["Publication"]:
         """Collect writes that become visible together when the block ends without an error."""
-        version = self._latest()
+        version = copy.deepcopy(self._latest())
         yield Publication(self, version)
         version["number"] += 1
         self._versions.create_text(_version_file(version["number"]), json.dumps(version))
@@ -126,14 +127,14 @@ class Store:
         return [folder for name in self.folder.names() for folder in unused_in(name, "load=")]
 
     def _latest(self) -> dict:
-        """Only the first look lists the versions; later ones go on from the last that was seen."""
-        number = self._seen_version or int((self._versions.last_name("[0-9]*.json") or "0").removesuffix(".json"))
+        """Only the first look lists the versions, and each is read once. Later looks go on from the last one seen."""
+        seen = self._seen
+        number = seen["number"] or int((self._versions.last_name("[0-9]*.json") or "0").removesuffix(".json"))
         while self._versions.exists(_version_file(number + 1)):
             number += 1
-        self._seen_version = number
-        if not number:
-            return {"number": 0, "tables": {}, "marks": {}}
-        return json.loads(self._versions.read_text(_version_file(number)))
+        if number != seen["number"]:
+            self._seen = seen = json.loads(self._versions.read_text(_version_file(number)))
+        return seen
 
 
 class Publication:
@@ -220,9 +221,9 @@ class Publication:
         writer = rows.hint("rebalance", *levels).write.partitionBy(levels) if levels else rows.write
         writer.save(f"{root.path}/{name}/{load}", format=file_format, **_FORMAT_OPTIONS[file_format])
         written = [load]
-        for level in levels:
-            below = [(parent, child) for parent in written for child in root.names(f"{name}/{parent}")]
-            written = [f"{parent}/{child}" for parent, child in below if child.startswith(f"{level}=")]
+        if levels:
+            found = root.glob("/".join([name, load, *[f"{level}=*" for level in levels]]))
+            written = [folder.removeprefix(f"{name}/") for folder in found]
         merges = self._version["tables"].get(name, {}).get("merges", {})
         merges = {folder: merges[folder] for folder in kept if folder in merges}
         self._version["tables"][name] = {**layout, "folders": kept + written, "merges": merges}
