@@ -1,8 +1,8 @@
 """Bringing chat datasets of many layouts into one form: a list of turns with a role and a text.
 
-A record's *fingerprint* is a hash of its nested field paths, such as ``messages[].role``. The
-distinct fingerprints form a small catalog, in which each is given the first layout whose paths it
-has. A layout is a declaration of where the turns are, and runs as Spark expressions.
+A record's *fingerprint* is a hash of its nested field paths, such as ``messages[].role``. Each
+distinct fingerprint selects the first layout whose paths it has. A layout is a declaration of where
+the turns are. Records are parsed once, in Python, because Spark's variants refuse very long texts.
 """
 
 import json
@@ -10,11 +10,15 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from toteflow.llm.frames import attach, free_name, use_small_batches
-from toteflow.session import materialize
+from toteflow.llm.frames import map_batches, use_small_batches, with_fields
+
+_TURNS = pa.list_(pa.struct({"role": pa.string(), "text": pa.string()}))
+_CONVERTED = pa.struct({"fingerprint": pa.int64(), "layout": pa.string(), "turns": _TURNS})
+_SHAPES = pa.struct({"fingerprint": pa.int64(), "layout": pa.string(), "paths": pa.list_(pa.string())})
 
 
 @dataclass(frozen=True)
@@ -30,12 +34,11 @@ class Turn:
     def required_paths(self) -> list[str]:
         return [] if self.optional else [self.path]
 
-    def turns(self, record: Column) -> Column:
+    def turns(self, record: dict) -> list[tuple[str, str]]:
         text = _text_at(record, self.path)
-        if self.extra:
-            text = F.concat_ws("\n\n", text, F.nullif(_text_at(record, self.extra), F.lit("")))
-        turns = F.array(_turn(F.lit(self.role), text))
-        return F.filter(turns, lambda turn: turn["text"] != "") if self.optional else turns
+        if extra := self.extra and _text_at(record, self.extra):
+            text = f"{text}\n\n{extra}"
+        return [(self.role, text)] if text or not self.optional else []
 
 
 @dataclass(frozen=True)
@@ -50,14 +53,13 @@ class TurnList:
     def required_paths(self) -> list[str]:
         return [f"{self.path}[].{self.role}", f"{self.path}[].{self.text}"]
 
-    def turns(self, record: Column) -> Column:
-        def turn(message: Column) -> Column:
-            role = _text_at(message, self.role)
-            renamed = [F.when(role == own, canonical) for own, canonical in self.role_names.items()]
-            parts = F.transform(_list_at(message, self.text), lambda part: _text_at(part, "text"))
-            return _turn(F.coalesce(*renamed, role), F.coalesce(F.array_join(parts, ""), _text_at(message, self.text)))
+    def turns(self, record: dict) -> list[tuple[str, str]]:
+        def turn(message: object) -> tuple[str, str]:
+            role, parts = _text_at(message, self.role), _value_at(message, self.text)
+            texts = [_text_at(part, "text") for part in parts] if isinstance(parts, list) else [_as_text(parts)]
+            return self.role_names.get(role, role), "".join(texts)
 
-        return F.transform(_list_at(record, self.path), turn)
+        return list(map(turn, _value_at(record, self.path)))
 
 
 Layouts = Mapping[str, Sequence[Turn | TurnList]]
@@ -94,68 +96,80 @@ def layout_catalog(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
 
     The layout is null where none fits, which shows what is still to be declared.
     """
-    use_small_batches(records.sparkSession)
-    shapes = records.groupBy(_paths().alias("paths")).agg(F.count("*").alias("records"))
-    choices = []
-    for name, steps in layouts.items():
-        required = F.lit([path for step in steps for path in step.required_paths()])
-        choices.append(F.when(F.size(F.array_except(required, "paths")) == 0, name))
-    return shapes.select(F.xxhash64("paths").alias("fingerprint"), F.coalesce(*choices).alias("layout"), "*")
+
+    def describe(batch: pa.RecordBatch) -> pa.RecordBatch:
+        paths = [_parse(record)[1] for record in batch["record"].to_pylist()]
+        shapes = [(_fingerprint(own), _first_fitting(layouts, own), sorted(map(_as_text, own))) for own in paths]
+        return pa.RecordBatch.from_struct_array(pa.array(shapes, _SHAPES))
+
+    shapes = map_batches(records.select("record"), describe, "fingerprint long, layout string, paths array<string>")
+    return shapes.groupBy(shapes.columns).agg(F.count("*").alias("records"))
 
 
 def canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
     """Add the ``fingerprint``, ``layout`` and ``turns`` of the JSON column ``record``, replacing such columns.
 
-    A record that is null, of no known layout, or not JSON that Spark can read has null turns. A
-    missing or null role or text is empty, and texts are never shortened. Every row comes back once,
-    repeats included, and an empty table stays empty.
+    A record that is null, of no known layout, or not JSON has a null layout and null turns. A missing
+    or null role or text is empty, and texts may have any length. Every row comes back once, repeats
+    included, and an empty table stays empty.
     """
-    catalog = materialize(layout_catalog(records, layouts).select("fingerprint", "layout"))
-    key, entry, parsed = [free_name(records, name) for name in ("key", "entry", "parsed")]
-    matched = attach(records.withColumn(key, F.xxhash64(_paths())), [F.col(key)], catalog, entry)
-    layout, record = F.col(entry)["layout"], F.col(parsed)
-    choices = [F.when(layout == name, F.concat(*[step.turns(record) for step in layouts[name]])) for name in layouts]
-    turns = F.when(record.isNotNull(), F.coalesce(*choices))
-    return (
-        matched.withColumn(parsed, F.try_parse_json("record"))
-        .withColumns({"fingerprint": F.col(key), "layout": layout, "turns": turns})
-        .drop(key, entry, parsed)
-    )
-
-
-def _paths() -> Column:
-    """The sorted paths of a record's fields at any depth, with ``[]`` for the elements of an array."""
-
-    def below(value, prefix: str) -> Iterator[str]:
+    use_small_batches(records.sparkSession)
+
+    @F.arrow_udf("fingerprint long, layout string, turns array<struct<role: string, text: string>>")
+    def convert(texts: pa.Array) -> pa.Array:
+        layout_of, converted = {}, []
+        for record, paths in map(_parse, texts.to_pylist()):
+            if (fingerprint := _fingerprint(paths)) not in layout_of:
+                layout_of[fingerprint] = _first_fitting(layouts, paths)
+            layout = layout_of[fingerprint]
+            turns = layout and [turn for step in layouts[layout] for turn in step.turns(record)]
+            converted.append((fingerprint, layout, turns))
+        return pa.array(converted, _CONVERTED)
+
+    return with_fields(records, convert("record"))
+
+
+def _parse(text: str | None) -> tuple[object, set[str]]:
+    """A record, and the paths of its fields at any depth, with ``[]`` for the elements of an array."""
+
+    def below(value: object, prefix: str) -> Iterator[str]:
         if isinstance(value, list):
             for element in value:
                 yield from below(element, f"{prefix}[]")
         elif isinstance(value, dict):
             for name, child in value.items():
-                path = f"{prefix}.{name}" if prefix else name
-                yield path
+                # A name that could pass for several steps of a path is quoted.
+                step = name if name.replace("-", "_").isidentifier() else json.dumps(name)
+                yield (path := f"{prefix}.{step}" if prefix else step)
                 yield from below(child, path)
 
-    def of_record(record: str | None) -> list[bytes]:
-        try:
-            return sorted({path.encode(errors="replace") for path in below(json.loads(record or ""), "")})
-        except (ValueError, RecursionError):
-            return []
+    try:
+        record = json.loads(text or "")
+        return record, set(below(record, ""))
+    except (ValueError, RecursionError):
+        return None, set()
+
+
+def _fingerprint(paths: set[str]) -> int:
+    return int.from_bytes(xxhash.xxh3_64_digest(json.dumps(sorted(paths)).encode()), signed=True)
 
-    @F.arrow_udf("array<string>")
-    def field_paths(records: pa.Array) -> pa.Array:
-        return pa.array(map(of_record, records.to_pylist()), pa.list_(pa.string()))
 
-    return field_paths("record")
+def _first_fitting(layouts: Layouts, paths: set[str]) -> str | None:
+    fitting = (name for name in layouts if all(paths.issuperset(step.required_paths()) for step in layouts[name]))
+    return next(fitting, None)
 
 
-def _turn(role: Column, text: Column) -> Column:
-    return F.struct(role.alias("role"), text.alias("text"))
+def _value_at(value: object, path: str) -> object:
+    for name in path.split("."):
+        value = value.get(name) if isinstance(value, dict) else None
+    return value
 
 
-def _text_at(value: Column, path: str) -> Column:
-    return F.coalesce(F.try_variant_get(value, f"$.{path}", "string"), F.lit(""))
+def _text_at(value: object, path: str) -> str:
+    return _as_text(_value_at(value, path))
 
 
-def _list_at(value: Column, path: str) -> Column:
-    return F.try_variant_get(value, f"$.{path}", "array<variant>")
+def _as_text(value: object) -> str:
+    """Null as empty text, and other values as JSON. Half a surrogate pair, which UTF-8 cannot hold, becomes ``?``."""
+    text = "" if value is None else value if isinstance(value, str) else json.dumps(value, ensure_ascii=False)
+    return text.encode(errors="replace").decode()

@@ -52,7 +52,11 @@ def format_chats(chats: DataFrame, learned_roles: Collection[str] = ("assistant"
 
 
 def read_back_chats(chats: DataFrame) -> DataFrame:
-    """Add the ``turns`` that ``formatted`` holds, and the unescaped ``loss_text`` under ``loss_spans``, end to end."""
+    """Add the ``turns`` that ``formatted`` holds, and the unescaped ``loss_text`` under ``loss_spans``, end to end.
+
+    A null text gives nulls, an empty one no turns, and null spans an empty loss text. Texts may have
+    any length, rows may repeat, columns of the two names are replaced, and an empty table stays empty.
+    """
     use_small_batches(chats.sparkSession)
 
     def unescape(text: str) -> str:
