@@ -2,10 +2,12 @@
 
 import json
 import random
+from hashlib import sha256
 
 from tests.llm.corpora import with_clashes
 from toteflow.llm.chat_layouts import canonical_turns, gather_messages, layout_catalog
 from toteflow.llm.chat_template import TURN_END, TURN_START, format_chats, read_back_chats
+from toteflow.llm.queries import chat_report
 
 EXCHANGE = [("user", "q"), ("assistant", "a")]
 TURNS = "turns array<struct<role: string, text: string>>"
@@ -36,6 +38,20 @@ def test_every_layout_gives_canonical_turns(spark):
     assert {row.key for row in found} == {1}
 
 
+def test_a_turn_of_21_million_characters_comes_back_whole(spark):
+    text = "word <|é" * 2_625_000
+    record = "to_json(named_struct('prompt', 'q', 'completion', repeat('word <|é', int(id)))) AS record"
+    (row,) = chat_report(spark.range(2_625_000, 2_625_001, 1, 1).selectExpr("7L AS conv_id", record)).collect()
+    turns, loss = [sha256(part.encode()).hexdigest() for part in (f"user\nq\nassistant\n{text}\n", text)]
+    assert row[:5] == (7, 2, turns, 21_000_000, loss)
+
+
+def test_odd_names_and_broken_escapes_stop_nothing(spark):
+    odd = [{"messages[].role": 1, "messages[].content": 2}, '{"prompt": "\\ud83d", "completion": true, "\\ud83d": 1}']
+    forged, broken = canonical_turns(records(spark, odd)).collect()
+    assert forged.turns is None and list(map(tuple, broken.turns)) == [("user", "?"), ("assistant", "true")]
+
+
 def test_fingerprints_depend_on_nested_paths_only(spark):
     same = [{"prompt": "q", "completion": "a"}, {"completion": None, "prompt": 1}]
     catalog = layout_catalog(records(spark, [*same, {"chat": [{"who": "x"}, {"said": {"text": "y"}}]}]))

@@ -1,13 +1,16 @@
 """The text classifier on held-out documents, and the pooling of sites."""
 
+import math
 import random
+from collections import defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import corpus, with_clashes
+from tests.llm.corpora import corpus, prose, with_clashes
 from toteflow.llm import queries
+from toteflow.llm.html_text import visible_text
 from toteflow.llm.quality import TextClassifier, learn_classifier, score_quality, site_of
 from toteflow.llm.tables import read_table
 
@@ -18,9 +21,9 @@ BAD, UNCLEAR, GOOD = "w", "w w", "w w w"
 @pytest.fixture
 def by_length():
     """A classifier whose evidence is -4 for one word, 0 for two, and 4 for more."""
-    cuts, weights = np.full((2, 11), np.inf), np.zeros(23)
-    cuts[:, 0], weights[[0, 1, 12]] = [1, 2], [-4, 4, 4]
-    return TextClassifier(cuts, weights, base_rate=0.5)
+    cuts, weights = np.full((2, 12), np.inf), np.zeros(25)
+    cuts[:, 0], weights[[0, 1, 13]] = [1, 2], [-4, 4, 4]
+    return TextClassifier(cuts, weights, word_weights=np.zeros(1), base_rate=0.5)
 
 
 def scores(spark, rows, classifier):
@@ -49,6 +52,63 @@ def test_sites_that_differ_only_by_chance_are_pooled(spark, by_length):
     assert np.std([row.path_rate for row in scores(spark, rows, by_length)]) < 0.05
 
 
+def test_rates_and_scores_equal_a_plain_model_on_sites_that_differ(spark, by_length):
+    chance, docs = random.Random(3), []
+    for host in range(25):
+        host_rate = chance.betavariate(2, 2)
+        for path in range(chance.randint(1, 4)):
+            rate = chance.betavariate(4 * host_rate, 4 - 4 * host_rate)
+            texts = chance.choices([GOOD, UNCLEAR, BAD], [rate, 0.1, 1 - rate], k=chance.randint(1, 25))
+            docs += [((host, path), text) for text in texts]
+    odds, verdicts = {BAD: math.exp(-4), UNCLEAR: 1, GOOD: math.exp(4)}, defaultdict(list)
+    for site, text in docs:
+        for depth in range(3):
+            verdicts[site[:depth]].append(odds[text] / (1 + odds[text]))
+    corpus_rate = (sum(verdicts[()]) + 0.5) / (len(docs) + 1)
+
+    def strength(depth):
+        groups = [(own, verdicts[site[:-1]]) for site, own in verdicts.items() if len(site) == depth]
+        noise = sum(np.var(own) * len(own) for own, _ in groups) / (len(docs) - len(groups))
+        between = sum(len(own) * (np.mean(own) - np.mean(parent)) ** 2 for own, parent in groups)
+        shares = [(len(own), 1 - len(own) / len(parent)) for own, parent in groups]
+        spread = (between - noise * sum(share for _, share in shares)) / sum(n * share for n, share in shares)
+        return corpus_rate * (1 - corpus_rate) / spread - 1
+
+    strengths = {depth: strength(depth) for depth in (1, 2)}
+    assert all(1 < worth < 20 for worth in strengths.values())
+    rows = [(n, text, "http://h%d.example.org/%d/x" % site) for n, (site, text) in enumerate(docs)]
+    for row, (site, text) in zip(sorted(scores(spark, rows, by_length)), docs, strict=True):
+        rates, own = [corpus_rate], odds[text] / (1 + odds[text])
+        for depth, worth in strengths.items():
+            peers = verdicts[site[:depth]]
+            rates.append((sum(peers) - own + worth * rates[-1]) / (len(peers) - 1 + worth))
+        score = rates[2] * odds[text] / (rates[2] * odds[text] + 1 - rates[2])
+        assert (row.host_rate, row.path_rate, row.score) == pytest.approx((*rates[1:], score))
+
+
+def test_texts_that_differ_only_in_their_words_are_told_apart(spark):
+    docs = corpus(spark, [(n, [word.replace("w", "vw"[n % 2]) for word in prose(n, 40, 300)]) for n in range(300)])
+    labels = spark.range(200).selectExpr("id AS doc_id", "int(id % 2) AS quality")
+    found = score_quality(docs.where("doc_id >= 200"), learn_classifier(docs, labels), F.lit("one"), F.lit("/"))
+    assert all((row.score > 0.5) == row.doc_id % 2 for row in found.collect())
+
+
+def test_odd_html_keeps_its_text(spark):
+    pages = {
+        "<html><head><title>T</title><style>p {}</style><body><p>one</p><p>two</p>": "one\ntwo",
+        "<nav-bar>menu</nav-bar> <header>top</header><nav><a>skip</a></nav>text": "menu\ntop\ntext",
+        "<p>caf&eacute; &amp; t<b>e</b>a&#33;<script>if (a<b) x = '</p>'</script><!-- note -->": "café & tea!",
+        "<div><nav>skip</div><p>kept<footer>legal</footer>": "kept",
+        "<nav>never closed<p>kept": "never closed\nkept",
+        "1 < 2 <![odd]> &nosuch; <b": "1 < 2 &nosuch;",
+        "<p>" + "long " * 300_000: "long " * 299_999 + "long",
+        "": "",
+        None: "",
+    }
+    found = corpus(spark, enumerate(pages)).select(visible_text(F.col("text"))).collect()
+    assert [text for (text,) in found] == list(pages.values())
+
+
 def test_odd_rows(spark, by_length):
     url = "http://a.example.org"
     rows = [(1, None, url), (2, " ", url), (3, UNCLEAR, None), (4, UNCLEAR, "not a url"), (5, "w " * 300_000, url)]

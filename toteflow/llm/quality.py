@@ -49,7 +49,7 @@ class TextClassifier:
 
 
 def text_statistics(texts: pa.Array, word_weights: np.ndarray) -> np.ndarray:
-    """One row per whole text: its length, word lengths, variety and wording, and its share of each kind of character."""
+    """One row per whole text: its length, word lengths, variety and wording, and its shares of kinds of character."""
     words = Words(texts)
     distinct, buckets = _word_buckets(words, len(word_weights))
     count, sizes, text_of = np.maximum(words.counts, 1), words.ends - words.starts, owners(words.counts)

@@ -16,7 +16,11 @@ from toteflow.llm import (
     substrings,
     toxicity,
 )
+from toteflow.llm.chat_layouts import canonical_turns
+from toteflow.llm.chat_template import format_chats, read_back_chats
+from toteflow.llm.fingerprints import BottomK, fingerprint_documents
 from toteflow.llm.frames import word_array
+from toteflow.llm.html_text import visible_text
 from toteflow.llm.labels import is_held_out
 from toteflow.llm.tables import read_table
 from toteflow.session import spread_out
@@ -24,12 +28,12 @@ from toteflow.session import spread_out
 
 def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, at 80% likeness of 4-word shingles, and whether it is the one to keep."""
-    return minhash.near_duplicate_groups(read_table(spark, data_dir, "documents"), minhash.MinHash(shingle_words=4))
+    return minhash.near_duplicate_groups(_documents(spark, data_dir), minhash.MinHash(shingle_words=4))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity by a lexicon learned from the labels that aren't held out."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = _documents(spark, data_dir)
     lexicon = toxicity.learn_lexicon(docs, production.training_labels(spark, data_dir))
     predicted = (F.col("score") >= toxicity.TOXIC_FROM).cast("int")
     scored = toxicity.score_toxicity(docs, lexicon)
@@ -49,7 +53,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to passages of 50 words that came earlier, and a digest of the rest."""
-    cleaned = substrings.remove_repeated_spans(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    cleaned = substrings.remove_repeated_spans(_documents(spark, data_dir).select("doc_id", "text"))
     return cleaned.select("doc_id", "n_words", "n_removed", _digest_of_words().alias("kept_sha256"))
 
 
@@ -65,14 +69,14 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, learned from the documents that aren't held out."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = _documents(spark, data_dir)
     identified = language.identify_languages(docs, language.learn_languages(docs.where(~is_held_out())))
     return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "entropy")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good. Documents have no URL: a source is their host, a language its section."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = _documents(spark, data_dir)
     classifier = quality.learn_classifier(docs, production.training_labels(spark, data_dir))
     scored = quality.score_quality(docs, classifier, host=F.col("source"), path=F.col("lang"))
     return scored.withColumns({"held_out": is_held_out(), "kept": F.col("score") >= 0.5})
@@ -81,9 +85,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each web page's chance of being good, by the documents' classifier and the host and path of its URL."""
     labels = production.training_labels(spark, data_dir)
-    classifier = quality.learn_classifier(read_table(spark, data_dir, "documents"), labels)
-    unseen = r"(?is)<(head|script|style|nav|footer)\b.*?(</\1>|\z)|<[^<>]*>|&#?\w+;"
-    text = F.regexp_replace(F.regexp_replace("html", "(?i)</p>|<br>", "\n"), unseen, " ")
+    classifier = quality.learn_classifier(_documents(spark, data_dir), labels)
+    text = visible_text(F.col("html"))
     pages = read_table(spark, data_dir, "pages").select(F.col("page_id").alias("doc_id"), "url", text.alias("text"))
     scored = quality.score_quality(pages, classifier, *quality.site_of(F.col("url")))
     return scored.withColumnRenamed("doc_id", "page_id").withColumn("kept", F.col("score") >= 0.5)
@@ -91,11 +94,41 @@ def page_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each tokenized document lies in training sequences of 2,048 tokens, with a checksum."""
-    docs = spread_out(read_table(spark, data_dir, "documents"))
+    docs = _documents(spark, data_dir)
     pieces = sequence_packing.cut_pieces(docs, production.vocabulary(tokenizer_dir))
     return sequence_packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("packed_ids")).drop("packed_ids"))
 
 
+def edit_report(edits: DataFrame, method: BottomK = BottomK()) -> DataFrame:
+    """How alike each fingerprinted document, the struct ``own``, is to its edited ``text`` and to the ``next`` one."""
+    return fingerprint_documents(edits, method).select(
+        "own.doc_id",
+        F.length("own.text").cast("long").alias("n_chars"),
+        F.sha2("text", 256).alias("edited_sha256"),
+        "own.fingerprint",
+        F.col("fingerprint").alias("edited_fingerprint"),
+        method.resemblance(F.col("own.sketch"), F.col("sketch")).alias("near_edited"),
+        method.resemblance(F.col("own.sketch"), F.col("next.sketch")).alias("near_next"),
+        method.containment(F.col("own.sketch"), F.col("sketch")).alias("contained_in_edited"),
+        "own.distinct_shingles",
+    )
+
+
+def chat_report(records: DataFrame) -> DataFrame:
+    """Digests of each chat ``record``'s turns and of its text under the loss mask, read back after formatting."""
+    output = format_chats(canonical_turns(records)).select("conv_id", "layout", "formatted", "loss_spans")
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return read_back_chats(output).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+        "layout",
+    )
+
+
 def run_report(docs: DataFrame) -> DataFrame:
     """Each document's number of periodic runs, its longest one, and digests of all runs and of the collapsed text."""
     longest = "array_min(transform(runs, run -> struct(-run.length AS rank, run))).run AS longest"
@@ -110,6 +143,10 @@ def run_report(docs: DataFrame) -> DataFrame:
     )
 
 
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_out(read_table(spark, data_dir, "documents"))
+
+
 def _digest_of_words() -> Column:
     """The SHA-256 of the words of ``text``, joined by single spaces."""
     return F.sha2(F.array_join(word_array(F.col("text")), " "), 256)
