@@ -4,11 +4,13 @@ from collections import Counter, defaultdict
 from dataclasses import replace
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import in_any_order, with_clashes
+from tests.llm.corpora import in_any_order, with_clashes, words_of
 from toteflow.llm import production, queries
 from toteflow.llm.mixing import Recipe, mix_sources, plan_mixture
+from toteflow.llm.tables import read_table
 
 SCHEMA = "doc_id long, text string, domain string, lang string, source string"
 
@@ -73,3 +75,44 @@ def test_an_empty_table(spark):
 def test_senseless_recipes_are_refused(wrong):
     with pytest.raises(ValueError):
         Recipe(**wrong)
+
+
+def spark_hash(*values):
+    """Spark's ``xxhash64`` of values given as their bytes."""
+    state = 42
+    for value in values:
+        state = xxhash.xxh64_intdigest(value, state)
+    return state
+
+
+def mixture_by_hand(docs, levels, budget, recipe):
+    """Pour the budget over siblings until none overflows; a leaf reads on while that brings it nearer its own."""
+    if not levels:
+        for epoch in range(recipe.max_epochs):
+            seeded = recipe.seed.to_bytes(4, "little"), epoch.to_bytes(8, "little")
+            for doc in sorted(docs, key=lambda doc: spark_hash(*seeded, doc["identity"])):
+                if doc["size"] / 2 > round(budget):
+                    return
+                budget -= doc["size"]
+                yield doc["doc_id"], epoch
+        return
+    children, full = defaultdict(list), {}
+    for doc in docs:
+        children[doc[levels[0]]].append(doc)
+    capacity = {name: recipe.max_epochs * sum(doc["size"] for doc in own) for name, own in children.items()}
+    for _ in children:
+        weights = {name: recipe.weights[levels[0]].get(name, 1) for name in children.keys() - full.keys()}
+        shares = {name: (budget - sum(full.values())) * own / sum(weights.values()) for name, own in weights.items()}
+        full |= {name: capacity[name] for name, share in shares.items() if share > capacity[name]}
+    for name, share in (shares | full).items():
+        yield from mixture_by_hand(children[name], levels[1:], share, recipe)
+
+
+def test_the_query_equals_a_mixture_made_by_hand(spark, medium_dir):
+    docs = [row.asDict() for row in read_table(spark, medium_dir, "documents").collect()]
+    domain_of = {source: domain for domain, sources in production.DOMAIN_SOURCES.items() for source in sources}
+    for doc in docs:
+        identity = spark_hash(doc["doc_id"].to_bytes(8, "little"), doc["text"].encode()).to_bytes(8, "little")
+        doc.update(domain=domain_of.get(doc["source"], "web"), size=len(words_of(doc["text"])), identity=identity)
+    expected = mixture_by_hand(docs, production.RECIPE.levels, sum(doc["size"] for doc in docs), production.RECIPE)
+    assert sorted(queries.source_mixture(spark, medium_dir).select("doc_id", "epoch").collect()) == sorted(expected)
