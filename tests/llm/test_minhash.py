@@ -64,8 +64,8 @@ def test_members_unlike_their_hub_are_still_linked(spark, monkeypatch):
 
 def test_texts_around_the_threshold_lose_no_link_to_the_filters(spark):
     chance, source = random.Random(1), prose(1, 400)
-    starts = [chance.randrange(330) for _ in range(150)]
-    docs = corpus(spark, [(n, source[at : at + chance.randint(25, 70)] + prose(-n, n % 4)) for n, at in enumerate(starts)])
+    starts = enumerate([chance.randrange(330) for _ in range(150)])
+    docs = corpus(spark, [(n, source[at : at + chance.randint(25, 70)] + prose(-n, n % 4)) for n, at in starts])
     expected = all_pairs_groups(docs.collect(), 5)
     assert 20 < sum(row[3] for row in expected) < 130
     assert in_any_order(near_duplicate_groups(docs, MinHash(tile_bytes=30_000)).collect()) == expected
@@ -75,7 +75,7 @@ def test_texts_around_the_threshold_lose_no_link_to_the_filters(spark):
 def test_templated_texts_are_not_compared_with_each_other(spark, monkeypatch, excerpts):
     """Any two pages are 75% alike. All pairs of blocks would take each page into about 60 tiles."""
     compared, links = [0], minhash._links_within_tiles
-    monkeypatch.setattr(minhash, "_links_within_tiles", lambda *given: compared.append(given[0].count()) or links(*given))
+    monkeypatch.setattr(minhash, "_links_within_tiles", lambda *args: compared.append(args[0].count()) or links(*args))
     template = prose(0, 175)
     rows = [(n, template + [f"own{n}-{at}" for at in range(28)]) for n in range(2000)]
     rows += [(-1, template[:150]), (-2, template[25:])][:excerpts]

@@ -95,10 +95,11 @@ def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFr
     groups = near_duplicate_groups(docs, method).where("doc_id IS NOT NULL")
     # Only the rows of an id that repeats need to be compared with each other.
     fates = materialize(groups.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1"))
-    unique = docs.join(fates, "doc_id", "left_anti")
-    if fates.where("kept").isEmpty():
+    same_id, repeating = docs["doc_id"] == fates["doc_id"], fates.where("kept")
+    unique = docs.join(fates, same_id, "left_anti")
+    if repeating.isEmpty():
         return unique
-    return unique.unionByName(docs.join(fates.where("kept"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
+    return unique.unionByName(docs.join(repeating, same_id, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def signatures(hashes: np.ndarray, offsets: np.ndarray, bins: int) -> np.ndarray:
