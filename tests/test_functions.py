@@ -1,7 +1,9 @@
 """The column expressions, by example. The malformed texts are made up for these tests."""
 
+import json
 from datetime import date
 from decimal import Decimal
+from random import Random
 
 from pyspark.sql import functions as F
 
@@ -92,3 +94,27 @@ def test_the_first_reason_wins(spark):
         return text.first_reason(negative=F.col(value) < 0, small=F.col(value) < 5)
 
     check(spark, reason, {-1: "negative", 1: "small", 9: None, None: None}, "int")
+
+
+def test_tagging_keeps_types_and_neither_mends_nor_breaks_json(spark):
+    chance = Random(1)
+    fragments = ['"', '"', "\\", "_", "0", "12", "-", ".5", "e3", "{", "}", "[", "]", ":", ",", " ", "true", '"a"']
+    texts = ['{"k":' + "".join(chance.choices(fragments, k=chance.randint(1, 5))) + "}" for _ in range(20_000)]
+
+    def typed(source):
+        try:
+            value = json.loads(source, parse_int=str.encode, parse_float=str.encode)["k"]
+        except ValueError:
+            return False, None, None
+        return True, value if isinstance(value, str) else None, value.decode() if isinstance(value, bytes) else None
+
+    body = json_text.strict_json(json_text.tagged("text"), "struct<_k: string>")
+    columns = body.isNotNull(), json_text.string_in(body["_k"]), json_text.number_in(body["_k"])
+    found = frame(spark, "text string", [(text,) for text in texts]).select("text", *columns).collect()
+    assert [row for row in found if row[1:] != typed(row.text)] == []
+
+
+def test_a_json_string_may_have_any_length(spark):
+    source = F.concat(F.lit('{"k":"'), F.repeat(F.lit("x"), F.col("id").cast("int")), F.lit('"}'))
+    parsed = json_text.strict_json(source, "struct<k: string>")
+    assert spark.range(21_000_000, 21_000_001, 1, 1).select(F.length(parsed["k"])).first()[0] == 21_000_000

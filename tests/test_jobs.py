@@ -8,6 +8,7 @@ import pytest
 from tests.builders import archived, entry, product, rows_of, staged, submission, table, warehouse
 from tests.stops import stop_at_publication
 from toteflow.operators import packing
+from toteflow.operators.catalog import judge_requests
 from toteflow.operators.ledger import Meter
 from toteflow.plans import archive, catalog, daily, late_orders, split
 from toteflow.schemas import TOTE_HISTORY
@@ -208,3 +209,12 @@ def test_a_body_must_be_one_json_object_but_may_repeat_keys_inside(spark, store)
     catalog.append_catalog(table(spark, "catalog_entries", []), table(spark, "catalog_requests", requests), store)
     assert rows_of(store.read(catalog.REJECTS), "request_id", "reason") == [(0, "bad_json")]
     assert rows_of(store.read(catalog.CATALOG), "request_id") == [1]
+
+
+def test_prices_with_exponents(spark):
+    prices = ["1.2345e2", "1e-300", "1e-999999999", "1e400", "-0.0", "true", '"1e2"']
+    bodies = ['{"name":"a","origin":"b","price":%s}' % price for price in prices]
+    requests = [{**submission(n), "request_body": body} for n, body in enumerate(bodies)]
+    judged = rows_of(judge_requests(table(spark, "catalog_requests", requests)), "request_id", "reason", "price")
+    refused = ["missing_price", "bad_price", "missing_price", "bad_price", "bad_price"]
+    assert [reason or price for _, reason, price in judged] == [Decimal("123.45"), 0, *refused]

@@ -24,6 +24,8 @@ _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
+    # By default, a string of over 20 million characters would count as broken JSON.
+    "maxStringLen": str(2**31 - 1),
 }
 
 

@@ -225,6 +225,6 @@ def _elements() -> Column:
     one_by_one = F.zip_with(
         _detail("string"),
         strict_json(tagged("payload"), f"struct<{TAG}detail: array<string>>")[f"{TAG}detail"],
-        lambda text, typed: F.when(typed.startswith("{"), F.from_json(text, _ELEMENT)),
+        lambda text, typed: F.when(typed.startswith("{"), strict_json(text, _ELEMENT)),
     )
     return F.coalesce(_detail(_ELEMENT), one_by_one)
