@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from toteflow.llm import bpe, minhash, mixing, production, substrings, toxicity
 from toteflow.llm.frames import staging
 from toteflow.llm.tables import read_table
-from toteflow.session import build_session
+from toteflow.session import build_session, spread_out
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -43,7 +43,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring domains, languages and sources to their weights. A document appears once for each epoch that uses it."""
+    """Bring domains, languages and sources to their weights. A document appears once for each epoch that uses it.
+
+    A null language or source is a value like any other, and a null or empty text costs no tokens.
+    A seeded hash orders a source's documents; repeated rows tie there, and are used equally often.
+    """
     docs = production.with_domain(docs.select(DOCUMENT_COLUMNS))
     return mixing.mix_sources(docs, production.RECIPE).select(DOCUMENT_COLUMNS)
 
@@ -52,10 +56,14 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``token_ids``, and whether they are ``lossless``: decode to its text. A null text counts as empty."""
     vocabulary = production.vocabulary()
     docs = docs.select(*DOCUMENT_COLUMNS, F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
-    encoded = bpe.encode(docs, vocabulary).selectExpr(
-        "doc_id", "lang", "source", "text_sha256", "CAST(size(ids) AS LONG) AS n_tokens", "ids AS token_ids", "ids"
+    return bpe.encode(docs, vocabulary, decoded=True).selectExpr(
+        "doc_id",
+        "lang",
+        "source",
+        "CAST(size(ids) AS LONG) AS n_tokens",
+        "ids AS token_ids",
+        "sha2(decoded, 256) = text_sha256 AS lossless",
     )
-    return bpe.decode(encoded, vocabulary).withColumn("lossless", F.expr("sha2(text, 256) = text_sha256")).drop("text")
 
 
 STAGES = [
@@ -69,7 +77,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each stage's result is written as Parquet and read by the next."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = spread_out(read_table(spark, sf_dir, "documents"))
     for _, stage in STAGES:
         with staging(spark) as keep:
             docs = keep(stage(spark, docs, sf_dir))

@@ -6,6 +6,7 @@ import struct
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import corpus, in_any_order, prose, with_clashes
@@ -45,13 +46,27 @@ def test_odd_texts_and_ids_whichever_way_words_are_joined(spark, vocabulary, lib
     texts = ["".join(chance.choices(FRAGMENTS, k=chance.randrange(12))) for _ in range(1500)]
     texts += [None, "", " " * 20_000, "x" * 20_000, "!😀" * 10_000, " ".join(prose(1, 40_000, vocabulary=10**6))]
     rows = [(n // 2 if n % 5 else None, text) for n, text in enumerate(texts)]
-    docs = with_clashes(corpus(spark, rows + rows[:40]), "ids", "a.b")
-    encoded = bpe.encode(docs, vocabulary, broadcast_words).selectExpr("*", "ids AS tokens", "text AS original")
+    docs = with_clashes(corpus(spark, rows + rows[:40]), "ids", "number", "a.b").selectExpr("*", "text AS original")
+    encoded = bpe.encode(docs, vocabulary, broadcast_words, decoded=True).selectExpr("*", "ids AS tokens")
     found = bpe.decode(encoded, vocabulary).collect()
     assert in_any_order((row.doc_id, row.original) for row in found) == in_any_order(rows + rows[:40])
     for row in found:
         assert row.tokens == library.encode(row.original or "", add_special_tokens=False).ids, repr(row.original)
         assert (row.text, row.rare, row.row, row["a.b"]) == (row.original or "", "rare", "row", "a.b")
+        assert row.decoded == row.text
+
+
+def test_texts_are_split_twice_and_no_step_has_two_python_operators(spark, small_dir, monkeypatch, capsys):
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_plan(rows):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: note_plan(writer._df) or write(writer, path))
+    note_plan(queries.bpe_round_trip(spark, small_dir))
+    assert sum(plan.count("regexp_extract_all(") for plan in plans) == 2
+    assert max(plan.count("ArrowEvalPython") + plan.count("MapInArrow") for plan in plans) == 1
 
 
 def test_any_ids_decode_as_in_the_library(spark, vocabulary, library):

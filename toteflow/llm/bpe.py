@@ -4,37 +4,40 @@ Merges never cross a word, and a corpus has far fewer distinct words than words.
 texts and counts the words, each distinct word is encoded once, and its ids are joined back:
 
 - The most used words, a bounded number, are broadcast. Every hot key is among them.
-- The other words are joined by shuffle and return to their documents with their positions. A
-  document travels there as an *outline*: one or two bytes per word that name a frequent word or a gap.
+- The other words are joined by shuffle and return to their documents by position. Meanwhile a document
+  waits as an *outline*: one to three bytes per word that name a frequent word or a gap.
 
 Decoding joins each id to its piece of bytes and puts the pieces together again.
+
+Every Python step of a task has a process of its own, so no stage here has more than one.
 """
 
 import json
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
-from itertools import chain
+from itertools import chain, pairwise, repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from toteflow.llm.frames import attach, free_name, staging, use_small_batches, with_fields
-from toteflow.llm.words import binary_array, offsets_of, ranges, text_bytes
+from toteflow.llm.frames import attach, free_name, frees_memory, staging, use_small_batches, with_fields
+from toteflow.llm.words import binary_array, offsets_of, ranges, run_starts, text_bytes
 from toteflow.operators.skew import lookup
-from toteflow.session import materialize
+from toteflow.session import materialize, with_setting
 
 # Unicode's White_Space characters.
 _SPACE = r"\t-\r \x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 # The English endings that the byte-level splitter treats as words.
 _CONTRACTIONS = "'(?:s|t|re|ve|m|ll|d)"
 _LONGEST_FREQUENT_WORD = 64
+_OUTLINE_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -44,6 +47,8 @@ class Vocabulary:
     definition: str
     pieces: dict[int, bytes]
     special_tokens: tuple[str, ...]
+    merges_by_id: bool
+    """Whether tokens are numbered in the order of their merges, as training numbers them."""
 
     @classmethod
     def from_file(cls, path: str | Path) -> "Vocabulary":
@@ -67,7 +72,13 @@ class Vocabulary:
         byte_of = dict(enumerate(sorted(set(range(256)) - set(printable)), start=256))
         pieces = {id_: piece.translate(byte_of).encode("latin-1") for piece, id_ in spec["model"]["vocab"].items()}
         pieces |= {token["id"]: token["content"].encode() for token in added}
-        return cls(definition, pieces, tuple(token["content"] for token in added))
+        merged = [spec["model"]["vocab"]["".join(pair).replace(" ", "")] for pair in spec["model"]["merges"]]
+        merges_by_id = merged == sorted(set(merged)) and len(pieces) == 256 + len(merged) + len(added)
+        return cls(definition, pieces, tuple(token["content"] for token in added), merges_by_id)
+
+    def piece_table(self) -> pa.Array:
+        """Each id's bytes, at the id's own position; null where an id is unused."""
+        return pa.array(map(self.pieces.get, range(max(self.pieces) + 1)), pa.binary())
 
     def words(self, text: Column) -> Column:
         """The text's special tokens and the words between them, which together make up the whole text."""
@@ -87,10 +98,14 @@ class Vocabulary:
 
 
 def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each distinct ``word`` of the texts with its number of ``uses`` and its token ``ids``."""
+    """Each distinct ``word`` of the texts with its number of ``uses`` and its token ``ids``.
+
+    ``short_ids`` holds the ids in few bytes, and ends in a mark, so that those of several words can be joined.
+    """
     use_small_batches(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(vocabulary.definition)
 
+    @frees_memory
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(definition.value)
         tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
@@ -98,58 +113,57 @@ def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         tokenizer.no_padding()
         for batch in batches:
             ids = [tokenizer.encode(word, add_special_tokens=False).ids for word in batch["word"].to_pylist()]
-            yield batch.append_column("ids", pa.array(ids, pa.list_(pa.int32())))
+            ids = pa.array(ids, pa.list_(pa.int32()))
+            yield batch.append_column("ids", ids).append_column("short_ids", _shorten(ids))
 
     words = docs.select(F.explode(vocabulary.words(F.col("text"))).alias("word"))
     counted = words.groupBy("word").agg(F.count("*").alias("uses"))
-    return counted.mapInArrow(encode_words, "word string, uses long, ids array<int>")
+    return counted.mapInArrow(encode_words, "word string, uses long, ids array<int>, short_ids binary")
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, broadcast_words: int = 200_000) -> DataFrame:
-    """Add each text's token ``ids``, and ``packed_ids``: the same as little-endian 32-bit integers, as in token files.
+def encode(docs: DataFrame, vocabulary: Vocabulary, broadcast_words: int = 200_000, decoded: bool = False) -> DataFrame:
+    """Replace each ``text`` by its token ``ids`` and by ``packed_ids``: the same as little-endian 32-bit integers.
 
     The ids are those of the ``tokenizers`` library without added, cut or padded tokens; a special
     token's string in a text becomes its id. At most ``broadcast_words`` words of up to 64 bytes are
-    broadcast, which changes no result.
+    broadcast, which changes no result. With ``decoded``, a column of that name has what ``decode``
+    makes of the ids, without the second Python process that calling it would take.
 
-    A null or empty text has no ids, and a text of any length is encoded whole. Every row comes back
-    once, also if its id is null or repeats. Columns named like the new ones are replaced, and an
-    empty table gives an empty result.
+    A null or empty text has no ids, and a text of any length is encoded whole. No other column is
+    read, and every row comes back once, repeats included. Columns named like the new ones are
+    replaced, and an empty table gives an empty result.
     """
-    spark = docs.sparkSession
-    identity = [F.col("doc_id"), F.xxhash64("text")]
-    with staging(spark) as keep:
-        table = materialize(word_table(docs, vocabulary))
+    spark, number, own, rare = docs.sparkSession, *[free_name(docs, name) for name in ("number", "outline", "rare")]
+    with staging(spark) as keep, with_setting(spark, "spark.sql.parquet.compression.codec", "zstd"):
+        table = materialize(word_table(docs, vocabulary).drop("ids"))
         is_frequent = _is_frequent(table, broadcast_words)
         frequent = table.where(is_frequent).toArrow().sort_by([("uses", "descending")])
-        frequent_words = spark.sparkContext.broadcast(frequent["word"].combine_chunks())
-        frequent_ids = spark.sparkContext.broadcast(frequent["ids"].combine_chunks())
-
-        @F.arrow_udf("array<string>")
-        def rare_words(words: pa.Array) -> pa.Array:
-            rare = np.flatnonzero(_ranks(words, frequent_words.value) == 0)
-            offsets = np.searchsorted(rare, _list_offsets(words)).astype(np.int32)
-            return pa.ListArray.from_arrays(offsets, words.flatten().take(rare))
-
-        gaps = docs.select(*identity, rare_words(vocabulary.words(F.col("text")))).toDF("id", "version", "words")
-        gaps = gaps.select("id", "version", F.posexplode_outer("words").alias("position", "word")).dropna(subset="word")
-        filled = lookup(gaps, table.where(~is_frequent), ["word"], "inner").select("id", "version", "position", "ids")
-        filled = materialize(filled.sortWithinPartitions("id", "position"))
-        in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
-        fills = keep(filled.groupBy("id", "version").agg(in_order.alias("ids")))
-
-    @F.arrow_udf("binary")
-    def outline_of(words: pa.Array) -> pa.Array:
-        return _pack_numbers(_ranks(words, frequent_words.value), _list_offsets(words))
-
-    @F.arrow_udf("ids array<int>, packed_ids binary")
-    def assemble(outlines: pa.Array, rare_ids: pa.Array) -> pa.Array:
-        return _assemble(outlines, frequent_ids.value, rare_ids.flatten())
-
-    own, rare = free_name(docs, "outline"), free_name(docs, "rare")
-    outline = F.struct(identity[1].alias("version"), outline_of(vocabulary.words(F.col("text"))).alias("ranks"))
-    joined = attach(docs.withColumn(own, outline), [identity[0], F.col(own)["version"]], fills, rare)
-    return with_fields(joined, assemble(F.col(own)["ranks"], F.col(rare)["ids"])).drop(own, rare)
+        outline = _outliner(spark.sparkContext.broadcast(frequent["word"].combine_chunks()))
+        columns = {number: F.monotonically_increasing_id(), own: outline(vocabulary.words(F.col("text")))}
+        outlined = keep(docs.withColumns(columns).drop("text"))
+
+        gaps = outlined.select(number, F.posexplode(f"{own}.rare")).toDF("number", "position", "word")
+        filled = lookup(gaps, table.where(~is_frequent), ["word"], "inner").select("number", "position", "short_ids")
+        filled = materialize(filled.sortWithinPartitions("number", "position"))
+        in_order = "sort_array(collect_list(struct(position, string(short_ids) AS ids))).ids"
+        fills = keep(filled.groupBy("number").agg(F.expr(f"binary(array_join({in_order}, '')) AS short_ids")))
+
+    tables = spark.sparkContext.broadcast((_lengthen(frequent["short_ids"]), vocabulary.piece_table()))
+
+    @F.arrow_udf("ids array<int>, packed_ids binary" + ", decoded string" * decoded)
+    @frees_memory
+    def assemble(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        frequent_ids, pieces = tables.value
+        for outlines, short_ids in batches:
+            # An outline grows tenfold on its way to ids and pieces, so a batch is taken in parts.
+            for start, end in pairwise([*run_starts(text_bytes(outlines)[1][:-1] // _OUTLINE_BYTES), len(outlines)]):
+                fields = _assemble(outlines[start:end], frequent_ids, _lengthen(short_ids[start:end]))
+                if decoded:
+                    fields["decoded"] = _join_pieces(fields["ids"], pieces)
+                yield pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+    joined = attach(outlined.withColumn(own, F.col(f"{own}.ranks")), [F.col(number)], fills, rare)
+    return with_fields(joined, assemble(own, f"{rare}.short_ids")).drop(number, own, rare)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -162,14 +176,11 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     to a whole batch of ids at once. A row's pieces thus stay together and in order without a shuffle.
     """
     use_small_batches(rows.sparkSession)
-    table = {"id": pa.array(list(vocabulary.pieces), pa.int32()), "piece": list(vocabulary.pieces.values())}
-    pieces = rows.sparkSession.sparkContext.broadcast(pa.record_batch(table))
+    pieces = rows.sparkSession.sparkContext.broadcast(vocabulary.piece_table())
 
     @F.arrow_udf("string")
     def join_pieces(ids: pa.Array) -> pa.Array:
-        data, offsets = text_bytes(pieces.value["piece"].take(pc.index_in(ids.flatten(), pieces.value["id"])))
-        texts = binary_array(data, offsets[_list_offsets(ids)]).to_pylist()
-        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+        return _join_pieces(ids, pieces.value)
 
     return rows.withColumn("text", join_pieces("ids")).drop("ids")
 
@@ -182,12 +193,46 @@ def _is_frequent(table: DataFrame, limit: int) -> Column:
     return is_short & (F.col("uses") >= int(fitting[-1])) if len(fitting) else F.lit(False)
 
 
-def _ranks(words: pa.Array, frequent: pa.Array) -> np.ndarray:
-    """For all words of all texts, the place among the frequent ones from 1, or 0 for a gap."""
-    return pc.index_in(words.flatten(), frequent).fill_null(-1).to_numpy() + 1
+def _outliner(frequent_words: Broadcast) -> Callable[[Column], Column]:
+    """A function from a text's words to their ``ranks`` among the frequent ones, 0 for a gap, and the ``rare`` ones."""
+
+    @F.arrow_udf("ranks binary, rare array<string>")
+    @frees_memory
+    def outline(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        rank_of = {word: rank for rank, word in enumerate(frequent_words.value.to_numpy(zero_copy_only=False), 1)}
+        for texts in batches:
+            words, offsets = texts.flatten().dictionary_encode(), _list_offsets(texts)
+            distinct = map(rank_of.get, words.dictionary.to_numpy(zero_copy_only=False), repeat(0))
+            ranks = np.fromiter(distinct, np.int32)[words.indices.to_numpy()]
+            gaps = np.flatnonzero(ranks == 0)
+            rare = pa.ListArray.from_arrays(np.searchsorted(gaps, offsets), texts.flatten().take(gaps))
+            yield pa.StructArray.from_arrays([_pack_numbers(ranks, offsets), rare], ["ranks", "rare"])
+
+    return outline
+
+
+def _join_pieces(ids: pa.Array, pieces: pa.Array) -> pa.Array:
+    """The text of each list of ids. An id is the position of its piece, so the join needs no hash table."""
+    wanted = ids.flatten().fill_null(-1).to_numpy()
+    data, offsets = text_bytes(pieces.take(pa.array(wanted, mask=(wanted < 0) | (wanted >= len(pieces)))))
+    texts = binary_array(data, offsets[_list_offsets(ids)]).to_pylist()
+    return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+
+
+def _shorten(ids: pa.Array) -> pa.Array:
+    """Each word's ids as packed numbers that are one higher, and a 0 after them."""
+    offsets = _list_offsets(ids)
+    return _pack_numbers(np.insert(ids.flatten().to_numpy() + 1, offsets[1:], 0), offsets + np.arange(len(offsets)))
+
+
+def _lengthen(short_ids: pa.Array) -> pa.Array:
+    """One list of ids for every word in a batch of joined ``_shorten`` results."""
+    numbers, _ = _unpack_numbers(short_ids)
+    marks = np.flatnonzero(numbers == 0)
+    return pa.ListArray.from_arrays(np.append(0, marks - np.arange(len(marks))), numbers[numbers > 0] - 1)
 
 
-def _assemble(outlines: pa.Array, frequent_ids: pa.Array, rare_ids: pa.Array) -> pa.Array:
+def _assemble(outlines: pa.Array, frequent_ids: pa.Array, rare_ids: pa.Array) -> dict[str, pa.Array]:
     """Expand outlines to ids. ``rare_ids`` has the ids of every gap in the batch, in order."""
     ranks, word_offsets = _unpack_numbers(outlines)
     entries = ranks - 1
@@ -195,8 +240,7 @@ def _assemble(outlines: pa.Array, frequent_ids: pa.Array, rare_ids: pa.Array) ->
     by_word = pa.concat_arrays([frequent_ids.cast(rare_ids.type), rare_ids]).take(entries)
     ids, offsets = by_word.flatten(), _list_offsets(by_word)[word_offsets]
     packed = binary_array(ids.to_numpy().astype("<i4", copy=False).view(np.uint8), offsets * 4)
-    listed = pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
-    return pa.StructArray.from_arrays([listed, packed], ["ids", "packed_ids"])
+    return {"ids": pa.ListArray.from_arrays(offsets.astype(np.int32), ids), "packed_ids": packed}
 
 
 def _pack_numbers(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:

@@ -1,8 +1,11 @@
 """DataFrame plumbing that the corpus operators share."""
 
+import gc
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import wraps
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,10 +28,26 @@ def use_small_batches(spark: SparkSession) -> None:
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A ``scratch_scope`` in which each step also frees its shuffle files once its table is written."""
+    _release_memory()
     with with_setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"), scratch_scope() as keep:
         yield keep
 
 
+def frees_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Make a function over a task's batches give its memory back to the system when it ends.
+
+    Python workers outlive their tasks, and their allocators hold on to what they once needed. That
+    would be missing when the executor's own heap fills in a later stage.
+    """
+
+    @wraps(task)
+    def run(batches):
+        yield from task(batches)
+        _release_memory()
+
+    return run
+
+
 def map_batches(rows: DataFrame, kernel: Callable, schema: str) -> DataFrame:
     """Turn each Arrow batch of ``rows`` into one batch of the given schema."""
     use_small_batches(rows.sparkSession)
@@ -37,7 +56,7 @@ def map_batches(rows: DataFrame, kernel: Callable, schema: str) -> DataFrame:
         return map(kernel, batches)
 
     run.__name__ = kernel.__name__
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(frees_memory(run), schema)
 
 
 def word_array(text: Column) -> Column:
@@ -67,3 +86,9 @@ def attach(rows: DataFrame, keys: Sequence[Column], table: DataFrame, name: str)
     """
     same_keys = [key.eqNullSafe(F.col(name)[column]) for key, column in zip(keys, table.columns)]
     return rows.join(table.select(F.struct("*").alias(name)), same_keys, "left")
+
+
+def _release_memory() -> None:
+    gc.collect(1)
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

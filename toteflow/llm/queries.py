@@ -59,12 +59,13 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's token count, with digests of its token ids and of the text that they decode to."""
-    vocabulary = production.vocabulary(tokenizer_dir)
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).select(
-        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2("packed_ids", 256).alias("ids_sha256")
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    return bpe.encode(docs, production.vocabulary(tokenizer_dir), decoded=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
-    decoded = bpe.decode(encoded, vocabulary)
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
