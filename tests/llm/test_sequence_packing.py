@@ -4,14 +4,16 @@ import random
 import struct
 import zlib
 from collections import Counter, defaultdict
-from itertools import accumulate, combinations
+from itertools import accumulate, combinations, pairwise
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import corpus, in_any_order, prose, with_clashes
 from tests.llm.test_bpe import FRAGMENTS
 from toteflow.llm import production, queries
+from toteflow.llm.chunk_encoder import ChunkEncoder
 from toteflow.llm.sequence_packing import best_two_fit, pack_sequences, place_pieces
 from toteflow.llm.tables import read_table
 
@@ -32,7 +34,8 @@ def packed_one_by_one(lengths, capacity):
             if sum(sequence) + length <= capacity:
                 sequence.append(length)
                 unpacked.remove(length)
-        better = [pair for pair in combinations(unpacked, 2) if sequence[-1] < sum(pair) <= capacity - sum(sequence[:-1])]
+        room = capacity - sum(sequence[:-1])
+        better = [pair for pair in combinations(unpacked, 2) if sequence[-1] < sum(pair) <= room]
         if better and len(sequence) > 1:
             pair = max(better, key=lambda pair: (sum(pair), min(pair)))
             unpacked = sorted((Counter([*unpacked, sequence.pop()]) - Counter(pair)).elements(), reverse=True)
@@ -99,6 +102,16 @@ def test_odd_texts_come_back_whole_from_their_sequences(spark, ids_of):
     assert [sorted(tokens[n]) for n in range(len(texts))] == [list(enumerate(ids_of(text))) for text in texts]
 
 
+def test_the_quick_encoder_agrees_with_the_library_on_every_character_that_it_takes(ids_of, monkeypatch):
+    monkeypatch.setattr("toteflow.llm.chunk_encoder._MEMORY_BYTES", 1000)
+    encoder = ChunkEncoder(production.vocabulary())
+    for pattern in ("{0}'s a{0}'t 1{0}'d", " {0}{0}  .{0} \n\n{0}"):
+        texts = [pattern.format(chr(code)) for code in range(0x800)]
+        ids, offsets = encoder.packed_ids(pa.array(texts))
+        assert [[*ids[start:end].tolist(), 0] for start, end in pairwise(offsets)] == list(map(ids_of, texts))
+    assert "_quick" in vars(encoder) and "_general" not in vars(encoder)
+
+
 def test_repeated_rows_each_get_a_place_and_keep_their_columns(spark):
     pieces = with_clashes(spark.createDataFrame([(1, None, 3)] * 5, PIECES), "lot", "first", "offset", "a.b")
     placed = place_pieces(pieces, capacity=7).collect()

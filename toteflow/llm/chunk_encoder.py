@@ -1,32 +1,37 @@
 """Tokenizing batches of texts within one task, without encoding again what the task has just seen."""
 
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 
+from toteflow.llm.bpe import Vocabulary
 from toteflow.llm.words import binary_array, offsets_of, text_bytes
 
 ID_BYTES = 4
 
+# How byte-level tokenizers split a text into words.
+_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _CHUNKS_PER_CALL = 256
+_LONGEST_QUICK_CALL = 16_384
 _MEMORY_BYTES = 64 << 20
 # What Python needs for one remembered chunk, beside its bytes and ids.
 _ENTRY_BYTES = 110
 
 
 class ChunkEncoder:
-    """Gives the ids of a byte-level BPE tokenizer of the kind that ``bpe.Vocabulary`` accepts.
+    """Gives the ids that the ``tokenizers`` library gives, without added, cut or padded tokens.
 
     No token spans the point where a space follows anything but white space. So texts are cut there
     into *chunks*, whose ids are remembered in a bounded memory.
     """
 
-    def __init__(self, definition: str, token_bytes: np.ndarray):
-        self._tokenizer, self._token_bytes = Tokenizer.from_str(definition), token_bytes
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+    def __init__(self, vocabulary: Vocabulary):
+        self._vocabulary, pieces = vocabulary, vocabulary.pieces
+        self._token_bytes = np.bincount(list(pieces), list(map(len, pieces.values()))).astype(np.int64)
         self._known, self._room = {}, _MEMORY_BYTES
 
     def packed_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -48,14 +53,36 @@ class ChunkEncoder:
         data, offsets = text_bytes(pa.array(chunks, pa.binary()))
         parts = ~_safe_cuts(data)[offsets]
         parts[::_CHUNKS_PER_CALL] = True
-        ids = []
-        for start, end in pairwise(offsets[parts].tolist()):
-            ids += self._tokenizer.encode_batch_fast([str(data[start:end], "utf-8")], add_special_tokens=False)[0].ids
-        ids = np.array(ids, "<u4")
+        calls = [self._encode(data[start:end]) for start, end in pairwise(offsets[parts].tolist())]
+        ids = np.concatenate([np.empty(0, "<u4"), *calls])
         starts, packed = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets) * ID_BYTES, ids.tobytes()
         self._known.update(zip(chunks, (packed[start:end] for start, end in pairwise(starts.tolist()))))
         self._room -= len(data) + len(packed) + _ENTRY_BYTES * len(chunks)
 
+    def _encode(self, data: np.ndarray) -> np.ndarray:
+        """Use ``tiktoken``, which is several times faster, wherever it must give the same ids.
+
+        It merges in the order of the ids, knows no special tokens here, and is slow on huge words. And
+        it may know another Unicode, which can matter only for characters of three bytes or more.
+        """
+        text, vocabulary = str(data, "utf-8"), self._vocabulary
+        is_ordinary = len(data) <= _LONGEST_QUICK_CALL and data.max() < 0xE0
+        if vocabulary.merges_by_id and is_ordinary and not any(token in text for token in vocabulary.special_tokens):
+            return np.array(self._quick.encode_ordinary(text), "<u4")
+        return np.array(self._general.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    @cached_property
+    def _quick(self) -> tiktoken.Encoding:
+        ranks = {piece: id_ for id_, piece in self._vocabulary.pieces.items()}
+        return tiktoken.Encoding("vocabulary", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
+
+    @cached_property
+    def _general(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._vocabulary.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
     """For each position and the end, whether a space stands there after a character that is surely no white space."""

@@ -57,11 +57,10 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = SEQUENCE
     their pieces, other columns are ignored, and an empty table gives none.
     """
     use_small_batches(docs.sparkSession)
-    token_bytes = np.bincount(list(vocabulary.pieces), list(map(len, vocabulary.pieces.values()))).astype(np.int32)
-    tokenizer = docs.sparkSession.sparkContext.broadcast((vocabulary.definition, token_bytes))
+    shared = docs.sparkSession.sparkContext.broadcast(vars(vocabulary))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(*tokenizer.value)
+        encoder = ChunkEncoder(Vocabulary(**shared.value))
         for batch in batches:
             ids, offsets = encoder.packed_ids(batch["text"])
             ids, totals = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
@@ -150,7 +149,7 @@ def best_two_fit(histogram: dict[int, int], capacity: int) -> Iterator[tuple[Cou
 
 
 def _tightest_pair(unpacked: np.ndarray, room: int) -> list[int]:
-    """The two pieces that fill most of ``room``, if any fit. Ties go to the most even pair, which spares tiny pieces."""
+    """The two pieces that fill most of ``room``, if any fit. Ties go to the most even pair, to spare tiny pieces."""
     lengths = np.flatnonzero(unpacked[:room])
     shorter = lengths[2 * lengths <= room][::-1]
     longer = lengths[np.searchsorted(lengths, room - shorter, "right") - 1]
