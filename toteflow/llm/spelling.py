@@ -70,9 +70,10 @@ def group_variants(
     """
     if dominance < 2:
         raise ValueError("A form must be used at least twice as often as its variants.")
-    counted = uses.where(F.length("word") >= min_length).groupBy("word").agg(F.count("*").alias("n"))
+    counted = uses.groupBy("word").agg(F.count("*").alias("n"))
     with staging(uses.sparkSession) as keep:
-        words = materialize(counted.where(F.col("n") >= min_uses))
+        # As one condition, the length is tested once per word. Alone it would move to the uses and derive each anew.
+        words = materialize(counted.where(F.when(F.length("word") >= min_length, F.col("n")) >= min_uses))
         both_ways = """stack(2, word, named_struct('rank', -other_n, 'word', other),
                                 other, named_struct('rank', -n, 'word', word)) AS (word, near)"""
         near = near_words(words, cells).selectExpr(both_ways).unionByName(words, allowMissingColumns=True)
@@ -88,8 +89,8 @@ def near_words(words: DataFrame, cells: Cells = Cells()) -> DataFrame:
     cell = ["length", "cell"]
     routed = materialize(_send_to_cells(words.select("word", "n").where("word != ''"), cells))
     loads = routed.groupBy(cell).agg(
-        F.expr(f"ceil(sum(if(visits, 0, length)) / {2 * cells.letters}) AS slices"),
-        F.expr(f"ceil(sum(if(visits, length, 0)) / {cells.visiting_letters}) AS shifts"),
+        F.expr(f"least(count_if(NOT visits), ceil(sum(if(visits, 0, length)) / {2 * cells.letters})) AS slices"),
+        F.expr(f"least(count_if(visits), ceil(sum(if(visits, length, 0)) / {cells.visiting_letters})) AS shifts"),
     )
 
     def one_or_all(parts: str, takes_one: str):
@@ -182,8 +183,8 @@ class _CellIndex:
             moved_up = np.cumsum(np.diff(asked, prepend=asked[:, :1]) * np.append(0, self._weights), axis=1)
             edited = (asked[:, 1:] @ self._weights)[row] - moved_up[row, place]
         first, end = [np.searchsorted(self._checksums, edited, side) for side in ("left", "right")]
-        pairs = np.repeat(row, end - first) * np.int64(len(self._letters)) + self._by_checksum[ranges(first, end - first)]
-        row, word = np.divmod(np.unique(pairs), len(self._letters))
+        row, word = np.repeat(row, end - first).astype(np.int64), self._by_checksum[ranges(first, end - first)]
+        row, word = np.divmod(np.unique(row * len(self._letters) + word), len(self._letters))
         verified = _one_edit_apart(asked[row], self._letters[word])
         return row[verified], word[verified]
 
