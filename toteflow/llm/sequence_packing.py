@@ -22,7 +22,6 @@ from toteflow.llm.bpe import Vocabulary
 from toteflow.llm.chunk_encoder import ID_BYTES, ChunkEncoder
 from toteflow.llm.frames import use_small_batches
 from toteflow.llm.words import binary_array, offsets_of, owners, ranges
-from toteflow.operators.skew import lookup
 from toteflow.session import materialize, shuffle_partitions
 
 SEQUENCE_TOKENS = 2048
@@ -107,7 +106,7 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
     in_lots = saved.withColumn("place", F.expr("row_number() OVER (PARTITION BY length, lot ORDER BY draw, row) - 1"))
     slots = F.broadcast(spark.createDataFrame(_slots(histogram, capacity)))
     return (
-        lookup(in_lots, earlier, ["length", "lot"], "inner")
+        in_lots.join(earlier.hint("shuffle_hash"), ["length", "lot"])
         .join(slots, "length")
         .withColumn("turn", F.expr("earlier + place - first"))
         .where("turn >= 0 AND turn < end - first")
