@@ -8,6 +8,7 @@ from tests.llm.corpora import corpus, in_any_order, prose, with_clashes, words_o
 from toteflow.llm import queries, substrings
 from toteflow.llm.substrings import Sharding, remove_repeated_spans
 from toteflow.llm.tables import read_table
+from toteflow.session import materialize
 
 
 def kept_words(rows, width):
@@ -74,5 +75,21 @@ def test_colliding_hashes_remove_no_word(spark, monkeypatch, colliding_words):
     assert {row.doc_id: row.n_removed for row in found} == {1: 0, 2: 0, 3: 55}
 
 
+def test_small_scratch_tables_get_few_files_in_a_session_with_many_partitions(spark, configure, monkeypatch):
+    cores, files = spark.sparkContext.defaultParallelism, {}
+    configure({"spark.sql.shuffle.partitions": 2 * cores + 1, "spark.sql.adaptive.coalescePartitions.enabled": False})
+
+    def counting(rows):
+        written = materialize(rows)
+        files[tuple(rows.columns)] = len(written.inputFiles())
+        return written
+
+    monkeypatch.setattr(substrings, "materialize", counting)
+    docs = corpus(spark, [(n, prose(n, 60, vocabulary=3)) for n in range(100)])
+    found = remove_repeated_spans(docs, min_words=8).select("doc_id", "n_words", "n_removed").collect()
+    assert sorted(found) == sorted(row[:3] for row in kept_words(docs.collect(), 8))
+    assert max(count for columns, count in files.items() if "text" not in columns) <= cores
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_spans(corpus(spark, [])).collect() == []

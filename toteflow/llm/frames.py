@@ -9,11 +9,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from toteflow.session import scratch_scope, with_setting
+from toteflow.session import scratch_scope, shuffle_partitions, with_setting
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = "2m"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SOURCE_BYTES_PER_FILE = 16 << 20
 
 
 def use_small_batches(spark: SparkSession) -> None:
@@ -33,6 +34,17 @@ def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
         yield keep
 
 
+def in_few_files(rows: DataFrame, source: DataFrame) -> DataFrame:
+    """Merge the partitions of ``rows``, which a shuffle has condensed from ``source``, before they are written.
+
+    A session that is sized for its largest shuffle would spread a small table over as many tiny files.
+    One is left per 16 MB of the source, and at least one per core. A source of unknown size merges nothing.
+    """
+    spark, size = rows.sparkSession, source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    files = max(size // _SOURCE_BYTES_PER_FILE + 1, spark.sparkContext.defaultParallelism)
+    return rows.coalesce(files) if files < shuffle_partitions(spark) else rows
+
+
 def frees_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
     """Make a function over a task's batches give its memory back to the system when it ends.
 

@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from toteflow.llm.frames import attach, free_name, map_batches, staging, with_fields
+from toteflow.llm.frames import attach, free_name, frees_memory, in_few_files, map_batches, staging, with_fields
 from toteflow.llm.suffix_automaton import build_automaton
 from toteflow.llm.words import Words, run_starts
 from toteflow.operators.skew import lookup
@@ -69,7 +69,8 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = 50, sharding: Shardi
         stretches = materialize(_suspect_stretches(texts, min_words))
         pieces = materialize(_cut_pieces(lookup(texts, stretches, ["id"], "inner"), min_words, sharding))
         matches = _match_in_shards(pieces, _routes(pieces, min_words), min_words, sharding)
-        spans = keep(matches.groupBy("id", "version").agg(F.collect_set(F.array("start", "end")).alias("spans")))
+        spans = matches.groupBy("id", "version").agg(F.collect_set(F.array("start", "end")).alias("spans"))
+        spans = keep(in_few_files(spans, pieces))
 
     found = free_name(docs, "found")
     cut = F.arrow_udf(_cut_spans, _CUT_FIELDS).asNondeterministic()
@@ -99,7 +100,8 @@ def _suspect_stretches(texts: DataFrame, min_words: int) -> DataFrame:
     anchored = materialize(map_batches(texts.drop("version"), anchors, "anchor long, id long, start int, size int"))
     shared = anchored.groupBy("anchor").agg(F.expr("min(id) < max(id) AS shared")).where("shared")
     suspects = lookup(anchored, shared, ["anchor"], "inner")
-    return suspects.groupBy("id").agg(F.expr("collect_set(array(start, start + size)) AS stretches"))
+    stretches = suspects.groupBy("id").agg(F.expr("collect_set(array(start, start + size)) AS stretches"))
+    return in_few_files(stretches, anchored)
 
 
 def _cut_pieces(texts: DataFrame, min_words: int, sharding: Sharding) -> DataFrame:
@@ -136,9 +138,9 @@ def _routes(pieces: DataFrame, min_words: int) -> DataFrame:
             F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.min_by("piece", "id").alias("source")
         )
         # Pieces of one document can tie. Written down, the choice holds even if a task must run again.
-        recurring = materialize(holders.where("first_id < last_id").drop("last_id"))
+        recurring = materialize(in_few_files(holders.where("first_id < last_id").drop("last_id"), pieces))
         later = lookup(keyed, recurring, ["key"], "inner").where("id > first_id")
-        return materialize(later.select("piece", "source").distinct())
+        return materialize(in_few_files(later.select("piece", "source").distinct(), pieces))
 
     # A copy of a whole piece needs only that piece, which spares listing the windows of large groups of copies.
     copies = to_first_holder(pieces.select("id", "piece", F.unhex(F.sha2("text", 256)).alias("key")))
@@ -149,12 +151,13 @@ def _routes(pieces: DataFrame, min_words: int) -> DataFrame:
 
 def _match_in_shards(pieces: DataFrame, routes: DataFrame, min_words: int, sharding: Sharding) -> DataFrame:
     """The word spans that each piece shares with earlier documents in the shards it is routed to."""
-    reference = materialize(pieces.join(routes.selectExpr("source AS piece").distinct(), "piece"))
+    reference = materialize(in_few_files(pieces.join(routes.selectExpr("source AS piece").distinct(), "piece"), pieces))
     shard_count = math.ceil((reference.agg(F.sum("words")).first()[0] or 1) / sharding.shard_words)
     reference = reference.withColumn("shard", F.pmod(F.xxhash64("piece"), F.lit(shard_count)))
     visits = routes.select("piece", F.pmod(F.xxhash64("source"), F.lit(shard_count)).alias("shard")).distinct()
     sizes = reference.groupBy("shard").agg(F.sum("words").alias("size"))
-    shards = materialize(sizes.join(visits.groupBy("shard").agg(F.count("*").alias("readers")), "shard"))
+    shards = sizes.join(visits.groupBy("shard").agg(F.count("*").alias("readers")), "shard")
+    shards = materialize(in_few_files(shards, routes))
 
     most_read, room = [], sharding.broadcast_words
     for shard in shards.orderBy(F.desc("readers")).take(math.ceil(room / sharding.shard_words)):
@@ -190,7 +193,7 @@ def _match_by_broadcast(reference: DataFrame, readers: DataFrame, min_words: int
                 yield _matched_spans(automaton, batch.filter(shards == shard), min_words)
 
     spread = readers.repartition(shuffle_partitions(spark), "piece")
-    return spread.sortWithinPartitions("shard").mapInArrow(stream, _SPAN_COLUMNS)
+    return spread.sortWithinPartitions("shard").mapInArrow(frees_memory(stream), _SPAN_COLUMNS)
 
 
 def _match_by_shuffle(reference: DataFrame, readers: DataFrame, slices: DataFrame, min_words: int) -> DataFrame:
