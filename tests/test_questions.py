@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import archived, rows_of, table, warehouse
+from tests.builders import archived, rows_of, table, warehouse, write_warehouse
 from toteflow.plans.archive import load_tote_history, seed_history, stored_archive
 from toteflow.plans.questions import answer_query, compare_periods, run_query
 from toteflow.sources.tables import Warehouse
@@ -50,6 +50,28 @@ def test_a_callers_dates_reach_the_scan(tables, store, capsys, view):
     assert re.search(r"PartitionFilters: .* = 2025-12-20", capsys.readouterr().out)
 
 
+@pytest.mark.parametrize(
+    "periods, units",
+    [
+        ([NOVEMBER, DECEMBER], [2, 4]),
+        ([DECEMBER, DECEMBER], [4]),
+        ([NOVEMBER, (DECEMBER[0], date.max)], [2, 4, 5]),
+        ([DECEMBER[::-1]], []),
+        ([], []),
+    ],
+    ids=["apart", "overlapping", "open", "reversed", "none"],
+)
+def test_named_periods_reach_the_scan_of_a_raw_archive(spark, tmp_path, capsys, periods, units):
+    days = ["15/11/2025", "16/11/2025", "01/12/2025", "20/12/2025", "21/12/2025", "20/12/2025 ", "soon", None]
+    history = [archived(work_date=day, pick_qty=qty) for qty, day in enumerate(days, start=1)]
+    raw = Warehouse(spark, write_warehouse(tmp_path / "tables", tote_history=history))
+    answer = run_query(raw, "SELECT pick_qty FROM {picks}", periods=periods)
+    assert rows_of(answer, "pick_qty") == units
+    if units:
+        answer.explain("formatted")
+        assert re.search(r"PushedFilters: .*In\(work_date", capsys.readouterr().out)
+
+
 def test_an_archive_that_the_caller_names_beats_the_stored_one(spark, store):
     seed_history(table(spark, "tote_history", [archived(pick_qty=1)]), store)
     named = warehouse(spark, tote_history=[archived(pick_qty=2)])

@@ -1,6 +1,9 @@
 """The tote archive: manifests of earlier days, whose dates are text and whose codes may be padded."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,26 +20,35 @@ ALLOCATION_KEY = ["work_date", "tote_id", "store_id", "category", "product_code"
 # The stored history keeps its text dates, so it is stored by this column, which is null for unreadable ones.
 HISTORY_DAY = "work_day"
 
+Period = tuple[date, date]
+"""A first and a last day, both included."""
+
 _LONGEST_LISTED_PERIOD = timedelta(366)
 
 
 def in_period(history: DataFrame, first: date, last: date = date.max) -> DataFrame:
-    """The archive's rows from work date ``first`` to ``last``, unchanged, by a filter that reaches the scan.
+    """The archive's rows from work date ``first`` to ``last``, unchanged, by a filter that reaches the scan."""
+    return in_periods(history, [(first, last)])
+
+
+def in_periods(history: DataFrame, periods: Sequence[Period]) -> DataFrame:
+    """The archive's rows in any of the ``periods``, each once, by one filter that reaches the scan.
 
     Dates written day first have no useful order, so raw text is filtered by a list. For a long or
     open period that list comes from the dates that occur, which costs a pass over that one column.
     """
 
     def is_within(day: Column) -> Column:
-        return (day > F.date_sub(F.lit(first), 1)) & (day <= F.lit(last))
+        tests = [(day > F.date_sub(F.lit(first), 1)) & (day <= F.lit(last)) for first, last in periods]
+        return reduce(or_, tests, F.lit(False))
 
     if isinstance(history.schema["work_date"].dataType, DateType):
         return history.where(is_within(F.col("work_date")))
     if HISTORY_DAY in history.columns:
         return history.where(is_within(F.col(HISTORY_DAY)) & ~F.col("work_date").endswith(" "))
-    if last - first < _LONGEST_LISTED_PERIOD:
-        days = [first + timedelta(later) for later in range((last - first).days + 1)]
-        texts = [f"{day:%d/%m}/{day.year:04}" for day in days]
+    if all(last - first < _LONGEST_LISTED_PERIOD for first, last in periods):
+        days = {first + timedelta(later) for first, last in periods for later in range((last - first).days + 1)}
+        texts = [f"{day:%d/%m}/{day.year:04}" for day in sorted(days)]
     else:
         # With the count in it, Spark cannot move the parse below the aggregation, where it would run per row.
         occurring = history.groupBy("work_date").agg(F.when(F.count("*") > 0, archive_date("work_date")).alias("day"))

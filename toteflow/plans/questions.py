@@ -1,10 +1,10 @@
 """Answering a caller's own SQL over the warehouse tables and the archive.
 
 On an archive that is stored by day, a statement reads only the days that its own conditions on
-``work_date`` allow. A raw archive has its dates as text, and is read whole.
+``work_date`` allow. A raw archive has its dates as text, so there the caller names the periods.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 from string import Formatter
 
@@ -12,14 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from toteflow.operators import archive, orders
+from toteflow.operators.archive import Period
 from toteflow.plans.archive import stored_archive
 from toteflow.plans.reports import classified_totes, export_json
 from toteflow.sources.store import Store
 from toteflow.sources.tables import Warehouse
 
-Period = tuple[date, date]
-"""A first and a last day, both included."""
-
 # Cleaned views that a caller's SQL may use beside the warehouse tables.
 VIEWS = {
     "order_lines": lambda tables: orders.clean_order_lines(tables["order_staging"], tables["store_routes"]),
@@ -61,26 +59,36 @@ _PERIOD_COMPARISON = f"""
 """
 
 
-def run_query(tables: Warehouse, sql: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
+def run_query(
+    tables: Warehouse, sql: str, parameters: Mapping[str, object] | None = None, periods: Sequence[Period] | None = None
+) -> DataFrame:
     """Run Spark SQL that names tables or ``VIEWS`` as ``{products}`` and parameters as ``:name``.
 
     Parameters keep their Python types and are bound as values, so no text in them is read as SQL.
-    A literal brace in the SQL is written twice.
+    A literal brace in the SQL is written twice. With ``periods``, the statement sees only those days
+    of the archive, and that filter reaches the scan even of a raw one.
     """
+    if periods is not None:
+        tables = tables.with_tables(tote_history=archive.in_periods(tables["tote_history"], periods))
     names = {name for _, name, _, _ in Formatter().parse(sql) if name}
     sources = {name: VIEWS[name](tables) if name in VIEWS else tables[name] for name in names}
     return tables.spark.sql(sql if sources else sql.format(), args=dict(parameters or {}), **sources)
 
 
 def answer_query(
-    tables: Warehouse, store: Store, name: str, sql: str, parameters: Mapping[str, object] | None = None
+    tables: Warehouse,
+    store: Store,
+    name: str,
+    sql: str,
+    parameters: Mapping[str, object] | None = None,
+    periods: Sequence[Period] | None = None,
 ) -> DataFrame:
     """Do ``run_query``, publish the answer under ``name`` as JSON records that keep null fields, and return it.
 
     If the store holds an archive, that is the one asked, unless ``tables`` was given another source for it.
     """
     tables = tables.with_defaults(tote_history=stored_archive(store))
-    return export_json(store, name, run_query(tables, sql, parameters))
+    return export_json(store, name, run_query(tables, sql, parameters, periods))
 
 
 def compare_periods(tables: Warehouse, store: Store, a: Period, b: Period) -> DataFrame:
@@ -90,7 +98,7 @@ def compare_periods(tables: Warehouse, store: Store, a: Period, b: Period) -> Da
     gained and lost from ``a`` to ``b``. The periods may overlap; a day in both counts in both.
     """
     days = dict(zip(["first_a", "last_a", "first_b", "last_b"], [*a, *b], strict=True))
-    return answer_query(tables, store, "period_comparison", _PERIOD_COMPARISON, days)
+    return answer_query(tables, store, "period_comparison", _PERIOD_COMPARISON, days, [a, b])
 
 
 def product_recall(tables: Warehouse, prefix: str, first_date: date, last_date: date) -> DataFrame:
