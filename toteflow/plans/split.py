@@ -109,12 +109,17 @@ def pack_orders(
     on have the same units.
     """
     spark, order_lines = products.sparkSession, judged.order_lines.selectExpr(*orders.ORDER_LINE_COLUMNS)
-    allocations = packing.pack_totes(orders.accepted(judged.rows), judged.spec)
-    packed = Meter(allocations.selectExpr(*PACKED_COLUMNS), packed=F.col("qty"))
-    labelled = Meter(number_tote_lines(label_tote_lines(packed.rows)), labelled=F.col("qty"))
-    tote_lines, names, *_ = in_parallel(
+
+    def pack() -> tuple[DataFrame, list[Meter]]:
+        """Weighing the groups and planning leave most cores idle, so even these steps run beside the other work."""
+        allocations = packing.pack_totes(orders.accepted(judged.rows), judged.spec)
+        packed = Meter(allocations.selectExpr(*PACKED_COLUMNS), packed=F.col("qty"))
+        labelled = Meter(number_tote_lines(label_tote_lines(packed.rows)), labelled=F.col("qty"))
+        return write("tote_lines", labelled.rows), [packed, labelled]
+
+    (tote_lines, meters), names, *_ = in_parallel(
         spark,
-        lambda: write("tote_lines", labelled.rows),
+        pack,
         # Written down, the names have a known size, so a small directory is broadcast without a shuffle.
         lambda: materialize(orders.store_names(order_lines)) if store_names is None else store_names,
         *meanwhile,
@@ -122,7 +127,7 @@ def pack_orders(
     instructions = build_manifest(tote_lines, order_lines, products, names, judged.has_hot_lines)
     listed = Meter(instructions, manifest=F.col("pick_qty"))
     manifest = write("manifest", listed.rows)
-    totals = _balanced(judged.totals, [packed, labelled, listed])
+    totals = _balanced(judged.totals, [*meters, listed])
     return PackedOrders(tote_lines, manifest, quantity_ledger(spark, totals))
 
 

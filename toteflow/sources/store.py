@@ -140,8 +140,8 @@ class Store:
 class Publication:
     """The pending changes of one ``Store.publish`` block.
 
-    Each write runs at once and returns the written rows, so that later steps build on them without
-    computing them again. Different tables may be written from different threads.
+    Each write runs at once. Those of whole tables or days return the written rows, so that later steps
+    build on them without computing them again. Different tables may be written from different threads.
     """
 
     def __init__(self, store: Store, version: dict):
@@ -167,11 +167,11 @@ class Publication:
         dropped = set(folders if days is None else _of_days(folders, days))
         return self._write(name, rows, buckets or by_day, kept=[folder for folder in folders if folder not in dropped])
 
-    def replace_buckets(self, name: str, rows: DataFrame, by: Buckets, buckets: DayBuckets | None) -> DataFrame:
+    def replace_buckets(self, name: str, rows: DataFrame, by: Buckets, buckets: DayBuckets | None) -> None:
         """Make ``rows`` the content of ``buckets`` (None for all), and leave the files of all others alone."""
         folders = self._folders(name)
         dropped = set(folders if buckets is None else _of_buckets(folders, buckets))
-        return self._write(name, rows, by, kept=[folder for folder in folders if folder not in dropped])
+        self._save(name, rows, by, kept=[folder for folder in folders if folder not in dropped])
 
     def export_json(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table with JSON records that keep null fields. File name order is row order."""
@@ -198,13 +198,19 @@ class Publication:
         merges, _ = min(crowded)
         merged = [folder for (level, _), folders in crowded.items() if level == merges for folder in folders]
         kept = [folder for folder in table["folders"] if folder not in merged]
-        self._write(name, _scan(self.store, name, {**table, "folders": merged}), table["by_day"], kept)
+        self._save(name, _scan(self.store, name, {**table, "folders": merged}), table["by_day"], kept)
         self._version["tables"][name]["merges"] |= dict.fromkeys(self._folders(name)[len(kept) :], merges + 1)
         self._merge_folders(name)
 
     def _write(
         self, name: str, rows: DataFrame, by: str | Buckets | None, kept: list[str], file_format: str = "parquet"
     ) -> DataFrame:
+        return _scan(self.store, name, self._save(name, rows, by, kept, file_format))
+
+    def _save(
+        self, name: str, rows: DataFrame, by: str | Buckets | None, kept: list[str], file_format: str = "parquet"
+    ) -> dict:
+        """Write one load, add it to the ``kept`` folders, and describe it as a version file would."""
         plain_schema = StructType()
         for field in rows.schema.toNullable():
             plain_schema.add(field.name, field.dataType)
@@ -227,7 +233,7 @@ class Publication:
         merges = self._version["tables"].get(name, {}).get("merges", {})
         merges = {folder: merges[folder] for folder in kept if folder in merges}
         self._version["tables"][name] = {**layout, "folders": kept + written, "merges": merges}
-        return _scan(self.store, name, {**layout, "folders": written})
+        return {**layout, "folders": written}
 
 
 def days_of(rows: DataFrame, column: str) -> list[str | None]:
