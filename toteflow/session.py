@@ -17,6 +17,12 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A megabyte of narrow rows is seconds of work, or dozens of buckets to write: too much to leave to one core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # A run or a batch generates more classes than the default of 100, so the next would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The jobs add no artifacts. Isolated, each session and stream would get a class loader and compile for itself.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
