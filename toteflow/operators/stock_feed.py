@@ -65,7 +65,7 @@ def element_count() -> Column:
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
-    """Add each payload's ``elements``, null if it isn't readable. A job keeps this to parse only once."""
+    """Add each payload's ``elements``, null if it isn't readable."""
     return payloads if "elements" in payloads.columns else payloads.withColumn("elements", computed_once(_elements()))
 
 
@@ -89,6 +89,13 @@ def shred_stock_feed(payloads: DataFrame, *carried: str) -> DataFrame:
 
 def feed_rejects(payloads: DataFrame) -> DataFrame:
     """Unreadable payloads (as element 0) and unusable elements, each with its ``reason`` and ``raw_text``."""
+    judged = payloads if "rejects" in payloads.columns else judge_payloads(payloads)
+    listed = judged.select("payload_id", "fetched_at", F.inline("rejects"))
+    return listed.select("payload_id", "element_no", "fetched_at", "reason", "raw_text")
+
+
+def judge_payloads(payloads: DataFrame) -> DataFrame:
+    """``parse_payloads`` with each payload's ``rejects`` in place of its text. A job saves this to parse only once."""
 
     def fault(element: Column) -> Column:
         no_key = element["BatchNo"].isNull() | element["ProductCode"].isNull() | element["StoreID"].isNull()
@@ -98,15 +105,14 @@ def feed_rejects(payloads: DataFrame) -> DataFrame:
         return F.struct(number.alias("element_no"), reason.alias("reason"), text.alias("raw_text"))
 
     judged = parse_payloads(payloads).withColumn("faults", computed_once(F.transform("elements", fault)))
-    faulty = judged.where("faults IS NULL OR exists(faults, fault -> fault IS NOT NULL)")
     whole = reject(F.lit(0), F.when(is_json("payload"), "no_detail").otherwise("bad_json"), F.col("payload"))
     parts = F.transform(
         F.arrays_zip("faults", _detail("string").alias("text")),
         lambda part, index: reject(index + 1, part["faults"], part["text"]),
     )
-    rejects = F.inline(F.when(F.isnull("faults"), F.array(whole)).otherwise(parts))
-    listed = faulty.select("payload_id", "fetched_at", rejects).where("reason IS NOT NULL")
-    return listed.select("payload_id", "element_no", "fetched_at", "reason", "raw_text")
+    unusable = F.filter(parts, lambda part: part["reason"].isNotNull())
+    rejects = F.when(F.isnull("faults"), F.array(whole)).when(F.exists("faults", F.isnotnull), unusable)
+    return judged.withColumn("rejects", computed_once(rejects)).drop("payload", "faults")
 
 
 def usable_elements(feed: DataFrame, *carried: str) -> DataFrame:

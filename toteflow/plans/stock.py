@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from toteflow.config import DEFAULT_WAREHOUSE
 from toteflow.operators import stock_feed, stock_sync
 from toteflow.schemas import PICK_PLAN
-from toteflow.session import cached, in_parallel, spread_out
+from toteflow.session import bounded_tasks, cached, in_parallel, materialize, scratch_scope, spread_out
 from toteflow.sources.feed_files import DAMAGE, damaged
 from toteflow.sources.store import Buckets, Publication, Store
 from toteflow.sources.tables import Warehouse
@@ -141,14 +141,17 @@ def update_receipts(
             before = store.read("receipts") if "receipts" in store.tables() else elements.limit(0)
             replaced, touched = None, by.touched_by(elements.unionByName(before))
         merged = stock_feed.merge_receipts(elements.unionByName(before), *more_keys)
-        with cached(merged) as after:
+        rows = feed.count() + before.count()
+        # A stream's batch has a session of its own.
+        with bounded_tasks(store.spark, rows), bounded_tasks(parsed.sparkSession, rows), cached(merged) as after:
             in_parallel(
                 store.spark,
                 lambda: use(ReceiptUpdate(by, touched, elements, before, after)),
                 lambda: out.replace_buckets("receipts", after, by, replaced),
             )
 
-    with cached(stock_feed.parse_payloads(payloads)) as parsed:
+    with scratch_scope(), bounded_tasks(payloads.sparkSession):
+        parsed = _parsed_once(payloads)
         in_parallel(
             payloads.sparkSession,
             lambda: merge(parsed),
@@ -168,5 +171,10 @@ def write_rejects(out: Publication, payloads: DataFrame, dates: Sequence[date] |
     return out.replace_days("feed_rejects", rejects, "delivery_date", dates)
 
 
+def _parsed_once(payloads: DataFrame) -> DataFrame:
+    """In files the parsed responses stay compressed. A cache would hold all that a task unpacked as one block."""
+    return materialize(stock_feed.judge_payloads(payloads))
+
+
 def _write_feed(out: Publication, payloads: DataFrame, dates: Sequence[date] | None) -> DataFrame:
     return out.replace_days("stock_feed", stock_feed.shred_stock_feed(payloads), "delivery_date", dates)
