@@ -5,10 +5,14 @@ from contextlib import ExitStack
 from typing import NamedTuple
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
-from tests.builders import element, payload, planned, rows_of, write_warehouse
+from tests.builders import archived, element, payload, planned, product, rows_of, staged, write_warehouse
+from tests.compare import assert_matches_sql
 from toteflow import session
+from toteflow.plans.operation import apply_run
+from toteflow.queries import packing_sql
 from toteflow.sources.tables import Warehouse, stream_table
 from toteflow.streaming.stock import start_stock_sync
 
@@ -79,3 +83,28 @@ def test_the_streaming_sync_keeps_parsed_responses_in_files(spark, store, feed_d
     assert_parsed_once_and_not_cached(writes)
     assert rows_of(store.read("pick_plan"), "pick_qty") == [5] * 300
     assert rows_of(store.read("landed_feed_rejects"), "raw_text") == ["<made-up error page>"]
+
+
+@pytest.fixture
+def orders_dir(tmp_path, small_tasks, monkeypatch):
+    monkeypatch.setattr(session, "_FEWEST_ROWS_PER_FILE", 1)
+    staging = [staged(n, store=str(n % 7), day=f"2{3 + n % 2}/12/68", qty=str(1 + n % 12)) for n in range(-20, 280)]
+    history = [archived(tote_id=f"DC{n}") for n in range(100)]
+    products = [product(1, units_per_large=20)]
+    return write_warehouse(tmp_path / "orders", order_staging=staging, products=products, tote_history=history)
+
+
+def test_rows_lie_together_only_in_large_runs_and_small_tasks(spark, small_tasks, monkeypatch):
+    rows, block = spark.range(0, 20_000, numPartitions=2), F.expr("id div 5000")
+    assert session.lies_together(rows, block)
+    assert not session.lies_together(rows, F.expr("id % 100"))
+    assert not session.lies_together(rows.where("id < 0"), block)
+    assert not session.lies_together(rows.join(spark.range(20_000).hint("merge"), "id"), block)
+    monkeypatch.setattr(session, "_MOST_ROWS_SORTED", 9_999)
+    assert not session.lies_together(rows, block)
+
+
+def test_a_large_run_shuffles_no_wide_row(spark, store, orders_dir, writes):
+    apply_run(Warehouse(spark, orders_dir), store)
+    assert not [write for write in writes() if re.search("col11#|product_size#", write.shuffled)]
+    assert_matches_sql(store.read("manifest").drop("packed_in_run"), orders_dir, packing_sql.MANIFEST_SQL)

@@ -14,6 +14,8 @@ from toteflow.operators.skew import lookup
 _UNIT = ["unit_weight_kg", "unit_volume_m3"]
 # What labelling needs of an allocation.
 PACKED_COLUMNS = [*ALLOCATION_COLUMNS, *_UNIT, "max_box"]
+# The number of a range of line ids.
+LINE_BLOCK = "line_block"
 
 # A packed tote holds a bounded number of units, so a window over one is never hot.
 _TOTE = [*GROUP, "box"]
@@ -50,7 +52,8 @@ def build_manifest(
 
     The order lines are wide. If they lie in buckets of ``line_id``, only the tote lines are shuffled.
     Spark cannot split a bucket, though. So where ``hot_lines`` fill more totes than one task should
-    join, both sides are shuffled, and the hot partitions are split.
+    join, both sides are shuffled, and the hot partitions are split. The buckets may also be those of
+    a ``LINE_BLOCK`` column, which both sides then have.
     """
     master = product_master(products).selectExpr(
         "product_code", "product_name AS master_name", "barcode", "bin_seq", "width_cm", "length_cm", "height_cm"
@@ -58,7 +61,8 @@ def build_manifest(
     names = store_names.selectExpr("store_id", "store_name AS known_name")
     # Both sides grow with the orders, so neither is broadcast, however well its files compress.
     narrow, wide = tote_lines.drop("work_date", "store_id", "product_code"), order_lines.hint("merge")
-    lines = lookup(narrow, wide, ["line_id"], "inner") if hot_lines else wide.join(narrow, "line_id")
+    keys = ["line_id", LINE_BLOCK] if LINE_BLOCK in order_lines.columns else ["line_id"]
+    lines = lookup(narrow, wide, keys, "inner") if hot_lines else wide.join(narrow, keys)
     filled = lookup(lookup(lines, master, ["product_code"]), names, ["store_id"])
     return filled.withColumn("tote_id", printed_tote_id("raw_tote_id")).selectExpr(
         "line_id",

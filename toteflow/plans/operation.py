@@ -5,6 +5,7 @@ dates that got new lines, and corrects only the buckets of the plan that got new
 Everything that a run changes is published at once, along with how far it has read.
 """
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from toteflow.config import DEFAULT_WAREHOUSE, ToteSpec, tote_spec
 from toteflow.operators import masters, orders, packing, stock_feed
 from toteflow.plans import split, stock
 from toteflow.schemas import ORDER_STAGING
-from toteflow.session import in_parallel, scratch_scope
+from toteflow.session import bounded_tasks, fills_files, in_parallel, lies_together, scratch_scope, shuffle_partitions
 from toteflow.sources.feed_files import intact
 from toteflow.sources.store import Publication, Store, days_of
 from toteflow.sources.tables import Warehouse
@@ -56,7 +57,7 @@ def apply_run(
     run_no = run_no or before["run_no"] + 1
     stored_masters = {name: store.read(name) for name in ("products", "shelf_zones")}
     tables = tables.with_tables(order_staging=staged, **stored_masters)
-    with scratch_scope(), store.publish() as out:
+    with scratch_scope(), bounded_tasks(spark), store.publish() as out:
         in_parallel(
             spark,
             lambda: staged_to and _apply_orders(out, tables, spec, run_no),
@@ -100,27 +101,38 @@ def _new_rows(tables: Warehouse, name: str, progress: dict, through: date | None
     return rows, {name: reached} if count else {}
 
 
+def _main_days(lines: DataFrame) -> int:
+    """Over how many work dates the bulk of the lines is spread. A stray date with a few lines hardly counts."""
+    sizes = lines.groupBy("work_date").count()
+    return math.ceil(sizes.selectExpr("pow(sum(count), 2) / sum(pow(count, 2))").first()[0] or 0)
+
+
 def _apply_orders(out: Publication, tables: Warehouse, spec: ToteSpec, run_no: int) -> None:
-    store, judged = out.store, split.judge_orders(tables, spec)
+    store, judged = out.store, split.judge_orders(tables, spec, in_buckets=False)
     lines = judged.order_lines
 
     def repack() -> None:
         days = days_of(lines, "work_date")
-        staged = out.append("accepted_orders", lines.select(*ORDER_STAGING.names, "work_date"), "work_date")
+        accepted = lines.select(*ORDER_STAGING.names, "work_date")
+        staged = out.append("accepted_orders", accepted, "work_date", lies_together(accepted, "work_date"))
         names = orders.store_names(lines).select("store_id", "store_name")
         if "accepted_orders" in store.tables():
             staged, names = staged.union(store.read("accepted_orders", days)), names.union(store.read("store_names"))
         names = out.replace("store_names", names.groupBy("store_id").agg(F.min("store_name").alias("store_name")))
 
+        whole_days = split.judge_orders(tables.with_tables(order_staging=staged), spec)
+        packable, main_days = whole_days.totals["packable"].row_count, _main_days(whole_days.rows)
+        oversize = packing.oversize_lines(orders.accepted(whole_days.rows), spec)
+
         def write(name: str, rows: DataFrame) -> DataFrame:
             rows = rows.withColumn("packed_in_run", F.lit(run_no)) if name == "manifest" else rows
-            return out.replace_days(name, rows, "work_date", days)
+            in_place = fills_files(packable, shuffle_partitions(tables.spark) * main_days)
+            return out.replace_days(name, rows, "work_date", days, in_place)
 
-        whole_days = split.judge_orders(tables.with_tables(order_staging=staged), spec)
         in_parallel(
             tables.spark,
             lambda: split.pack_orders(whole_days, tables["products"], write, names),
-            lambda: write("oversize_lines", packing.oversize_lines(orders.accepted(whole_days.rows), spec)),
+            lambda: out.replace_days("oversize_lines", oversize, "work_date", days),
         )
 
     in_parallel(

@@ -82,7 +82,7 @@ def seed_plan(plan: DataFrame, store: Store, buckets: int | None = None) -> None
     if not buckets:
         busiest = plan.groupBy("work_date").count().agg(F.max("count")).first()[0] or 0
         buckets = min(max(math.ceil(busiest / _ROWS_PER_BUCKET), _FEWEST_BUCKETS), _MOST_BUCKETS)
-    with store.publish() as out:
+    with bounded_tasks(plan.sparkSession), store.publish() as out:
         out.replace_buckets("pick_plan", plan, Buckets("work_date", "store_id", buckets), None)
 
 

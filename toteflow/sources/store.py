@@ -142,30 +142,36 @@ class Publication:
 
     Each write runs at once. Those of whole tables or days return the written rows, so that later steps
     build on them without computing them again. Different tables may be written from different threads.
+
+    A shuffle gathers each day's rows into few files, unless they are written ``in_place``, by the
+    tasks that have them. That suits rows for which ``lies_together`` or ``fills_files`` holds.
     """
 
     def __init__(self, store: Store, version: dict):
         self.store = store
         self._version = version
 
-    def replace(self, name: str, rows: DataFrame, by_day: str | None = None) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, by_day: str | None = None, in_place: bool = False) -> DataFrame:
         """Make ``rows`` the whole table. ``by_day`` names a date column to store it by."""
-        return self._write(name, rows, by_day, kept=[])
+        return self._write(name, rows, by_day, kept=[], in_place=in_place)
 
-    def append(self, name: str, rows: DataFrame, by_day: str | None = None) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, by_day: str | None = None, in_place: bool = False) -> DataFrame:
         """Add ``rows`` to the table. Earlier appends are merged now and then, so that its folders stay few."""
-        written = self._write(name, rows, by_day, kept=self._folders(name))
+        written = self._write(name, rows, by_day, kept=self._folders(name), in_place=in_place)
         self._merge_folders(name)
         return written
 
-    def replace_days(self, name: str, rows: DataFrame, by_day: str, days: Days | None) -> DataFrame:
+    def replace_days(
+        self, name: str, rows: DataFrame, by_day: str, days: Days | None, in_place: bool = False
+    ) -> DataFrame:
         """Make ``rows`` the content of ``days`` (None for all). A listed day without rows ends up empty.
 
         A table that is stored in buckets stays so.
         """
         folders, buckets = self._folders(name), _buckets_of(self._version["tables"].get(name, {}))
         dropped = set(folders if days is None else _of_days(folders, days))
-        return self._write(name, rows, buckets or by_day, kept=[folder for folder in folders if folder not in dropped])
+        kept = [folder for folder in folders if folder not in dropped]
+        return self._write(name, rows, buckets or by_day, kept, in_place=in_place)
 
     def replace_buckets(self, name: str, rows: DataFrame, by: Buckets, buckets: DayBuckets | None) -> None:
         """Make ``rows`` the content of ``buckets`` (None for all), and leave the files of all others alone."""
@@ -202,13 +208,17 @@ class Publication:
         self._version["tables"][name]["merges"] |= dict.fromkeys(self._folders(name)[len(kept) :], merges + 1)
         self._merge_folders(name)
 
-    def _write(
-        self, name: str, rows: DataFrame, by: str | Buckets | None, kept: list[str], file_format: str = "parquet"
-    ) -> DataFrame:
-        return _scan(self.store, name, self._save(name, rows, by, kept, file_format))
+    def _write(self, name: str, rows: DataFrame, by: str | Buckets | None, kept: list[str], **options) -> DataFrame:
+        return _scan(self.store, name, self._save(name, rows, by, kept, **options))
 
     def _save(
-        self, name: str, rows: DataFrame, by: str | Buckets | None, kept: list[str], file_format: str = "parquet"
+        self,
+        name: str,
+        rows: DataFrame,
+        by: str | Buckets | None,
+        kept: list[str],
+        file_format: str = "parquet",
+        in_place: bool = False,
     ) -> dict:
         """Write one load, add it to the ``kept`` folders, and describe it as a version file would."""
         plain_schema = StructType()
@@ -224,7 +234,8 @@ class Publication:
 
         load, root = f"load={uuid.uuid4().hex}", self.store.folder
         # Rebalancing gives each folder few files, yet still splits a very large one over many tasks.
-        writer = rows.hint("rebalance", *levels).write.partitionBy(levels) if levels else rows.write
+        rows = rows.hint("rebalance", *levels) if levels and not in_place else rows
+        writer = rows.write.partitionBy(levels) if levels else rows.write
         writer.save(f"{root.path}/{name}/{load}", format=file_format, **_FORMAT_OPTIONS[file_format])
         written = [load]
         if levels:
