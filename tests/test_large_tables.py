@@ -11,6 +11,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 from tests.builders import archived, element, payload, planned, product, rows_of, staged, write_warehouse
 from tests.compare import assert_matches_sql
 from toteflow import session
+from toteflow.plans.archive import archive_manifest, seed_history
 from toteflow.plans.operation import apply_run
 from toteflow.queries import packing_sql
 from toteflow.sources.tables import Warehouse, stream_table
@@ -108,3 +109,12 @@ def test_a_large_run_shuffles_no_wide_row(spark, store, orders_dir, writes):
     apply_run(Warehouse(spark, orders_dir), store)
     assert not [write for write in writes() if re.search("col11#|product_size#", write.shuffled)]
     assert_matches_sql(store.read("manifest").drop("packed_in_run"), orders_dir, packing_sql.MANIFEST_SQL)
+
+
+def test_a_large_archive_is_seeded_and_extended_by_shuffling_only_keys(spark, store, orders_dir, writes):
+    history = Warehouse(spark, orders_dir)["tote_history"]
+    seed_history(history, store)
+    pending = history.union(history.withColumn("product_code", F.lit(None).cast("string"))).drop("archived_at")
+    assert rows_of(archive_manifest(pending, store), "product_code") == [None] * 100
+    assert not [write for write in writes() if "product_name#" in write.shuffled]
+    assert archive_manifest(pending, store).isEmpty()

@@ -14,6 +14,7 @@ from toteflow.functions.dates import archive_date, archive_text
 from toteflow.functions.text import trim_codes
 from toteflow.operators.skew import lookup
 from toteflow.schemas import PENDING_MANIFEST
+from toteflow.session import materialize
 
 ARCHIVE_KEY = ["work_date", "product_code", "tote_id"]
 ALLOCATION_KEY = ["work_date", "tote_id", "store_id", "category", "product_code"]
@@ -96,10 +97,13 @@ def unarchived_rows(pending: DataFrame, history: DataFrame) -> DataFrame:
     """The pending rows that have a tote id and whose date, product and tote are not yet in the archive.
 
     The three compare as text without trailing spaces, and null equals null. Rows stay as they are.
+    The keys alone are compared first, so the wide rows are shuffled only if many of them are repeats.
     """
     key = {f"trimmed_{name}": F.rtrim(name) for name in ARCHIVE_KEY}
-    archived = history.withColumns(key).select(*key).distinct()
     labelled = pending.where("tote_id IS NOT NULL").withColumns(key)
+    old_keys = history.withColumns(key).selectExpr(*key, "true AS is_old")
+    sides = old_keys.union(labelled.selectExpr(*key, "false")).groupBy(*key)
+    archived = materialize(sides.agg(F.expr("min(is_old) != max(is_old) AS on_both")).where("on_both").select(*key))
     return lookup(labelled, archived, list(key), "left_anti", nulls_match=True).drop(*key)
 
 

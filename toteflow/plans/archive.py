@@ -10,7 +10,7 @@ from toteflow.functions.dates import archive_date
 from toteflow.functions.text import first_reason
 from toteflow.operators import archive
 from toteflow.operators.archive import HISTORY_DAY
-from toteflow.session import in_parallel
+from toteflow.session import bounded_tasks, in_parallel, lies_together, scratch_scope
 from toteflow.sources.store import Publication, Store, days_of
 
 HISTORY = "tote_history"
@@ -29,8 +29,9 @@ def load_tote_history(history: DataFrame, store: Store) -> None:
 def seed_history(history: DataFrame, store: Store) -> None:
     """Start the stored ``tote_history`` from an existing archive, unless the store has one."""
     if HISTORY not in store.tables():
-        with store.publish() as out:
-            out.replace(HISTORY, with_history_day(history.withColumn("archived_by", F.lit("seed"))), HISTORY_DAY)
+        seeded = with_history_day(history.withColumn("archived_by", F.lit("seed")))
+        with bounded_tasks(store.spark), store.publish() as out:
+            out.replace(HISTORY, seeded, HISTORY_DAY, lies_together(history, "work_date"))
 
 
 def stored_archive(store: Store) -> DataFrame | None:
@@ -44,12 +45,12 @@ def with_history_day(rows: DataFrame) -> DataFrame:
 
 
 def append_history(
-    out: Publication, rows: DataFrame, archived_by: str, archived_at: datetime | None = None
+    out: Publication, rows: DataFrame, archived_by: str, archived_at: datetime | None = None, in_place: bool = False
 ) -> DataFrame:
     """Add manifest rows to the stored history, stamped with the job and the time (now by default)."""
     stamp = F.lit((archived_at or datetime.now()).isoformat()).cast("timestamp_ntz")
     stamped = rows.withColumns({"archived_at": stamp, "archived_by": F.lit(archived_by)})
-    return out.append(HISTORY, with_history_day(stamped), HISTORY_DAY)
+    return out.append(HISTORY, with_history_day(stamped), HISTORY_DAY, in_place)
 
 
 def history_of_same_days(store: Store, rows: DataFrame) -> DataFrame:
@@ -59,9 +60,11 @@ def history_of_same_days(store: Store, rows: DataFrame) -> DataFrame:
 
 def archive_manifest(pending: DataFrame, store: Store, archived_at: datetime | None = None) -> DataFrame:
     """Append the pending rows that the stored history lacks, and return them. A second run appends nothing."""
-    with store.publish() as out:
-        new_rows = archive.unarchived_rows(pending, history_of_same_days(store, pending))
-        return append_history(out, new_rows, "archive_manifest", archived_at).select(pending.columns)
+    history = history_of_same_days(store, pending)
+    with scratch_scope(), bounded_tasks(store.spark, pending.count() + history.count()), store.publish() as out:
+        new_rows = archive.unarchived_rows(pending, history)
+        in_place = lies_together(new_rows, "work_date")
+        return append_history(out, new_rows, "archive_manifest", archived_at, in_place).select(pending.columns)
 
 
 def replace_manifest_days(snapshot: DataFrame, store: Store, days: Sequence[date] | None = None) -> None:

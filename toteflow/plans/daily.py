@@ -7,7 +7,7 @@ from toteflow.operators.archive import as_archive_rows
 from toteflow.plans.archive import HISTORY, archive_manifest, seed_history
 from toteflow.plans.reports import classified_totes
 from toteflow.plans.split import split_totes
-from toteflow.session import cached, in_parallel
+from toteflow.session import bounded_tasks, cached, in_parallel
 from toteflow.sources.store import Store
 from toteflow.sources.tables import Warehouse
 
@@ -36,8 +36,9 @@ def daily_run(tables: Warehouse, store: Store, run_date: date, size: str = "1")
 
 
 def _publish_reports(tables: Warehouse, store: Store, run_date: date) -> None:
-    totes = classified_totes(tables.with_tables(tote_history=store.read(HISTORY)), run_date)
-    with cached(totes), store.publish() as out:
+    history = store.read(HISTORY)
+    totes = classified_totes(tables.with_tables(tote_history=history), run_date)
+    with bounded_tasks(tables.spark, reports.recent(history, run_date).count()), cached(totes), store.publish() as out:
         in_parallel(
             tables.spark,
             lambda: out.replace("tote_weight_report", reports.tote_weight_report(totes)),
