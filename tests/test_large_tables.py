@@ -12,6 +12,7 @@ from tests.builders import archived, element, payload, planned, product, rows_of
 from tests.compare import assert_matches_sql
 from toteflow import session
 from toteflow.plans.archive import archive_manifest, seed_history
+from toteflow.plans.intake import load_order_files
 from toteflow.plans.operation import apply_run
 from toteflow.queries import packing_sql
 from toteflow.sources.tables import Warehouse, stream_table
@@ -118,3 +119,18 @@ def test_a_large_archive_is_seeded_and_extended_by_shuffling_only_keys(spark, st
     assert rows_of(archive_manifest(pending, store), "product_code") == [None] * 100
     assert not [write for write in writes() if "product_name#" in write.shuffled]
     assert archive_manifest(pending, store).isEmpty()
+
+
+def test_order_files_are_numbered_without_sorting_their_lines(store, tmp_path, writes, monkeypatch, configure):
+    monkeypatch.setattr("toteflow.sources.order_files._LINES_PER_CHUNK", 16)
+    configure({"spark.sql.files.maxPartitionBytes": "10000"})
+    names = ["Tea"] * 150 + ["Tea\n\ngreen", 'Tea, "red"', ""] + ["Tea"] * 150
+    quoted = [name.replace('"', '""') for name in names]
+    (tmp_path / "inbox").mkdir()
+    lines = ['"x",' * 16 + f'"{name}"\n' + "\n" * (place % 50 == 0) for place, name in enumerate(quoted)]
+    (tmp_path / "inbox" / "a.txt").write_text("".join(lines))
+
+    staging = load_order_files(str(tmp_path / "inbox"), store)
+    assert rows_of(staging, "line_id", "row_no", "col17") == [(n, n, name) for n, name in enumerate(names, start=1)]
+    (written,) = writes("col17")
+    assert not written.shuffled

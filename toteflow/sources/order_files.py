@@ -6,6 +6,8 @@ quote is ordinary text. Lines are joined only where that gives a record of 17 fi
 
 Files of every size are read line by line, so that many tasks can share a large one. Running counts
 of quotes and delimiters decide which lines belong together before any of them are gathered.
+
+Most lines are *plain*: 17 fields, none with a quote or a delimiter inside. Those are simply split.
 """
 
 from collections.abc import Callable
@@ -14,7 +16,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from toteflow.functions import computed_once
 from toteflow.functions.text import percent_decoded
 from toteflow.operators.skew import (
     OrderedGroups,
@@ -31,6 +32,9 @@ from toteflow.session import materialize
 from toteflow.sources.folder import Folder
 
 _IN_FILE = ["file_block_start", "read_order"]
+# A chunk is a bounded run of lines that one task read from one file.
+_CHUNK = ["chunk", "url", "file_block_start"]
+_LINES_PER_CHUNK = 4096
 _DELIMITERS = len(ORDER_FIELDS) - 1
 # What may stand between a field's quotes.
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
@@ -64,6 +68,13 @@ class FileFormat:
         """A regular expression for everything up to the next delimiter."""
         return rf"(?:[^\x{{{ord(self.delimiter[0]):X}}}]++|(?!{self.separator})(?s:.))*+"
 
+    @property
+    def plain_line(self) -> str:
+        """A regular expression for a whole record that has no quote or delimiter inside a field."""
+        text = rf'[^"\x{{{ord(self.delimiter[0]):X}}}]*+'
+        field = f'(?>"{text}"|{text})'
+        return rf"\A(?:{field}{self.separator}){{{_DELIMITERS}}}+{field}\r?\z"
+
 
 def list_order_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``url`` of every file under ``folder`` and its ``path`` from there, without reading any."""
@@ -82,28 +93,28 @@ def read_order_files(
     """
     url = F.col("_metadata.file_path")
     text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    lines = materialize(
-        text.where(F.lit(True) if only_urls is None else url.isin(only_urls)).select(
-            layout.name_of(url).alias("file_name"),
-            _path_within(spark, folder),
-            "_metadata.file_block_start",
-            F.monotonically_increasing_id().alias("read_order"),
-            "value",
-            *_quote_effects(layout),
-        )
+    scanned = text.where(F.lit(True) if only_urls is None else url.isin(only_urls)).select(
+        url.alias("url"),
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("read_order"),
+        "value",
+        F.col("value").rlike(layout.plain_line).alias("is_plain"),
     )
+    effects = _quote_effects(layout)
+    flags = {"opens": ~F.col("is_plain") & effects["opens"], "continues": effects["continues"]}
+    lines = materialize(scanned.withColumns(flags))
     records = lines.withColumnRenamed("value", "record")
     if not lines.where("opens").isEmpty():
-        joined = lookup(lines, materialize(_joined_lines(lines, layout)), ["read_order"])
-        records = joined.withColumn("record", F.coalesce("record", "value"))
-    return _number_records(records.where(~F.col("record").isin("", "\r")), layout)
+        several = materialize(_joined_lines(lines.withColumnRenamed("url", "path"), layout))
+        records = lookup(lines, several, ["read_order"]).withColumn("record", F.coalesce("record", "value"))
+    return _number_records(records, Folder(spark, folder), layout)
 
 
 def _path_within(spark: SparkSession, folder: str) -> Column:
     return Folder(spark, folder).path_of_scanned_file().alias("path")
 
 
-def _quote_effects(layout: FileFormat) -> list[Column]:
+def _quote_effects(layout: FileFormat) -> dict[str, Column]:
     """What a line does to the quoting, for either way in which it may begin.
 
     At the start of a record, it ``opens`` a quoted field if it ends inside one. Inside such a field,
@@ -117,12 +128,12 @@ def _quote_effects(layout: FileFormat) -> list[Column]:
         "continues": rf'\A{_QUOTED_TEXT}(?:\z|"{separator}|"\r?\z)',
         "stays": rf'\A{_QUOTED_TEXT}(?:\z|"{separator}{whole_fields}{open_field})',
     }
-    return [F.col("value").rlike(pattern).alias(name) for name, pattern in patterns.items()]
+    return {name: F.col("value").rlike(pattern) for name, pattern in patterns.items()}
 
 
 def _joined_lines(lines: DataFrame, layout: FileFormat) -> DataFrame:
     """The records of several lines: the first line's ``read_order`` gets the ``record``, and the others a blank."""
-    affected = lookup(lines, lines.where("opens").select("path").distinct(), ["path"], "inner")
+    affected = materialize(_lines_near_quotes(lines))
     counted = OrderedGroups(materialize(_count_delimiters(affected, layout)), ["path"], _IN_FILE)
     numbered = materialize(counted.annotate(line=position()))
     spans = _settle_overlaps(_fitting_spans(_scan_quotes(numbered.where("has_lone_quote"))))
@@ -130,13 +141,26 @@ def _joined_lines(lines: DataFrame, layout: FileFormat) -> DataFrame:
     return (
         explode_range(spans, "line", "first_line", "last_line")
         .join(numbered.select("path", "line", "read_order"), ["path", "line"])
-        .join(lines.select("read_order", "value"), "read_order")
+        .join(affected.select("read_order", "value"), "read_order")
         .groupBy("path", "first_line")
         .agg(F.sort_array(F.collect_list(F.struct("line", "read_order", "value"))).alias("lines"))
         .selectExpr(f"inline(transform(lines, (line, place) -> struct(line.read_order AS read_order, {record})))")
     )
 
 
+def _lines_near_quotes(lines: DataFrame) -> DataFrame:
+    """The lines that decide which ones are joined.
+
+    No record reaches across a line that neither opens nor continues a field. Of several such lines in
+    a row, the first is enough to show that: it follows another kind of line, or starts a block.
+    """
+    affected = lookup(lines, materialize(lines.where("opens").select("path").distinct()), ["path"], "inner")
+    joinable = affected.where("opens OR continues").selectExpr("explode(array(read_order, read_order + 1))")
+    block_starts = affected.groupBy("path", "file_block_start").agg(F.min("read_order").alias("read_order"))
+    wanted = materialize(block_starts.select("read_order").union(joinable).distinct())
+    return lookup(lines, wanted, ["read_order"], "left_semi")
+
+
 def _count_delimiters(lines: DataFrame, layout: FileFormat) -> DataFrame:
     """Each line's delimiters outside quotes, for every part that it could play in a record of several lines.
 
@@ -154,7 +178,7 @@ def _count_delimiters(lines: DataFrame, layout: FileFormat) -> DataFrame:
         *_IN_FILE,
         has_lone_quote.alias("has_lone_quote"),
         delimiters(F.col("opens"), line, quote).alias("opening"),
-        delimiters(F.col("stays"), quote, line, quote).alias("middle"),
+        delimiters(_quote_effects(layout)["stays"], quote, line, quote).alias("middle"),
         delimiters(F.col("continues"), quote, line).alias("closing"),
         delimiters(F.lit(layout.stray_quotes), line).eqNullSafe(_DELIMITERS).alias("is_whole"),
     )
@@ -226,18 +250,40 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.rlike(rf'\A"{_QUOTED_TEXT}"\z'), inner).when(field != "", field)
 
 
-def _number_records(records: DataFrame, layout: FileFormat) -> DataFrame:
-    in_files = OrderedGroups(records, ["file_name"], ["path", *_IN_FILE]).annotate(row_no=position())
-    parsed = materialize(
-        in_files.withColumn("fields", computed_once(_raw_fields(F.col("record"), layout))).select(
-            "file_name",
-            "path",
-            "row_no",
-            *[_unquoted(F.get("fields", place)).alias(name) for place, name in enumerate(ORDER_FIELDS)],
-            F.when(F.size("fields") != len(ORDER_FIELDS), _without_line_end(F.col("record"))).alias("raw_record"),
-        )
+def _fields(record: Column, layout: FileFormat) -> Column:
+    """The values of a record. If it ``is_plain``, every delimiter ends a field and every quote encloses one."""
+    # Escaped in this way, a delimiter of one character splits without a regular expression being compiled per row.
+    delimiter = "".join(character if character.isalnum() else f"\\{character}" for character in layout.delimiter)
+    pieces = F.split(_without_line_end(record), delimiter)
+    plain = F.transform(pieces, lambda field: F.when(field != "", F.replace(field, F.lit('"'))))
+    return F.when(F.col("is_plain"), plain).otherwise(F.transform(_raw_fields(record, layout), _unquoted))
+
+
+def _number_records(lines: DataFrame, folder: Folder, layout: FileFormat) -> DataFrame:
+    """Number and split the lines whose ``record`` isn't blank.
+
+    Only one row per chunk is sorted. A record's numbers follow from its chunk's, and from its place there.
+    """
+    record, lines = F.col("record"), lines.withColumn("chunk", F.expr(f"read_order div {_LINES_PER_CHUNK}"))
+    is_blank = record.isin("", "\r")
+    chunks = lines.groupBy(_CHUNK).agg(
+        F.min("read_order").alias("first_read"),
+        F.count_if(~is_blank).alias("size"),
+        F.collect_list(F.when(is_blank, F.col("read_order"))).alias("blanks"),
+    )
+    names = {"file_name": layout.name_of(F.col("url")), "path": folder.path_of_scanned_file("url")}
+    chunks, order = materialize(chunks.withColumns(names)), ["path", "file_block_start", "chunk"]
+    chunks = materialize(OrderedGroups(chunks, ["file_name"], order).annotate(last_row=running_sum("size")))
+    chunks = materialize(OrderedGroups(chunks, [], ["file_name", *order]).annotate(last_line=running_sum("size")))
+
+    place = F.expr("read_order - first_read + 1 - size(filter(blanks, blank -> blank < read_order))")
+    is_broken = ~F.col("is_plain") & (F.size(_raw_fields(record, layout)) != len(ORDER_FIELDS))
+    records = lookup(lines.where(~is_blank), chunks, _CHUNK)
+    return records.withColumns({"place": place, "fields": _fields(record, layout)}).select(
+        "file_name",
+        "path",
+        F.expr("last_row - size + place AS row_no"),
+        *[F.get("fields", number).alias(name) for number, name in enumerate(ORDER_FIELDS)],
+        F.when(is_broken, _without_line_end(record)).alias("raw_record"),
+        F.expr("last_line - size + place AS line_id"),
     )
-    sizes = parsed.groupBy("file_name").agg(F.count("*").alias("size"))
-    ends = materialize(OrderedGroups(sizes, [], ["file_name"]).annotate(last_line=running_sum("size")))
-    numbered = lookup(parsed, ends, ["file_name"])
-    return numbered.withColumn("line_id", F.expr("last_line - size + row_no")).drop("size", "last_line")
