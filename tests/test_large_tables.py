@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
-from tests.builders import archived, element, payload, planned, product, rows_of, staged, write_warehouse
+from tests.builders import archived, element, payload, planned, product, rows_of, staged, warehouse, write_warehouse
 from tests.compare import assert_matches_sql
 from toteflow import session
+from toteflow.plans import stock
 from toteflow.plans.archive import archive_manifest, seed_history
 from toteflow.plans.intake import load_order_files
 from toteflow.plans.operation import apply_run
@@ -134,3 +135,15 @@ def test_order_files_are_numbered_without_sorting_their_lines(store, tmp_path, w
     assert rows_of(staging, "line_id", "row_no", "col17") == [(n, n, name) for n, name in enumerate(names, start=1)]
     (written,) = writes("col17")
     assert not written.shuffled
+
+
+def test_corrections_rank_the_plan_and_trace_the_receipts_once(spark, store, writes):
+    payloads = [payload(1, [element(5)]), payload(2, [element(7)])]
+    tables = warehouse(spark, pick_plan=[planned(1), planned(2)], stock_payloads=payloads)
+    stock.seed_plan(tables["pick_plan"], store)
+    with store.publish() as out:
+        stock.apply_payloads(out, tables["stock_payloads"], log_corrections=True)
+    logged = rows_of(store.read("plan_corrections"), "payload_id", "plan_row_id", "qty_before", "qty_after")
+    assert logged == [(1, 1, 10, 5), (1, 2, 10, 0), (2, 1, 5, 7)]
+    plans = "".join(write.plan for write in writes("payload_id"))
+    assert plans.count("AS rank#") == 1 and plans.count("AS standing#") == 1

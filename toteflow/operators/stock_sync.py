@@ -52,16 +52,22 @@ def plan_corrections(plan: DataFrame, steps: DataFrame, zero_through: int | None
     ``qty_after``. Only a key's first step can empty rows or write notes. Later ones move just the
     quantity of its first row, so no step is ever paired with all rows of its key.
     """
-    opening = _received(steps.where("previous_qty IS NULL"), "payload_id")
+    # The steps and the opened rows are each used twice. Unless written down, all their shuffles would run twice.
+    steps = materialize(steps)
+    opening = _received(steps.where("previous_qty IS NULL"), "payload_id").hint("merge")
     matched, pick_qty = _load_first_rows(plan, opening, zero_through)
     changes = {"qty_before": F.col("pick_qty"), "qty_after": pick_qty, "product_size_od": _note()}
     opened = matched.withColumns({**changes, "note_before": F.col("product_size_od")}).where("payload_id IS NOT NULL")
-    changed = opened.where("NOT (qty_before <=> qty_after AND note_before <=> product_size_od)")
+    is_changed = "NOT (qty_before <=> qty_after AND note_before <=> product_size_od) AS is_changed"
+    is_first = "plan_row_id = first_row AS is_first"
+    opened = materialize(opened.selectExpr(*_CORRECTION_COLUMNS, "batch_no", is_changed, is_first))
+    # These grow with the plan, so like the opening steps they aren't broadcast, however well their files compress.
+    first_rows = _with_match_key(opened.where("is_first")).hint("merge")
 
     later = _received(steps.where("previous_qty != received_qty"), "previous_qty", "payload_id")
     moves = ["qty_after", "qty_before", "payload_id"]
-    moved = lookup(later.toDF(*_MATCH, *moves), opened.where("plan_row_id = first_row").drop(*moves), _MATCH, "inner")
-    return changed.select(_CORRECTION_COLUMNS).union(moved.select(_CORRECTION_COLUMNS))
+    moved = lookup(later.toDF(*_MATCH, *moves), first_rows.drop(*moves), _MATCH, "inner")
+    return opened.where("is_changed").select(_CORRECTION_COLUMNS).union(moved.select(_CORRECTION_COLUMNS))
 
 
 def spread_receipts(plan: DataFrame, receipts: DataFrame) -> DataFrame:
