@@ -15,7 +15,7 @@ from toteflow.plans import stock
 from toteflow.plans.archive import archive_manifest, seed_history
 from toteflow.plans.intake import load_order_files
 from toteflow.plans.operation import apply_run
-from toteflow.queries import packing_sql
+from toteflow.queries import packing, packing_sql
 from toteflow.sources.tables import Warehouse, stream_table
 from toteflow.streaming.stock import start_stock_sync
 
@@ -147,3 +147,9 @@ def test_corrections_rank_the_plan_and_trace_the_receipts_once(spark, store, wri
     assert logged == [(1, 1, 10, 5), (1, 2, 10, 0), (2, 1, 5, 7)]
     plans = "".join(write.plan for write in writes("payload_id"))
     assert plans.count("AS rank#") == 1 and plans.count("AS standing#") == 1
+
+
+def test_packing_gets_tasks_by_the_number_of_tote_lines(spark, orders_dir, writes):
+    assert_matches_sql(packing.quantity_ledger(spark, orders_dir), orders_dir, packing_sql.QUANTITY_LEDGER_SQL)
+    assert [write.partitions for write in writes("no_per_tote")] == [7, 7]
+    assert session.shuffle_partitions(spark) == 2
