@@ -153,3 +153,8 @@ def test_packing_gets_tasks_by_the_number_of_tote_lines(spark, orders_dir, write
     assert_matches_sql(packing.quantity_ledger(spark, orders_dir), orders_dir, packing_sql.QUANTITY_LEDGER_SQL)
     assert [write.partitions for write in writes("no_per_tote")] == [7, 7]
     assert session.shuffle_partitions(spark) == 2
+
+
+def test_the_main_job_packs_in_bounded_tasks(spark, orders_dir, writes):
+    assert_matches_sql(packing.split_totes(spark, orders_dir), orders_dir, packing_sql.MANIFEST_SQL)
+    assert [write.partitions for write in writes("no_per_tote")] == [7, 7]
