@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.builders import archived, element, payload, planned, product, rows_of, staged, warehouse, write_warehouse
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, sql_rows
 from toteflow import session
 from toteflow.plans import stock
 from toteflow.plans.archive import archive_manifest, seed_history
@@ -158,3 +158,10 @@ def test_packing_gets_tasks_by_the_number_of_tote_lines(spark, orders_dir, write
 def test_the_main_job_packs_in_bounded_tasks(spark, orders_dir, writes):
     assert_matches_sql(packing.split_totes(spark, orders_dir), orders_dir, packing_sql.MANIFEST_SQL)
     assert [write.partitions for write in writes("no_per_tote")] == [7, 7]
+
+
+def test_the_bill_of_materials_gets_tasks_by_the_size_of_the_manifest(spark, orders_dir, writes):
+    components = packing.hand_off_bill_of_materials(spark, orders_dir)
+    assert_matches_sql(components, orders_dir, packing_sql.BILL_OF_MATERIALS_SQL)
+    lines = len(sql_rows(orders_dir, packing_sql.MANIFEST_SQL))
+    assert [write.partitions for write in writes("component_no")] == [session.tasks_for(lines)]
