@@ -165,3 +165,9 @@ def test_the_bill_of_materials_gets_tasks_by_the_size_of_the_manifest(spark, ord
     assert_matches_sql(components, orders_dir, packing_sql.BILL_OF_MATERIALS_SQL)
     lines = len(sql_rows(orders_dir, packing_sql.MANIFEST_SQL))
     assert [write.partitions for write in writes("component_no")] == [session.tasks_for(lines)]
+
+
+def test_loading_the_feed_keeps_parsed_responses_in_files(spark, store, feed_dir, writes):
+    stock.load_stock_feed(Warehouse(spark, feed_dir), store)
+    assert_parsed_once_and_not_cached(writes)
+    assert store.read("stock_feed").count() == 300 and rows_of(store.read("feed_rejects"), "reason") == ["bad_json"]

@@ -37,7 +37,8 @@ def load_stock_feed(
     dates keep theirs. Each warehouse needs a store of its own.
     """
     chosen = spread_out(stock_feed.select_payloads(tables["stock_payloads"], warehouse, dates))
-    with cached(stock_feed.parse_payloads(chosen)) as payloads, store.publish() as out:
+    with scratch_scope(), bounded_tasks(tables.spark), store.publish() as out:
+        payloads = _parsed_once(chosen)
         in_parallel(
             tables.spark, lambda: _write_feed(out, payloads, dates), lambda: write_rejects(out, payloads, dates)
         )
