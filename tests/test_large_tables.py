@@ -16,6 +16,7 @@ from toteflow.plans.archive import archive_manifest, seed_history
 from toteflow.plans.intake import load_order_files
 from toteflow.plans.operation import apply_run
 from toteflow.queries import packing, packing_sql
+from toteflow.queries.stock import sync_stock
 from toteflow.sources.tables import Warehouse, stream_table
 from toteflow.streaming.stock import start_stock_sync
 
@@ -171,3 +172,9 @@ def test_loading_the_feed_keeps_parsed_responses_in_files(spark, store, feed_dir
     stock.load_stock_feed(Warehouse(spark, feed_dir), store)
     assert_parsed_once_and_not_cached(writes)
     assert store.read("stock_feed").count() == 300 and rows_of(store.read("feed_rejects"), "reason") == ["bad_json"]
+
+
+def test_the_sync_keeps_parsed_responses_in_files(spark, feed_dir, small_tasks, writes):
+    assert rows_of(sync_stock(spark, feed_dir), "pick_qty") == [5] * 300
+    assert_parsed_once_and_not_cached(writes)
+    assert [write.partitions for write in writes("plan_row_id")] == [6]

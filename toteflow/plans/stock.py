@@ -66,7 +66,8 @@ def sync_stock(
         receipts = stock_feed.latest_receipts(_write_feed(out, payloads, dates))
         out.replace_days("pick_plan", correct(plan, receipts).select(PICK_PLAN.names), "work_date", plan_days)
 
-    with cached(stock_feed.parse_payloads(chosen)) as payloads, store.publish() as out:
+    with scratch_scope(), bounded_tasks(tables.spark, plan.count()), store.publish() as out:
+        payloads = _parsed_once(chosen)
         in_parallel(tables.spark, lambda: load_and_correct(out, payloads), lambda: write_rejects(out, payloads, dates))
         write_landing_rejects(out, tables["stock_payloads"])
 
