@@ -16,7 +16,7 @@ from toteflow.plans.archive import archive_manifest, seed_history
 from toteflow.plans.intake import load_order_files
 from toteflow.plans.operation import apply_run
 from toteflow.queries import packing, packing_sql
-from toteflow.queries.stock import sync_stock
+from toteflow.queries.stock import sync_stock, sync_stock_all_totes
 from toteflow.sources.tables import Warehouse, stream_table
 from toteflow.streaming.stock import start_stock_sync
 
@@ -178,3 +178,10 @@ def test_the_sync_keeps_parsed_responses_in_files(spark, feed_dir, small_tasks,
     assert rows_of(sync_stock(spark, feed_dir), "pick_qty") == [5] * 300
     assert_parsed_once_and_not_cached(writes)
     assert [write.partitions for write in writes("plan_row_id")] == [6]
+
+
+def test_the_sync_of_all_totes_keeps_parsed_responses_in_files(spark, tmp_path, writes):
+    plan, payloads = [planned(number) for number in range(5)], [payload(1, [element(7)])]
+    folder = write_warehouse(tmp_path, pick_plan=plan, stock_payloads=payloads)
+    assert rows_of(sync_stock_all_totes(spark, folder), "pick_qty") == [0, 0, 0, 0, 7]
+    assert_parsed_once_and_not_cached(writes)
