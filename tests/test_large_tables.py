@@ -185,3 +185,8 @@ def test_the_sync_of_all_totes_keeps_parsed_responses_in_files(spark, tmp_path,
     folder = write_warehouse(tmp_path, pick_plan=plan, stock_payloads=payloads)
     assert rows_of(sync_stock_all_totes(spark, folder), "pick_qty") == [0, 0, 0, 0, 7]
     assert_parsed_once_and_not_cached(writes)
+
+
+def test_large_totes_are_packed_in_bounded_tasks(spark, orders_dir, writes):
+    assert_matches_sql(packing.split_totes_large(spark, orders_dir), orders_dir, packing_sql.LARGE_MANIFEST_SQL)
+    assert [write.partitions for write in writes("no_per_tote")] == [6, 6]
