@@ -18,6 +18,7 @@ from toteflow.plans.operation import apply_run
 from toteflow.queries import packing, packing_sql
 from toteflow.queries.stock import sync_stock, sync_stock_all_totes
 from toteflow.sources.tables import Warehouse, stream_table
+from toteflow.streaming.orders import start_packing
 from toteflow.streaming.stock import start_stock_sync
 
 PARTITIONS = "spark.sql.shuffle.partitions"
@@ -190,3 +191,13 @@ def test_the_sync_of_all_totes_keeps_parsed_responses_in_files(spark, tmp_path,
 def test_large_totes_are_packed_in_bounded_tasks(spark, orders_dir, writes):
     assert_matches_sql(packing.split_totes_large(spark, orders_dir), orders_dir, packing_sql.LARGE_MANIFEST_SQL)
     assert [write.partitions for write in writes("no_per_tote")] == [6, 6]
+
+
+def test_arriving_orders_are_parsed_on_all_cores_and_shuffled_once_to_be_packed(spark, store, orders_dir, writes):
+    tables, landing = Warehouse(spark, orders_dir), f"{orders_dir}/landing"
+    tables["order_staging"].write.parquet(landing)
+    start_packing(stream_table(spark, "order_staging", landing), tables, store).awaitTermination()
+    (judged,), (packed,) = writes("grams", "reason"), writes("last_box")
+    assert re.search(rf"hashpartitioning\(line_id#\d+L, {spark.sparkContext.defaultParallelism}\)", judged.plan)
+    assert packed.plan.count("hashpartitioning(work_date") == 1
+    assert sum(rows_of(store.read("arrival_allocations"), "qty")) == 1950

@@ -7,11 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from toteflow.config import SMALL_TOTE, ToteSpec
 from toteflow.operators import orders, packing
 from toteflow.plans.split import judge_staged_rows
-from toteflow.session import cached, in_parallel
+from toteflow.session import bounded_tasks, in_parallel, materialize
 from toteflow.sources.store import Publication, Store, days_of
 from toteflow.sources.tables import Warehouse
 from toteflow.streaming.sink import publish_batches
 
+_LAST_BOX = ["last_box", "last_weight", "last_volume"]
+
 
 def start_order_intake(staging: DataFrame, routes: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Append each row to ``order_lines``, typed, or to ``order_quarantine``, whole and with its reason.
@@ -56,19 +58,26 @@ def start_packing(
     """
 
     def apply(out: Publication, batch: DataFrame) -> None:
-        lines = orders.accepted(judge_staged_rows(masters.with_tables(order_staging=batch), spec))
-        needed = ["line_id", *packing.GROUP, "product_code", "qty", "grams", "ticks"]
-        with cached(lines.select(needed)) as lines:
-            days = days_of(lines, "work_date")
-            earlier = store.read("open_totes", days) if "open_totes" in store.tables() else None
-            with cached(packing.pack_totes(lines, spec, order=["line_id"], open_totes=earlier)) as allocations:
-                open_totes = packing.last_open_totes(allocations)
-                if earlier is not None:
-                    open_totes = open_totes.unionByName(earlier.join(open_totes, packing.GROUP, "left_anti"))
-                in_parallel(
-                    batch.sparkSession,
-                    lambda: out.append("arrival_allocations", allocations.select(packing.ALLOCATION_COLUMNS)),
-                    lambda: out.replace_days("open_totes", open_totes, "work_date", days),
-                )
+        spark = batch.sparkSession
+        # A batch may be a few large files, which would leave most cores idle during the parsing.
+        spread = batch.repartition(spark.sparkContext.defaultParallelism, "line_id")
+        judged = judge_staged_rows(masters.with_tables(order_staging=spread), spec)
+        # Filtered before they are written down, the rows would be parsed again for every test of the reason.
+        needed = ["line_id", *packing.GROUP, "product_code", "qty", "grams", "ticks", "reason"]
+        lines = orders.accepted(materialize(judged.select(needed)))
+        days = days_of(lines, "work_date")
+        earlier = store.read("open_totes", days) if "open_totes" in store.tables() else None
+        with bounded_tasks(spark, lines.count()):
+            packed = packing.pack_totes(lines, spec, order=["line_id"], open_totes=earlier)
+            # Leaving out ``max_box`` saves the second shuffle and sort that it takes.
+            allocations = materialize(packed.select(*packing.ALLOCATION_COLUMNS, *_LAST_BOX))
+            open_totes = packing.last_open_totes(allocations)
+            if earlier is not None:
+                open_totes = open_totes.unionByName(earlier.join(open_totes, packing.GROUP, "left_anti"))
+            in_parallel(
+                spark,
+                lambda: out.append("arrival_allocations", allocations.select(packing.ALLOCATION_COLUMNS)),
+                lambda: out.replace_days("open_totes", open_totes, "work_date", days),
+            )
 
     return publish_batches(staging, store, "pack_on_arrival", apply, every)
