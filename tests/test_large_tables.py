@@ -1,5 +1,6 @@
 """As tables grow, jobs get more tasks instead of larger ones, and wide rows stay out of shuffles."""
 
+import random
 import re
 from contextlib import ExitStack
 from typing import NamedTuple
@@ -15,6 +16,7 @@ from toteflow.plans import stock
 from toteflow.plans.archive import archive_manifest, seed_history
 from toteflow.plans.intake import load_order_files
 from toteflow.plans.operation import apply_run
+from toteflow.plans.split import split_totes
 from toteflow.queries import packing, packing_sql
 from toteflow.queries.stock import sync_stock, sync_stock_all_totes
 from toteflow.sources.tables import Warehouse, stream_table
@@ -201,3 +203,24 @@ def test_arriving_orders_are_parsed_on_all_cores_and_shuffled_once_to_be_packed(
     assert re.search(rf"hashpartitioning\(line_id#\d+L, {spark.sparkContext.defaultParallelism}\)", judged.plan)
     assert packed.plan.count("hashpartitioning(work_date") == 1
     assert sum(rows_of(store.read("arrival_allocations"), "qty")) == 1950
+
+
+@pytest.fixture
+def best_seller(spark, configure):
+    """Made-up orders of one store for one product: 48 MB of random names, and no master is broadcast."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    noise = random.Random(0)
+    staging = [staged(number, name=noise.randbytes(2_000).hex()) for number in range(12_000)]
+    return warehouse(spark, order_staging=staging, products=[product(1, units_per_large=20)])
+
+
+def assert_shared_by_tasks(manifest, boxes):
+    per_task = rows_of(manifest.groupBy(F.input_file_name()).count(), "count")
+    assert sum(per_task) == 12_000 and max(per_task) < 8_000
+    assert rows_of(manifest.groupBy("box").count()) == [(box, 12_000 // boxes) for box in range(1, boxes + 1)]
+
+
+def test_the_main_job_shares_a_best_seller_among_tasks(spark, store, best_seller):
+    split_totes(best_seller, store)
+    assert_shared_by_tasks(store.read("manifest"), boxes=1_200)
+    assert spark.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionFactor") == "5.0"
