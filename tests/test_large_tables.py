@@ -224,3 +224,20 @@ def test_the_main_job_shares_a_best_seller_among_tasks(spark, store, best_seller
     split_totes(best_seller, store)
     assert_shared_by_tasks(store.read("manifest"), boxes=1_200)
     assert spark.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionFactor") == "5.0"
+
+
+def test_responses_that_one_task_parsed_are_flattened_by_many(spark):
+    # Made-up names that don't compress.
+    noise = random.Random(0)
+    payloads = [payload(number, [element(5, ProductName=noise.randbytes(1_500).hex())]) for number in range(2_000)]
+    with session.bounded_tasks(spark):
+        parsed = stock._parsed_once(warehouse(spark, stock_payloads=payloads)["stock_payloads"].coalesce(1))
+        per_task = rows_of(parsed.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 2_000 and max(per_task) < 1_500
+
+
+def test_the_sync_gets_tasks_by_the_feed_where_that_outgrows_the_plan(spark, tmp_path, small_tasks, writes):
+    payloads = [payload(1, [element(7, StoreID=str(number)) for number in range(400)])]
+    folder = write_warehouse(tmp_path, pick_plan=[planned(number) for number in range(5)], stock_payloads=payloads)
+    assert rows_of(sync_stock_all_totes(spark, folder), "pick_qty") == [0, 0, 0, 0, 7]
+    assert [write.partitions for write in writes("plan_row_id")] == [8]

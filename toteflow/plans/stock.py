@@ -26,6 +26,8 @@ LANDING_REJECTS = "landing_rejects"
 
 _ROWS_PER_BUCKET = 250_000
 _FEWEST_BUCKETS, _MOST_BUCKETS = 4, 256
+# No two tasks can share a row group, nor the rows of a day that were shuffled out of it.
+_PARSED_GROUP_BYTES = 1 << 20
 
 
 def load_stock_feed(
@@ -63,8 +65,10 @@ def sync_stock(
         plan = plan.where(F.col("work_date").isin(list(plan_days)))
 
     def load_and_correct(out: Publication, payloads: DataFrame) -> None:
-        receipts = stock_feed.latest_receipts(_write_feed(out, payloads, dates))
-        out.replace_days("pick_plan", correct(plan, receipts).select(PICK_PLAN.names), "work_date", plan_days)
+        feed = _write_feed(out, payloads, dates)
+        with bounded_tasks(tables.spark, feed.count()):
+            corrected = correct(plan, stock_feed.latest_receipts(feed))
+            out.replace_days("pick_plan", corrected.select(PICK_PLAN.names), "work_date", plan_days)
 
     with scratch_scope(), bounded_tasks(tables.spark, plan.count()), store.publish() as out:
         payloads = _parsed_once(chosen)
@@ -175,7 +179,7 @@ def write_rejects(out: Publication, payloads: DataFrame, dates: Sequence[date] |
 
 def _parsed_once(payloads: DataFrame) -> DataFrame:
     """In files the parsed responses stay compressed. A cache would hold all that a task unpacked as one block."""
-    return materialize(stock_feed.judge_payloads(payloads))
+    return materialize(stock_feed.judge_payloads(payloads), _PARSED_GROUP_BYTES)
 
 
 def _write_feed(out: Publication, payloads: DataFrame, dates: Sequence[date] | None) -> DataFrame:
