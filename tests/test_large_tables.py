@@ -241,3 +241,8 @@ def test_the_sync_gets_tasks_by_the_feed_where_that_outgrows_the_plan(spark, tmp
     folder = write_warehouse(tmp_path, pick_plan=[planned(number) for number in range(5)], stock_payloads=payloads)
     assert rows_of(sync_stock_all_totes(spark, folder), "pick_qty") == [0, 0, 0, 0, 7]
     assert [write.partitions for write in writes("plan_row_id")] == [8]
+
+
+def test_large_totes_share_a_best_seller_among_tasks(store, best_seller):
+    split_totes(best_seller, store, size="2")
+    assert_shared_by_tasks(store.read("manifest"), boxes=600)
