@@ -12,6 +12,8 @@ from pyspark.sql.classic.dataframe import DataFrame
 from tests.builders import archived, element, payload, planned, product, rows_of, staged, warehouse, write_warehouse
 from tests.compare import assert_matches_sql, sql_rows
 from toteflow import session
+from toteflow.operators.masters import new_products
+from toteflow.operators.orders import type_order_lines
 from toteflow.plans import stock
 from toteflow.plans.archive import archive_manifest, seed_history
 from toteflow.plans.intake import load_order_files
@@ -246,3 +248,17 @@ def test_the_sync_gets_tasks_by_the_feed_where_that_outgrows_the_plan(spark, tmp
 def test_large_totes_share_a_best_seller_among_tasks(store, best_seller):
     split_totes(best_seller, store, size="2")
     assert_shared_by_tasks(store.read("manifest"), boxes=600)
+
+
+def test_new_products_are_found_without_shuffling_every_order_line(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    ordered = [dict(), dict(code="0900001"), dict(code="0900001", name=None, grams=None), dict(code=None)]
+    staging = [staged(number, **fields) for number, fields in enumerate(ordered * 500)]
+    tables = warehouse(spark, order_staging=staging, products=[product(1)])
+    added = new_products(tables["products"], type_order_lines(tables["order_staging"].coalesce(2)))
+
+    found = [(row.product_code, row.product_name, row.weight_g) for row in added.collect()]
+    assert sorted(found, key=str) == [("0900001", "Tea", 100), ("0900001", None, None)]
+    plan = spark._jvm.PythonSQLUtils.explainString(added._jdf.queryExecution(), "formatted")
+    shuffled = [float(rows) for rows in re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)\)", plan)]
+    assert max(shuffled) <= 2 * len(ordered)
